@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -36,7 +37,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[Iterable]) -> None:
 def snapshot_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
+        files = glob.escape(str(table)) + ("/*.parquet" if table.is_dir() else "")
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
