@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyvolt.functions.values import trimmed
 from tallyvolt.layout import INVOICE_ID_PATH, REPLACED_ID_PATH
 from tallyvolt.operators.flatten import invoice_field
-from tallyvolt.operators.frames import literal_frame, lookup, stack
+from tallyvolt.operators.frames import literal_frame, stack
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.ordered import keys_at_ranks, running_max, with_preceding
 from tallyvolt.operators.xml import parse_documents
 from tallyvolt.storage.workspace import checkpointed

@@ -10,7 +10,7 @@ from tallyvolt.functions.values import exact_sum, has_text, parse_amount, parse_
 from tallyvolt.layout import AMOUNTS, INVOICE_ID_PATH, INVOICE_VALUE, ITEMS, KEY, MODE, MONEY_SUM
 from tallyvolt.operators.conform import conform_documents, sound
 from tallyvolt.operators.flatten import field_text, flatten_totals, invoice_field, key_text
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.ordered import with_rank
 from tallyvolt.storage.workspace import checkpointed
 
@@ -64,20 +64,17 @@ def unmatched_staging(by_key: DataFrame) -> DataFrame:
 
 def resent_invoices(documents: DataFrame) -> DataFrame:
     """Invoices staged under more than one key: duplicates that no delete by key removes."""
-    pairs = (
-        documents.select(
-            trimmed(field_text(documents, INVOICE_ID_PATH)).alias("invoice_id"),
-            parse_key(key_text(documents)).alias(KEY),
-        )
-        .dropna()
-        .distinct()
-    )
+    staged = documents.select(
+        trimmed(field_text(documents, INVOICE_ID_PATH)).alias("invoice_id"),
+        parse_key(key_text(documents)).alias(KEY),
+    ).dropna()
+    pairs = staged.distinct()
     resent = (
         pairs.groupBy("invoice_id")
         .agg(F.min(KEY).alias("first_key"), F.count("*").alias("key_count"))
         .where(F.col("key_count") > 1)
     )
-    copies = checkpointed(lookup(pairs, resent, "invoice_id"))
+    copies = checkpointed(lookup(pairs, resent, "invoice_id", keys_like=staged))
     return with_rank(copies, F.col(KEY), "copy_no", by=["invoice_id"]).select(
         "invoice_id", KEY, "first_key", "key_count", "copy_no"
     )

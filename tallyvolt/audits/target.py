@@ -19,7 +19,8 @@ from tallyvolt.layout import (
 from tallyvolt.operators.archives import member_key, members, unpack_archives
 from tallyvolt.operators.conform import sound
 from tallyvolt.operators.flatten import key_text
-from tallyvolt.operators.frames import lookup, spread, stack
+from tallyvolt.operators.frames import spread, stack
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.merge import repeated_keys
 from tallyvolt.operators.ordered import running_sum, with_preceding
 from tallyvolt.storage.workspace import checkpointed, new_folder, write_and_read

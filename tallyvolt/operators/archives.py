@@ -93,6 +93,15 @@ def _unpack(batches: Iterator[pa.RecordBatch], with_content: bool) -> Iterator[p
         yield pa.RecordBatch.from_pylist(pending, _ENTRY_SCHEMA)
 
 
+def _content(archive: tarfile.TarFile, entry: tarfile.TarInfo, data: bytes) -> bytes:
+    if entry.issparse():
+        return archive.extractfile(entry).read()
+    content = data[entry.offset_data : entry.offset_data + entry.size]
+    if len(content) < entry.size:
+        raise tarfile.ReadError(f"{entry.name} is cut short")
+    return content
+
+
 def _entries(data: bytes, with_content: bool) -> Iterator[dict]:
     count = 0
     try:
@@ -102,7 +111,7 @@ def _entries(data: bytes, with_content: bool) -> Iterator[dict]:
             for entry in archive:
                 if not (entry.isreg() and entry.name.lower().endswith(MEMBER_SUFFIX)):
                     continue
-                content = archive.extractfile(entry).read()
+                content = _content(archive, entry, data)
                 count += 1
                 yield {
                     "member_no": count,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import clock_time
+from tallyvolt.functions.values import parse_key
 from tallyvolt.layout import (
     AMOUNTS,
     KEY,
@@ -18,8 +19,9 @@ from tallyvolt.layout import (
     RECEIVED_AT,
     TOTALS_COLUMNS,
 )
-from tallyvolt.operators.conform import sound
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.conform import conform_documents, sound
+from tallyvolt.operators.flatten import key_text
+from tallyvolt.operators.joins import pair_up
 
 
 def in_mode(rows: DataFrame, mode: str) -> DataFrame:
@@ -32,19 +34,21 @@ def stamp_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataF
     return rows.withColumn(LOADED_AT, clock_time(load_time or datetime.now()))
 
 
-def join_receipts(totals: DataFrame, receipts: DataFrame) -> DataFrame:
+def join_receipts(
+    totals: DataFrame, receipts: DataFrame, documents: DataFrame | None = None
+) -> DataFrame:
     """One row per document and receipt with the same key, and the same mode where both have one.
 
     Unmatched rows drop out and repeated keys multiply. Both sides grow with the data, so neither
-    is forced into a broadcast; adaptive execution splits a hot key on either side.
+    is forced into a broadcast. If the staged ``documents`` behind the totals are given, hot keys
+    are looked for there, which reads one column instead of typing every amount twice.
     """
     shared = [MODE] if MODE in totals.columns and MODE in receipts.columns else []
-    return totals.join(receipts.withColumn(KEY, F.col(RECEIPT_KEY)), [*shared, KEY])
-
-
-def receipts_of(keys: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The receipts of the given distinct keys."""
-    return lookup(receipts, keys.select(F.col(KEY).alias(RECEIPT_KEY)), RECEIPT_KEY, "left_semi")
+    keyed = receipts.withColumn(KEY, F.col(RECEIPT_KEY)).where(F.col(KEY).isNotNull())
+    staged_keys = None
+    if documents is not None:
+        staged_keys = documents.select(*shared, parse_key(key_text(documents)).alias(KEY))
+    return pair_up(totals, keyed, [*shared, KEY], staged_keys)
 
 
 def drop_join_columns(joined: DataFrame) -> DataFrame:
@@ -58,23 +62,26 @@ def as_totals(rows: DataFrame, load_time: datetime | None, *extra: str) -> DataF
 
 
 def build_batch(
-    conformed: DataFrame, receipts: DataFrame, load_time: datetime | None, *extra: str
+    documents: DataFrame, receipts: DataFrame, load_time: datetime | None, *extra: str
 ) -> DataFrame:
-    """The rows that a load appends: every sound document once per receipt."""
-    joined = drop_join_columns(join_receipts(sound(conformed), receipts))
-    return as_totals(joined, load_time, *extra)
+    """The rows that a load appends: every sound staged document once per receipt."""
+    joined = join_receipts(sound(conform_documents(documents)), receipts, documents)
+    return as_totals(drop_join_columns(joined), load_time, *extra)
 
 
 def build_keyed_batch(
-    conformed: DataFrame, receipts: DataFrame, load_time: datetime | None
+    documents: DataFrame, receipts: DataFrame, load_time: datetime | None
 ) -> DataFrame:
     """One batch row per key: its latest receipt time, with its greatest amounts in column order.
 
     Every document of a key pairs with every receipt, so each side can be reduced before the join.
     """
-    documents = sound(conformed).groupBy(KEY).agg(F.max(F.struct(*AMOUNTS)).alias("amounts"))
-    latest = receipts.groupBy(RECEIPT_KEY).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT))
-    return as_totals(join_receipts(documents.select(KEY, "amounts.*"), latest), load_time)
+    greatest = F.max(F.struct(*AMOUNTS)).alias("amounts")
+    totals = sound(conform_documents(documents)).groupBy(KEY).agg(greatest)
+    latest = receipts.groupBy(F.col(RECEIPT_KEY).alias(KEY)).agg(
+        F.max(RECEIVED_AT).alias(RECEIVED_AT)
+    )
+    return as_totals(totals.select(KEY, "amounts.*").join(latest, KEY), load_time)
 
 
 def staging_by_key(conformed: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def _refusal(column_name: Column, raw_text: Column, reason: Column) -> Column:
 def conform_types(flat: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFrame:
     """Type the key and the amounts; a value that is blank or invalid becomes null.
 
-    Adds ``key_text``, ``invalid_amounts``, ``is_sound`` and ``refused``, the list of values that
-    the target would not take, each with its column and the reason. A key that is already a number
-    is taken as it is. No value fails the job.
+    Adds ``key_text``, ``invalid_amounts``, ``is_sound`` and, for documents that are not sound,
+    ``refused``: the values that the target would not take, each with its column and the reason.
+    A key that is already a number is taken as it is. No value fails the job.
 
     The amounts are handled as one array: two dozen separate expressions would make a generated
     method too large for the JVM to compile, which is about four times slower.
@@ -61,19 +61,16 @@ def conform_types(flat: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFram
             F.array(*amounts).alias("_texts"),
         )
         .select("*", once(F.transform("_texts", parse_amount)).alias("_values"))
-        .withColumns(
-            {
-                "invalid_amounts": invalid_amounts,
-                "refused": F.filter(refusals, lambda refusal: refusal.isNotNull()),
-            }
-        )
+        .withColumn("invalid_amounts", invalid_amounts)
+        .withColumn("is_sound", is_sound)
+        .withColumn("refused", F.when(~F.col("is_sound"), F.array_compact(refusals)))
         .selectExpr(
             *(f"`{name}`" for name in (*others, "key_text", KEY)),
             *(f"_values[{place}] AS `{name}`" for place, name in enumerate(amounts)),
             "invalid_amounts",
+            "is_sound",
             "refused",
         )
-        .withColumn("is_sound", is_sound)
     )
 
 

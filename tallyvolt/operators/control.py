@@ -12,7 +12,7 @@ from tallyvolt import runs
 from tallyvolt.functions.control import allows_start, sanitize_error, scope_kind
 from tallyvolt.layout import CONTROL_SCHEMA, MODE
 from tallyvolt.operators.archives import only_archives
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.ordered import with_rank
 from tallyvolt.operators.scopes import IdList, KeyRange, NoScope, Scope, time_scope
 
@@ -29,7 +29,7 @@ def eligible_runs(latest: DataFrame, landing: DataFrame) -> DataFrame:
     """The last runs that allow a new start and whose mode has an archive waiting."""
     waiting = only_archives(landing).select(F.col(MODE).alias("cod_tipo_execucao")).distinct()
     allowed = latest.where(allows_start())
-    return lookup(allowed, waiting, "cod_tipo_execucao", "left_semi").select(*latest.columns)
+    return allowed.join(waiting, "cod_tipo_execucao", "left_semi").select(*latest.columns)
 
 
 def resolve_scope(events: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def failure_events(control: DataFrame, errors: DataFrame) -> DataFrame:
     )
     ranked = with_rank(errors, F.col("error_id"), "error_rank")
     return (
-        lookup(ranked, last_runs, RUN, "left")
+        lookup(ranked, last_runs, RUN, "left", keys_like=errors)
         .withColumns(
             {
                 "run_seq": last_seq + F.col("error_rank"),

@@ -59,7 +59,7 @@ def _as_text(value: Column, kind: DataType) -> Column:
 def invoice_field(path: str) -> Column:
     """The field at a dotted path below ``infNF3e``, which must be in the schema."""
     names = (TREE, *INVOICE_PATH, *path.split("."))
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in names))
+    return F.expr(".".join("`" + name.replace("`", "``") + "`" for name in names))
 
 
 def field_text(documents: DataFrame, path: str) -> Column:
@@ -87,8 +87,8 @@ def missing_paths(documents: DataFrame, mapping: Mapping[str, str]) -> dict[str,
 def flatten_totals(documents: DataFrame, mapping: Mapping[str, str] = AMOUNT_PATHS) -> DataFrame:
     """One row per document: its other columns, then the key and the mapped fields as text."""
     others = [name for name in documents.columns if name.lower() not in (KEY_TEXT, TREE)]
-    fields = [field_text(documents, path).alias(name) for name, path in mapping.items()]
-    return documents.select(*others, key_text(documents).alias(KEY), *fields)
+    fields = [field_text(documents, path) for path in mapping.values()]
+    return documents.select(*others, key_text(documents), *fields).toDF(*others, KEY, *mapping)
 
 
 def read_mapping(field_map: DataFrame, map_name: str) -> dict[str, str]:

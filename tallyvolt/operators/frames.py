@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+WRITERS_PER_FOLDER = 8
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, in its order, spelling and types."""
+    casts = (f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in schema)
+    return rows.selectExpr(*casts)
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -37,14 +45,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``table`` with one row per key.
+def gathered_by(rows: DataFrame, folder: str, *sorted_by: str) -> DataFrame:
+    """Bring together the rows that go into one folder, so that its files are few and evenly sized.
 
-    Adaptive execution splits an oversized join partition over many tasks, but only if both sides
-    come straight from a shuffle. A table that was just aggregated by the key would keep its
-    partitioning and so switch the splitting off; passing it through a generator hides that. When
-    Spark finds the table small enough it broadcasts it instead, as with any join.
+    A folder is shared by several writers, as it may get most of the rows. Spark merges their parts
+    again where they are small, and splits any part that is still too large for one file.
     """
-    return rows.join(table.select(F.inline(F.array(F.struct("*")))), on, how)
+    writer = F.spark_partition_id() % WRITERS_PER_FOLDER
+    dealt = rows.withColumn("_writer", writer).hint("rebalance", folder, "_writer")
+    return dealt.drop("_writer").sortWithinPartitions(folder, *sorted_by)

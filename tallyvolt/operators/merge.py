@@ -17,7 +17,7 @@ from tallyvolt.layout import (
     TOTALS_COLUMNS,
 )
 from tallyvolt.operators.conform import sound
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.joins import lookup
 
 
 def repeated_keys(totals: DataFrame) -> DataFrame:

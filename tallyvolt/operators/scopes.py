@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import clock_time
 from tallyvolt.layout import KEY, RECEIVED_AT
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.joins import lookup
 
 
 class Scope(ABC):
@@ -123,9 +123,8 @@ def delete_key_range(table: DataFrame, lo: int, hi: int) -> DataFrame:
     return KeyRange(lo, hi).survivors(table)
 
 
-def delete_time_range(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table without the period that the batch's receipt times span."""
-    first, last = batch.agg(F.min(RECEIVED_AT), F.max(RECEIVED_AT)).first()
+def delete_time_range(table: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    """The table without the period that a batch with these bounds spans."""
     return time_scope(first, last).survivors(table)
 
 

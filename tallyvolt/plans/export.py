@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import month_name, or_unknown
 from tallyvolt.layout import AMOUNTS, KEY, RECEIVED_AT
+from tallyvolt.operators.frames import gathered_by
 from tallyvolt.storage.versioned import VersionedTable
 
 MONTH = "receipt_month"
@@ -15,18 +16,14 @@ MONTH = "receipt_month"
 def monthly_ledger(totals: DataFrame) -> DataFrame:
     """One row per amount that is neither null nor zero, with the rows of a month kept together.
 
-    The shuffle comes first, while an invoice is still one row; a heavy month is split over tasks.
+    The shuffle comes first, while an invoice is still one row.
     """
     months = totals.select(or_unknown(month_name(F.col(RECEIVED_AT))).alias(MONTH), KEY, *AMOUNTS)
     amounts = F.array(
         *(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("amount")) for name in AMOUNTS)
     )
-    return (
-        months.hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH)
-        .select(MONTH, KEY, F.inline(amounts))
-        .where(F.col("amount") != 0)
-    )
+    ledger = gathered_by(months, MONTH).select(MONTH, KEY, F.inline(amounts))
+    return ledger.where(F.col("amount") != 0)
 
 
 def export_monthly_ledger(totals: DataFrame, path: str) -> VersionedTable:

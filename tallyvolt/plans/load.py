@@ -12,11 +12,12 @@ whoever schedules it, as that takes knowledge of the stages before and after.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +25,16 @@ from pyspark.sql import functions as F
 from tallyvolt import runs
 from tallyvolt.layout import AMOUNT_PATHS, KEY, RECEIVED_AT
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
-from tallyvolt.operators.batch import as_totals, build_batch, join_receipts
-from tallyvolt.operators.conform import conform_documents, unsound
+from tallyvolt.operators.batch import as_totals, join_receipts
+from tallyvolt.operators.conform import conform_documents, sound, unsound
 from tallyvolt.operators.frames import spread
 from tallyvolt.operators.scopes import Scope
 from tallyvolt.operators.xml import parse_members
 from tallyvolt.plans.inputs import LoadInputs
-from tallyvolt.plans.parallel import side_by_side
+from tallyvolt.plans.parallel import results_of
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE, RunFolder
-from tallyvolt.storage.bucketed import BucketedTable, PendingReload, ReloadCounts, WriteMark
 from tallyvolt.storage.control_log import ControlLog
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.target import ReloadCounts, Target, WriteMark
 from tallyvolt.storage.workspace import Scratch, scratch
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ class LoadJob:
 
     spark: SparkSession
     inputs: LoadInputs
-    target: BucketedTable | WarehouseTable
+    target: Target
     control: ControlLog
     reports: str
     strict: bool = False
@@ -106,63 +106,55 @@ class LoadJob:
         self, mode: str, load_time: datetime | None = None, run_id: str | None = None
     ) -> LoadReport:
         """``run`` for a mode taken from the control log: an unknown one with work to do fails."""
-        mark = WriteMark(f"{JOB_NAME}/{self.routine}/{mode}", run_id) if run_id else None
-        with self._running(mode) as (folder, work):
-            if mark and self.target.has(mark):
-                return _logged(LoadReport(mode, ALREADY_LOADED))
-            prepared = self._prepare(mode, load_time, folder, work)
-            if prepared.batch is None:
-                return _logged(prepared.report)
-            return _finished(prepared, self.target.reload(prepared.batch, prepared.scope, mark))
+        with self._begun(mode, load_time, run_id) as finish:
+            return finish()
 
-    def run_cycle(self, load_times: Mapping[str, datetime | None]) -> list[LoadReport]:
+    def run_cycle(
+        self, load_times: Mapping[str, datetime | None], run_id: str | None = None
+    ) -> list[LoadReport]:
         """Load the given modes one after another, in the order given. A failure ends the cycle."""
         modes = [runs.require_known(mode) for mode in load_times]
-        return [self.attempt(mode, load_times[mode]) for mode in modes]
+        return [self.attempt(mode, load_times[mode], run_id) for mode in modes]
 
-    def run_together(self, load_times: Mapping[str, datetime | None]) -> list[LoadReport]:
-        """Load the given modes at the same time into a Parquet table, with the result of a cycle.
+    def run_together(
+        self, load_times: Mapping[str, datetime | None], run_id: str | None = None
+    ) -> list[LoadReport]:
+        """Load the given modes at the same time, with the same result as a cycle.
 
-        All batches are built and written in parallel. They are committed in the order given, each
-        redoing only the buckets that an earlier one changed. A failing mode does not hold up the
-        others; the first error is raised when they are done.
+        All loads do their work in parallel and wait only to commit, in the order given. A failing
+        mode does not hold up the others; the first error is raised when they are done.
         """
         modes = [runs.require_known(mode) for mode in load_times]
-        with ExitStack() as open_loads:
-            begun = [self._begun(mode, load_times[mode]) for mode in modes]
-            contexts = [open_loads.enter_context(ExitStack()) for _ in modes]
-            started = side_by_side(
-                self.spark, [partial(c.enter_context, load) for c, load in zip(contexts, begun)]
-            )
-            reports, errors = [], []
-            for context, start in zip(contexts, started):
-                try:
-                    with context:
-                        prepared, pending = start.result()
-                        done = _finished(prepared, pending.commit()) if pending else None
-                        reports.append(done or _logged(prepared.report))
-                except Exception as error:
-                    errors.append(error)
-            if errors:
-                raise errors[0]
-            return reports
+        ended = [Event() for _ in modes]
 
-    @contextmanager
-    def _begun(
-        self, mode: str, load_time: datetime | None
-    ) -> Iterator[tuple[_Prepared, PendingReload | None]]:
-        with self._running(mode) as (folder, work):
-            prepared = self._prepare(mode, load_time, folder, work)
-            if prepared.batch is None:
-                yield prepared, None
-            else:
-                yield prepared, self.target.begin_reload(prepared.batch, prepared.scope)
+        def load(place: int, mode: str) -> LoadReport:
+            try:
+                with self._begun(mode, load_times[mode], run_id) as finish:
+                    for earlier in ended[:place]:
+                        earlier.wait()
+                    return finish()
+            finally:
+                ended[place].set()
+
+        return results_of(self.spark, (partial(load, *numbered) for numbered in enumerate(modes)))
 
     @contextmanager
-    def _running(self, mode: str) -> Iterator[tuple[RunFolder, Scratch]]:
+    def _begun(
+        self, mode: str, load_time: datetime | None, run_id: str | None
+    ) -> Iterator[Callable[[], LoadReport]]:
+        """Do all of a load that no reader can see, and give the function that commits it."""
+        mark = WriteMark(f"{JOB_NAME}/{self.routine}/{mode}", run_id) if run_id else None
         folder = RunFolder(self.spark, self.reports, JOB_NAME)
         with folder.failures_recorded(self.control, self.routine, mode), scratch(self.spark) as work:
-            yield folder, work
+            if mark and self.target.has(mark):
+                prepared = _Prepared(LoadReport(mode, ALREADY_LOADED))
+            else:
+                prepared = self._prepare(mode, load_time, folder, work)
+            if prepared.batch is None:
+                yield partial(_logged, prepared.report)
+            else:
+                with self.target.begin_reload(prepared.batch, prepared.scope) as pending:
+                    yield lambda: _finished(prepared.report, pending.commit(mark))
 
     def _prepare(
         self, mode: str, load_time: datetime | None, folder: RunFolder, work: Scratch
@@ -173,15 +165,18 @@ class LoadJob:
         if request.kind == runs.REJECTED and not self.strict:
             return _Prepared(LoadReport(mode, KEYS_REJECTED))
 
-        conformed = conform_documents(self._documents(mode, folder, work))
-        receipts = self.inputs.receipts(mode)
-        if self.strict:
-            keyed = conformed.where(F.col(KEY).isNotNull())
-            batch, set_aside = as_totals(join_receipts(keyed, receipts), load_time, "is_sound"), 0
-        else:
-            batch = build_batch(conformed, receipts, load_time, "is_sound")
-            set_aside = folder.warn_of(SET_ASIDE, unsound(conformed))
-        batch = work.keep(batch)
+        documents, receipts = self._documents(mode, folder, work), self.inputs.receipts(mode)
+        conformed = conform_documents(documents)
+        taken = conformed.where(F.col(KEY).isNotNull()) if self.strict else sound(conformed)
+
+        def write_batch() -> DataFrame:
+            joined = join_receipts(taken, receipts, documents)
+            return work.keep(as_totals(joined, load_time, "is_sound"))
+
+        def set_unsound_aside() -> int:
+            return 0 if self.strict else folder.warn_of(SET_ASIDE, unsound(conformed))
+
+        batch, set_aside = results_of(self.spark, [write_batch, set_unsound_aside])
         rows, bad_rows, first, last = batch.agg(
             F.count("*"), F.count_if(~F.col("is_sound")), F.min(RECEIVED_AT), F.max(RECEIVED_AT)
         ).first()
@@ -207,9 +202,10 @@ class LoadJob:
         return members(parsed)
 
 
-def _finished(prepared: _Prepared, counts: ReloadCounts) -> LoadReport:
+def _finished(report: LoadReport, counts: ReloadCounts) -> LoadReport:
+    outcome = LOADED if counts.inserted else ALREADY_LOADED
     return _logged(
-        replace(prepared.report, outcome=LOADED, deleted=counts.deleted, inserted=counts.inserted)
+        replace(report, outcome=outcome, deleted=counts.deleted, inserted=counts.inserted)
     )
 
 

@@ -23,8 +23,8 @@ from tallyvolt.operators.merge import (
 )
 from tallyvolt.operators.scopes import IdList
 from tallyvolt.plans.reporting import RunFolder
-from tallyvolt.storage.bucketed import BucketedTable, ReloadCounts
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.target import ReloadCounts, Target
 from tallyvolt.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ class UpsertReport:
     replaced_keys: int
 
 
-def upsert(target: BucketedTable | WarehouseTable, batch: DataFrame) -> UpsertReport:
+def upsert(target: Target, batch: DataFrame) -> UpsertReport:
     """Let each row of a batch with one row per key replace all stored rows of its key."""
     with scratch(batch.sparkSession) as work:
         rows = work.keep(batch)
@@ -72,7 +72,7 @@ def backfill_reform_columns(
 
 
 def repair(
-    target: BucketedTable | WarehouseTable,
+    target: Target,
     source: DataFrame,
     reports: str,
     load_time: datetime | None = None,

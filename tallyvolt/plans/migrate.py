@@ -17,9 +17,8 @@ from tallyvolt.operators.frames import spread
 from tallyvolt.operators.ordered import keys_at_ranks
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans.reporting import SET_ASIDE, RunFolder
-from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.control_log import ControlLog
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.target import Target
 from tallyvolt.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -42,7 +41,7 @@ class MigrationReport:
 
 def migrate(
     source: DataFrame,
-    target: BucketedTable | WarehouseTable,
+    target: Target,
     reports: str,
     load_time: datetime | None = None,
 ) -> MigrationReport:
@@ -72,7 +71,7 @@ class SliceReport:
 
 def catch_up(
     source: DataFrame,
-    target: BucketedTable | WarehouseTable,
+    target: Target,
     control: ControlLog,
     reports: str,
     first_mark: int,
@@ -97,14 +96,13 @@ def catch_up(
     upper_keys = keys_at_ranks(source.where(key > mark), "nsu", ranks)
 
     for number, hi in enumerate(upper_keys, start=_divided_up(backlog - pending, size) + 1):
-        scope = KeyRange(mark, hi)
         folder = RunFolder(spark, reports, "catch_up")
         with folder.failures_recorded(control, routine, CATCH_UP_MODE), scratch(spark) as work:
             taken = KeyRange(mark, hi, "nsu").matches(source)
             conformed = work.keep(conform_source(spread(taken)))
             set_aside = folder.warn_of(SET_ASIDE, unsound(conformed))
-            counts = target.reload(as_totals(sound(conformed), load_time), scope)
-            control.record_success(routine, CATCH_UP_MODE, scope)
+            counts = target.reload(as_totals(sound(conformed), load_time), KeyRange(mark, hi))
+            control.record_success(routine, CATCH_UP_MODE, (mark, hi))
         documents = counts.inserted + set_aside
         yield SliceReport(number, mark, hi, documents, counts.deleted, counts.inserted)
         mark = hi

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +14,11 @@ MAX_THREADS = 8
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Future[Result]]:
-    """Run the tasks in the caller's job group and wait for all of them, also if some fail."""
+def results_of(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the tasks side by side in the caller's job group, starting them in the order given.
+
+    All of them are run to their end before the first failure, if there is one, is raised.
+    """
     with ThreadPoolExecutor(MAX_THREADS) as threads:
-        return [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

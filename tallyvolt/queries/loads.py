@@ -16,9 +16,9 @@ from tallyvolt.operators.control import eligible_runs, latest_run
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans import load, migrate
-from tallyvolt.plans.parallel import side_by_side
+from tallyvolt.plans.parallel import results_of
 from tallyvolt.queries.rehearsal import FIRST_KEY, LAST_KEY, LOAD_TIME, Rehearsal
-from tallyvolt.sources.database import Database
+from tallyvolt.sources.database import WAREHOUSE_SETTINGS, Database
 from tallyvolt.storage.bucketed import BUCKET, DENSE_BUCKET_WIDTH
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.warehouse import WarehouseTable
@@ -77,7 +77,7 @@ def load_modes_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_warehouse_table(spark: SparkSession) -> WarehouseTable:
-    database = Database.configured_or_embedded(spark)
+    database = Database.configured_or_embedded(spark, WAREHOUSE_SETTINGS)
     return WarehouseTable(spark, database, f"tax_totals_{unique_name()[:12]}")
 
 
@@ -112,8 +112,8 @@ def load_strict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     latest = latest_run(snapshot.run_control().where(F.col("cod_rotina") == runs.TOTALS_ROUTINE))
     due = eligible_runs(latest, snapshot.landing_files()).select("cod_tipo_execucao").collect()
-    attempts = side_by_side(spark, (partial(outcome, n, mode) for n, (mode,) in enumerate(due)))
-    outcomes = literal_frame(spark, (it.result() for it in attempts), f"{MODE} string, outcome string")
+    attempts = results_of(spark, (partial(outcome, n, mode) for n, (mode,) in enumerate(due)))
+    outcomes = literal_frame(spark, attempts, f"{MODE} string, outcome string")
 
     receipts, documents = F.col("receipt_rows"), F.col("documents")
     sizes = (
@@ -138,9 +138,10 @@ def reload_bucketed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = rehearsal.snapshot
     totals = rehearsal.copy_of_totals(width=DENSE_BUCKET_WIDTH, max_folders=1)
     before = totals.count_by_bucket().withColumnRenamed("count", "rows_before")
-    conformed = conform_documents(in_mode(snapshot.parsed_docs(), runs.HISTORICAL))
+    documents = in_mode(snapshot.parsed_docs(), runs.HISTORICAL)
+    receipts = in_mode(snapshot.receipts(), runs.HISTORICAL)
     with scratch(spark) as work:
-        batch = work.keep(build_batch(conformed, snapshot.receipts(), LOAD_TIME))
+        batch = work.keep(build_batch(documents, receipts, LOAD_TIME))
         counts = totals.reload(batch, KeyRange(FIRST_KEY, LAST_KEY))
     changes = literal_frame(
         spark,

@@ -11,7 +11,7 @@ from tallyvolt.plans.load import LoadJob
 from tallyvolt.sources.snapshot import Snapshot
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.control_log import ControlLog
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.target import Target
 from tallyvolt.storage.workspace import new_folder
 
 # A fixed load time and key range make a rehearsal repeatable.
@@ -39,6 +39,6 @@ class Rehearsal:
         """A log whose new events follow on from the snapshot's."""
         return ControlLog(self.spark, f"{self.folder}/control", self.snapshot.run_control())
 
-    def load_job(self, target: BucketedTable | WarehouseTable, **settings: bool) -> LoadJob:
+    def load_job(self, target: Target, **settings: bool) -> LoadJob:
         inputs = SnapshotInputs(self.snapshot)
         return LoadJob(self.spark, inputs, target, self.control_log(), self.reports, **settings)

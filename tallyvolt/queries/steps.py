@@ -9,11 +9,7 @@ from tallyvolt.layout import AMOUNTS, KEY, MODE, RECEIVED_AT
 from tallyvolt.operators import batch, conform, flatten, scopes
 from tallyvolt.queries.rehearsal import FIRST_KEY, LAST_KEY, LOAD_TIME
 from tallyvolt.sources.snapshot import Snapshot
-
-
-def _batch_of(snapshot: Snapshot, mode: str) -> DataFrame:
-    conformed = conform.conform_documents(batch.in_mode(snapshot.parsed_docs(), mode))
-    return batch.build_batch(conformed, snapshot.receipts(), LOAD_TIME)
+from tallyvolt.storage.workspace import checkpointed
 
 
 def flatten_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +39,9 @@ def conform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged document with a valid key, sound or not, beside each of its receipts."""
     snapshot = Snapshot(spark, data_dir)
-    conformed = conform.conform_documents(snapshot.parsed_docs())
-    documents = conformed.select(MODE, KEY, "key_text", "is_sound")
-    return batch.drop_join_columns(batch.join_receipts(documents, snapshot.receipts())).select(
+    documents = snapshot.parsed_docs()
+    joined = batch.join_receipts(conform.conform_documents(documents), snapshot.receipts(), documents)
+    return batch.drop_join_columns(joined).select(
         MODE, KEY, "key_text", "is_sound", RECEIVED_AT, "folder_no"
     )
 
@@ -53,8 +49,7 @@ def join_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each mode's load would append."""
     snapshot = Snapshot(spark, data_dir)
-    conformed = conform.conform_documents(snapshot.parsed_docs())
-    return batch.build_batch(conformed, snapshot.receipts(), LOAD_TIME, MODE)
+    return batch.build_batch(snapshot.parsed_docs(), snapshot.receipts(), LOAD_TIME, MODE)
 
 
 def receipt_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +68,9 @@ def delete_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals without the period that the batch of mode interval spans."""
     snapshot = Snapshot(spark, data_dir)
     conformed = conform.conform_documents(batch.in_mode(snapshot.parsed_docs(), runs.INTERVAL))
-    # Repeats of a document move no bound, so each key joins its receipts once.
-    keys = conform.sound(conformed).select(KEY).distinct()
-    receipts = batch.in_mode(snapshot.receipts(), runs.INTERVAL)
-    return scopes.delete_time_range(snapshot.tax_totals(), batch.receipts_of(keys, receipts))
+    by_key = batch.staging_by_key(conformed, batch.in_mode(snapshot.receipts(), runs.INTERVAL))
+    bounds = batch.receipt_bounds(by_key).select("min_received", "max_received").first()
+    return scopes.delete_time_range(snapshot.tax_totals(), *(bounds or (None, None)))
 
 
 def delete_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +83,7 @@ def delete_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals as they would be with a key range replaced by history's batch; nothing is stored."""
     snapshot = Snapshot(spark, data_dir)
-    scope = scopes.KeyRange(FIRST_KEY, LAST_KEY)
-    return scopes.reload_slice(snapshot.tax_totals(), _batch_of(snapshot, runs.HISTORICAL), scope)
+    documents = batch.in_mode(snapshot.parsed_docs(), runs.HISTORICAL)
+    receipts = batch.in_mode(snapshot.receipts(), runs.HISTORICAL)
+    rows = checkpointed(batch.build_batch(documents, receipts, LOAD_TIME))
+    return scopes.reload_slice(snapshot.tax_totals(), rows, scopes.KeyRange(FIRST_KEY, LAST_KEY))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvolt import runs
 from tallyvolt.operators.batch import build_keyed_batch, in_mode
-from tallyvolt.operators.conform import conform_documents
 from tallyvolt.plans import export, maintenance
 from tallyvolt.queries.rehearsal import LOAD_TIME, Rehearsal
 
@@ -14,10 +13,10 @@ from tallyvolt.queries.rehearsal import LOAD_TIME, Rehearsal
 def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals after the newly staged invoices were merged in by key, losing and doubling none."""
     rehearsal = Rehearsal(spark, data_dir)
-    conformed = conform_documents(in_mode(rehearsal.snapshot.parsed_docs(), runs.INCREMENTAL))
+    documents = in_mode(rehearsal.snapshot.parsed_docs(), runs.INCREMENTAL)
     receipts = in_mode(rehearsal.snapshot.receipts(), runs.INCREMENTAL)
     totals = rehearsal.copy_of_totals()
-    maintenance.upsert(totals, build_keyed_batch(conformed, receipts, LOAD_TIME))
+    maintenance.upsert(totals, build_keyed_batch(documents, receipts, LOAD_TIME))
     return totals.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.layout import COFINS, ICMS, ICMS_BASE, INVOICE_VALUE, KEY, PIS
-from tallyvolt.operators.frames import lookup
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.ordered import descending, running_sum, with_preceding
 from tallyvolt.reports.taxes import with_issuer
 from tallyvolt.storage.workspace import checkpointed
@@ -30,7 +30,7 @@ def fit_icms_by_issuer(totals: DataFrame, source: DataFrame) -> DataFrame:
     """
     base, tax = F.col(ICMS_BASE), F.col(ICMS)
     plausible = totals.where((base > 0) & (base <= MAX_TRAINING_BASE) & tax.between(0, base))
-    training = checkpointed(with_issuer(plausible, source).select("issuer", base, tax))
+    training = checkpointed(with_issuer(plausible.select(KEY, base, tax), source).drop(KEY))
     rate = F.sum(base * tax).cast("double") / F.sum(base * base).cast("double")
     rates = training.groupBy("issuer").agg(rate.alias("rate"))
     strays = F.abs(tax - F.col("rate") * base) > STRAY_SHARE_OF_BASE * base
@@ -76,7 +76,7 @@ def score_unusual_invoices(totals: DataFrame, source: DataFrame) -> DataFrame:
     features = _features()
     limit = F.lit(_FEATURE_LIMIT)
     described = checkpointed(
-        with_issuer(totals, source, "left").select(
+        with_issuer(totals.select(KEY, INVOICE_VALUE, ICMS_BASE, ICMS, PIS, COFINS), source, "left").select(
             KEY,
             "issuer",
             *(

@@ -7,11 +7,15 @@ give the same profiles. The passes over the invoices themselves are Spark aggreg
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.layout import COFINS, ICMS, INVOICE_VALUE, KEY, PIS
+from tallyvolt.operators.joins import lookup
+from tallyvolt.operators.ordered import running_sum, with_preceding
 from tallyvolt.storage.workspace import checkpointed
 
 PROFILES = 6
@@ -22,6 +26,7 @@ _TAXES = {"icms": ICMS, "pis": PIS, "cofins": COFINS}
 _SHARES = [f"{tax}_share" for tax in _TAXES]
 _GRID_BITS = (3, 5, 7, 9, 11, 14, 18, 24, 40)
 _STARTS = 10
+_EVEN_SIZES = 1.5
 
 
 def tax_shares(totals: DataFrame) -> DataFrame:
@@ -40,13 +45,8 @@ def tax_shares(totals: DataFrame) -> DataFrame:
 def cluster_tax_profiles(totals: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Give each row of ``tax_shares`` the number and the centre of its profile."""
     points = checkpointed(tax_shares(totals))
-    cells, weights = _means(points, _finest_cell(points))
-    centres = _best_start(cells, weights, profiles) if len(cells) else np.zeros((1, len(_SHARES)))
-    while len(cells):
-        means, _ = _means(points, _nearest(centres))
-        if means.shape == centres.shape and np.abs(means - centres).max() <= SETTLED_WITHIN:
-            break
-        centres = means
+    cells = _groups(points, _finest_cell(points))
+    centres = _learn(points, cells, profiles) if len(cells.sizes) else np.zeros((1, len(_SHARES)))
     return points.withColumn("cluster_no", _nearest(centres)).withColumns(
         {
             f"centre_{tax}": F.lit(centres[:, axis].tolist())[F.col("cluster_no")]
@@ -55,57 +55,105 @@ def cluster_tax_profiles(totals: DataFrame, profiles: int = PROFILES) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class _Groups:
+    """The mean point and the number of rows of each group."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+
+    def explained(self) -> float:
+        """By how much these groups lower the sum of squared distances, against a single one."""
+        overall = np.average(self.means, 0, self.sizes)
+        return self.sizes @ ((self.means - overall) ** 2).sum(1)
+
+    def merged(self, labels: np.ndarray) -> _Groups:
+        parts = [labels == label for label in np.unique(labels)]
+        means = [np.average(self.means[part], 0, self.sizes[part]) for part in parts]
+        return _Groups(np.array(means), np.array([self.sizes[part].sum() for part in parts]))
+
+    def distances(self, centres: np.ndarray) -> np.ndarray:
+        return ((self.means[:, None] - centres) ** 2).sum(2)
+
+
+def _learn(points: DataFrame, cells: _Groups, profiles: int) -> np.ndarray:
+    best = _best_on_histogram(cells, profiles)
+    if len(best.sizes) == profiles and best.sizes.max() < _EVEN_SIZES * best.sizes.min():
+        # Profiles of one size suggest shares without clusters. Equal bands of the ICMS share are
+        # then as good as any, and the histogram is too coarse to place their edges exactly.
+        bands = _equal_bands(points, int(cells.sizes.sum()), profiles)
+        best = max(best, bands, key=_Groups.explained)
+    centres = np.array(sorted(best.means.tolist()))
+    while True:
+        moved = _groups(points, _nearest(centres)).means
+        if _within(moved, centres, SETTLED_WITHIN):
+            return centres
+        centres = moved
+
+
+def _within(moved: np.ndarray, centres: np.ndarray, distance: float) -> bool:
+    return moved.shape == centres.shape and np.abs(moved - centres).max() <= distance
+
+
 def _nearest(centres: np.ndarray) -> Column:
-    distances = [
-        " + ".join(f"({share} - {at!r}D) * ({share} - {at!r}D)" for share, at in zip(_SHARES, centre))
-        for centre in centres.tolist()
-    ]
-    numbered = ", ".join(f"named_struct('d', {d}, 'n', {n})" for n, d in enumerate(distances))
-    return F.expr(f"array_min(array({numbered})).n")
+    def distance(centre: list[float]) -> str:
+        gaps = [f"({share} - {place!r}D)" for share, place in zip(_SHARES, centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = f"array({', '.join(map(distance, centres.tolist()))})"
+    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _means(points: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each group, in the order of the groups."""
-    sums = [F.sum(F.col(share).cast("decimal(18,17)").cast("decimal(28,17)")) for share in _SHARES]
-    groups = sorted(points.groupBy(group).agg(F.count("*"), *sums).collect())
-    means = [[float(total / size) for total in totals] for _, size, *totals in groups]
-    return np.array(means), np.array([size for _, size, *_ in groups], dtype=float)
+def _groups(points: DataFrame, label: Column) -> _Groups:
+    """The groups in the order of their labels, which must be few."""
+    sums = [F.sum(F.col(share).cast("decimal(28,17)")) for share in _SHARES]
+    rows = sorted(points.groupBy(label).agg(F.count("*"), *sums).collect())
+    means = [[float(total / size) for total in totals] for _, size, *totals in rows]
+    return _Groups(np.array(means), np.array([row[1] for row in rows], dtype=float))
 
 
 def _finest_cell(points: DataFrame) -> Column:
     """The cell of each point in the finest grid of which few enough cells are occupied."""
-    grids = [F.array(*(F.floor(F.col(share) * 2**bits) for share in _SHARES)) for bits in _GRID_BITS]
-    occupied = points.agg(*(F.approx_count_distinct(F.xxhash64(grid), 0.1) for grid in grids)).first()
-    return [grid for grid, cells in zip(grids, occupied) if cells <= MAX_CELLS][-1]
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, profiles: int) -> np.ndarray:
-    """The best of several k-means runs on the histogram, numbered by rising ICMS share."""
-    cuts = (np.cumsum(weights) - weights / 2) * profiles // weights.sum()
-    starts = [_weighted_means(cells, weights, cuts)]
+    grids = [[F.floor(F.col(share) * 2**bits) for share in _SHARES] for bits in _GRID_BITS]
+    occupied = points.agg(*(F.approx_count_distinct(F.xxhash64(*grid), 0.1) for grid in grids))
+    fitting = [grid for grid, cells in zip(grids, occupied.first()) if cells <= MAX_CELLS]
+    return F.array(*fitting[-1])
+
+
+def _equal_bands(points: DataFrame, rows: int, bands: int) -> _Groups:
+    """Groups of equal size in the order of ICMS share, and of key among equal shares."""
+    stepped = points.withColumn("step", (F.col("icms_share") * 2.0**62).cast("long"))
+    copies = checkpointed(stepped.groupBy("step", KEY).count())
+    count = running_sum(F.col("count"))
+    steps = copies.groupBy("step").agg(F.sum("count").alias("count"))
+    places = lookup(
+        with_preceding(copies, F.col(KEY), {"tied": count}, by=["step"]),
+        with_preceding(steps, F.col("step"), {"lower": count}).drop("count"),
+        "step",
+        keys_like=copies,
+    ).select("step", KEY, (F.col("lower") + F.col("tied")).alias("place"))
+    edges = [band * (rows // bands) + min(band, rows % bands) for band in range(1, bands)]
+    band = sum(((F.col("place") >= edge).cast("int") for edge in edges), F.lit(0))
+    return _groups(lookup(stepped, places, ["step", KEY]), band)
+
+
+def _best_on_histogram(cells: _Groups, profiles: int) -> _Groups:
+    """The best of several k-means runs: one from bands of ICMS share, the others from k-means++."""
+    bands = (np.cumsum(cells.sizes) - cells.sizes / 2) * profiles // cells.sizes.sum()
+    starts = [cells.merged(bands).means]
     random = np.random.default_rng(0)
     for _ in range(_STARTS):
-        chosen = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-        while len(chosen) < profiles and (pull := weights * _distances(cells, chosen).min(1)).any():
-            chosen = np.vstack([chosen, cells[random.choice(len(cells), p=pull / pull.sum())]])
+        chosen, pull = np.empty((0, len(_SHARES))), cells.sizes
+        while len(chosen) < profiles and pull.any():
+            chosen = np.vstack([chosen, random.choice(cells.means, p=pull / pull.sum())])
+            pull = cells.sizes * cells.distances(chosen).min(1)
         starts.append(chosen)
-    settled = [_settle(cells, weights, start) for start in starts]
-    best = min(settled, key=lambda centres: weights @ _distances(cells, centres).min(1))
-    return np.array(sorted(best.tolist()))
+    return max((_settled(cells, start) for start in starts), key=_Groups.explained)
 
 
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _settled(cells: _Groups, centres: np.ndarray) -> _Groups:
     while True:
-        moved = _weighted_means(cells, weights, _distances(cells, centres).argmin(1))
-        if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=1e-12):
-            return moved
-        centres = moved
-
-
-def _weighted_means(cells: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    members = [groups == group for group in np.unique(groups)]
-    return np.array([np.average(cells[inside], 0, weights[inside]) for inside in members])
-
-
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(2)
+        groups = cells.merged(cells.distances(centres).argmin(1))
+        if _within(groups.means, centres, 1e-15):
+            return groups
+        centres = groups.means

@@ -9,6 +9,8 @@ from tallyvolt.functions.times import day_name, month_name, or_unknown, year_nam
 from tallyvolt.functions.values import exact_sum, sum_or_zero
 from tallyvolt.layout import AMOUNTS, ICMS, KEY, RECEIVED_AT
 from tallyvolt.operators.frames import literal_frame, stack
+from tallyvolt.operators.joins import lookup
+from tallyvolt.storage.workspace import checkpointed
 
 TOP_ISSUERS = 10
 TRAILING_DAYS = 7
@@ -32,7 +34,7 @@ def in_periods(day: Column, grains: list[str]) -> Column:
 def with_issuer(totals: DataFrame, source: DataFrame, how: str = "inner") -> DataFrame:
     """Add the issuer of the source document with the row's key; inner, unless it has none."""
     issuers = source.select(F.col("nsu").alias(KEY), "issuer").where(F.col("issuer").isNotNull())
-    return totals.join(issuers, KEY, how)
+    return lookup(totals, issuers, KEY, how)
 
 
 def tax_rollup(totals: DataFrame) -> DataFrame:
@@ -63,8 +65,9 @@ def tax_rollup(totals: DataFrame) -> DataFrame:
 
 def top_issuers_by_month(totals: DataFrame, source: DataFrame, top: int = TOP_ISSUERS) -> DataFrame:
     """The issuers with the most ICMS in each receipt month, and their share of the month's ICMS."""
-    issuers = (
-        with_issuer(totals.where(F.col(RECEIVED_AT).isNotNull()), source)
+    timed = totals.select(KEY, RECEIVED_AT, ICMS).where(F.col(RECEIVED_AT).isNotNull())
+    issuers = checkpointed(
+        with_issuer(timed, source)
         .groupBy(month_name(F.col(RECEIVED_AT)).alias("receipt_month"), "issuer")
         .agg(F.count("*").alias("row_count"), sum_or_zero(ICMS).alias("icms"))
     )

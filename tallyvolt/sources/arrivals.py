@@ -9,14 +9,20 @@ from tallyvolt.storage.files import escape_glob
 
 # By default a stream ignores a file that is a week older than the newest one it has seen, yet
 # files that were copied in late keep their old modification time.
-ANY_AGE = "100000d"
+_ANY_AGE = "100000d"
+
+
+def arrival_options(max_files_per_batch: int | None) -> dict[str, str]:
+    """Reader options for a stream that misses no file below its folder."""
+    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE}
+    if max_files_per_batch is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_batch)
+    return options
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows of every file that is, or comes to be, anywhere below the folder."""
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup="true", maxFileAge=ANY_AGE, maxFilesPerTrigger=max_files_per_batch
-    )
+    reader = spark.readStream.schema(schema).options(**arrival_options(max_files_per_batch))
     return reader.parquet(escape_glob(folder))

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvolt.layout import SOURCE_SCHEMA
-from tallyvolt.operators.frames import literal_frame
+from tallyvolt.operators.frames import cast_to, literal_frame
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.storage.files import Files
 from tallyvolt.storage.workspace import new_folder, runs_in_one_process
 
-SETTINGS_PREFIX = "spark.tallyvolt.warehouse"
+SOURCE_SETTINGS = "spark.tallyvolt.source"
+WAREHOUSE_SETTINGS = "spark.tallyvolt.warehouse"
 
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
 # The SQLSTATE class of statements that name an object which is not there.
@@ -92,7 +93,7 @@ class Database:
     query_timeout: int = 0
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database | None:
+    def from_settings(cls, spark: SparkSession, prefix: str) -> Database | None:
         """The database that ``<prefix>.url``, ``<prefix>.user`` and so on describe, if any."""
         given = {
             setting.name: int(value) if setting.type.startswith("int") else value
@@ -109,7 +110,8 @@ class Database:
         scheme, _, location = files.qualified(folder).partition(":")
         if not runs_in_one_process(spark) or scheme != "file":
             raise RuntimeError(
-                f"an embedded database needs a local session and folder; set {SETTINGS_PREFIX}.url"
+                "executors cannot reach an embedded database; describe a real one with"
+                f" {SOURCE_SETTINGS}.url and {WAREHOUSE_SETTINGS}.url"
             )
         files.make_folder(folder)
         properties = spark._jvm.System.getProperties()
@@ -117,7 +119,8 @@ class Database:
         return cls(f"jdbc:derby:{location}/data;create=true")
 
     @classmethod
-    def configured_or_embedded(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
+    def configured_or_embedded(cls, spark: SparkSession, prefix: str) -> Database:
+        """The configured database, or else an embedded one."""
         return cls.from_settings(spark, prefix) or cls.embedded(spark)
 
     def connection_properties(self) -> dict[str, str]:
@@ -205,9 +208,7 @@ class Database:
         even = between([low + (high - low) * step // self.connections for step in steps])
         shares = [step / self.connections for step in steps] or [1.0]
         quantiles = even.agg(F.percentile_approx(F.col(key).cast("long"), shares)).first()[0]
-        return between(quantiles or []).select(
-            *(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema)
-        )
+        return cast_to(between(quantiles or []), schema)
 
 
 def extract_source(

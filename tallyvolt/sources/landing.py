@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyvolt.layout import LANDING_SCHEMA, MODE
 from tallyvolt.operators.archives import ARCHIVE_SUFFIX, is_archive
 from tallyvolt.operators.frames import literal_frame
-from tallyvolt.sources.arrivals import ANY_AGE
+from tallyvolt.sources.arrivals import arrival_options
 from tallyvolt.storage.files import Files, escape_glob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -44,12 +44,8 @@ class LandingArea:
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The archives of all modes as they land, however old their modification time is."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        reader = reader.options(
-            recursiveFileLookup="true",
-            pathGlobFilter=f"*{ARCHIVE_SUFFIX}",
-            maxFileAge=ANY_AGE,
-            maxFilesPerTrigger=max_files_per_batch,
-        )
+        options = arrival_options(max_files_per_batch)
+        reader = reader.options(pathGlobFilter=f"*{ARCHIVE_SUFFIX}", **options)
         return _as_landing_files(reader.load(escape_glob(self.root)))
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
-from contextlib import suppress
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvolt.layout import KEY
-from tallyvolt.operators.frames import stack
+from tallyvolt.operators.frames import cast_to, gathered_by, stack
 from tallyvolt.operators.scopes import Scope
+from tallyvolt.storage.target import MissingKey, ReloadCounts, Target, WriteMark
 from tallyvolt.storage.versioned import CommitConflict, Version, VersionedTable, Write
 
 BUCKET = "bucket"
@@ -21,33 +21,6 @@ MIN_BUCKETS = 8
 COMMIT_ATTEMPTS = 20
 
 
-class MissingKey(ValueError):
-    """A row without a key cannot be stored."""
-
-
-@dataclass(frozen=True)
-class WriteMark:
-    """Says that a writer's change number ``step`` is in the table, so that a replay is ignored."""
-
-    writer: str
-    step: int | str
-
-    def as_property(self) -> dict[str, int | str]:
-        return {f"applied:{self.writer}": self.step}
-
-    def is_in(self, version: Version) -> bool:
-        return self.as_property().items() <= version.properties.items()
-
-
-@dataclass(frozen=True)
-class ReloadCounts:
-    """The rows that a reload deleted and inserted, in all and by bucket where there are buckets."""
-
-    deleted: int = 0
-    inserted: int = 0
-    by_bucket: Mapping[int, tuple[int, int]] = field(default_factory=dict)
-
-
 def bucket_width_for(rows: DataFrame, key: str = KEY) -> int:
     """A width at which keys as dense as these give buckets of a few million rows."""
     count, low, high = rows.agg(F.count(key), F.min(key), F.max(key)).first()
@@ -60,7 +33,7 @@ def bucket_of(key: str, width: int) -> Column:
     return F.expr(f"`{key}` div {width} - int(`{key}` % {width} < 0)")
 
 
-class BucketedTable:
+class BucketedTable(Target):
     """A versioned table with a required integer key.
 
     A bucket that only gains rows gets a further folder instead of being rewritten, until it has
@@ -125,23 +98,20 @@ class BucketedTable:
         return {row[0] for row in buckets.collect() if row[0] is not None}
 
     def has(self, mark: WriteMark) -> bool:
-        return mark.is_in(self.version())
-
-    def begin_reload(self, batch: DataFrame, scope: Scope) -> PendingReload:
-        """Write all that a reload needs, without showing any of it. The batch is read repeatedly."""
-        pending = PendingReload(self, batch, scope)
-        pending.catch_up(self.version())
-        return pending
+        return self.exists() and _is_marked(self.version(), mark)
 
-    def reload(
-        self, batch: DataFrame, scope: Scope, mark: WriteMark | None = None
-    ) -> ReloadCounts:
-        """Delete the scope and append the batch in one commit. An empty batch changes nothing."""
-        return PendingReload(self, batch, scope).commit(mark)
+    @contextmanager
+    def begin_reload(self, batch: DataFrame, scope: Scope) -> Iterator[_BucketReload]:
+        pending = _BucketReload(self.create_if_missing(batch), batch, scope)
+        try:
+            pending.catch_up(self.version())
+            yield pending
+        finally:
+            self.versions.discard(pending.uncommitted_writes)
 
     def append(self, rows: DataFrame, mark: WriteMark | None = None) -> None:
         """Add rows in one commit, reading them only once."""
-        self.extend(lambda stored: rows, mark)
+        self.create_if_missing(rows).extend(lambda stored: rows, mark)
 
     def extend(
         self, following: Callable[[DataFrame], DataFrame], mark: WriteMark | None = None
@@ -181,7 +151,7 @@ class BucketedTable:
     ) -> int:
         for _ in range(COMMIT_ATTEMPTS):
             base = self.version()
-            if mark and mark.is_in(base):
+            if _is_marked(base, mark):
                 return 0
             buckets, rows = plan(base)
             if rows is None:
@@ -197,30 +167,24 @@ class BucketedTable:
 
     def commit(self, changed: Version, mark: WriteMark | None) -> None:
         """Publish a changed version together with the mark of the change."""
-        self.versions.commit(changed.noting(mark.as_property()) if mark else changed)
+        self.versions.commit(changed.noting({_mark_name(mark): mark.step} if mark else {}))
 
     def write(self, rows: DataFrame, base: Version) -> Write:
         """Put rows into new bucket folders, in the types of ``base``, without committing them."""
-        columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in base.schema[:-1]]
-        return self.versions.write(
-            self._clustered(rows.selectExpr(*columns), base.properties["width"])
-        )
+        typed = cast_to(rows, base.schema[:-1])
+        return self.versions.write(self._clustered(typed, base.properties["width"]))
 
     def bucket_column(self, version: Version) -> Column:
         """The bucket of each row under the width of ``version``."""
         return bucket_of(self.key, version.properties["width"]).alias(BUCKET)
 
     def _clustered(self, rows: DataFrame, width: int) -> DataFrame:
-        """Rebalancing gives evenly sized files and spreads a hot bucket over many tasks."""
         refusal = F.raise_error(F.lit(f"{self.key} must not be null"))
-        return (
-            rows.withColumn(BUCKET, F.coalesce(bucket_of(self.key, width), refusal))
-            .hint("rebalance", BUCKET)
-            .sortWithinPartitions(BUCKET, self.key)
-        )
+        bucketed = rows.withColumn(BUCKET, F.coalesce(bucket_of(self.key, width), refusal))
+        return gathered_by(bucketed, BUCKET, self.key)
 
 
-class PendingReload:
+class _BucketReload:
     """A reload whose files are written before it is committed.
 
     If another writer commits first, the scope is evaluated again on the new version and only the
@@ -234,7 +198,7 @@ class PendingReload:
         self._scope = scope
         self._base: Version | None = None
         self._counts = ReloadCounts()
-        self._writes: list[Write] = []
+        self.uncommitted_writes: set[Write] = set()
         # Per bucket: the writes whose survivors were copied, and the write that took the result.
         self._prepared: dict[int, tuple[list[str], Write]] = {}
 
@@ -259,34 +223,21 @@ class PendingReload:
         if self._prepared:
             new_rows = new_rows.where(self._table.bucket_column(base).isin(due))
         write = self._table.write(self._scope.survivors(old_rows).unionByName(new_rows), base)
-        self._writes.append(write)
+        self.uncommitted_writes.add(write)
         self._prepared.update({bucket: (replaced[bucket], write) for bucket in due})
 
     def commit(self, mark: WriteMark | None = None) -> ReloadCounts:
-        """Show the reload to readers. Whatever the outcome, files that end up unused are removed."""
-        try:
-            for _ in range(COMMIT_ATTEMPTS):
-                base = self._table.version()
-                if mark and mark.is_in(base):
-                    return ReloadCounts()
-                self.catch_up(base)
-                if not self._prepared:
-                    return self._counts
-                try:
+        for _ in range(COMMIT_ATTEMPTS):
+            base = self._table.version()
+            if _is_marked(base, mark):
+                return ReloadCounts()
+            self.catch_up(base)
+            with suppress(CommitConflict):
+                if self._prepared:
                     self._table.commit(self._changed_version(), mark)
-                except CommitConflict:
-                    continue
-                self._writes = [w for w in self._writes if w not in self._writes_in_use()]
+                self.uncommitted_writes -= self._writes_in_use()
                 return self._counts
-            raise CommitConflict(f"other writers keep changing {self._table.versions.path}")
-        finally:
-            self.abandon()
-
-    def abandon(self) -> None:
-        """Remove what was written and not committed."""
-        if self._writes:
-            self._table.versions.discard(self._writes)
-        self._base, self._writes, self._prepared = None, [], {}
+        raise CommitConflict(f"other writers keep changing {self._table.versions.path}")
 
     def _count(self, base: Version) -> ReloadCounts:
         width = base.properties["width"]
@@ -325,6 +276,14 @@ class PendingReload:
         return changed
 
 
+def _mark_name(mark: WriteMark) -> str:
+    return f"last step of {mark.writer}"
+
+
+def _is_marked(version: Version, mark: WriteMark | None) -> bool:
+    return mark is not None and version.properties.get(_mark_name(mark)) == mark.step
+
+
 def _folder_name(bucket: int) -> str:
     return f"{BUCKET}={bucket}"
 

@@ -12,7 +12,6 @@ from tallyvolt.functions.control import sanitize_error
 from tallyvolt.layout import CONTROL_SCHEMA
 from tallyvolt.operators.control import Request, failure_events, requests
 from tallyvolt.operators.frames import literal_frame
-from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.storage.bucketed import BucketedTable
 
 _CARRIED_OVER = ("cod_estagio", "cod_chave_inicial", "cod_chave_final")
@@ -56,12 +55,16 @@ class ControlLog:
         """Open the gate for another attempt with the same stage and keys."""
         self._record(routine, mode, runs.RESTART)
 
-    def record_success(self, routine: int, mode: str, keys: KeyRange | None = None) -> None:
-        """Append a success, for the given key range or else for the keys of the last event."""
+    def record_success(
+        self, routine: int, mode: str, keys: tuple[object, object] | None = None
+    ) -> None:
+        """Append a success with parsing finished, which opens the gate.
+
+        ``keys`` are the first and last key, as numbers or dates; by default they stay as they were.
+        """
         changes = {"cod_estagio": F.lit(runs.PARSED_STAGE)}
         if keys is not None:
-            changes["cod_chave_inicial"] = F.lit(str(keys.lo))
-            changes["cod_chave_final"] = F.lit(str(keys.hi))
+            changes["cod_chave_inicial"], changes["cod_chave_final"] = (F.lit(str(k)) for k in keys)
         self._record(routine, mode, runs.SUCCEEDED, **changes)
 
     def _record(self, routine: int, mode: str, status: int, **changes: Column) -> None:

@@ -176,9 +176,9 @@ class VersionedTable:
             except CommitConflict:
                 continue
 
-    def discard(self, writes: Iterable[Write]) -> None:
+    def discard(self, writes: Collection[Write]) -> None:
         """Remove writes that this run made and that did not become part of the table."""
-        in_use = self.version().writes() if self.exists() else set()
+        in_use = self.version().writes() if writes and self.exists() else set()
         for write in writes:
             if write.name not in in_use:
                 self._files.remove_own(self._write_folder(write.name))

@@ -13,9 +13,11 @@ from tallyvolt.operators.archives import damaged_archives, members, unpack_archi
 from tallyvolt.operators.batch import as_totals
 from tallyvolt.operators.conform import conform_documents, conform_source, sound, unsound
 from tallyvolt.operators.frames import spread, stack
+from tallyvolt.operators.joins import pair_up
 from tallyvolt.operators.xml import parse_members
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE
-from tallyvolt.storage.bucketed import BucketedTable, WriteMark
+from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.target import WriteMark
 from tallyvolt.storage.workspace import scratch
 from tallyvolt.streaming.sink import StreamRun, append_to_log, batch_log
 
@@ -87,7 +89,7 @@ def join_receipts(
     def paired(with_documents: DataFrame, with_receipts: DataFrame) -> DataFrame:
         left = with_documents.where("is_document").select(*_DOCUMENT_COLUMNS)
         right = with_receipts.where("NOT is_document").select(*_RECEIPT_COLUMNS)
-        return left.join(right, [MODE, KEY])
+        return pair_up(left, right, [MODE, KEY])
 
     def write_batch(rows: DataFrame, mark: WriteMark) -> None:
         with scratch(spark) as work:

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyvolt.functions.times import hour_start
 from tallyvolt.layout import CANCELLED, MODE, RECEIPT_KEY, RECEIPT_STATUS, RECEIVED_AT
 from tallyvolt.operators.frames import stack
-from tallyvolt.storage.bucketed import BucketedTable, WriteMark
+from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.target import WriteMark
 from tallyvolt.storage.versioned import VersionedTable
 from tallyvolt.storage.workspace import scratch
 from tallyvolt.streaming.sink import StreamRun

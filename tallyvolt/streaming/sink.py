@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyvolt.storage.bucketed import BucketedTable, WriteMark
+from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.target import WriteMark
 
 BATCH_NO = "batch_no"
 _BATCHES_PER_BUCKET = 1_000
@@ -53,5 +54,4 @@ def batch_log(spark: SparkSession, path: str) -> BucketedTable:
 
 def append_to_log(table: BucketedTable, rows: DataFrame, mark: WriteMark) -> None:
     """Add a micro-batch's findings to a ``batch_log``."""
-    numbered = rows.withColumn(BATCH_NO, F.lit(mark.step).cast("long"))
-    table.create_if_missing(numbered).append(numbered, mark)
+    table.append(rows.withColumn(BATCH_NO, F.lit(mark.step).cast("long")), mark)

@@ -5,11 +5,19 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from tallyvolt.session import build_session
+from tallyvolt.sources.database import Database
 from tests import samples
 
+# Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, database=None, phases=[Phase.explicit, Phase.generate]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -50,3 +58,8 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def database(spark: SparkSession) -> Database:
+    return Database.embedded(spark)
