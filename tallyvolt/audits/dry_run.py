@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt import runs
+from tallyvolt.functions.values import amount_names
 from tallyvolt.layout import AMOUNTS, KEY, LOADED_AT, MODE
 from tallyvolt.operators.batch import in_mode, receipt_bounds
 from tallyvolt.operators.conform import sound
@@ -33,7 +34,9 @@ def planned_scopes(
 def _keys_in_scope(totals: DataFrame, scopes: dict[str, Scope]) -> DataFrame:
     """The mode and key of every row in a scope. Each scope is pushed into a scan of its own."""
     nothing = literal_frame(totals.sparkSession, [], f"{MODE} string, {KEY} bigint")
-    matches = (scope.matches(totals).select(F.lit(mode).alias(MODE), KEY) for mode, scope in scopes.items())
+    matches = (
+        scope.matches(totals).select(F.lit(mode).alias(MODE), KEY) for mode, scope in scopes.items()
+    )
     return stack([nothing, *matches])
 
 
@@ -44,7 +47,7 @@ def load_counts(
     totals: DataFrame,
     routine: int = runs.TOTALS_ROUTINE,
 ) -> DataFrame:
-    """Per mode of the routine, the rows its load would delete and insert, from ``staging_by_key``."""
+    """Per mode, the rows that its load would delete and insert, from ``staging_by_key``."""
     bounds = checkpointed(receipt_bounds(by_key))
     scopes = planned_scopes(control, bounds, removal_ids, routine)
     in_scope = _keys_in_scope(totals, scopes).groupBy(MODE).agg(F.count("*").alias("in_scope"))
@@ -74,7 +77,7 @@ def reload_side_effects(
     totals: DataFrame,
     routine: int = runs.TOTALS_ROUTINE,
 ) -> DataFrame:
-    """The keys that a reload would lose for good, and those that would pile up outside its scope."""
+    """The keys that a reload would lose for good, and those it would pile up outside its scope."""
     staged = checkpointed(by_key)
     scopes = planned_scopes(control, receipt_bounds(staged), removal_ids, routine)
     arriving = staged.where(F.col(MODE).isin(list(scopes))).select(
@@ -83,7 +86,8 @@ def reload_side_effects(
     changes = (
         stack([_keys_in_scope(totals, scopes).withColumn("leaving", F.lit(1)), arriving])
         .groupBy(MODE, KEY)
-        .agg(F.count("leaving").alias("leaving"), F.coalesce(F.sum("arriving"), F.lit(0)).alias("arriving"))
+        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"))
+        .fillna(0)
     )
     stored = totals.groupBy(KEY).agg(F.count("*").alias("rows_before"))
     staying = F.col("rows_before") - F.col("leaving")
@@ -109,10 +113,11 @@ def change_feed(conformed: DataFrame, totals: DataFrame) -> DataFrame:
     Where a key has several candidates, the greatest amounts in column order decide.
     """
     amounts = F.array(*AMOUNTS)
-    old = totals.groupBy(KEY).agg(F.max(F.struct(LOADED_AT, amounts.alias("old")))["old"].alias("old"))
+    newest = F.max(F.struct(LOADED_AT, amounts.alias("amounts")))
+    old = totals.groupBy(KEY).agg(newest["amounts"].alias("old"))
     new = sound(conformed).groupBy(KEY).agg(F.max(amounts).alias("new"))
     side_by_side = F.arrays_zip(
-        F.array(*map(F.lit, AMOUNTS)).alias("column_name"),
+        amount_names().alias("column_name"),
         F.col("old").alias("old_value"),
         F.col("new").alias("new_value"),
     )

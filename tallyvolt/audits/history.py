@@ -14,7 +14,8 @@ from tallyvolt.storage.workspace import checkpointed
 def failure_streaks(control: DataFrame) -> DataFrame:
     """Each unbroken series of failed runs of a routine and mode, and the event that ended it."""
     failed = F.col("sts_rotina").eqNullSafe(runs.FAILED)
-    events = control.select(*RUN, "run_seq", "sts_rotina", F.when(failed, F.col("dsc_erro")).alias("error"))
+    error = F.when(failed, F.col("dsc_erro")).alias("error")
+    events = control.select(*RUN, "run_seq", "sts_rotina", error)
     other_event = F.when(~failed, F.struct("run_seq", "sts_rotina"))
     # The failures of one streak are those that are followed by the same other event.
     followed = with_preceding(
@@ -23,7 +24,9 @@ def failure_streaks(control: DataFrame) -> DataFrame:
     return (
         followed.where(failed)
         .groupBy(
-            *RUN, F.col("next.run_seq").alias("next_seq"), F.col("next.sts_rotina").alias("next_status")
+            *RUN,
+            F.col("next.run_seq").alias("next_seq"),
+            F.col("next.sts_rotina").alias("next_status"),
         )
         .agg(
             F.min("run_seq").alias("first_seq"),
@@ -48,7 +51,8 @@ def loaded_range_coverage(control: DataFrame) -> DataFrame:
     # A range that begins beyond the reach of all earlier ones opens a new merged range.
     opens = F.coalesce(lo > F.col("reach"), F.lit(True))
     grouped = with_preceding(reached, lo, {"opened_at": running_max(F.when(opens, lo))}, routine)
-    return grouped.groupBy(*routine, F.when(opens, lo).otherwise(F.col("opened_at")).alias("lo")).agg(
+    merged_lo = F.when(opens, lo).otherwise(F.col("opened_at"))
+    return grouped.groupBy(*routine, merged_lo.alias("lo")).agg(
         F.max("hi").alias("hi"),
         F.sum("runs").alias("runs"),
         F.max(F.when(opens, lo - F.col("reach"))).alias("hole_before"),

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def xml_path_census(source: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Every path in the well-formed documents, how often it occurs, and whether a mapping loads it."""
+    """Every path in the well-formed documents, how often it occurs, and whether it is mapped."""
     counts = (
         source.select("nsu", "xml_text")
         .where(F.col("xml_text").isNotNull())
@@ -56,7 +56,8 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             documents.update(distinct)
             first_key.update(dict.fromkeys(distinct - first_key.keys(), key))
         if first_key:
-            counts = [[of[path] for path in first_key] for of in (documents, occurrences, first_key)]
+            figures = (documents, occurrences, first_key)
+            counts = [[by_path[path] for path in first_key] for by_path in figures]
             yield pa.record_batch(
                 [list(first_key), *counts], ["xml_path", "documents", "occurrences", "first_nsu"]
             )

@@ -32,7 +32,7 @@ def late_documents(source: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFram
 
 
 def slice_bounds(source: DataFrame, slices: int = SLICES) -> DataFrame:
-    """Key ranges that hold equally many documents, give or take one, however the keys are spread."""
+    """Key ranges of equally many documents, give or take one, however the keys are spread."""
     count = source.count()
     ranks = [-(-count * number // slices) for number in range(1, slices + 1)] if count else []
     upper_keys = keys_at_ranks(source, "nsu", ranks)

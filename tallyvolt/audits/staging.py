@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.functions.evaluation import once
-from tallyvolt.functions.values import exact_sum, has_text, parse_amount, parse_key, trimmed
+from tallyvolt.functions.values import (
+    amount_names,
+    exact_sum,
+    has_text,
+    parse_amount,
+    parse_key,
+    trimmed,
+)
 from tallyvolt.layout import AMOUNTS, INVOICE_ID_PATH, INVOICE_VALUE, ITEMS, KEY, MODE, MONEY_SUM
 from tallyvolt.operators.conform import conform_documents, sound
 from tallyvolt.operators.flatten import field_text, flatten_totals, invoice_field, key_text
@@ -21,7 +28,7 @@ def rejected_values(conformed: DataFrame) -> DataFrame:
 
 
 def profile_amounts(documents: DataFrame) -> DataFrame:
-    """Per mode and amount: how many values are blank, invalid and valid, and the valid ones' range."""
+    """Per mode and amount, the blank, invalid and valid values, and the valid ones' range."""
     values = (
         flatten_totals(documents)
         .select(MODE, F.posexplode(F.array(*AMOUNTS)).alias("place", "text"))
@@ -40,7 +47,7 @@ def profile_amounts(documents: DataFrame) -> DataFrame:
     )
     return profile.select(
         MODE,
-        F.array(*map(F.lit, AMOUNTS))[F.col("place")].alias("column_name"),
+        amount_names()[F.col("place")].alias("column_name"),
         (F.col("rows") - F.col("invalid_count") - F.col("valid_count")).alias("blank_count"),
         *profile.columns[3:],
     )
@@ -50,7 +57,9 @@ def unmatched_staging(by_key: DataFrame) -> DataFrame:
     """The keys that the receipt join would drop or multiply, from ``staging_by_key``."""
     documents, receipts = F.col("documents"), F.col("receipt_rows")
     finding = (
-        F.when(receipts == 0, "no_receipt").when(documents == 0, "no_document").otherwise("multiplied")
+        F.when(receipts == 0, "no_receipt")
+        .when(documents == 0, "no_document")
+        .otherwise("multiplied")
     )
     return by_key.where(F.col(KEY).isNotNull() & ((documents != 1) | (receipts != 1))).select(
         MODE,

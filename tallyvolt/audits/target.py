@@ -73,14 +73,12 @@ def reconcile_daily_totals(conformed_source: DataFrame, totals: DataFrame) -> Da
             for side in sides
         ),
     )
-    return days.withColumn(
-        "balanced",
-        F.expr("source_rows = target_rows AND source_nfe = target_nfe AND source_icms = target_icms"),
-    )
+    balanced = "source_rows = target_rows AND source_nfe = target_nfe AND source_icms = target_icms"
+    return days.withColumn("balanced", F.expr(balanced))
 
 
 def find_key_gaps(source: DataFrame, totals: DataFrame) -> DataFrame:
-    """The unbroken series of source documents that the target lacks, as key ranges to load again."""
+    """The unbroken series of source documents that the target lacks, as key ranges to reload."""
     loaded = totals.select(F.col(KEY).alias("nsu"), F.lit(1).alias("loaded")).distinct()
     marked = checkpointed(source.select("nsu", "received_at").join(loaded, "nsu", "left"))
     # The documents of one gap are those with the same number of loaded documents before them.
@@ -169,4 +167,5 @@ def audit_sample(totals: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     keys = totals.select(month, KEY).distinct()
     by_hash = Window.partitionBy("receipt_month").orderBy(F.sha2(F.col(KEY).cast("string"), 256))
     drawn = keys.withColumn("draw_no", F.row_number().over(by_hash)).where(F.col("draw_no") <= size)
-    return drawn.join(keys.groupBy("receipt_month").agg(F.count("*").alias("month_keys")), "receipt_month")
+    months = keys.groupBy("receipt_month").agg(F.count("*").alias("month_keys"))
+    return drawn.join(months, "receipt_month")

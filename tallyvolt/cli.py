@@ -79,7 +79,8 @@ def _extract(spark: SparkSession, args: Arguments) -> Iterable[dict]:
 def _stage(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Parse a mode's tar files into staged documents."""
     staging = StagingArea(spark, args.staging)
-    staged = stage.stage_archives(staging.landing.files(args.mode), staging, args.reports, args.mode)
+    files = staging.landing.files(args.mode)
+    staged = stage.stage_archives(files, staging, args.reports, args.mode)
     yield {"documents": staged.count(), "malformed": staged.where("malformed").count()}
 
 

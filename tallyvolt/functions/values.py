@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyvolt.layout import MONEY, MONEY_SUM
+from tallyvolt.layout import AMOUNTS, MONEY, MONEY_SUM
 
 _WHITE_SPACE = " \t\r\n"
 _PADDING = r"[ \t\r\n]*+"
@@ -38,6 +40,11 @@ def parse_amount(text: Column) -> Column:
     return F.when(looks_like_amount(text), text.try_cast(MONEY))
 
 
+def amount_names(amounts: Sequence[str] = AMOUNTS) -> Column:
+    """The names of the amount columns, to go with an array of their values."""
+    return F.lit(list(amounts))
+
+
 def exact_sum(amount: Column | str) -> Column:
     """A sum with room for any number of amounts; null if there are none."""
     column = F.col(amount) if isinstance(amount, str) else amount

@@ -110,7 +110,7 @@ def staging_by_key(conformed: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def receipt_bounds(by_key: DataFrame) -> DataFrame:
-    """Per mode with documents, its batch's size and span of receipt times, from ``staging_by_key``."""
+    """The size and the span of receipt times of each mode's batch, from ``staging_by_key``."""
     copies = F.col("sound_documents")
     return (
         by_key.where(F.col("documents") > 0)

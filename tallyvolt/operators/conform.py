@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyvolt.functions.evaluation import once
-from tallyvolt.functions.values import has_text, looks_like_amount, parse_amount, parse_key
+from tallyvolt.functions.values import (
+    amount_names,
+    has_text,
+    looks_like_amount,
+    parse_amount,
+    parse_key,
+)
 from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, KEY_TEXT, RECEIVED_AT
 from tallyvolt.operators.flatten import flatten_totals
 from tallyvolt.operators.xml import parse_documents
@@ -37,7 +43,7 @@ def conform_types(flat: DataFrame, amounts: Sequence[str] = AMOUNTS) -> DataFram
     others = [name for name in flat.columns if name != KEY and name not in amounts]
     key_is_text = isinstance(flat.schema[KEY].dataType, StringType)
     key_text, values = F.col("key_text"), F.col("_values")
-    names = F.array(*map(F.lit, amounts))
+    names = amount_names(amounts)
 
     def amount_refusal(text: Column, place: Column) -> Column:
         reason = F.when(looks_like_amount(text), "overflow").otherwise("not_a_number")

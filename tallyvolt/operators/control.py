@@ -81,7 +81,7 @@ def requests(control: DataFrame, routine: int, modes: list[str]) -> dict[str, Re
 def failure_events(control: DataFrame, errors: DataFrame) -> DataFrame:
     """An ended-in-error event per raw job error, numbered on from the log by ``error_id``.
 
-    Each keeps the stage and keys of its routine's last run, so that a restart covers the same range.
+    Each keeps the stage and keys of the last run, so that a restart covers the same range.
     """
     last_seq = control.agg(F.coalesce(F.max("run_seq"), F.lit(0))).scalar()
     last_runs = latest_run(control).select(

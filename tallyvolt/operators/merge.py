@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import clock_time
+from tallyvolt.functions.values import amount_names
 from tallyvolt.layout import (
     AMOUNTS,
     KEY,
@@ -26,7 +27,7 @@ def repeated_keys(totals: DataFrame) -> DataFrame:
 
 
 def keep_newest(totals: DataFrame) -> DataFrame:
-    """One whole row per key: latest load, then latest receipt, then greatest amounts; null is least."""
+    """One whole row per key: latest load, then receipt, then greatest amounts; null is least."""
     newest = F.max(F.struct(LOADED_AT, RECEIVED_AT, *AMOUNTS)).alias("newest")
     return totals.groupBy(KEY).agg(newest).select(KEY, "newest.*").select(*TOTALS_COLUMNS)
 
@@ -55,7 +56,7 @@ def fill_reform_amounts(totals: DataFrame, found: DataFrame, load_time: datetime
 
 
 def compare_with_source(conformed_source: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per key on either side: the source's columns, ``target_rows``, ``verdict``, ``first_difference``.
+    """Per key on either side, add ``target_rows``, ``verdict`` and ``first_difference``.
 
     The verdict is the first that applies of orphan, unsound, missing, different, duplicated and
     equal. A key's target rows are reduced to their least and greatest list of amounts before the
@@ -80,7 +81,7 @@ def compare_with_source(conformed_source: DataFrame, totals: DataFrame) -> DataF
         .when(F.col("target_rows") > 1, "duplicated")
         .otherwise("equal")
     )
-    name_at_mismatch = F.get(F.array(*map(F.lit, AMOUNTS)), (F.col("mismatch") - 1).cast("int"))
+    name_at_mismatch = F.get(amount_names(), (F.col("mismatch") - 1).cast("int"))
     return (
         conformed_source.join(stored, KEY, "full")
         .withColumns(

@@ -68,7 +68,7 @@ class WholeTable(_Condition):
 
 @dataclass(frozen=True)
 class KeyRange(_Condition):
-    """The keys above ``lo``, up to and including ``hi``, so that consecutive ranges never overlap."""
+    """The keys above ``lo``, up to and including ``hi``; consecutive ranges never overlap."""
 
     lo: int
     hi: int

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import month_name, or_unknown
+from tallyvolt.functions.values import amount_names
 from tallyvolt.layout import AMOUNTS, KEY, RECEIVED_AT
 from tallyvolt.operators.frames import gathered_by
 from tallyvolt.storage.versioned import VersionedTable
@@ -19,9 +20,7 @@ def monthly_ledger(totals: DataFrame) -> DataFrame:
     The shuffle comes first, while an invoice is still one row.
     """
     months = totals.select(or_unknown(month_name(F.col(RECEIVED_AT))).alias(MONTH), KEY, *AMOUNTS)
-    amounts = F.array(
-        *(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("amount")) for name in AMOUNTS)
-    )
+    amounts = F.arrays_zip(amount_names().alias("column_name"), F.array(*AMOUNTS).alias("amount"))
     ledger = gathered_by(months, MONTH).select(MONTH, KEY, F.inline(amounts))
     return ledger.where(F.col("amount") != 0)
 

@@ -145,7 +145,10 @@ class LoadJob:
         """Do all of a load that no reader can see, and give the function that commits it."""
         mark = WriteMark(f"{JOB_NAME}/{self.routine}/{mode}", run_id) if run_id else None
         folder = RunFolder(self.spark, self.reports, JOB_NAME)
-        with folder.failures_recorded(self.control, self.routine, mode), scratch(self.spark) as work:
+        with (
+            folder.failures_recorded(self.control, self.routine, mode),
+            scratch(self.spark) as work,
+        ):
             if mark and self.target.has(mark):
                 prepared = _Prepared(LoadReport(mode, ALREADY_LOADED))
             else:
@@ -185,7 +188,7 @@ class LoadJob:
         if not rows:
             return _Prepared(report)
         if bad_rows:
-            raise LoadRefused(f"{bad_rows} of the {rows} rows of mode {mode} have an invalid amount")
+            raise LoadRefused(f"{bad_rows} of the {rows} rows of the batch have an invalid amount")
         if request.kind == runs.REJECTED:
             raise LoadRefused(f"the keys of control event {request.run_seq} are not a key range")
         if request.kind == runs.NO_SCOPE:

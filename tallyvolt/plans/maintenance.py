@@ -43,7 +43,7 @@ def upsert(target: Target, batch: DataFrame) -> UpsertReport:
     with scratch(batch.sparkSession) as work:
         rows = work.keep(batch)
         scope = IdList(rows)
-        replaced = rows.join(target.read().select(KEY).distinct(), KEY, "left_semi").count()
+        replaced = target.matching(scope).select(KEY).distinct().count()
         report = UpsertReport(target.reload(rows, scope).inserted - replaced, replaced)
     log.info("%s", report)
     return report
@@ -85,7 +85,8 @@ def repair(
     folder = RunFolder(spark, reports, "repair_totals")
     compared = compare_with_source(conform_source(spread(source)), target.read())
     with scratch(spark) as work:
-        due = work.keep(as_totals(compared.where(F.col("verdict").isin(*REPAIRABLE)), load_time, "verdict"))
+        faulty = compared.where(F.col("verdict").isin(*REPAIRABLE))
+        due = work.keep(as_totals(faulty, load_time, "verdict"))
         removal_list = folder.keep("removal_ids", due.select(KEY, "verdict"))
         counts = target.reload(due.drop("verdict"), IdList(removal_list))
     log.info("repair deleted %d rows and inserted %d", counts.deleted, counts.inserted)

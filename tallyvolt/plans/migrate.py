@@ -88,7 +88,8 @@ def catch_up(
     recorded = control.last_finished_key(routine, CATCH_UP_MODE)
     mark = first_mark if recorded is None else max(first_mark, recorded)
     key = F.col("nsu")
-    backlog, pending = source.where(key > first_mark).agg(F.count("*"), F.count_if(key > mark)).first()
+    above = source.where(key > first_mark)
+    backlog, pending = above.agg(F.count("*"), F.count_if(key > mark)).first()
     if not pending:
         return
     size = _divided_up(backlog, slices)

@@ -46,7 +46,10 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each mode's load would delete and insert."""
     snapshot = Snapshot(spark, data_dir)
     return dry_run.load_counts(
-        snapshot.run_control(), _staging_by_key(snapshot), snapshot.removal_ids(), snapshot.tax_totals()
+        snapshot.run_control(),
+        _staging_by_key(snapshot),
+        snapshot.removal_ids(),
+        snapshot.tax_totals(),
     )
 
 
@@ -54,7 +57,10 @@ def reload_side_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each mode's load would lose for good or pile up."""
     snapshot = Snapshot(spark, data_dir)
     return dry_run.reload_side_effects(
-        snapshot.run_control(), _staging_by_key(snapshot), snapshot.removal_ids(), snapshot.tax_totals()
+        snapshot.run_control(),
+        _staging_by_key(snapshot),
+        snapshot.removal_ids(),
+        snapshot.tax_totals(),
     )
 
 
@@ -73,7 +79,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every key of the source or the target, whether the two agree."""
     snapshot = Snapshot(spark, data_dir)
-    compared = compare_with_source(conform_source(snapshot.source_for_parsing()), snapshot.tax_totals())
+    conformed = conform_source(snapshot.source_for_parsing())
+    compared = compare_with_source(conformed, snapshot.tax_totals())
     return compared.select(KEY, "verdict", "target_rows", "first_difference")
 
 

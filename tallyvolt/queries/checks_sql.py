@@ -19,7 +19,8 @@ from tallyvolt.queries.common_sql import (
 )
 
 _AMOUNT_TEXTS = each_amount(
-    "SELECT run_mode, _nsu AS key_text, '{name}' AS column_name, {text} AS raw_text FROM parsed_docs",
+    "SELECT run_mode, _nsu AS key_text, '{name}' AS column_name, {text} AS raw_text"
+    " FROM parsed_docs",
     " UNION ALL ",
 )
 
@@ -42,7 +43,8 @@ FROM (SELECT *, {amount("raw_text")} AS amount FROM ({_AMOUNT_TEXTS}))
 GROUP BY run_mode, column_name"""
 
 UNMATCHED_STAGING = f"""
-WITH docs AS (SELECT run_mode, {key("_nsu")} AS id_nf3e, count(*) AS d FROM parsed_docs GROUP BY ALL),
+WITH docs AS (
+    SELECT run_mode, {key("_nsu")} AS id_nf3e, count(*) AS d FROM parsed_docs GROUP BY ALL),
 recs AS (SELECT run_mode, cod_nsu AS id_nf3e, count(*) AS r FROM receipts GROUP BY ALL),
 counts AS (
     SELECT run_mode, id_nf3e, coalesce(d, 0) AS documents, coalesce(r, 0) AS receipt_rows
@@ -54,7 +56,8 @@ FROM counts WHERE id_nf3e IS NOT NULL AND documents * receipt_rows <> 1"""
 
 RESENT_INVOICES = f"""
 WITH pairs AS (
-    SELECT DISTINCT {trimmed(INVOICE + "._Id")} AS invoice_id, {key("_nsu")} AS id_nf3e FROM parsed_docs)
+    SELECT DISTINCT {trimmed(INVOICE + "._Id")} AS invoice_id, {key("_nsu")} AS id_nf3e
+    FROM parsed_docs)
 SELECT *, min(id_nf3e) OVER invoice AS first_key, count(*) OVER invoice AS key_count,
        row_number() OVER (PARTITION BY invoice_id ORDER BY id_nf3e) AS copy_no
 FROM pairs WHERE invoice_id IS NOT NULL AND id_nf3e IS NOT NULL
@@ -131,16 +134,20 @@ FROM missing GROUP BY gap"""
 
 AUDIT_SAMPLE = """
 WITH pairs AS (
-    SELECT DISTINCT coalesce(strftime(dat_recebimento_es, '%Y-%m'), 'unknown') AS receipt_month, id_nf3e
+    SELECT DISTINCT coalesce(strftime(dat_recebimento_es, '%Y-%m'), 'unknown') AS receipt_month,
+           id_nf3e
     FROM tax_totals)
-SELECT *, (row_number() OVER (PARTITION BY receipt_month ORDER BY sha256(id_nf3e::VARCHAR)))::INTEGER AS draw_no,
+SELECT *,
+       (row_number() OVER (PARTITION BY receipt_month
+                           ORDER BY sha256(id_nf3e::VARCHAR)))::INTEGER AS draw_no,
        count(*) OVER (PARTITION BY receipt_month) AS month_keys
 FROM pairs QUALIFY draw_no <= 20"""
 
 LATE_DOCUMENTS = """
 WITH marked AS (
     SELECT nsu, received_at,
-           max(received_at) OVER (ORDER BY nsu ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+           max(received_at) OVER (
+               ORDER BY nsu ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
     FROM source_docs)
 SELECT *, (epoch_us(high_water) - epoch_us(received_at)) // 1000000 AS lag_seconds
 FROM marked WHERE received_at < high_water - INTERVAL 24 HOUR"""
@@ -148,7 +155,8 @@ FROM marked WHERE received_at < high_water - INTERVAL 24 HOUR"""
 SLICE_BOUNDS = """
 WITH placed AS (SELECT nsu, row_number() OVER (ORDER BY nsu) AS place FROM source_docs),
 cuts AS (
-    SELECT range::INTEGER AS slice_no, ((SELECT count(*) FROM source_docs) * range + 31) // 32 AS place
+    SELECT range::INTEGER AS slice_no,
+           ((SELECT count(*) FROM source_docs) * range + 31) // 32 AS place
     FROM range(1, 33))
 SELECT slice_no, nsu AS upper_key, place - lag(place, 1, 0) OVER (ORDER BY slice_no) AS documents
 FROM cuts JOIN placed USING (place)"""

@@ -25,7 +25,8 @@ def trimmed(text: str) -> str:
 
 
 def key(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '[0-9]{{1,18}}') THEN {trimmed(text)}::BIGINT END"
+    digits = trimmed(text)
+    return f"CASE WHEN regexp_full_match({digits}, '[0-9]{{1,18}}') THEN {digits}::BIGINT END"
 
 
 def amount(text: str) -> str:
@@ -53,7 +54,7 @@ batch AS MATERIALIZED (
     SELECT d.run_mode, id_nf3e, {AMOUNT_LIST}, {LOAD_TIME} AS dat_ult_alteracao, dat_recebimento_es
     FROM sound d JOIN receipts r ON r.run_mode = d.run_mode AND r.cod_nsu = d.id_nf3e)"""
 
-# Defines scoped (every control event with its kind of scope), latest, and waiting (modes with archives).
+# Defines scoped (every event with its kind of scope), latest, and waiting (modes with archives).
 CONTROL = """
 kinds AS (
     SELECT *, CASE
@@ -61,7 +62,8 @@ kinds AS (
         WHEN cod_tipo_execucao NOT IN ('incremental', 'interval', 'historical') THEN 'none'
         WHEN regexp_full_match(cod_chave_inicial, '[0-9]{1,18}')
          AND regexp_full_match(cod_chave_final, '[0-9]{1,18}') THEN 'key_range'
-        WHEN cod_chave_inicial IS NULL OR regexp_full_match(cod_chave_inicial, '[0-9]+') THEN 'rejected'
+        WHEN cod_chave_inicial IS NULL
+          OR regexp_full_match(cod_chave_inicial, '[0-9]+') THEN 'rejected'
         ELSE 'time_range' END AS kind
     FROM run_control),
 scoped AS (

@@ -7,7 +7,8 @@ from tallyvolt.queries.common_sql import each_amount
 _FIGURES = f"""count(*) AS row_count, count(DISTINCT id_nf3e) AS invoices,
        {each_amount("sum({name}) AS {name}")}"""
 _BY_PERIOD = " UNION ALL ".join(
-    f"""SELECT '{grain}' AS grain, coalesce(strftime(dat_recebimento_es, '{form}'), 'unknown') AS period,
+    f"""SELECT '{grain}' AS grain,
+       coalesce(strftime(dat_recebimento_es, '{form}'), 'unknown') AS period,
        {_FIGURES} FROM tax_totals GROUP BY 2"""
     for grain, form in {"day": "%Y-%m-%d", "month": "%Y-%m", "year": "%Y"}.items()
 )
@@ -20,7 +21,8 @@ WITH issuers AS (
     FROM tax_totals JOIN source_docs ON nsu = id_nf3e
     WHERE issuer IS NOT NULL AND dat_recebimento_es IS NOT NULL GROUP BY ALL)
 SELECT receipt_month,
-       (row_number() OVER (PARTITION BY receipt_month ORDER BY icms DESC, issuer))::INTEGER AS issuer_rank,
+       (row_number() OVER (PARTITION BY receipt_month
+                           ORDER BY icms DESC, issuer))::INTEGER AS issuer_rank,
        issuer, row_count, icms,
        icms::DOUBLE / nullif(sum(icms) OVER (PARTITION BY receipt_month), 0)::DOUBLE AS share
 FROM issuers QUALIFY issuer_rank <= 10"""
@@ -31,7 +33,8 @@ WITH days AS (
            sum(coalesce(vlr_tot_icms, 0))::DECIMAL(38,2) AS icms
     FROM tax_totals WHERE dat_recebimento_es IS NOT NULL GROUP BY 1)
 SELECT *,
-       sum(icms) OVER (PARTITION BY date_trunc('month', receipt_day) ORDER BY receipt_day) AS icms_month_to_date,
+       sum(icms) OVER (PARTITION BY date_trunc('month', receipt_day)
+                       ORDER BY receipt_day) AS icms_month_to_date,
        sum(icms) OVER (ORDER BY receipt_day RANGE INTERVAL 6 DAY PRECEDING) AS icms_last_7_days
 FROM days"""
 

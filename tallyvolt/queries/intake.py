@@ -18,7 +18,9 @@ from tallyvolt.layout import (
     RECEIPT_STATUS,
     RECEIVED_AT,
 )
+from tallyvolt.operators import archives
 from tallyvolt.operators.flatten import invoice_field
+from tallyvolt.operators.frames import spread
 from tallyvolt.operators.xml import parse_documents
 from tallyvolt.plans import extract, stage
 from tallyvolt.queries.rehearsal import Rehearsal
@@ -26,7 +28,11 @@ from tallyvolt.sources.landing import list_archives
 from tallyvolt.sources.snapshot import Snapshot
 from tallyvolt.sources.staging import StagingArea
 
-_HEADER_PATHS = {"invoice_id": INVOICE_ID_PATH, "issuer_name": ISSUER_NAME_PATH, "notes": NOTES_PATH}
+_HEADER_PATHS = {
+    "invoice_id": INVOICE_ID_PATH,
+    "issuer_name": ISSUER_NAME_PATH,
+    "notes": NOTES_PATH,
+}
 
 
 def _unless_empty(text: Column) -> Column:
@@ -48,6 +54,12 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.unpack_to_table(rehearsal.snapshot.landing_files(), rehearsal.reports)
 
 
+def damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed tar files that cannot be read to their end and have to be sent again."""
+    landing = spread(Snapshot(spark, data_dir).landing_files())
+    return archives.damaged_archives(archives.unpack_archives(landing, with_content=False))
+
+
 def parse_source_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every source document as trimmed text, or the text that is malformed."""
     paths = [*_HEADER_PATHS.values(), f"{ITEMS}[]._nItem", *AMOUNT_PATHS.values()]
@@ -66,7 +78,7 @@ def parse_source_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and amounts of every archive member, read back from the folders they were staged in."""
+    """The key and amounts of every archive member, read back from its staging folder."""
     rehearsal = Rehearsal(spark, data_dir)
     staging = StagingArea(spark, f"{rehearsal.folder}/staging")
     staged = stage.stage_archives(rehearsal.snapshot.landing_files(), staging, rehearsal.reports)

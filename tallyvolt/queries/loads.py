@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from tallyvolt.operators.conform import conform_documents
 from tallyvolt.operators.control import eligible_runs, latest_run
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.operators.scopes import KeyRange
-from tallyvolt.plans import load, migrate
+from tallyvolt.plans import extract, load, migrate, stage
+from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.plans.parallel import results_of
 from tallyvolt.queries.rehearsal import FIRST_KEY, LAST_KEY, LOAD_TIME, Rehearsal
 from tallyvolt.sources.database import WAREHOUSE_SETTINGS, Database
+from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage.bucketed import BUCKET, DENSE_BUCKET_WIDTH
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.warehouse import WarehouseTable
@@ -28,7 +31,9 @@ CYCLE = {mode: LOAD_TIME.replace(hour=hour) for hour, mode in enumerate(runs.MOD
 BACKLOG_MARK, BACKLOG_SLICES = 5_280_000_001, 6
 
 
-def _totals_after_load(spark: SparkSession, data_dir: str, mode: str, **settings: bool) -> DataFrame:
+def _totals_after_load(
+    spark: SparkSession, data_dir: str, mode: str, **settings: bool
+) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     totals = rehearsal.copy_of_totals()
     rehearsal.load_job(totals, **settings).run(mode, LOAD_TIME)
@@ -60,6 +65,27 @@ def load_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals_after_load(spark, data_dir, runs.INCREMENTAL, from_archives=True)
 
 
+def extract_stage_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals table after the whole source has gone through every stage, on real folders.
+
+    The source is packed into tar files and receipts, these are parsed into staged documents, and
+    a historical load replaces the source's span of keys by them.
+    """
+    rehearsal = Rehearsal(spark, data_dir)
+    source, mode = rehearsal.snapshot.source_docs(), runs.HISTORICAL
+    staging = StagingArea(spark, f"{rehearsal.folder}/staging")
+    extract.extract_to_archives(source, staging, mode)
+    stage.stage_archives(staging.landing.files(mode), staging, rehearsal.reports, mode)
+
+    totals = rehearsal.copy_of_totals()
+    job = replace(rehearsal.load_job(totals), inputs=FolderInputs(staging))
+    least, greatest = source.agg(F.min("nsu"), F.max("nsu")).first()
+    if greatest is not None:
+        job.control.record_success(job.routine, mode, (max(least - 1, 0), greatest))
+    job.run(mode, LOAD_TIME)
+    return totals.read()
+
+
 def load_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals table after a cycle of all modes that are due, an hour apart."""
     rehearsal = Rehearsal(spark, data_dir)

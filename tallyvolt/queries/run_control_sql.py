@@ -43,7 +43,8 @@ WITH events AS (
     WINDOW run AS (PARTITION BY cod_rotina, cod_tipo_execucao ORDER BY run_seq))
 SELECT min(run_seq) AS first_seq, cod_rotina, cod_tipo_execucao, max(run_seq) AS last_seq,
        count(*) AS failures, last(dsc_erro ORDER BY run_seq) AS last_error,
-       last(next_seq ORDER BY run_seq) AS next_seq, last(next_status ORDER BY run_seq) AS next_status
+       last(next_seq ORDER BY run_seq) AS next_seq,
+       last(next_status ORDER BY run_seq) AS next_status
 FROM events WHERE sts_rotina = 2
 GROUP BY cod_rotina, cod_tipo_execucao, streak"""
 
@@ -55,7 +56,8 @@ ranges AS (
                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
     FROM scoped WHERE sts_rotina = 1 AND lo < hi),
 numbered AS (
-    SELECT *, count(*) FILTER (lo > reach) OVER (PARTITION BY cod_rotina ORDER BY lo, run_seq) AS part
+    SELECT *,
+           count(*) FILTER (lo > reach) OVER (PARTITION BY cod_rotina ORDER BY lo, run_seq) AS part
     FROM ranges),
 merged AS (
     SELECT cod_rotina, min(lo) AS lo, max(hi) AS hi, count(*) AS runs

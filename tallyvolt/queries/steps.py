@@ -13,7 +13,7 @@ from tallyvolt.storage.workspace import checkpointed
 
 
 def flatten_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and the 24 tax totals of every staged document as unchanged text, with a load time."""
+    """The key and the tax totals of every staged document as unchanged text, with a load time."""
     flat = flatten.flatten_totals(Snapshot(spark, data_dir).parsed_docs())
     return batch.stamp_load_time(flat.select(MODE, KEY, *AMOUNTS), LOAD_TIME)
 
@@ -40,7 +40,8 @@ def join_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged document with a valid key, sound or not, beside each of its receipts."""
     snapshot = Snapshot(spark, data_dir)
     documents = snapshot.parsed_docs()
-    joined = batch.join_receipts(conform.conform_documents(documents), snapshot.receipts(), documents)
+    conformed = conform.conform_documents(documents)
+    joined = batch.join_receipts(conformed, snapshot.receipts(), documents)
     return batch.drop_join_columns(joined).select(
         MODE, KEY, "key_text", "is_sound", RECEIVED_AT, "folder_no"
     )
@@ -81,7 +82,7 @@ def delete_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals as they would be with a key range replaced by history's batch; nothing is stored."""
+    """The totals with a key range replaced by the historical batch, without a stored table."""
     snapshot = Snapshot(spark, data_dir)
     documents = batch.in_mode(snapshot.parsed_docs(), runs.HISTORICAL)
     receipts = batch.in_mode(snapshot.receipts(), runs.HISTORICAL)

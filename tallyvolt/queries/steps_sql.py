@@ -16,7 +16,8 @@ from tallyvolt.queries.common_sql import (
 )
 
 FLAT_TOTALS = f"""
-SELECT run_mode, _nsu AS id_nf3e, {each_amount("{text} AS {name}")}, {LOAD_TIME} AS dat_ult_alteracao
+SELECT run_mode, _nsu AS id_nf3e, {each_amount("{text} AS {name}")},
+       {LOAD_TIME} AS dat_ult_alteracao
 FROM parsed_docs"""
 
 _LEAF_AT_PATH = " ".join(
@@ -48,7 +49,8 @@ BATCHES = f"WITH {STAGED} SELECT * FROM batch"
 
 RECEIPT_BOUNDS = f"""
 WITH {STAGED}
-SELECT run_mode, count(id_nf3e) AS batch_rows, count(id_nf3e) - count(dat_recebimento_es) AS null_times,
+SELECT run_mode, count(id_nf3e) AS batch_rows,
+       count(id_nf3e) - count(dat_recebimento_es) AS null_times,
        min(dat_recebimento_es) AS min_received, max(dat_recebimento_es) AS max_received
 FROM (SELECT DISTINCT run_mode FROM parsed_docs) LEFT JOIN batch USING (run_mode)
 GROUP BY run_mode"""

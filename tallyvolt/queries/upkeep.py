@@ -11,7 +11,7 @@ from tallyvolt.queries.rehearsal import LOAD_TIME, Rehearsal
 
 
 def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals after the newly staged invoices were merged in by key, losing and doubling none."""
+    """The totals after the newly staged invoices were merged in by key."""
     rehearsal = Rehearsal(spark, data_dir)
     documents = in_mode(rehearsal.snapshot.parsed_docs(), runs.INCREMENTAL)
     receipts = in_mode(rehearsal.snapshot.receipts(), runs.INCREMENTAL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvolt.functions.values import amount_names
 from tallyvolt.layout import AMOUNTS, MONEY, RECEIPT_KEY, RECEIVED_AT
 from tallyvolt.reports.taxes import in_periods
 
@@ -30,12 +31,13 @@ def approx_daily_distinct(receipts: DataFrame) -> DataFrame:
             F.theta_sketch_agg(RECEIPT_KEY, SKETCH_SIZE_BITS).alias("keys"),
         )
     )
+    all_keys = F.theta_union_agg("keys", SKETCH_SIZE_BITS)
     return (
         days.select(in_periods(F.col("day"), ["day", "month", "all"]), "receipt_rows", "keys")
         .groupBy("grain", "period")
         .agg(
             F.sum("receipt_rows").alias("receipt_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("keys", SKETCH_SIZE_BITS)).alias("approx_keys"),
+            F.theta_sketch_estimate(all_keys).alias("approx_keys"),
         )
     )
 
@@ -56,8 +58,8 @@ def approx_amount_quantiles(totals: DataFrame) -> DataFrame:
     quantile = F.col("quantile")
     restored = quantile - F.shiftright(_excess(quantile), 1)
     return sketched.select("*", F.posexplode("quantiles").alias("nth", "quantile")).select(
-        F.array(*map(F.lit, AMOUNTS))[F.col("place")].alias("column_name"),
-        F.array(*map(F.lit, PERCENTS))[F.col("nth")].alias("percent"),
+        amount_names()[F.col("place")].alias("column_name"),
+        F.lit(list(PERCENTS))[F.col("nth")].alias("percent"),
         "value_count",
         (restored.cast("decimal(20,0)") / 100).cast(MONEY).alias("approx_amount"),
     )

@@ -18,8 +18,18 @@ STRAY_SHARE_OF_BASE = 0.05
 MIN_OWN_VALUES = 12
 # The spread between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
-# Features are held within these bounds and learnt to three decimals, which bounds a profile's size.
-_FEATURE_LIMIT = 20.0
+# The least spread of each feature. Most invoices of an issuer have the very same rates, so without
+# it a cent of rounding would look infinitely unusual.
+_LEAST_SPREAD = {
+    "invoice_value": 0.3,
+    "icms_rate": 0.01,
+    "taxed_share": 0.1,
+    "pis_share": 0.005,
+    "cofins_share": 0.015,
+}
+# Shares are held within this limit and learnt to three decimals. That bounds the number of distinct
+# values, and so the memory that an exact median takes, however many invoices an issuer has.
+_SHARE_LIMIT = 20.0
 _SCORE_STEPS = 1_000
 
 
@@ -45,85 +55,75 @@ def fit_icms_by_issuer(totals: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, tuple[Column, float]]:
-    """What is judged about an invoice, each with the least spread that counts as one deviation.
-
-    Most invoices of an issuer have the very same rates. Without a least spread, a cent of rounding
-    would look infinitely unusual.
-    """
-    value, base = F.col(INVOICE_VALUE).cast("double"), F.col(ICMS_BASE).cast("double")
-    icms = F.col(ICMS).cast("double")
-
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.when(part != 0, part / F.greatest(F.abs(whole), F.lit(0.01)))
-
-    return {
-        "invoice_value": (F.signum(value) * F.log10(1 + F.abs(value)), 0.3),
-        "icms_rate": (F.when(base != 0, icms / base).otherwise(ratio(icms, base)), 0.01),
-        "taxed_share": (ratio(base, value), 0.1),
-        "pis_share": (ratio(F.col(PIS).cast("double"), value), 0.005),
-        "cofins_share": (ratio(F.col(COFINS).cast("double"), value), 0.015),
-    }
-
-
 def score_unusual_invoices(totals: DataFrame, source: DataFrame) -> DataFrame:
-    """Rank every loaded invoice by how far its value and tax rates lie from its issuer's usual ones.
+    """Rank every loaded invoice by how far its value and tax rates lie from its issuer's usual.
 
     ``score`` is the distance from the issuer's medians, in robust standard deviations, and
     ``main_reason`` the feature that adds most to it. A key with several rows is judged by its most
     unusual one. ``audit_rank`` is 1 for the highest score; equal scores share a rank.
     """
-    features = _features()
-    limit = F.lit(_FEATURE_LIMIT)
-    described = checkpointed(
-        with_issuer(totals.select(KEY, INVOICE_VALUE, ICMS_BASE, ICMS, PIS, COFINS), source, "left").select(
-            KEY,
-            "issuer",
-            *(
-                F.when(value.isNotNull(), F.greatest(-limit, F.least(limit, value))).alias(name)
-                for name, (value, _) in features.items()
-            ),
-        )
-    )
-
-    def quartiles(name: str) -> Column:
-        return F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])
-
-    overall = described.agg(*map(quartiles, features)).first()
-    own = described.groupBy("issuer").agg(
-        *(
-            F.when(F.count(name) >= MIN_OWN_VALUES, quartiles(name)).alias(f"usual_{name}")
-            for name in features
-        )
-    )
-    deviations = []
-    for (name, (_, least_spread)), fallback in zip(features.items(), overall):
-        usual = F.coalesce(f"usual_{name}", F.lit(fallback).cast("array<double>"))
-        spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_SPREAD, F.lit(least_spread))
-        size = F.coalesce(F.abs(F.col(name) - usual[1]) / spread, F.lit(0.0))
-        deviations.append(F.struct(size.alias("size"), F.lit(name).alias("feature")))
-
-    distance = F.sqrt(F.aggregate("deviations", F.lit(0.0), lambda total, it: total + it["size"] ** 2))
+    described = checkpointed(with_issuer(_features(totals), source, "left"))
+    squares = F.aggregate("deviations", F.lit(0.0), lambda total, it: total + it["size"] ** 2)
     judgement = F.struct(
-        F.round(distance * _SCORE_STEPS).cast("long").alias("steps"),
+        F.round(F.sqrt(squares) * _SCORE_STEPS).cast("long").alias("steps"),
         F.array_max("deviations")["feature"].alias("main_reason"),
     )
     scored = checkpointed(
-        lookup(described, own, "issuer", "left")
-        .withColumn("deviations", F.array(*deviations))
+        _with_deviations(described)
         .groupBy(KEY, "issuer")
         .agg(F.max(judgement).alias("worst"))
         .select(KEY, "issuer", "worst.*")
     )
+    steps = F.col("steps")
     ranks = with_preceding(
-        scored.groupBy("steps").count(),
-        descending(F.col("steps")),
-        {"ahead": running_sum(F.col("count"))},
+        scored.groupBy(steps).count(), descending(steps), {"ahead": running_sum(F.col("count"))}
     )
     return lookup(scored, ranks, "steps").select(
         KEY,
         "issuer",
-        (F.col("steps") / _SCORE_STEPS).alias("score"),
-        F.when(F.col("steps") > 0, F.col("main_reason")).alias("main_reason"),
+        (steps / _SCORE_STEPS).alias("score"),
+        F.when(steps > 0, F.col("main_reason")).alias("main_reason"),
         (F.col("ahead") + 1).alias("audit_rank"),
     )
+
+
+def _features(totals: DataFrame) -> DataFrame:
+    """What is judged about an invoice. A tax that does not apply to it is not judged."""
+    value, base, icms, pis, cofins = (
+        F.col(name).cast("double") for name in (INVOICE_VALUE, ICMS_BASE, ICMS, PIS, COFINS)
+    )
+
+    def share(part: Column, whole: Column) -> Column:
+        divisor = F.when(whole != 0, whole).otherwise(0.01)
+        bounded = F.greatest(F.lit(-_SHARE_LIMIT), F.least(F.lit(_SHARE_LIMIT), part / divisor))
+        return F.when(part != 0, bounded)
+
+    return totals.select(
+        KEY,
+        (F.signum(value) * F.log10(1 + F.abs(value))).alias("invoice_value"),
+        F.when((base != 0) & (icms == 0), 0.0).otherwise(share(icms, base)).alias("icms_rate"),
+        share(base, value).alias("taxed_share"),
+        share(pis, value).alias("pis_share"),
+        share(cofins, value).alias("cofins_share"),
+    )
+
+
+def _with_deviations(described: DataFrame) -> DataFrame:
+    """Add, for each feature, how many robust standard deviations it lies from its usual value."""
+    quartiles = {name: F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]) for name in _LEAST_SPREAD}
+    overall = dict(zip(quartiles, described.agg(*quartiles.values()).first()))
+    by_issuer = described.groupBy("issuer").agg(
+        *(
+            F.when(F.count(name) >= MIN_OWN_VALUES, own).alias(f"usual_{name}")
+            for name, own in quartiles.items()
+        )
+    )
+
+    def deviation(name: str) -> Column:
+        usual = F.coalesce(f"usual_{name}", F.lit(overall[name]).cast("array<double>"))
+        spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_SPREAD, F.lit(_LEAST_SPREAD[name]))
+        size = F.coalesce(F.abs(F.col(name) - usual[1]) / spread, F.lit(0.0))
+        return F.struct(size.alias("size"), F.lit(name).alias("feature"))
+
+    profiled = lookup(described, by_issuer, "issuer", "left")
+    return profiled.withColumn("deviations", F.array(*map(deviation, quartiles)))

@@ -40,7 +40,7 @@ def with_issuer(totals: DataFrame, source: DataFrame, how: str = "inner") -> Dat
 def tax_rollup(totals: DataFrame) -> DataFrame:
     """Rows, distinct invoices and the sum of every amount by day, month, year and overall.
 
-    The wide rows are summed once, by day. Only keys and days are multiplied for the distinct counts.
+    The wide rows are summed once, by day. Only the keys are multiplied, for the distinct counts.
     """
     periods = in_periods(F.col("receipt_day"), ["day", "month", "year", "all"])
     days = totals.groupBy(_receipt_day()).agg(

@@ -53,7 +53,8 @@ def forecast_daily_volume(source: DataFrame) -> DataFrame:
         .agg((F.sum("actual") / F.sum(F.col("effect").cast("decimal(10,8)"))).alias("level"))
     )
     predicted = F.col("level").cast("double") * F.col("effect")
-    return days.where(age < 0).join(levels, "weekday").select(day, "actual", predicted.alias("predicted"))
+    ahead = days.where(age < 0).join(levels, "weekday")
+    return ahead.select(day, "actual", predicted.alias("predicted"))
 
 
 def _day_of_month_effects(history: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Hot keys and buckets are split by adaptive execution. These are Spark's defaults, stated here
-# because a cluster that switches them off would send a hot key to a single task.
-REQUIRED_SETTINGS = {
+# Adaptive execution sizes the files that jobs write and splits what is still skewed after salting.
+# It is on by default, and stated here for clusters that switch it off.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
@@ -18,4 +18,4 @@ REQUIRED_SETTINGS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, cores and memory are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -75,7 +75,7 @@ class Transaction:
 
 @dataclass(frozen=True)
 class Database:
-    """Address, credentials and limits of a database. Timeouts are in the unit its JDBC library uses.
+    """Address, credentials and limits of a database. Timeouts are in its JDBC library's unit.
 
     ``connections`` is the most that one read or write opens at a time. A ``query_timeout`` is in
     seconds, and 0 means none.
@@ -202,7 +202,8 @@ class Database:
             edges = sorted({cut for cut in cuts if low <= cut < high} | {high})
             parts = [f"{key} >= {low} AND {key} <= {edges[0]}"]
             parts += [f"{key} > {lo} AND {key} <= {hi}" for lo, hi in pairwise(edges)]
-            return spark.read.jdbc(self.url, table, predicates=parts, properties=self.spark_options())
+            options = self.spark_options()
+            return spark.read.jdbc(self.url, table, predicates=parts, properties=options)
 
         steps = range(1, self.connections)
         even = between([low + (high - low) * step // self.connections for step in steps])

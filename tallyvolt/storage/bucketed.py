@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyvolt.layout import KEY
 from tallyvolt.operators.frames import cast_to, gathered_by, stack
-from tallyvolt.operators.scopes import Scope
+from tallyvolt.operators.scopes import IdList, Scope
 from tallyvolt.storage.target import MissingKey, ReloadCounts, Target, WriteMark
 from tallyvolt.storage.versioned import CommitConflict, Version, VersionedTable, Write
 
@@ -88,6 +88,17 @@ class BucketedTable(Target):
         names = None if buckets is None else _folder_names(buckets)
         return self.versions.read(version, names).drop(BUCKET)
 
+    def matching(self, scope: Scope, version: Version | None = None) -> DataFrame:
+        """The rows in scope, read from only those buckets that could hold any."""
+        version = version or self.version()
+        width = version.properties["width"]
+        if isinstance(scope, IdList):
+            reachable = self.buckets_of(scope.ids, version)
+        else:
+            stored = map(_bucket_number, version.partitions)
+            reachable = {n for n in stored if scope.may_reach(n * width, (n + 1) * width - 1)}
+        return scope.matches(self.read(version, reachable))
+
     def count_by_bucket(self, version: Version | None = None) -> DataFrame:
         """How many rows lie in the folders of each bucket."""
         return self.versions.read(version).groupBy(BUCKET).count()
@@ -240,14 +251,8 @@ class _BucketReload:
         raise CommitConflict(f"other writers keep changing {self._table.versions.path}")
 
     def _count(self, base: Version) -> ReloadCounts:
-        width = base.properties["width"]
-        reachable = [
-            bucket
-            for bucket in map(_bucket_number, base.partitions)
-            if self._scope.may_reach(bucket * width, (bucket + 1) * width - 1)
-        ]
         bucket = self._table.bucket_column(base)
-        going = self._scope.matches(self._table.read(base, reachable))
+        going = self._table.matching(self._scope, base)
         changes = stack(
             rows.select(bucket, F.lit(is_new).alias("is_new"))
             for rows, is_new in ((going, False), (self._batch, True))

@@ -31,7 +31,9 @@ class ControlLog:
 
     def read(self) -> DataFrame:
         """All events."""
-        return self._earlier.unionByName(self.table.read()) if self.table.exists() else self._earlier
+        if not self.table.exists():
+            return self._earlier
+        return self._earlier.unionByName(self.table.read())
 
     def requests(self, routine: int, modes: list[str]) -> dict[str, Request]:
         """What the last event of each of these modes asks for."""
@@ -39,7 +41,8 @@ class ControlLog:
 
     def last_finished_key(self, routine: int, mode: str) -> int | None:
         """The last key of the latest successful run."""
-        successes = self.read().where(_is_run(routine, mode) & (F.col("sts_rotina") == runs.SUCCEEDED))
+        succeeded = F.col("sts_rotina") == runs.SUCCEEDED
+        successes = self.read().where(_is_run(routine, mode) & succeeded)
         return successes.agg(F.max_by("cod_chave_final", "run_seq").try_cast("long")).first()[0]
 
     def record_errors(self, errors: DataFrame) -> None:
@@ -47,7 +50,7 @@ class ControlLog:
         self._append(lambda events: failure_events(events, errors))
 
     def record_failure(self, routine: int, mode: str, job_file: str, message: str) -> None:
-        """Append an ended-in-error event. It closes the gate until the run is marked for restart."""
+        """Append an ended-in-error event, which closes the gate until a restart is marked."""
         description = sanitize_error(F.lit(job_file), F.lit(message))
         self._record(routine, mode, runs.FAILED, dsc_erro=description)
 

@@ -58,6 +58,9 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 def _pack(
     batches: Iterator[pa.RecordBatch], drafts_uri: str, max_members: int, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    def is_full(archive: tarfile.TarFile) -> bool:
+        return len(archive.getmembers()) >= max_members or archive.offset >= max_bytes
+
     files, drafts = _locate(drafts_uri)
     name, archive = None, None
     with ExitStack() as draft:
@@ -67,7 +70,7 @@ def _pack(
                 if content is None:
                     names.append(None)
                     continue
-                if not archive or len(archive.members) >= max_members or archive.offset >= max_bytes:
+                if archive is None or is_full(archive):
                     draft.close()
                     name = f"{key}-{uuid.uuid4().hex}.tar"
                     path = f"{drafts}/{name}{_DRAFT_SUFFIX}"

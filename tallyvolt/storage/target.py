@@ -48,6 +48,10 @@ class Target(ABC):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def matching(self, scope: Scope) -> DataFrame:
+        """The rows that a reload of this scope would delete."""
+        return scope.matches(self.read())
+
     @abstractmethod
     def replace_all(self, rows: DataFrame) -> Target:
         """Make these rows the table's whole content."""

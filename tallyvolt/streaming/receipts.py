@@ -1,4 +1,4 @@
-"""Following receipts as they arrive. Neither job has a watermark: no receipt is too late to count."""
+"""Following receipts as they arrive. There are no watermarks: no receipt is too late to count."""
 
 from __future__ import annotations
 
@@ -34,7 +34,9 @@ def _merged(summaries: DataFrame) -> DataFrame:
     )
 
 
-def track_latest_receipt(receipts: DataFrame, state: BucketedTable, run: StreamRun) -> StreamingQuery:
+def track_latest_receipt(
+    receipts: DataFrame, state: BucketedTable, run: StreamRun
+) -> StreamingQuery:
     """Keep, per key, its latest receipt (on a tie the greatest status), first time and row count.
 
     These merge in any order, so the stored table, keyed by ``cod_nsu``, is all the state there is.
@@ -71,7 +73,9 @@ def hourly_counts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def monitor_hourly_receipts(receipts: DataFrame, counts: VersionedTable, run: StreamRun) -> StreamingQuery:
+def monitor_hourly_receipts(
+    receipts: DataFrame, counts: VersionedTable, run: StreamRun
+) -> StreamingQuery:
     """Publish the complete ``hourly_counts`` after every batch, to a table partitioned by mode."""
     with _shuffle_partitions(receipts.sparkSession, HOURLY_STATE_PARTITIONS):
         return run.start(hourly_counts(receipts), lambda rows, _: counts.publish(rows), "complete")

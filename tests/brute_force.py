@@ -98,7 +98,8 @@ def members(data_dir: str) -> list[tuple]:
     rows = []
     for file in table(data_dir, "landing_files"):
         if file["file_path"].endswith(".tar"):
-            found = [it for it in _tar_members(file["file_bytes"]) if it[0].lower().endswith(".xml")]
+            entries = _tar_members(file["file_bytes"])
+            found = [(name, content) for name, content in entries if name.lower().endswith(".xml")]
             rows += [
                 (file["file_path"], number, file["run_mode"], name, len(content), _decoded(content))
                 for number, (name, content) in enumerate(found, start=1)
@@ -106,6 +107,16 @@ def members(data_dir: str) -> list[tuple]:
     return rows
 
 
+def damaged_archives(data_dir: str) -> list[tuple]:
+    """Archives that were written whole end in at least two blocks of zeros."""
+    return [
+        (file["file_path"], file["run_mode"])
+        for file in table(data_dir, "landing_files")
+        if file["file_path"].endswith(".tar")
+        and (len(file["file_bytes"]) % 512 or not file["file_bytes"].endswith(bytes(1024)))
+    ]
+
+
 def staged_members(data_dir: str) -> list[tuple]:
     parsed = [(row[:3], Document(row[5])) for row in members(data_dir)]
     return [(*origin, doc.malformed, doc.key_text, *doc.texts) for origin, doc in parsed]
@@ -114,7 +125,7 @@ def staged_members(data_dir: str) -> list[tuple]:
 def sound_members(data_dir: str) -> list[tuple]:
     parsed = [(row[:3], Document(row[5])) for row in members(data_dir)]
     keyed = [(origin, key_of(doc.key_text), doc) for origin, doc in parsed]
-    return [(*origin, key, *doc.amounts) for origin, key, doc in keyed if doc.sound and key is not None]
+    return [(*at, key, *doc.amounts) for at, key, doc in keyed if doc.sound and key is not None]
 
 
 def _source(data_dir: str) -> list[tuple[dict, Document]]:
@@ -158,7 +169,7 @@ def packed_members(data_dir: str) -> list[tuple]:
 
 
 def totals_after_archive_load(data_dir: str) -> list[tuple]:
-    """For snapshots whose last incremental event opens the gate and names a key range, or is absent."""
+    """For snapshots whose last incremental event, if any, opens the gate and names a key range."""
     events = [
         row
         for row in table(data_dir, "run_control")
@@ -180,6 +191,18 @@ def totals_after_archive_load(data_dir: str) -> list[tuple]:
     return [row for row in _totals(data_dir) if not lo < row[0] <= hi] + batch
 
 
+def totals_after_all_stages(data_dir: str) -> list[tuple]:
+    """On this way a document goes by the key in its XML, and takes the receipt of that key."""
+    source = _source(data_dir)
+    times = {row["nsu"]: row["received_at"] for row, _ in source}
+    keyed = [(key_of(doc.key_text), doc) for _, doc in source if doc.sound]
+    batch = [(key, *doc.amounts, LOAD_TIME, times[key]) for key, doc in keyed if key in times]
+    if not batch:
+        return _totals(data_dir)
+    lo, hi = max(min(times) - 1, 0), max(times)
+    return [row for row in _totals(data_dir) if not lo < row[0] <= hi] + batch
+
+
 def verdicts(data_dir: str) -> list[tuple]:
     source = {row["nsu"]: doc for row, doc in _source(data_dir)}
     stored = defaultdict(list)
@@ -201,7 +224,8 @@ def verdicts(data_dir: str) -> list[tuple]:
 
 
 def totals_after_repair(data_dir: str) -> list[tuple]:
-    due = {key for key, verdict, _, _ in verdicts(data_dir) if verdict in ("missing", "different", "duplicated")}
+    faults = ("missing", "different", "duplicated")
+    due = {key for key, verdict, _, _ in verdicts(data_dir) if verdict in faults}
     kept = [row for row in _totals(data_dir) if row[0] not in due]
     return kept + [row for row in migrated(data_dir) if row[0] in due]
 
@@ -210,7 +234,9 @@ def totals_after_backfill(data_dir: str) -> list[tuple]:
     nothing = (None,) * 7
     found = {row[0]: row[18:25] for row in migrated(data_dir) if row[18:25] != nothing}
     return [
-        (*row[:18], *found[row[0]], LOAD_TIME, row[26]) if row[18:25] == nothing and row[0] in found else row
+        (*row[:18], *found[row[0]], LOAD_TIME, row[26])
+        if row[18:25] == nothing and row[0] in found
+        else row
         for row in _totals(data_dir)
     ]
 
@@ -234,7 +260,8 @@ def catch_up_slices(data_dir: str, mark: int = 5_280_000_001) -> list[tuple]:
         kept = [row for row in stored if not (batch and mark < row[0] <= taken[-1])]
         deleted, stored = len(stored) - len(kept), kept + batch
         value = sum(row[16] or 0 for row in stored)
-        slices.append((len(slices) + 1, mark, taken[-1], len(taken), deleted, len(batch), len(stored), value))
+        counts = (len(taken), deleted, len(batch), len(stored))
+        slices.append((len(slices) + 1, mark, taken[-1], *counts, value))
         mark = taken[-1]
     return slices
 
@@ -246,8 +273,8 @@ def lineage(data_dir: str) -> list[tuple]:
     stored = Counter(row[0] for row in _totals(data_dir))
     rows = []
     for key in (row["nsu"] for row in table(data_dir, "source_docs")):
-        reached = {"target": stored[key], "staged": staged[key], "landed": names[str(key)], "source": 1}
-        furthest = next(stage for stage, count in reached.items() if count)
+        reached = {"target": stored[key], "staged": staged[key], "landed": names[str(key)]}
+        furthest = next((stage for stage, count in reached.items() if count), "source")
         rows.append((key, names[str(key)], staged[key], receipts[key], stored[key], furthest))
     return rows
 
@@ -278,7 +305,8 @@ def path_census(data_dir: str) -> list[tuple]:
         for path in doc.paths():
             keys[path].append(row["nsu"])
     mapped = {
-        "doc/NF3eProc/NF3e/infNF3e/" + "/".join(re.sub("^_", "@", name) for name in row["field_path"].split("."))
+        "doc/NF3eProc/NF3e/infNF3e/"
+        + "/".join(re.sub("^_", "@", name) for name in row["field_path"].split("."))
         for row in table(data_dir, "field_map")
     }
     return [(path, len(set(its)), len(its), min(its), path in mapped) for path, its in keys.items()]

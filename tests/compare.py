@@ -30,7 +30,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Iterable]) -> None:
     found, wanted = Counter(map(_comparable, actual.collect())), Counter(map(_comparable, expected))
     extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not extra and not missing, (
-        f"{len(extra)} unexpected rows such as {extra[:3]}, {len(missing)} missing such as {missing[:3]}"
+        f"{len(extra)} unexpected rows such as {extra[:3]},"
+        f" {len(missing)} missing such as {missing[:3]}"
     )
 
 

@@ -80,7 +80,7 @@ def _element(name: str, content, prefix: str = "") -> str:
         return "".join(_element(name, item or {}, prefix) for item in content)
     attributes = ""
     if isinstance(content, dict):
-        named = {key[1:]: text for key, text in content.items() if key[0] == "_" and text is not None}
+        named = {key[1:]: it for key, it in content.items() if key[0] == "_" and it is not None}
         attributes = "".join(f' {key}="{text}"' for key, text in named.items())
         content = "".join(_element(key, it, prefix) for key, it in content.items() if key[0] != "_")
     return f"<{prefix}{name}{attributes}>{content}</{prefix}{name}>"
@@ -109,7 +109,9 @@ def receipt(key: int | None, time: datetime | None, mode: str = "incremental", *
     return {"cod_nsu": key, "dat_recebimento_es": time, "run_mode": mode, "folder_no": 1, **more}
 
 
-def total(key: int, time: datetime | None = None, loaded: datetime | None = OLD_LOAD, **amounts) -> dict:
+def total(
+    key: int, time: datetime | None = None, loaded: datetime | None = OLD_LOAD, **amounts
+) -> dict:
     typed = {name: None if it is None else Decimal(it) for name, it in amounts.items()}
     return {"id_nf3e": key, "dat_recebimento_es": time, "dat_ult_alteracao": loaded, **typed}
 
@@ -123,7 +125,8 @@ def event(
     routine: int = 7,
     error: str | None = None,
 ) -> dict:
-    return dict(zip(layout.CONTROL_SCHEMA.names, (seq, routine, mode, status, stage, *keys, None, error)))
+    values = (seq, routine, mode, status, stage, *keys, None, error)
+    return dict(zip(layout.CONTROL_SCHEMA.names, values))
 
 
 def tar(entries: Iterable[tuple[str, str | bytes | None]]) -> bytes:
@@ -133,7 +136,8 @@ def tar(entries: Iterable[tuple[str, str | bytes | None]]) -> bytes:
         for name, content in entries:
             entry = tarfile.TarInfo(name)
             data = content.encode() if isinstance(content, str) else content
-            entry.type, entry.size = (tarfile.DIRTYPE, 0) if data is None else (tarfile.REGTYPE, len(data))
+            entry.type = tarfile.DIRTYPE if data is None else tarfile.REGTYPE
+            entry.size = len(data or b"")
             archive.addfile(entry, io.BytesIO(data or b""))
     return buffer.getvalue()
 
@@ -179,22 +183,26 @@ class _OddRows:
     def amount_texts(self) -> dict[str, str]:
         value = Decimal(self.random.randrange(1, 50_000)) / 100
         rate = self.random.choice([Decimal("0.18"), Decimal("0.18"), Decimal("0.25"), Decimal(0)])
-        texts = {name: f"{self.random.randrange(300) / 100}" for name in self.random.sample(AMOUNTS, 5)}
+        others = self.random.sample(AMOUNTS, 5)
+        texts = {name: f"{self.random.randrange(300) / 100}" for name in others}
         texts |= {"vlr_tot_nfe": f"{value}", "vlr_tot_icms_base_calculo": f"{value}"}
         texts["vlr_tot_icms"] = f"{value * rate:.2f}"
         while self.chance(0.25):
-            texts[self.random.choice([*AMOUNTS, *["vlr_tot_nfe"] * 6])] = self.random.choice(ODD_AMOUNTS)
+            odd_text = self.random.choice(ODD_AMOUNTS)
+            texts[self.random.choice([*AMOUNTS, *["vlr_tot_nfe"] * 6])] = odd_text
         return texts
 
     def content(self, place: int, key: int) -> dict:
         link = self.random.choice([None, None, " ", "lost", "K3", f"K{place}", f"K{place + 1}"])
         value = self.amounts[key]["vlr_tot_nfe"]
         odd_item = {"cClass": "007", "qFaturada": "x", "vProd": self.random.choice(ODD_AMOUNTS)}
-        items = [None, [], [{"_nItem": "9", "qFaturada": "2", "vProd": value}], [odd_item, None, odd_item]]
+        whole_value = {"_nItem": "9", "qFaturada": "2", "vProd": value}
+        items = [None, [], [whole_value], [odd_item, None, odd_item]]
+        names = ["Luz &amp; Força", " <![CDATA[a <b>]]> ", "", None]
         return invoice(
             self.amounts[key],
             _Id=self.random.choices([f"K{place}", " hot ", "Hot", "", None], [12, 5, 1, 1, 1])[0],
-            emit={"xNome": self.random.choice(["Luz &amp; Força", " <![CDATA[a <b>]]> ", "", None])},
+            emit={"xNome": self.random.choice(names)},
             gSub={"chNF3e": f"K{place - 1}" if 40 < place < 70 else link},
             det=self.random.choice(items),
             infAdic={"infCpl": "note\n" * 3_000} if place == 11 else None,
@@ -219,11 +227,14 @@ class _OddRows:
     def mode_of(self, key: int) -> str:
         if self.chance(0.2):
             return self.random.choice(MODES)
-        return "historical" if key < 5_180_000_000 else "interval" if key < 5_270_000_000 else "incremental"
+        if key < 5_180_000_000:
+            return "historical"
+        return "interval" if key < 5_270_000_000 else "incremental"
 
     def source_docs(self) -> Iterator[dict]:
         for key in self.keys:
-            issuer = self.random.choices(["big", "Big", "é", None, f"i{key % 30}"], [6, 1, 1, 1, 9])[0]
+            issuers = ["big", "Big", "é", None, f"i{key % 30}"]
+            (issuer,) = self.random.choices(issuers, [6, 1, 1, 1, 9])
             status = self.random.choice([1, 2, 3, None])
             row = (key, self.times[key], issuer, status, self.xml(key))
             yield dict(zip(layout.SOURCE_SCHEMA.names, row))
@@ -247,24 +258,29 @@ class _OddRows:
     def parsed_docs(self) -> Iterator[dict]:
         for key in [*self.keys, *self.random.sample(self.keys, 25), *[self.keys[-12]] * 40]:
             content = self.contents[key] if self.chance(0.8) else invoice(self.amount_texts())
-            yield staged(self.key_text(key), None if self.chance(0.03) else content, self.mode_of(key))
+            key_text, failed_to_parse = self.key_text(key), self.chance(0.03)
+            yield staged(key_text, None if failed_to_parse else content, self.mode_of(key))
 
     def receipts(self) -> Iterator[dict]:
-        for key in [*self.keys, *self.random.sample(self.keys, 40), *[self.keys[-12]] * 30, 77, None]:
+        repeats = [*self.random.sample(self.keys, 40), *[self.keys[-12]] * 30]
+        for key in [*self.keys, *repeats, 77, None]:
             time = self.times.get(key) if self.chance(0.8) else self.time(60)
-            more = {"sts_nf3e_situacao": self.random.choice([1, 2, None]), "folder_no": len(str(time)) % 2}
+            status = self.random.choice([1, 2, None])
+            more = {"sts_nf3e_situacao": status, "folder_no": len(str(time)) % 2}
             if self.chance(0.9):
                 yield receipt(key, time, self.mode_of(key or 0), **more)
 
     def tax_totals(self) -> Iterator[dict]:
         kept = [key for place, key in enumerate(self.keys) if place % 11 not in (3, 4, 8)]
         for key in [*kept, *self.random.sample(kept, 15), *[kept[30]] * 60, 5_100_000_000, 42]:
-            texts = self.amounts[key] if key in self.amounts and self.chance(0.8) else self.amount_texts()
+            is_current = key in self.amounts and self.chance(0.8)
+            texts = self.amounts[key] if is_current else self.amount_texts()
             amounts = {name: text for name, text in texts.items() if text not in ODD_AMOUNTS}
             if self.chance(0.3):
                 amounts = {name: it for name, it in amounts.items() if name not in REFORM_AMOUNTS}
             if self.chance(0.05):
-                amounts["vlr_tot_dfe"] = self.random.choice(["99999999999999.99", "-99999999999999.97"])
+                huge = ["99999999999999.99", "-99999999999999.97"]
+                amounts["vlr_tot_dfe"] = self.random.choice(huge)
             loaded = self.random.choice([OLD_LOAD, OLD_LOAD, SKIPPED_BY_THE_CLOCK, None])
             yield total(key, self.times.get(key), loaded, **amounts)
 
@@ -295,7 +311,8 @@ class _OddRows:
         return str(first), str(first + self.random.choice([0, 8, 8, 16, 2**20, 2**21]))
 
     def job_errors(self) -> Iterator[dict]:
-        files = [None, "", "/jobs/PYSPRK_LOAD.py", "PYSPYSPRK_PRK_a.p.pyy", "/d'água/pysprk_X.PY", "a/"]
+        odd_names = ["PYSPYSPRK_PRK_a.p.pyy", "/d'água/pysprk_X.PY", "a/"]
+        files = [None, "", "/jobs/PYSPRK_LOAD.py", *odd_names]
         messages = [None, "", "can't read \"x\"", "two\nlines “quoted”"]
         for error_id in self.random.sample(range(-(2**43), 2**43, 2**19 + 1), 30):
             row = (
@@ -308,7 +325,8 @@ class _OddRows:
             yield dict(zip(layout.JOB_ERRORS_SCHEMA.names, row))
 
     def field_map(self) -> Iterator[dict]:
-        header = ["_Id", "emit.xNome", "emit.xnome", "emit", "det.vProd", "det._nItem", "ide.serie", ""]
+        no_leaves = ["emit.xnome", "emit", "det.vProd", "det._nItem", "ide.serie", ""]
+        header = ["_Id", "emit.xNome", *no_leaves]
         for name, path in AMOUNT_PATHS.items():
             yield {"target_column": name, "field_path": path, "map_name": "totals"}
         for number, path in enumerate([*header, "_Id"]):

@@ -40,7 +40,8 @@ def source(spark, keys):
 
 
 def landing(spark, files):
-    return samples.frame(spark, layout.LANDING_SCHEMA, (samples.landed(*it) for it in files.items()))
+    rows = [samples.landed(path, content) for path, content in files.items()]
+    return samples.frame(spark, layout.LANDING_SCHEMA, rows)
 
 
 def test_damaged_archives_give_what_precedes_the_damage(spark):
@@ -57,7 +58,8 @@ def test_damaged_archives_give_what_precedes_the_damage(spark):
         "cut between members": (whole[:2048], 2),
         "overwritten header": (whole[:1024] + b"?" * 512 + whole[1536:], 1),
     }
-    entries = unpack_archives(landing(spark, {f"m/{n}.tar": data for n, (data, _) in files.items()}))
+    contents = {f"m/{name}.tar": content for name, (content, _) in files.items()}
+    entries = unpack_archives(landing(spark, contents))
     assert_rows(
         members(entries).select("file_path", "member_no"),
         [(f"m/{name}.tar", n + 1) for name, (_, count) in files.items() for n in range(count)],
@@ -146,7 +148,8 @@ def test_older_and_newer_files_read_as_one_table(spark, staging):
 
 def test_receipt_folders_are_chosen_by_name(spark, staging):
     rows = samples.frame(spark, layout.RECEIPTS_SCHEMA, [samples.receipt(1, RECEIVED)] * 2)
-    for folder in ("a+b c/DF_ID_NF3E", "a+b c/DF_ID_NF3E_12", "a+b c/BKP_DF_ID_NF3E", "d/DF_ID_NF3E_3"):
+    matching = ("a+b c/DF_ID_NF3E", "a+b c/DF_ID_NF3E_12", "d/DF_ID_NF3E_3")
+    for folder in (*matching, "a+b c/BKP_DF_ID_NF3E"):
         rows.select(*layout.RECEIPTS_SCHEMA.names[:3]).write.parquet(f"{staging.root}/{folder}")
     found = [("a+b c", None), ("a+b c", 12), ("d", 3)]
     assert_rows(staging.scan_receipts().select("run_mode", "folder_no"), found * 2)
@@ -157,7 +160,8 @@ def test_receipt_folders_are_chosen_by_name(spark, staging):
 
 def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, capsys):
     snapshot = samples.write_snapshot(tmp_path / "snapshot", source_docs=source_rows(range(1, 11)))
-    places = {name: f"--{name} {tmp_path}/{name}" for name in ("staging", "control", "reports", "target")}
+    folders = ("staging", "control", "reports", "target")
+    places = {name: f"--{name} {tmp_path}/{name}" for name in folders}
     places["source"] = f"--source {snapshot}/source_docs.parquet"
 
     def run(command, status=0):

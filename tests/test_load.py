@@ -55,13 +55,12 @@ def new_job(spark, staging, tmp_path):
 
     def build(*events, **settings):
         history = events or [samples.event(1, keys=("1", "3"))]
+        earlier = samples.frame(spark, layout.CONTROL_SCHEMA, history)
         return load.LoadJob(
             spark,
             FolderInputs(staging),
             BucketedTable(spark, str(tmp_path / "totals")),
-            ControlLog(
-                spark, str(tmp_path / "control"), samples.frame(spark, layout.CONTROL_SCHEMA, history)
-            ),
+            ControlLog(spark, str(tmp_path / "control"), earlier),
             str(tmp_path / "reports"),
             **settings,
         )
@@ -80,7 +79,8 @@ def statuses(job):
 def test_load_reports_its_counts_and_sets_documents_aside(spark, new_job):
     job = new_job()
     report = job.run()
-    assert (report.outcome, report.deleted, report.inserted, report.set_aside) == ("loaded", 2, 2, 1)
+    assert report.outcome == load.LOADED
+    assert (report.deleted, report.inserted, report.set_aside) == (2, 2, 1)
     assert_totals(job, LOADED)
     set_aside = spark.read.parquet(f"{report.folder}/set_aside")
     assert_rows(set_aside.select(layout.KEY, "reason"), [(3, "vlr_tot_nfe: not_a_number")])
@@ -182,7 +182,8 @@ def test_failure_is_recorded_even_if_no_log_can_be_written(new_job, tmp_path):
 
 
 def test_failing_mode_does_not_hold_up_those_that_load_with_it(new_job):
-    job = new_job(samples.event(1, keys=("1", "3")), samples.event(2, runs.INTERVAL, keys=("a", "b")))
+    without_documents = samples.event(2, runs.INTERVAL, keys=("a", "b"))
+    job = new_job(samples.event(1, keys=("1", "3")), without_documents)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         job.run_together({runs.INTERVAL: NOW, runs.INCREMENTAL: NOW})
     assert_totals(job, LOADED)

@@ -62,7 +62,7 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     day = F.expr("timestampadd(DAY, int(id % 2), TIMESTAMP_NTZ '2025-01-31 12:00:00')")
-    receipts = spark.range(200_000).select(F.col("id").alias("cod_nsu"), day.alias(layout.RECEIVED_AT))
+    receipts = spark.range(200_000).select("id", day).toDF(layout.RECEIPT_KEY, layout.RECEIVED_AT)
     once, repeated = (
         {row.period: row.approx_keys for row in estimates.approx_daily_distinct(rows).collect()}
         for rows in (receipts.coalesce(1), receipts.union(receipts.limit(70_000)).repartition(5))
@@ -76,7 +76,8 @@ def assert_good_profiles(result):
     rows = sorted(result.collect(), key=lambda row: (row.icms_share, row.id_nf3e))
     if not rows:
         return
-    points, numbers = np.array([row[1:4] for row in rows]), np.array([row.cluster_no for row in rows])
+    points = np.array([row[1:4] for row in rows])
+    numbers = np.array([row.cluster_no for row in rows])
     centres = {row.cluster_no: np.array(row[5:]) for row in rows}
     assert set(centres) <= set(range(6))
     own = ((points - [centres[number] for number in numbers]) ** 2).sum(1)
@@ -129,7 +130,8 @@ def test_forecast_keeps_up_with_the_weekday_mean(spark, data_dir):
 
 def test_forecast_learns_month_ends_ignores_one_flood_and_never_peeks(spark):
     days = [datetime(2025, 1, 1) + timedelta(number) for number in range(365)]
-    times = [day for day in days for _ in range((40, 120)[day.weekday() < 5] * (4 + (day.day > 26)) // 4)]
+    usual = {day: 120 if day.weekday() < 5 else 40 for day in days}
+    times = [day for day in days for _ in range(usual[day] * (5 if day.day > 26 else 4) // 4)]
     times += [datetime(2025, 3, 12)] * 15_000
 
     def forecast(received):
@@ -148,7 +150,8 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
 
     def invoice(key, value=None, rate=None, pis_share=Decimal("0.013")):
         value = value or Decimal(chance.randrange(8_000, 60_000)) / 100
-        amounts = {layout.ICMS: value * (rate or rates[issuer_of[key]]), layout.PIS: value * pis_share}
+        rate = rate or rates[issuer_of[key]]
+        amounts = {layout.ICMS: value * rate, layout.PIS: value * pis_share}
         amounts |= {layout.INVOICE_VALUE: value, layout.ICMS_BASE: value}
         return samples.total(key, **{name: round(it, 2) for name, it in amounts.items()})
 

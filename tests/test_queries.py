@@ -35,6 +35,7 @@ JOBS = {
     loads.database_create_and_append: loads_sql.UNCHANGED_TOTALS,
     loads.reload_bucketed_folders: loads_sql.BUCKET_CHANGES,
     loads.load_from_archives: brute_force.totals_after_archive_load,
+    loads.extract_stage_and_load: brute_force.totals_after_all_stages,
     loads.migrate_full_source: brute_force.migrated,
     loads.catch_up_in_slices: brute_force.catch_up_slices,
     upkeep.upsert_totals: upkeep_sql.TOTALS_AFTER_UPSERT,
@@ -121,3 +122,10 @@ def test_packed_source_reads_back_byte_for_byte(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     packed = intake.extract_to_archives(spark, data_dir)
     assert_rows(packed.drop("archive_name"), brute_force.packed_members(data_dir))
+
+
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables", "medium_tables"])
+def test_damaged_archives_are_those_without_a_proper_end(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    damaged = intake.damaged_archives(spark, data_dir)
+    assert_rows(damaged.drop("damage"), brute_force.damaged_archives(data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from operator import lshift
 
 import pytest
 from hypothesis import given
@@ -48,7 +49,8 @@ def test_key_range_reaches_the_scan(spark, small_tables, capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [intake.parse_source_xml, checks.reconcile_source_target, checks.reconcile_daily_totals]
+    "query",
+    [intake.parse_source_xml, checks.reconcile_source_target, checks.reconcile_daily_totals],
 )
 def test_xml_is_parsed_once_and_inside_the_jvm(spark, small_tables, capsys, query):
     physical = plan(spark, query, small_tables, capsys)
@@ -82,7 +84,7 @@ def sizes_by_task(joined):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, how):
     rows = with_hot_key(spark, 2 if how == "left_anti" else 3)
-    table = spark.range(0, ROWS, 3).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("x"))
+    table = spark.range(0, ROWS, 3).selectExpr("int(id) AS key", "1 AS found")
     with samples.settings(spark, WITHOUT_HELP_FROM_SPARK):
         joined, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
         assert max(sizes_by_task(plain)) > ROWS / 2
@@ -105,7 +107,7 @@ def test_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, monkeypatch):
     assert_rows(pair_up(left, right, ["key"]), [(1, a, b) for a in range(60) for b in range(50)])
 
 
-POSITIONS = st.builds(lambda n, shift: n << shift, st.integers(-8, 7), st.sampled_from([0, 20, 41, 60]))
+POSITIONS = st.builds(lshift, st.integers(-8, 7), st.sampled_from([0, 20, 41, 60]))
 
 
 @given(st.sets(POSITIONS, min_size=10, max_size=40))

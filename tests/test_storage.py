@@ -138,7 +138,8 @@ def test_racing_control_events_get_numbers_of_their_own(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, database):
-    return WarehouseTable(spark, database, f"totals_{unique_name()}").replace_all(keyed(spark, 1, 2))
+    table = WarehouseTable(spark, database, f"totals_{unique_name()}")
+    return table.replace_all(keyed(spark, 1, 2))
 
 
 def staging_tables(spark, database):
@@ -191,7 +192,7 @@ def test_source_range_is_shared_evenly_among_connections(spark, database):
 
 def test_database_comes_from_settings_and_hides_its_password(spark):
     # The address and the credentials are made up for this test.
-    given = {"url": "jdbc:none://host", "password": "made-up", "batch_size": "5", "login_timeout": "7"}
+    given = {"url": "jdbc:none://host", "password": "made-up", "batch_size": 5, "login_timeout": 7}
     for name, value in given.items():
         spark.conf.set(f"spark.test.database.{name}", value)
     described = Database.from_settings(spark, "spark.test.database")

@@ -86,9 +86,8 @@ def test_landed_archives_are_taken_once_however_old(spark, tmp_path, run):
         table.read().select("file_path", "member_no", "run_mode", "id_nf3e"),
         [("list/new.tar", 2, "list", 7), ("list/old.tar", 2, "list", 7)],
     )
-    assert_rows(
-        batch_log(spark, f"{tmp_path}/damaged_archives").read().select("file_path"), [("list/old.tar",)]
-    )
+    damaged = batch_log(spark, f"{tmp_path}/damaged_archives").read()
+    assert_rows(damaged.select("file_path"), [("list/old.tar",)])
     assert batch_log(spark, f"{tmp_path}/set_aside").read().count() == 2
 
 
@@ -102,7 +101,8 @@ def test_each_pair_appears_once_whichever_half_comes_first(spark, tmp_path, run,
         new_receipts = received.after(samples.receipt(*row) for row in receipt_rows)
         return documents.join_receipts(new_documents, new_receipts, pairs, f"{tmp_path}/seen", run)
 
-    start([1, 3, 4, None], [(2, EARLY), (3, None), (4, EARLY, "list"), (None, LATE)]).awaitTermination()
+    first_receipts = [(2, EARLY), (3, None), (4, EARLY, "list"), (None, LATE)]
+    start([1, 3, 4, None], first_receipts).awaitTermination()
     stop_after_first_commit(monkeypatch, lambda: start([2, 3], [(1, LATE), (3, LATE)]))
     start([1], []).awaitTermination()
     assert_rows(
