@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyvolt import runs
-from tallyvolt.layout import KEY, REMOVAL_SCHEMA, SOURCE_SCHEMA
+from tallyvolt.layout import CONTROL_SCHEMA, KEY, REMOVAL_SCHEMA, SOURCE_SCHEMA
+from tallyvolt.operators.frames import cast_to, in_lower_case
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans import export, extract, load, maintenance, migrate, stage
 from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.queries import checks, figures, intake, loads, run_control, steps, upkeep
 from tallyvolt.session import build_session
 from tallyvolt.sources.database import SOURCE_SETTINGS, WAREHOUSE_SETTINGS, Database, extract_source
+from tallyvolt.sources.landing import ARCHIVE_PATTERN
+from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.control_log import ControlLog
@@ -63,22 +66,33 @@ def _target(spark: SparkSession, args: Arguments) -> Target:
     return BucketedTable(spark, args.target)
 
 
+def _staging(spark: SparkSession, args: Arguments) -> StagingArea:
+    return StagingArea(spark, args.staging, ModeFolders(dict(args.mode_folder)))
+
+
+def _control(spark: SparkSession, args: Arguments) -> ControlLog:
+    earlier = None
+    if args.earlier_control:
+        earlier = cast_to(in_lower_case(spark.read.parquet(args.earlier_control)), CONTROL_SCHEMA)
+    return ControlLog(spark, args.control, earlier)
+
+
 def _removal_list(spark: SparkSession, args: Arguments) -> DataFrame | None:
     if args.removal_table:
         schema = StructType([REMOVAL_SCHEMA[KEY]])
         return _database(spark, WAREHOUSE_SETTINGS).read(spark, args.removal_table, schema, KEY)
-    return spark.read.parquet(args.removal_list) if args.removal_list else None
+    return in_lower_case(spark.read.parquet(args.removal_list)) if args.removal_list else None
 
 
 def _extract(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Pack source documents into tar files and write their receipts."""
     source = _source(spark, args, KeyRange(*args.keys, "nsu") if args.keys else None)
-    yield asdict(extract.extract_to_archives(source, StagingArea(spark, args.staging), args.mode))
+    yield asdict(extract.extract_to_archives(source, _staging(spark, args), args.mode))
 
 
 def _stage(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Parse a mode's tar files into staged documents."""
-    staging = StagingArea(spark, args.staging)
+    staging = _staging(spark, args)
     files = staging.landing.files(args.mode)
     staged = stage.stage_archives(files, staging, args.reports, args.mode)
     yield {"documents": staged.count(), "malformed": staged.where("malformed").count()}
@@ -86,13 +100,13 @@ def _stage(spark: SparkSession, args: Arguments) -> Iterable[dict]:
 
 def _request(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Record that a mode's input is ready, with the keys that its load is to replace."""
-    ControlLog(spark, args.control).record_success(args.routine, args.mode, args.keys)
+    _control(spark, args).record_success(args.routine, args.mode, args.keys)
     yield {"mode": args.mode, "status": runs.SUCCEEDED}
 
 
 def _restart(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Mark a failed run for restart."""
-    ControlLog(spark, args.control).mark_restart(args.routine, args.mode)
+    _control(spark, args).mark_restart(args.routine, args.mode)
     yield {"mode": args.mode, "status": runs.RESTART}
 
 
@@ -100,9 +114,9 @@ def _load(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Replace a slice of the totals by what is staged, for one mode or several."""
     job = load.LoadJob(
         spark,
-        FolderInputs(StagingArea(spark, args.staging), _removal_list(spark, args)),
+        FolderInputs(_staging(spark, args), _removal_list(spark, args), args.waiting),
         _target(spark, args),
-        ControlLog(spark, args.control),
+        _control(spark, args),
         args.reports,
         strict=args.strict,
         from_archives=args.from_archives,
@@ -123,7 +137,7 @@ def _catch_up(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     slices = migrate.catch_up(
         _source(spark, args),
         _target(spark, args),
-        ControlLog(spark, args.control),
+        _control(spark, args),
         args.reports,
         args.above,
         args.slices,
@@ -172,6 +186,14 @@ def _query(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     return [{"folder": args.out}]
 
 
+def _pairs_option(parser: argparse.ArgumentParser, flag: str, form: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(flag, action="append", default=[], type=pair, metavar=form, help=meaning)
+
+
 def _source_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_mutually_exclusive_group(required=True)
     group.add_argument("--source", help="Parquet copy of the source documents")
@@ -190,6 +212,7 @@ def _table_option(parser: argparse.ArgumentParser) -> None:
 
 def _staging_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--staging", required=True, help="root of the staging area")
+    _pairs_option(parser, "--mode-folder", "MODE=FOLDER", "a mode's folder, if named otherwise")
 
 
 def _reports_option(parser: argparse.ArgumentParser) -> None:
@@ -198,6 +221,7 @@ def _reports_option(parser: argparse.ArgumentParser) -> None:
 
 def _control_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--control", required=True, help="folder of the control log")
+    parser.add_argument("--earlier-control", help="Parquet events that the log follows on from")
     parser.add_argument("--routine", type=int, default=runs.TOTALS_ROUTINE)
 
 
@@ -211,9 +235,7 @@ def _time_option(parser: argparse.ArgumentParser) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyvolt", description=__doc__)
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
-    )
+    _pairs_option(parser, "--conf", "NAME=VALUE", "a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Command, *option_sets: Callable) -> argparse.ArgumentParser:
@@ -236,6 +258,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("modes", nargs="*", type=runs.require_known, default=[runs.INCREMENTAL])
     options.add_argument("--removal-list", help="Parquet list of the keys that mode list deletes")
     options.add_argument("--removal-table", help="the same list as a table in the warehouse")
+    options.add_argument("--waiting", default=ARCHIVE_PATTERN, help="files that open the gate")
     options.add_argument("--strict", action="store_true", help="fail on any invalid amount")
     options.add_argument("--from-archives", action="store_true", help="skip the parsing stage")
     options.add_argument("--together", action="store_true", help="load the modes at the same time")
@@ -263,8 +286,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load refused its control keys."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    spark = build_session(f"tallyvolt {args.command}", settings)
+    spark = build_session(f"tallyvolt {args.command}", dict(args.conf))
     status = 0
     for line in args.run(spark, args):
         print(json.dumps(line, default=str, ensure_ascii=False), flush=True)

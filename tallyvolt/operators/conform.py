@@ -19,7 +19,7 @@ from tallyvolt.functions.values import (
     parse_amount,
     parse_key,
 )
-from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, KEY_TEXT, RECEIVED_AT
+from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, RECEIVED_AT
 from tallyvolt.operators.flatten import flatten_totals
 from tallyvolt.operators.xml import parse_documents
 
@@ -90,12 +90,9 @@ def conform_source(source: DataFrame) -> DataFrame:
 
     ``refused_xml`` keeps the text of the rows that are not sound.
     """
-    parsed = parse_documents(source, paths=AMOUNT_PATHS.values()).withColumnRenamed(
-        "received_at", RECEIVED_AT
-    )
-    flat = flatten_totals(parsed.withColumn(KEY_TEXT, F.lit(None).cast("string")))
+    flat = flatten_totals(parse_documents(source, paths=AMOUNT_PATHS.values())).drop(KEY)
     return (
-        conform_types(flat.withColumn(KEY, F.col("nsu")).drop("nsu"))
+        conform_types(flat.withColumnsRenamed({"nsu": KEY, "received_at": RECEIVED_AT}))
         .withColumn("refused_xml", F.when(~F.col("is_sound"), F.col("xml_text")))
         .drop("xml_text")
     )

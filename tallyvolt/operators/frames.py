@@ -19,6 +19,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def in_lower_case(rows: DataFrame) -> DataFrame:
+    """Column names as this library spells them; databases and other tools often use capitals."""
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order, spelling and types."""
     casts = (f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in schema)

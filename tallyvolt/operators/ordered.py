@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 21
+# Blocks of whole rows are kept small, for parallelism. The rest of the 64 bits is shared by two
+# levels of summaries, which have one narrow row per block below them.
+BLOCK_BITS = 18
+SUMMARY_BITS = 23
 
 _POSITION = "_position"
 _BLOCK = "_block"
@@ -60,7 +61,7 @@ def with_preceding(
     """
     values = {name: measure.value for name, measure in measures.items()}
     seeded = rows.withColumns({_POSITION: order.cast("long"), **values})
-    return _scan(seeded, measures, list(by), levels=3).drop(_POSITION)
+    return _scan(seeded, measures, list(by), [BLOCK_BITS, SUMMARY_BITS]).drop(_POSITION)
 
 
 def with_rank(rows: DataFrame, order: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -70,17 +71,17 @@ def with_rank(rows: DataFrame, order: Column, name: str, by: Sequence[str] = ())
 
 
 def _scan(
-    rows: DataFrame, measures: Mapping[str, Running], by: list[str], levels: int
+    rows: DataFrame, measures: Mapping[str, Running], by: list[str], block_bits: list[int]
 ) -> DataFrame:
-    if levels == 1:
+    if not block_bits:
         return rows.withColumns(_within(by, measures))
 
-    blocks = rows.withColumn(_BLOCK, F.shiftright(_POSITION, BLOCK_BITS))
+    blocks = rows.withColumn(_BLOCK, F.shiftright(_POSITION, block_bits[0]))
     block_totals = blocks.groupBy(*by, F.col(_BLOCK).alias(_POSITION)).agg(
         *(measure.aggregate(name).alias(name) for name, measure in measures.items())
     )
     carry = {name: f"_before_{name}" for name in measures}
-    carried = _scan(block_totals, measures, by, levels - 1).withColumnsRenamed(
+    carried = _scan(block_totals, measures, by, block_bits[1:]).withColumnsRenamed(
         {_POSITION: _BLOCK, **carry}
     )
     local = _within([*by, _BLOCK], measures)
@@ -101,7 +102,7 @@ def _within(partition: list[str], measures: Mapping[str, Running]) -> dict[str,
 def keys_at_ranks(rows: DataFrame, key: str, ranks: Sequence[int]) -> list[int]:
     """The exact keys at the given ranks, from 1, of a column of unique integers.
 
-    Counts per block tell where each rank falls, and only those few blocks are read and sorted.
+    Counts per block tell where each rank falls, and only those few blocks are sorted.
     """
     if not ranks:
         return []
@@ -118,15 +119,11 @@ def keys_at_ranks(rows: DataFrame, key: str, ranks: Sequence[int]) -> list[int]:
         .collect()
     )
     offsets = {row.block: row.before for row in located}
-    in_located_block = [
-        F.col(key).between(number << BLOCK_BITS, ((number + 1) << BLOCK_BITS) - 1)
-        for number in offsets
-    ]
     offset = F.create_map(*(F.lit(n).cast("long") for pair in offsets.items() for n in pair))
     place = F.row_number().over(Window.partitionBy("block").orderBy(key))
     found = (
-        rows.where(reduce(or_, in_located_block))
-        .select(key, block)
+        rows.select(key, block)
+        .where(F.col("block").isin(*offsets))
         .select((offset[F.col("block")] + place).alias("rank"), key)
         .where(F.col("rank").isin(*ranks))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.batch import in_mode
+from tallyvolt.sources.landing import ARCHIVE_PATTERN
 from tallyvolt.sources.snapshot import Snapshot
 from tallyvolt.sources.staging import StagingArea
 
@@ -30,13 +31,17 @@ class LoadInputs(Protocol):
 
 @dataclass(frozen=True)
 class FolderInputs:
-    """A staging area, and for mode list a table of ``id_nf3e``, with or without a ``run_mode``."""
+    """A staging area, and for mode list a table of ``id_nf3e``, with or without a ``run_mode``.
+
+    A mode has input waiting if a file in its landing folder matches ``waiting_pattern``.
+    """
 
     staging: StagingArea
     removal_list: DataFrame | None = None
+    waiting_pattern: str = ARCHIVE_PATTERN
 
     def has_archives(self, mode: str) -> bool:
-        return self.staging.landing.has_archives(mode)
+        return self.staging.landing.has_archives(mode, self.waiting_pattern)
 
     def landing_files(self, mode: str) -> DataFrame:
         return self.staging.landing.files(mode)

@@ -31,7 +31,7 @@ from tallyvolt.operators.frames import spread
 from tallyvolt.operators.scopes import Scope
 from tallyvolt.operators.xml import parse_members
 from tallyvolt.plans.inputs import LoadInputs
-from tallyvolt.plans.parallel import results_of
+from tallyvolt.plans.parallel import results_of, together
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE, RunFolder
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.target import ReloadCounts, Target, WriteMark
@@ -76,8 +76,9 @@ class LoadJob:
     """Loads from ``inputs`` into ``target``, leaving lists and logs below ``reports``.
 
     By default documents that are not sound are set aside, and rejected control keys end the load
-    with a warning. A ``strict`` load is all or nothing: it fails on either. With ``from_archives``
-    the landed tar files are parsed on the way, instead of reading staged documents.
+    with a warning. A ``strict`` load is all or nothing: it fails on rejected keys, and if any row
+    of its batch has an invalid amount. With ``from_archives`` the landed tar files are parsed on
+    the way, instead of reading staged documents.
     """
 
     spark: SparkSession
@@ -144,7 +145,7 @@ class LoadJob:
     ) -> Iterator[Callable[[], LoadReport]]:
         """Do all of a load that no reader can see, and give the function that commits it."""
         mark = WriteMark(f"{JOB_NAME}/{self.routine}/{mode}", run_id) if run_id else None
-        folder = RunFolder(self.spark, self.reports, JOB_NAME)
+        folder = RunFolder(self.spark, self.reports, JOB_NAME, mode)
         with (
             folder.failures_recorded(self.control, self.routine, mode),
             scratch(self.spark) as work,
@@ -179,7 +180,7 @@ class LoadJob:
         def set_unsound_aside() -> int:
             return 0 if self.strict else folder.warn_of(SET_ASIDE, unsound(conformed))
 
-        batch, set_aside = results_of(self.spark, [write_batch, set_unsound_aside])
+        batch, set_aside = together(self.spark, write_batch, set_unsound_aside)
         rows, bad_rows, first, last = batch.agg(
             F.count("*"), F.count_if(~F.col("is_sound")), F.min(RECEIVED_AT), F.max(RECEIVED_AT)
         ).first()

@@ -51,7 +51,7 @@ def upsert(target: Target, batch: DataFrame) -> UpsertReport:
 
 def deduplicate(table: BucketedTable) -> int:
     """Keep only the newest row of each key. Returns the number of buckets that had repeats."""
-    return table.rewrite(repeated_keys, keep_newest)
+    return table.rewrite(lambda version: repeated_keys(table.read(version)), keep_newest)
 
 
 def backfill_reform_columns(
@@ -66,7 +66,7 @@ def backfill_reform_columns(
     with scratch(source.sparkSession) as work:
         found = work.keep(reform_amounts(conform_source(spread(mentioning))))
         return table.rewrite(
-            lambda rows: IdList(found).matches(rows.where(lacks_reform_amounts())),
+            lambda version: table.matching(IdList(found), version).where(lacks_reform_amounts()),
             lambda rows: fill_reform_amounts(rows, found, stamp),
         )
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyvolt.operators.conform import conform_source, sound, unsound
 from tallyvolt.operators.frames import spread
 from tallyvolt.operators.ordered import keys_at_ranks
 from tallyvolt.operators.scopes import KeyRange
+from tallyvolt.plans.parallel import together
 from tallyvolt.plans.reporting import SET_ASIDE, RunFolder
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.target import Target
@@ -50,8 +52,11 @@ def migrate(
     folder = RunFolder(spark, reports, "migrate_source")
     with scratch(spark) as work:
         conformed = work.keep(conform_source(spread(source)))
-        set_aside = folder.warn_of(SET_ASIDE, unsound(conformed))
-        target.replace_all(as_totals(sound(conformed), load_time))
+        set_aside, _ = together(
+            spark,
+            partial(folder.warn_of, SET_ASIDE, unsound(conformed)),
+            partial(target.replace_all, as_totals(sound(conformed), load_time)),
+        )
     report = MigrationReport(source.count(), target.read().count(), set_aside, folder.path)
     if report.loaded + report.set_aside != report.source_rows:
         raise CountMismatch(f"rows were lost or added: {report}")
@@ -101,8 +106,11 @@ def catch_up(
         with folder.failures_recorded(control, routine, CATCH_UP_MODE), scratch(spark) as work:
             taken = KeyRange(mark, hi, "nsu").matches(source)
             conformed = work.keep(conform_source(spread(taken)))
-            set_aside = folder.warn_of(SET_ASIDE, unsound(conformed))
-            counts = target.reload(as_totals(sound(conformed), load_time), KeyRange(mark, hi))
+            set_aside, counts = together(
+                spark,
+                partial(folder.warn_of, SET_ASIDE, unsound(conformed)),
+                partial(target.reload, as_totals(sound(conformed), load_time), KeyRange(mark, hi)),
+            )
             control.record_success(routine, CATCH_UP_MODE, (mark, hi))
         documents = counts.inserted + set_aside
         yield SliceReport(number, mark, hi, documents, counts.deleted, counts.inserted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,3 +22,8 @@ def results_of(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> li
     with ThreadPoolExecutor(MAX_THREADS) as threads:
         futures = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """``results_of`` a few different tasks."""
+    return results_of(spark, tasks)

@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvolt import runs
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.files import Files
 from tallyvolt.storage.workspace import unique_name, write_and_read
@@ -23,10 +24,11 @@ DAMAGED_ARCHIVES = "damaged_archives"
 class RunFolder:
     """A new folder below ``reports`` for one run of a job."""
 
-    def __init__(self, spark: SparkSession, reports: str, job: str):
+    def __init__(self, spark: SparkSession, reports: str, job: str, mode: str | None = None):
         self.spark = spark
         self.job = job
-        self.path = f"{reports}/{job}/{datetime.now():%Y%m%dT%H%M%S}-{unique_name()[:8]}"
+        label = f"{mode}-" if mode in runs.MODES else ""
+        self.path = f"{reports}/{job}/{datetime.now():%Y%m%dT%H%M%S}-{label}{unique_name()[:8]}"
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a list under the given name and return it."""

@@ -26,7 +26,7 @@ def stage_archives(
     files = landing if mode is None else in_mode(landing, mode)
     entries = parse_members(unpack_archives(spread(files)))
     staged = staging.published.read(staging.published.publish(entries, replacing), replacing)
-    folder = RunFolder(staging.spark, reports, "stage_archives")
+    folder = RunFolder(staging.spark, reports, "stage_archives", mode)
     folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(staged))
     return members(staged)
 

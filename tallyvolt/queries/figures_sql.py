@@ -40,10 +40,12 @@ FROM days"""
 
 ICMS_RATES = """
 WITH training AS (
-    SELECT issuer, vlr_tot_icms_base_calculo::DOUBLE AS base, vlr_tot_icms::DOUBLE AS tax
+    SELECT issuer, vlr_tot_icms_base_calculo::DECIMAL(19,2) AS base, vlr_tot_icms AS tax
     FROM tax_totals JOIN source_docs ON nsu = id_nf3e
     WHERE issuer IS NOT NULL AND base > 0 AND base <= 1000000 AND tax BETWEEN 0 AND base),
-rates AS (SELECT issuer, sum(base * tax) / sum(base * base) AS rate FROM training GROUP BY issuer)
+rates AS (
+    SELECT issuer, sum(base * tax)::DOUBLE / sum(base * base)::DOUBLE AS rate
+    FROM training GROUP BY issuer)
 SELECT issuer, count(*) AS train_rows, rate,
        count(*) FILTER (abs(tax - rate * base) > 0.05 * base) AS stray_rows
 FROM training JOIN rates USING (issuer) GROUP BY issuer, rate"""

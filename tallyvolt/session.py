@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes the files that jobs write and splits what is still skewed after salting.
-# It is on by default, and stated here for clusters that switch it off.
 DEFAULT_SETTINGS = {
+    # Adaptive execution sizes the files that jobs write and splits what is still skewed after
+    # salting. It is on by default, and stated here for clusters that switch it off.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Jobs repeat wide plans, for every mode, slice or micro-batch. Keep their compiled code, and
+    # do not send the Python call site of each column expression to the JVM.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

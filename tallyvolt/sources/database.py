@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvolt.layout import SOURCE_SCHEMA
-from tallyvolt.operators.frames import cast_to, literal_frame
+from tallyvolt.operators.frames import cast_to, in_lower_case, literal_frame
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.storage.files import Files
-from tallyvolt.storage.workspace import new_folder, runs_in_one_process
+from tallyvolt.storage.workspace import new_folder, runs_in_one_process, unique_name
 
 SOURCE_SETTINGS = "spark.tallyvolt.source"
 WAREHOUSE_SETTINGS = "spark.tallyvolt.warehouse"
@@ -105,14 +105,16 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside the session's own JVM, for trials on one machine."""
-        folder = new_folder(spark, "database")
-        files = Files(spark, folder)
-        scheme, _, location = files.qualified(folder).partition(":")
-        if not runs_in_one_process(spark) or scheme != "file":
+        if not runs_in_one_process(spark):
             raise RuntimeError(
                 "executors cannot reach an embedded database; describe a real one with"
                 f" {SOURCE_SETTINGS}.url and {WAREHOUSE_SETTINGS}.url"
             )
+        folder = new_folder(spark, "database")
+        files = Files(spark, folder)
+        scheme, _, location = files.qualified(folder).partition(":")
+        if scheme != "file":
+            return cls(f"jdbc:derby:memory:{unique_name()};create=true")
         files.make_folder(folder)
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{location}/derby.log")
@@ -175,7 +177,10 @@ class Database:
         A task that is run again inserts its rows again. ``WarehouseTable`` guards against that.
         """
         options = {**self.spark_options(), "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, identifier(table), mode="append", properties=options)
+        stored = rows.sparkSession.read.jdbc(self.url, identifier(table), properties=options)
+        spelling = {name.lower(): name for name in stored.columns}
+        spelt = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+        spelt.write.jdbc(self.url, table, mode="append", properties=options)
 
     def read(
         self,
@@ -198,18 +203,20 @@ class Database:
         if low is None:
             return literal_frame(spark, [], schema)
 
-        def between(cuts: list[int]) -> DataFrame:
+        def cut_at(cuts: list[int]) -> DataFrame:
             edges = sorted({cut for cut in cuts if low <= cut < high} | {high})
             parts = [f"{key} >= {low} AND {key} <= {edges[0]}"]
             parts += [f"{key} > {lo} AND {key} <= {hi}" for lo, hi in pairwise(edges)]
             options = self.spark_options()
-            return spark.read.jdbc(self.url, table, predicates=parts, properties=options)
+            rows = spark.read.jdbc(self.url, table, predicates=parts, properties=options)
+            return cast_to(in_lower_case(rows), schema)
 
+        if self.connections == 1:
+            return cut_at([])
         steps = range(1, self.connections)
-        even = between([low + (high - low) * step // self.connections for step in steps])
-        shares = [step / self.connections for step in steps] or [1.0]
-        quantiles = even.agg(F.percentile_approx(F.col(key).cast("long"), shares)).first()[0]
-        return cast_to(between(quantiles or []), schema)
+        even = cut_at([low + (high - low) * step // self.connections for step in steps])
+        shares = [step / self.connections for step in steps]
+        return cut_at(even.agg(F.percentile_approx(key, shares)).first()[0] or [])
 
 
 def extract_source(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from tallyvolt.layout import LANDING_SCHEMA, MODE
 from tallyvolt.operators.archives import ARCHIVE_SUFFIX, is_archive
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.sources.arrivals import arrival_options
+from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.storage.files import Files, escape_glob
 
+ARCHIVE_PATTERN = f"*{ARCHIVE_SUFFIX}"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -22,45 +25,44 @@ class LandingArea:
 
     spark: SparkSession
     root: str
+    mode_folders: ModeFolders = field(default_factory=ModeFolders)
 
     def folder(self, mode: str) -> str:
-        return f"{self.root}/{mode}"
+        return f"{self.root}/{self.mode_folders.of(mode)}"
 
-    def has_archives(self, mode: str) -> bool:
-        """Whether an archive is waiting, be it empty or damaged."""
-        return Files(self.spark, self.root).any_match(
-            f"{escape_glob(self.folder(mode))}/*{ARCHIVE_SUFFIX}"
-        )
+    def has_archives(self, mode: str, pattern: str = ARCHIVE_PATTERN) -> bool:
+        """Whether a file with such a name is waiting, be it empty or damaged."""
+        return Files(self.spark, self.root).any_match(f"{escape_glob(self.folder(mode))}/{pattern}")
 
     def files(self, mode: str | None = None) -> DataFrame:
-        """The files of one mode or of all: ``file_path``, ``run_mode``, ``modified_at`` in UTC,
-        ``file_bytes`` and ``length``. Spark's file reader passes over files of no length."""
+        """The files of one mode or of all, with their path below the root and their time in UTC.
+
+        Spark's file reader passes over files of no length.
+        """
         folder = self.root if mode is None else self.folder(mode)
         if not Files(self.spark, folder).exists(folder):
             return literal_frame(self.spark, [], LANDING_SCHEMA).withColumn("length", F.lit(0))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return _as_landing_files(reader.load(escape_glob(folder)))
+        return self._as_landing_files(reader.load(escape_glob(folder)))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The archives of all modes as they land, however old their modification time is."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         options = arrival_options(max_files_per_batch)
-        reader = reader.options(pathGlobFilter=f"*{ARCHIVE_SUFFIX}", **options)
-        return _as_landing_files(reader.load(escape_glob(self.root)))
-
-
-def _as_landing_files(files: DataFrame) -> DataFrame:
-    relative = F.substring_index("path", "/", -2)
-    in_utc = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
-    )
-    return files.select(
-        relative.alias("file_path"),
-        F.substring_index(relative, "/", 1).alias(MODE),
-        in_utc.alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        "length",
-    )
+        reader = reader.options(pathGlobFilter=ARCHIVE_PATTERN, **options)
+        return self._as_landing_files(reader.load(escape_glob(self.root)))
+
+    def _as_landing_files(self, files: DataFrame) -> DataFrame:
+        root = Files(self.spark, self.root).qualified(self.root)
+        relative = F.substr("path", F.lit(len(root) + 2))
+        local_time = F.col("modificationTime").cast("timestamp_ntz")
+        return files.select(
+            relative.alias("file_path"),
+            self.mode_folders.mode_in(F.substring_index(relative, "/", 1)).alias(MODE),
+            F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_time).alias("modified_at"),
+            F.col("content").alias("file_bytes"),
+            "length",
+        )
 
 
 def list_archives(landing: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,9 @@ from tallyvolt.layout import KEY_TEXT, MODE, RECEIPTS_SCHEMA, TREE
 from tallyvolt.operators.archives import members
 from tallyvolt.operators.batch import in_mode
 from tallyvolt.operators.flatten import key_text
+from tallyvolt.operators.frames import cast_to, in_lower_case
 from tallyvolt.sources.landing import LandingArea
+from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.storage.files import Files, escape_glob
 from tallyvolt.storage.versioned import VersionedTable
 
@@ -39,10 +41,11 @@ class StagingArea:
 
     spark: SparkSession
     root: str
+    mode_folders: ModeFolders = field(default_factory=ModeFolders)
 
     @property
     def landing(self) -> LandingArea:
-        return LandingArea(self.spark, f"{self.root}/{LANDING_FOLDER}")
+        return LandingArea(self.spark, f"{self.root}/{LANDING_FOLDER}", self.mode_folders)
 
     @property
     def published(self) -> VersionedTable:
@@ -50,10 +53,10 @@ class StagingArea:
         return VersionedTable(self.spark, f"{self.root}/{DOCUMENTS_FOLDER}", MODE)
 
     def documents_folder(self, mode: str) -> str:
-        return f"{self.root}/{mode}/{DOCUMENTS_FOLDER}"
+        return f"{self.root}/{self.mode_folders.of(mode)}/{DOCUMENTS_FOLDER}"
 
     def receipts_folder(self, mode: str, number: int) -> str:
-        return f"{self.root}/{mode}/{RECEIPTS_PREFIX}_{number}"
+        return f"{self.root}/{self.mode_folders.of(mode)}/{RECEIPTS_PREFIX}_{number}"
 
     def unused_receipts_folder(self, mode: str) -> str:
         """The first numbered receipt folder that the mode does not have yet."""
@@ -66,28 +69,39 @@ class StagingArea:
         folder = self.documents_folder(mode)
         if not Files(self.spark, folder).exists(folder) and self.published.exists():
             return in_mode(members(self.published.read()), mode)
-        documents = self.spark.read.option("mergeSchema", "true").parquet(escape_glob(folder))
-        tree = [name for name in documents.columns if name.lower() == TREE]
+        reader = self.spark.read.option("mergeSchema", "true")
+        documents = in_lower_case(reader.parquet(escape_glob(folder)))
+        tree = [TREE] if TREE in documents.columns else []
         return documents.select(key_text(documents).alias(KEY_TEXT), *tree, F.lit(mode).alias(MODE))
 
     def has_receipts(self, mode: str) -> bool:
-        return Files(self.spark, self.root).any_match(self._receipts_pattern(escape_glob(mode)))
+        return Files(self.spark, self.root).any_match(self._receipts_pattern(mode))
 
     def scan_receipts(self, mode: str | None = None) -> DataFrame:
         """The rows of all receipt folders of a mode, or of every mode, repeats included.
 
         Each has the mode and number of the folder where it lay. Having no folder is an error.
         """
-        pattern = self._receipts_pattern("*" if mode is None else escape_glob(mode))
-        receipts = self.spark.read.parquet(pattern)
+        pattern = self._receipts_pattern(mode)
+        folders = Files(self.spark, self.root).matches(pattern)
+        if not folders:
+            raise FileNotFoundError(f"no receipt folder matches {pattern}")
+        files = self.spark.read.parquet(*map(escape_glob, folders))
+        receipts = in_lower_case(files.select("*", "_metadata.file_path"))
         # The path is a URI, in which a plus sign is itself and not an encoded space.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
         place = rf"(?s).*/([^/]+)/{RECEIPTS_PREFIX}_?([^/]*)/"
-        return receipts.select(
-            *(F.col(f.name).cast(f.dataType).alias(f.name) for f in RECEIPT_FILE_SCHEMA),
-            (F.regexp_extract(path, place, 1) if mode is None else F.lit(mode)).alias(MODE),
-            F.regexp_extract(path, place, 2).try_cast("int").alias("folder_no"),
+        found_mode = self.mode_folders.mode_in(F.regexp_extract(path, place, 1))
+        return cast_to(
+            receipts.withColumns(
+                {
+                    MODE: found_mode if mode is None else F.lit(mode),
+                    "folder_no": F.regexp_extract(path, place, 2).try_cast("int"),
+                }
+            ),
+            RECEIPTS_SCHEMA,
         )
 
-    def _receipts_pattern(self, mode_pattern: str) -> str:
-        return f"{escape_glob(self.root)}/{mode_pattern}/{RECEIPTS_PREFIX}*"
+    def _receipts_pattern(self, mode: str | None) -> str:
+        folder = "*" if mode is None else escape_glob(self.mode_folders.of(mode))
+        return f"{escape_glob(self.root)}/{folder}/{RECEIPTS_PREFIX}*"

@@ -22,10 +22,15 @@ COMMIT_ATTEMPTS = 20
 
 
 def bucket_width_for(rows: DataFrame, key: str = KEY) -> int:
-    """A width at which keys as dense as these give buckets of a few million rows."""
-    count, low, high = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+    """A width at which keys as dense as these give buckets of a few million rows.
+
+    The outermost keys are ignored, or one stray key would put all the others into a single bucket.
+    """
+    count, span = rows.agg(F.count(key), F.percentile_approx(key, [0.02, 0.98], 200)).first()
+    if not count:
+        return DENSE_BUCKET_WIDTH
     buckets = max(MIN_BUCKETS, count // ROWS_PER_BUCKET)
-    return max(DENSE_BUCKET_WIDTH, (high - low) // buckets) if count else DENSE_BUCKET_WIDTH
+    return max(DENSE_BUCKET_WIDTH, (span[1] - span[0]) // buckets)
 
 
 def bucket_of(key: str, width: int) -> Column:
@@ -122,12 +127,12 @@ class BucketedTable(Target):
 
     def append(self, rows: DataFrame, mark: WriteMark | None = None) -> None:
         """Add rows in one commit, reading them only once."""
-        self.create_if_missing(rows).extend(lambda stored: rows, mark)
+        self.create_if_missing(rows).extend(lambda version: rows, mark)
 
     def extend(
-        self, following: Callable[[DataFrame], DataFrame], mark: WriteMark | None = None
+        self, following: Callable[[Version], DataFrame], mark: WriteMark | None = None
     ) -> None:
-        """Append rows that are derived from the table, and derive them again if it has changed."""
+        """Append rows that are derived from a version, and derive them again if it is outdated."""
 
         def plan(base: Version) -> tuple[set[int], DataFrame]:
             crowded = {
@@ -135,24 +140,24 @@ class BucketedTable(Target):
                 for name, writes in base.partitions.items()
                 if len(writes) >= self.max_folders
             }
-            new_rows = following(self.read(base))
+            new_rows = following(base)
             return crowded, self.read(base, crowded).unionByName(new_rows) if crowded else new_rows
 
         self._replace_buckets(plan, mark)
 
     def rewrite(
         self,
-        affected: Callable[[DataFrame], DataFrame],
+        affected: Callable[[Version], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         mark: WriteMark | None = None,
     ) -> int:
         """Replace the buckets holding the ``affected`` keys by ``change`` of their rows.
 
-        ``affected`` gets the whole table. Returns the number of buckets rewritten.
+        Both are called again if another writer commits first. Returns the number of buckets.
         """
 
         def plan(base: Version) -> tuple[set[int], DataFrame | None]:
-            buckets = self.buckets_of(affected(self.read(base)), base)
+            buckets = self.buckets_of(affected(base), base)
             return buckets, change(self.read(base, buckets)) if buckets else None
 
         return self._replace_buckets(plan, mark)

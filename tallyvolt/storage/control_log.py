@@ -13,6 +13,7 @@ from tallyvolt.layout import CONTROL_SCHEMA
 from tallyvolt.operators.control import Request, failure_events, requests
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.versioned import Version
 
 _CARRIED_OVER = ("cod_estagio", "cod_chave_inicial", "cod_chave_final")
 
@@ -31,9 +32,7 @@ class ControlLog:
 
     def read(self) -> DataFrame:
         """All events."""
-        if not self.table.exists():
-            return self._earlier
-        return self._earlier.unionByName(self.table.read())
+        return self._events(self.table.version()) if self.table.exists() else self._earlier
 
     def requests(self, routine: int, modes: list[str]) -> dict[str, Request]:
         """What the last event of each of these modes asks for."""
@@ -91,4 +90,7 @@ class ControlLog:
     def _append(self, following: Callable[[DataFrame], DataFrame]) -> None:
         """New events take their numbers from the log, so they are made anew if it has grown."""
         self.table.create_if_missing(literal_frame(self.spark, [], CONTROL_SCHEMA))
-        self.table.extend(lambda stored: following(self._earlier.unionByName(stored)))
+        self.table.extend(lambda version: following(self._events(version)))
+
+    def _events(self, version: Version) -> DataFrame:
+        return self._earlier.unionByName(self.table.read(version))

@@ -36,7 +36,11 @@ class Files:
         return self._system.exists(self._path(path))
 
     def any_match(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path(pattern)))
+        return bool(self._glob(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, sorted."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if it does not exist."""
@@ -48,7 +52,10 @@ class Files:
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def _sorted_entries(self, folder: str) -> Sequence:
-        return self._system.globStatus(self._path(f"{escape_glob(folder)}/*")) or []
+        return self._glob(f"{escape_glob(folder)}/*")
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path(pattern)) or []
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

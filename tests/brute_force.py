@@ -191,18 +191,6 @@ def totals_after_archive_load(data_dir: str) -> list[tuple]:
     return [row for row in _totals(data_dir) if not lo < row[0] <= hi] + batch
 
 
-def totals_after_all_stages(data_dir: str) -> list[tuple]:
-    """On this way a document goes by the key in its XML, and takes the receipt of that key."""
-    source = _source(data_dir)
-    times = {row["nsu"]: row["received_at"] for row, _ in source}
-    keyed = [(key_of(doc.key_text), doc) for _, doc in source if doc.sound]
-    batch = [(key, *doc.amounts, LOAD_TIME, times[key]) for key, doc in keyed if key in times]
-    if not batch:
-        return _totals(data_dir)
-    lo, hi = max(min(times) - 1, 0), max(times)
-    return [row for row in _totals(data_dir) if not lo < row[0] <= hi] + batch
-
-
 def verdicts(data_dir: str) -> list[tuple]:
     source = {row["nsu"]: doc for row, doc in _source(data_dir)}
     stored = defaultdict(list)

@@ -1,4 +1,7 @@
-"""From the source to staged documents on real folders, and the commands that run it all."""
+"""From the source to staged documents on real folders, and the commands that run it all.
+
+The documents and archives are made up, and some are damaged on purpose.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,6 @@ from itertools import islice
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallyvolt import cli, layout, runs
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
@@ -154,7 +156,7 @@ def test_receipt_folders_are_chosen_by_name(spark, staging):
     found = [("a+b c", None), ("a+b c", 12), ("d", 3)]
     assert_rows(staging.scan_receipts().select("run_mode", "folder_no"), found * 2)
     assert staging.scan_receipts("d").count() == 2
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         staging.scan_receipts("e")
 
 
@@ -162,6 +164,7 @@ def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, c
     snapshot = samples.write_snapshot(tmp_path / "snapshot", source_docs=source_rows(range(1, 11)))
     folders = ("staging", "control", "reports", "target")
     places = {name: f"--{name} {tmp_path}/{name}" for name in folders}
+    places["staging"] += " --mode-folder incremental=0"
     places["source"] = f"--source {snapshot}/source_docs.parquet"
 
     def run(command, status=0):
@@ -171,6 +174,7 @@ def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, c
     load = "load {staging} {control} {reports} {target}"
     assert run("extract {source} {staging} --keys 2 8")[0]["receipts"] == 6
     assert run("stage {staging} {reports}") == [{"documents": 6, "malformed": 0}]
+    assert (tmp_path / "staging/TAR_Files/0").is_dir()
     assert run(load)[0]["outcome"] == "closed"
     run("request {control} --keys 2 x")
     assert run(load, status=1)[0]["outcome"] == "keys_rejected"

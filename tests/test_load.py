@@ -28,6 +28,7 @@ LOADED = [(1, None), (2, 5), (9, 6)]
 @pytest.fixture(scope="module")
 def staging(spark, tmp_path_factory):
     """Mode incremental has an archive, documents and receipts; mode interval only an archive."""
+    # The invoices, the broken XML and the junk archive are made up for these tests.
     area = StagingArea(spark, str(tmp_path_factory.mktemp("staging")))
     values = {2: "5", 3: "1,50", 8: "7", 9: "6"}
     members = [(f"{key}.xml", samples.valued_xml(key, text)) for key, text in values.items()]
@@ -111,6 +112,8 @@ def test_gate_needs_a_settled_parsed_last_run_and_an_archive(new_job):
     assert {new_job(*events).run().outcome for events in closed} == {load.CLOSED}
     job = new_job(samples.event(1, runs.HISTORICAL, keys=keys))
     assert job.run(runs.HISTORICAL).outcome == load.CLOSED
+    only_zips = replace(job.inputs, waiting_pattern="*.zip")
+    assert replace(new_job(), inputs=only_zips).run().outcome == load.CLOSED
     assert_totals(job, UNTOUCHED)
 
 

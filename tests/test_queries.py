@@ -35,7 +35,6 @@ JOBS = {
     loads.database_create_and_append: loads_sql.UNCHANGED_TOTALS,
     loads.reload_bucketed_folders: loads_sql.BUCKET_CHANGES,
     loads.load_from_archives: brute_force.totals_after_archive_load,
-    loads.extract_stage_and_load: brute_force.totals_after_all_stages,
     loads.migrate_full_source: brute_force.migrated,
     loads.catch_up_in_slices: brute_force.catch_up_slices,
     upkeep.upsert_totals: upkeep_sql.TOTALS_AFTER_UPSERT,

@@ -107,7 +107,7 @@ def test_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, monkeypatch):
     assert_rows(pair_up(left, right, ["key"]), [(1, a, b) for a in range(60) for b in range(50)])
 
 
-POSITIONS = st.builds(lshift, st.integers(-8, 7), st.sampled_from([0, 20, 41, 60]))
+POSITIONS = st.builds(lshift, st.integers(-8, 7), st.sampled_from([0, 17, 40, 60]))
 
 
 @given(st.sets(POSITIONS, min_size=10, max_size=40))

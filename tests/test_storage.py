@@ -18,7 +18,7 @@ from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans.export import export_monthly_ledger
 from tallyvolt.plans.parallel import results_of
 from tallyvolt.sources.database import Database, extract_source
-from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.bucketed import BucketedTable, bucket_width_for
 from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.versioned import CommitConflict, VersionedTable
 from tallyvolt.storage.warehouse import WarehouseTable
@@ -56,6 +56,11 @@ def test_reload_touches_only_the_buckets_that_change(spark, table):
     assert table.versions.unused_folders(keep_versions=2) == []
 
 
+def test_stray_key_does_not_widen_the_buckets(spark):
+    keys = spark.range(0, 4 * 10**8, 10**5).union(spark.range(10**18, 10**18 + 1)).toDF(KEY)
+    assert 10**7 < bucket_width_for(keys) < 10**8
+
+
 def test_process_that_dies_before_its_commit_leaves_the_table_whole(spark, table):
     never_closed = table.begin_reload(keyed(spark, 22), KeyRange(10, 29))
     never_closed.__enter__()
@@ -161,6 +166,12 @@ def test_warehouse_keeps_every_cent_and_microsecond_and_refuses_null_keys(spark,
         transaction.execute(f"INSERT INTO {table.name} ({KEY}) VALUES (NULL)")
 
 
+def test_warehouse_works_in_a_case_sensitive_session(spark, warehouse):
+    with samples.settings(spark, {"spark.sql.caseSensitive": "true"}):
+        warehouse.append(keyed(spark, 3))
+        assert keys_of(warehouse) == [1, 2, 3]
+
+
 def test_append_that_the_database_refuses_takes_the_delete_back(spark, database, warehouse):
     with database.transaction(spark) as transaction:
         transaction.execute(f"ALTER TABLE {warehouse.name} ADD CHECK ({KEY} <> 13)")

@@ -1,4 +1,7 @@
-"""Streams: late and repeated input, restarts, and a stop between two commits of one batch."""
+"""Streams: late and repeated input, restarts, and a stop between two commits of one batch.
+
+The documents and archives are made up, and some are damaged on purpose.
+"""
 
 from __future__ import annotations
 
