@@ -14,6 +14,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -135,7 +136,7 @@ def _migrate(spark: SparkSession, args: Arguments) -> Iterable[dict]:
 def _catch_up(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Work off the source above a key in slices, going on from the last recorded one."""
     slices = migrate.catch_up(
-        _source(spark, args),
+        partial(_source, spark, args),
         _target(spark, args),
         _control(spark, args),
         args.reports,
@@ -234,6 +235,7 @@ def _time_option(parser: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     parser = argparse.ArgumentParser(prog="tallyvolt", description=__doc__)
     _pairs_option(parser, "--conf", "NAME=VALUE", "a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -32,6 +32,8 @@ _ENTRY_DDL = (
     " size_bytes bigint, content binary, damage string"
 )
 _BYTES_PER_BATCH = 16 << 20
+# Besides its own errors, tarfile lets these through from headers that hold nonsense.
+_DAMAGE = (tarfile.TarError, ValueError, OverflowError, IndexError, RecursionError)
 
 # Tasks carry the few functions below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -123,5 +125,5 @@ def _entries(data: bytes, with_content: bool) -> Iterator[dict]:
             ending = data[archive.offset :]
             if len(ending) < tarfile.BLOCKSIZE or ending.strip(b"\0"):
                 raise tarfile.ReadError("no end-of-archive marker after the last entry")
-    except (tarfile.TarError, ValueError, OverflowError, IndexError) as error:
+    except _DAMAGE as error:
         yield {"damage": f"{error} (after {count} XML members)"}

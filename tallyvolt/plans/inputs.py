@@ -18,15 +18,20 @@ from tallyvolt.sources.staging import StagingArea
 class LoadInputs(Protocol):
     """A load asks for each of these only when it needs it, and records a failure to read it."""
 
-    def has_archives(self, mode: str) -> bool: ...
+    def has_archives(self, mode: str) -> bool:
+        """Whether input is waiting in the landing area."""
 
-    def landing_files(self, mode: str) -> DataFrame: ...
+    def landing_files(self, mode: str) -> DataFrame:
+        """The landed files, for a load that parses them itself."""
 
-    def documents(self, mode: str) -> DataFrame: ...
+    def documents(self, mode: str) -> DataFrame:
+        """The staged documents, nested."""
 
-    def receipts(self, mode: str) -> DataFrame: ...
+    def receipts(self, mode: str) -> DataFrame:
+        """The rows of all receipt folders."""
 
-    def removal_ids(self, mode: str) -> DataFrame: ...
+    def removal_ids(self, mode: str) -> DataFrame:
+        """The keys to delete, in a column ``id_nf3e``."""
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,8 @@ REPAIRABLE = ("missing", "different", "duplicated")
 
 @dataclass(frozen=True)
 class UpsertReport:
+    """How many of the batch's keys were new to the table, and how many it had already."""
+
     inserted_keys: int
     replaced_keys: int
 

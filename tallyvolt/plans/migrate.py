@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 
 # The catch-up keeps its mark under a name of its own, so that no load takes it for a request.
 CATCH_UP_MODE = "catch_up"
+_GREATEST_KEY = 2**63 - 1
+
+Stored = TypeVar("Stored")
 
 
 class CountMismatch(RuntimeError):
@@ -35,6 +39,8 @@ class CountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class MigrationReport:
+    """The three counts that have to agree, and the folder with the rows that were set aside."""
+
     source_rows: int
     loaded: int
     set_aside: int
@@ -48,15 +54,8 @@ def migrate(
     load_time: datetime | None = None,
 ) -> MigrationReport:
     """Make the target hold one typed row per sound source document, and account for the rest."""
-    spark = source.sparkSession
-    folder = RunFolder(spark, reports, "migrate_source")
-    with scratch(spark) as work:
-        conformed = work.keep(conform_source(spread(source)))
-        set_aside, _ = together(
-            spark,
-            partial(folder.warn_of, SET_ASIDE, unsound(conformed)),
-            partial(target.replace_all, as_totals(sound(conformed), load_time)),
-        )
+    folder = RunFolder(source.sparkSession, reports, "migrate_source")
+    set_aside, _ = _parse_and_store(source, target.replace_all, folder, load_time)
     report = MigrationReport(source.count(), target.read().count(), set_aside, folder.path)
     if report.loaded + report.set_aside != report.source_rows:
         raise CountMismatch(f"rows were lost or added: {report}")
@@ -66,6 +65,8 @@ def migrate(
 
 @dataclass(frozen=True)
 class SliceReport:
+    """One finished slice: the keys above ``lo``, up to and including ``hi``."""
+
     number: int
     lo: int
     hi: int
@@ -75,7 +76,7 @@ class SliceReport:
 
 
 def catch_up(
-    source: DataFrame,
+    read_source: Callable[[KeyRange], DataFrame],
     target: Target,
     control: ControlLog,
     reports: str,
@@ -86,36 +87,49 @@ def catch_up(
 ) -> Iterator[SliceReport]:
     """Reload the source above ``first_mark`` in slices of equal size, yielding after each one.
 
+    The source is asked for each range anew, so that a database shares it among all connections.
     Each finished slice is recorded in run control, and a later call goes on from there. A slice
     that was stored but not yet recorded is reloaded, which does no harm: it lies within its scope.
     """
-    spark = source.sparkSession
     recorded = control.last_finished_key(routine, CATCH_UP_MODE)
     mark = first_mark if recorded is None else max(first_mark, recorded)
-    key = F.col("nsu")
-    above = source.where(key > first_mark)
-    backlog, pending = above.agg(F.count("*"), F.count_if(key > mark)).first()
+    backlog = read_source(KeyRange(first_mark, _GREATEST_KEY, "nsu"))
+    is_pending = F.col("nsu") > mark
+    total, pending = backlog.agg(F.count("*"), F.count_if(is_pending)).first()
     if not pending:
         return
-    size = _divided_up(backlog, slices)
+    size = _divided_up(total, slices)
     ranks = [*range(size, pending, size), pending]
-    upper_keys = keys_at_ranks(source.where(key > mark), "nsu", ranks)
-
-    for number, hi in enumerate(upper_keys, start=_divided_up(backlog - pending, size) + 1):
-        folder = RunFolder(spark, reports, "catch_up")
-        with folder.failures_recorded(control, routine, CATCH_UP_MODE), scratch(spark) as work:
-            taken = KeyRange(mark, hi, "nsu").matches(source)
-            conformed = work.keep(conform_source(spread(taken)))
-            set_aside, counts = together(
-                spark,
-                partial(folder.warn_of, SET_ASIDE, unsound(conformed)),
-                partial(target.reload, as_totals(sound(conformed), load_time), KeyRange(mark, hi)),
-            )
+    upper_keys = keys_at_ranks(backlog.where(is_pending), "nsu", ranks)
+
+    for number, hi in enumerate(upper_keys, start=_divided_up(total - pending, size) + 1):
+        folder = RunFolder(control.spark, reports, "catch_up")
+        with folder.failures_recorded(control, routine, CATCH_UP_MODE):
+            taken = read_source(KeyRange(mark, hi, "nsu"))
+            store = partial(target.reload, scope=KeyRange(mark, hi))
+            set_aside, counts = _parse_and_store(taken, store, folder, load_time)
             control.record_success(routine, CATCH_UP_MODE, (mark, hi))
         documents = counts.inserted + set_aside
         yield SliceReport(number, mark, hi, documents, counts.deleted, counts.inserted)
         mark = hi
 
 
+def _parse_and_store(
+    source: DataFrame,
+    store: Callable[[DataFrame], Stored],
+    folder: RunFolder,
+    load_time: datetime | None,
+) -> tuple[int, Stored]:
+    """Parse once; store the sound rows, and set the others aside and count them."""
+    with scratch(source.sparkSession) as work:
+        conformed = work.keep(conform_source(spread(source)))
+        set_aside, stored = together(
+            source.sparkSession,
+            partial(folder.warn_of, SET_ASIDE, unsound(conformed)),
+            partial(store, as_totals(sound(conformed), load_time)),
+        )
+    return set_aside, stored
+
+
 def _divided_up(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)

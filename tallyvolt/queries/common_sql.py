@@ -21,15 +21,18 @@ def each_amount(template: str, separator: str = ", ") -> str:
 
 
 def trimmed(text: str) -> str:
+    """The text without white space around it; null if blank."""
     return f"nullif(trim({text}, ' ' || chr(9) || chr(10) || chr(13)), '')"
 
 
 def key(text: str) -> str:
+    """The key that the text spells; null if it is not valid."""
     digits = trimmed(text)
     return f"CASE WHEN regexp_full_match({digits}, '[0-9]{{1,18}}') THEN {digits}::BIGINT END"
 
 
 def amount(text: str) -> str:
+    """The amount that the text spells; null if it is blank or invalid."""
     return (
         f"CASE WHEN regexp_full_match({trimmed(text)}, {NUMBER_FORM})"
         f" THEN TRY_CAST({trimmed(text)} AS DECIMAL(16,2)) END"
@@ -37,6 +40,7 @@ def amount(text: str) -> str:
 
 
 def invalid(text: str) -> str:
+    """Whether the text is neither blank nor a valid amount."""
     return f"({trimmed(text)} IS NOT NULL AND {amount(text)} IS NULL)"
 
 

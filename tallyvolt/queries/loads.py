@@ -171,7 +171,7 @@ def catch_up_in_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     totals = rehearsal.copy_of_totals()
     slices = migrate.catch_up(
-        rehearsal.snapshot.source_docs(),
+        lambda keys: keys.matches(rehearsal.snapshot.source_docs()),
         totals,
         ControlLog(spark, f"{rehearsal.folder}/control"),
         rehearsal.reports,

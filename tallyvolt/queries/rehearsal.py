@@ -33,6 +33,7 @@ class Rehearsal:
         return BucketedTable(self.spark, f"{self.folder}/{name}", **settings)
 
     def copy_of_totals(self, name: str = "totals", **settings: int) -> BucketedTable:
+        """A new stored table with the snapshot's totals."""
         return self.table(name, **settings).replace_all(self.snapshot.tax_totals())
 
     def control_log(self) -> ControlLog:
@@ -40,5 +41,6 @@ class Rehearsal:
         return ControlLog(self.spark, f"{self.folder}/control", self.snapshot.run_control())
 
     def load_job(self, target: Target, **settings: bool) -> LoadJob:
+        """A load from the snapshot into the given table."""
         inputs = SnapshotInputs(self.snapshot)
         return LoadJob(self.spark, inputs, target, self.control_log(), self.reports, **settings)

@@ -126,6 +126,7 @@ class Database:
         return cls.from_settings(spark, prefix) or cls.embedded(spark)
 
     def connection_properties(self) -> dict[str, str]:
+        """What the JDBC library is told when a connection is opened."""
         given = {
             "user": self.user,
             "password": self.password,
@@ -136,6 +137,7 @@ class Database:
         return {name: str(value) for name, value in given.items() if value is not None}
 
     def spark_options(self) -> dict[str, str]:
+        """The options of Spark's JDBC reader and writer."""
         return {
             **self.connection_properties(),
             "batchsize": str(self.batch_size),
@@ -162,6 +164,7 @@ class Database:
             connection.close()
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Ask by a query, which leaves schemas and the case of names to the database."""
         try:
             with self.transaction(spark) as transaction:
                 transaction.value(f"SELECT 1 FROM {identifier(table)} WHERE 1 = 0")

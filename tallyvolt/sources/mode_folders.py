@@ -16,9 +16,11 @@ class ModeFolders:
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def of(self, mode: str) -> str:
+        """The name of a mode's folder."""
         return self.renamed.get(mode, mode)
 
     def mode_in(self, folder: Column) -> Column:
+        """The mode that a folder name stands for."""
         mode = folder
         for its_mode, name in self.renamed.items():
             mode = F.when(folder == name, its_mode).otherwise(mode)

@@ -53,6 +53,7 @@ class StagingArea:
         return VersionedTable(self.spark, f"{self.root}/{DOCUMENTS_FOLDER}", MODE)
 
     def documents_folder(self, mode: str) -> str:
+        """Where another tool stages the mode's documents as plain Parquet."""
         return f"{self.root}/{self.mode_folders.of(mode)}/{DOCUMENTS_FOLDER}"
 
     def receipts_folder(self, mode: str, number: int) -> str:
@@ -75,6 +76,7 @@ class StagingArea:
         return documents.select(key_text(documents).alias(KEY_TEXT), *tree, F.lit(mode).alias(MODE))
 
     def has_receipts(self, mode: str) -> bool:
+        """Whether the mode has any receipt folder."""
         return Files(self.spark, self.root).any_match(self._receipts_pattern(mode))
 
     def scan_receipts(self, mode: str | None = None) -> DataFrame:

@@ -65,6 +65,7 @@ class BucketedTable(Target):
         return self.versions.exists()
 
     def version(self) -> Version:
+        """The latest version. Hold on to it to read one state of the table several times."""
         return self.versions.version()
 
     def width(self) -> int:

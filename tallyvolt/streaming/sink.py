@@ -37,6 +37,7 @@ class StreamRun:
         write_batch: Callable[[DataFrame, WriteMark], None],
         output_mode: str = "append",
     ) -> StreamingQuery:
+        """Hand each micro-batch to ``write_batch``, with the mark that its commits must carry."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)

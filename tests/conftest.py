@@ -21,12 +21,13 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone whose clocks skip the hour after midnight on 2025-09-07."""
+    """A session that tries a failed task again, in a zone that skips the start of 2025-09-07."""
     session = build_session(
         "tallyvolt tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

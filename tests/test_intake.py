@@ -19,9 +19,11 @@ from tallyvolt.operators.flatten import MissingKeyColumn, flatten_totals
 from tallyvolt.plans.extract import extract_to_archives, landed_members
 from tallyvolt.plans.stage import stage_archives
 from tallyvolt.sources.landing import list_archives
+from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage import tar_files
 from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.warehouse import WarehouseTable
 from tests import samples
 from tests.compare import assert_rows
 
@@ -155,7 +157,9 @@ def test_receipt_folders_are_chosen_by_name(spark, staging):
         rows.select(*layout.RECEIPTS_SCHEMA.names[:3]).write.parquet(f"{staging.root}/{folder}")
     found = [("a+b c", None), ("a+b c", 12), ("d", 3)]
     assert_rows(staging.scan_receipts().select("run_mode", "folder_no"), found * 2)
-    assert staging.scan_receipts("d").count() == 2
+    renamed = StagingArea(spark, staging.root, ModeFolders({runs.LIST: "d"}))
+    assert renamed.scan_receipts(runs.LIST).count() == 2
+    assert renamed.scan_receipts().where("run_mode = 'list'").count() == 2
     with pytest.raises(FileNotFoundError):
         staging.scan_receipts("e")
 
@@ -185,3 +189,25 @@ def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, c
     assert_rows(stored.select(layout.KEY), [(key,) for key in range(1, 11)])
     assert run(f"export {{target}} --out {tmp_path}/ledger")[0]["folder"].endswith("=2025-03")
     assert len(run(f"query missing_keys {snapshot} --show 3")) == 3
+
+
+def test_commands_migrate_between_databases(spark, database, tmp_path, capsys):
+    source(spark, range(1, 9)).toDF(*map(str.upper, layout.SOURCE_SCHEMA.names)).write.jdbc(
+        database.url, "documents"
+    )
+    urls = [f"--conf spark.tallyvolt.{it}.url={database.url}" for it in ("source", "warehouse")]
+    places = f"--source-table documents --target-table totals --reports {tmp_path}/reports"
+
+    def run(command):
+        assert cli.main(" ".join([*urls, command, places]).split()) == 0
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    try:
+        assert run("migrate")[0]["loaded"] == 8
+        slices = run(f"catch-up --above 3 --slices 2 --control {tmp_path}/control")
+    finally:
+        for it in ("source", "warehouse"):
+            spark.conf.unset(f"spark.tallyvolt.{it}.url")
+    assert [(it["lo"], it["hi"], it["deleted"]) for it in slices] == [(3, 6, 3), (6, 8, 2)]
+    stored = WarehouseTable(spark, database, "totals").read()
+    assert_rows(stored.select(layout.KEY), [(key,) for key in range(1, 9)])

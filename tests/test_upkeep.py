@@ -59,9 +59,11 @@ def test_migration_accounts_for_every_row_and_can_be_repeated(spark, rehearsal,
 def test_catch_up_goes_on_from_its_recorded_mark(spark, rehearsal, odd_tables):
     totals, mark = rehearsal.copy_of_totals(), 5_280_000_001
 
+    def source(keys):
+        return keys.matches(rehearsal.snapshot.source_docs())
+
     def slices():
         control = ControlLog(spark, f"{rehearsal.folder}/control")
-        source = rehearsal.snapshot.source_docs()
         return migrate.catch_up(source, totals, control, rehearsal.reports, mark, 6, LOAD_TIME)
 
     done = [*islice(slices(), 4), *slices(), *slices()]
