@@ -17,10 +17,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvolt import runs
+from tallyvolt.functions.control import allows_start
 from tallyvolt.layout import CONTROL_SCHEMA, KEY, REMOVAL_SCHEMA, SOURCE_SCHEMA
+from tallyvolt.operators.control import latest_run, resolve_scope
 from tallyvolt.operators.frames import cast_to, in_lower_case
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans import export, extract, load, maintenance, migrate, stage
@@ -111,6 +114,13 @@ def _restart(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     yield {"mode": args.mode, "status": runs.RESTART}
 
 
+def _status(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Show the last control event of each mode, and whether it allows a start."""
+    events = _control(spark, args).read().where(F.col("cod_rotina") == args.routine)
+    latest = resolve_scope(latest_run(events)).withColumn("allows_start", allows_start())
+    return (row.asDict() for row in latest.orderBy("cod_tipo_execucao").toLocalIterator())
+
+
 def _load(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Replace a slice of the totals by what is staged, for one mode or several."""
     job = load.LoadJob(
@@ -172,6 +182,12 @@ def _export(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     return ({"folder": folder} for folder in ledger.folders(ledger.version()))
 
 
+def _folders(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """List the folders that hold a table's rows, for tools that read plain Parquet."""
+    versions = BucketedTable(spark, args.table).versions
+    return ({"folder": folder} for folder in versions.folders(versions.version()))
+
+
 def _unused(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """List the folders of a table that only older versions need. Nothing is deleted."""
     folders = BucketedTable(spark, args.table).versions.unused_folders(args.keep_versions)
@@ -255,6 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(_request, _mode_argument, _control_options)
     options.add_argument("--keys", nargs=2, metavar=("FIRST", "LAST"), help="numbers or dates")
     command(_restart, _mode_argument, _control_options)
+    command(_status, _control_options)
 
     options = command(_load, _staging_option, _control_options, *into_target)
     options.add_argument("modes", nargs="*", type=runs.require_known, default=[runs.INCREMENTAL])
@@ -274,6 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_deduplicate, _table_option)
     command(_backfill, _source_options, _table_option, _time_option)
     command(_export, _target_options).add_argument("--out", required=True)
+    command(_folders, _table_option)
     command(_unused, _table_option).add_argument("--keep-versions", type=int, default=1)
 
     options = command(_query)

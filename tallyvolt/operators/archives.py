@@ -44,6 +44,11 @@ def is_archive() -> Column:
     return F.col("file_path").endswith(ARCHIVE_SUFFIX)
 
 
+def file_length(landing: DataFrame) -> Column:
+    """A landed file's size in bytes, taken from the listing where there is one."""
+    return F.col("length") if "length" in landing.columns else F.length("file_bytes")
+
+
 def only_archives(landing: DataFrame) -> DataFrame:
     """The landed files that are archives, whatever they hold."""
     return landing.where(is_archive())

@@ -80,25 +80,23 @@ def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _ways_to_split(sides: Sequence[DataFrame], slot: Column) -> list[dict[int, int]]:
     """For each side, its hot slots and over how many tasks to spread each of them."""
-    counts = (
-        stack(rows.select(F.lit(side).alias("side"), slot) for side, rows in enumerate(sides))
-        .toDF("side", "slot")
-        .groupBy("side", "slot")
-        .count()
-        .groupBy("side")
-        .agg(
-            F.sum("count"),
-            F.collect_list(F.when(F.col("count") > MIN_HOT_ROWS, F.struct("slot", "count"))),
-        )
+    slots = stack(
+        rows.select(F.lit(side).alias("side"), slot.alias("slot"))
+        for side, rows in enumerate(sides)
     )
+    sizes: list[dict[int, int]] = [{} for _ in sides]
+    for side, number, size in slots.groupBy("side", "slot").count().collect():
+        sizes[side][number] = size
     partitions = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways: list[dict[int, int]] = [{} for _ in sides]
-    for side, total, large_slots in counts.collect():
-        # Pieces land on partitions at random, so each is a quarter of a partition. None is less
-        # than four average slots, which bounds both the number of hot slots and the copies.
-        piece = total / min(4 * partitions, SLOTS // 4)
-        ways[side] = {number: ceil(size / piece) for number, size in large_slots if size > piece}
-    return ways
+    return [_hot_slots(of_side, partitions) for of_side in sizes]
+
+
+def _hot_slots(sizes: Mapping[int, int], partitions: int) -> dict[int, int]:
+    # Pieces land on partitions at random, so each is a quarter of a partition. None is less than
+    # four average slots, which bounds both the number of hot slots and the copies.
+    piece = sum(sizes.values()) / min(4 * partitions, SLOTS // 4)
+    limit = max(piece, MIN_HOT_ROWS)
+    return {number: ceil(size / piece) for number, size in sizes.items() if size > limit}
 
 
 def _ways(slot: Column, ways: Mapping[int, int]) -> Column:

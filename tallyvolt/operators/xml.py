@@ -10,9 +10,12 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallyvolt.functions.evaluation import once
 from tallyvolt.layout import DOCUMENT_PATHS, KEY_TEXT, TREE, tree_schema
+from tallyvolt.operators.archives import file_length, unpack_archives
+from tallyvolt.operators.frames import spread
 
 ROOT_ELEMENT = "doc"
 TREE_ELEMENT = "NF3eProc"
+LARGE_ARCHIVE_BYTES = 64 << 20
 
 # All that may stand before the root: a byte order mark, declarations, comments and white space.
 _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)*+"
@@ -56,9 +59,17 @@ def parse_documents(
     ).drop("_envelope")
 
 
-def parse_members(entries: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) -> DataFrame:
-    """``parse_documents`` for unpacked archives. Only malformed members keep their raw bytes."""
-    parsed = parse_documents(entries, paths=paths)
+def parse_archives(landing: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) -> DataFrame:
+    """The entries of ``unpack_archives``, parsed. Only malformed members keep their raw bytes.
+
+    A member is parsed by the task that unpacked it, without a shuffle, unless its archive is so
+    large that this task would hold up the job.
+    """
+    is_large = file_length(landing) > LARGE_ARCHIVE_BYTES
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    in_place = unpack_archives(spread(landing.where(~is_large)))
+    dealt_out = unpack_archives(landing.where(is_large)).repartition(cores)
+    parsed = parse_documents(in_place.unionByName(dealt_out), paths=paths)
     raw = F.when(F.col("malformed"), F.col("content"))
     return parsed.withColumn("malformed_content", raw).drop("content", "xml_text")
 

@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from tallyvolt import runs
 from tallyvolt.layout import AMOUNT_PATHS, KEY, RECEIVED_AT
-from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
+from tallyvolt.operators.archives import damaged_archives, members
 from tallyvolt.operators.batch import as_totals, join_receipts
 from tallyvolt.operators.conform import conform_documents, sound, unsound
-from tallyvolt.operators.frames import spread
 from tallyvolt.operators.scopes import Scope
-from tallyvolt.operators.xml import parse_members
+from tallyvolt.operators.xml import parse_archives
 from tallyvolt.plans.inputs import LoadInputs
 from tallyvolt.plans.parallel import results_of, together
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE, RunFolder
@@ -200,8 +199,7 @@ class LoadJob:
     def _documents(self, mode: str, folder: RunFolder, work: Scratch) -> DataFrame:
         if not self.from_archives:
             return self.inputs.documents(mode)
-        entries = unpack_archives(spread(self.inputs.landing_files(mode)))
-        parsed = work.keep(parse_members(entries, AMOUNT_PATHS.values()))
+        parsed = work.keep(parse_archives(self.inputs.landing_files(mode), AMOUNT_PATHS.values()))
         folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(parsed))
         return members(parsed)
 

@@ -9,7 +9,7 @@ from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
 from tallyvolt.operators.batch import in_mode
 from tallyvolt.operators.frames import spread
-from tallyvolt.operators.xml import parse_members
+from tallyvolt.operators.xml import parse_archives
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, RunFolder
 from tallyvolt.sources.staging import StagingArea
 
@@ -19,12 +19,12 @@ def stage_archives(
 ) -> DataFrame:
     """Parse the archives of one mode, or of all, in place of what an earlier run staged.
 
-    Each archive is read once and nothing is shuffled. Malformed members are staged too, marked and
-    with their raw bytes, and damaged archives are listed below ``reports``. Returns the documents.
+    Malformed members are staged too, marked and with their raw bytes, and damaged archives are
+    listed below ``reports``. Returns the documents.
     """
     replacing = None if mode is None else {f"{MODE}={runs.require_known(mode)}"}
     files = landing if mode is None else in_mode(landing, mode)
-    entries = parse_members(unpack_archives(spread(files)))
+    entries = parse_archives(files)
     staged = staging.published.read(staging.published.publish(entries, replacing), replacing)
     folder = RunFolder(staging.spark, reports, "stage_archives", mode)
     folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(staged))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvolt.layout import LANDING_SCHEMA, MODE
-from tallyvolt.operators.archives import ARCHIVE_SUFFIX, is_archive
+from tallyvolt.operators.archives import ARCHIVE_SUFFIX, file_length, is_archive
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.sources.arrivals import arrival_options
 from tallyvolt.sources.mode_folders import ModeFolders
@@ -67,7 +67,7 @@ class LandingArea:
 
 def list_archives(landing: DataFrame) -> DataFrame:
     """Per mode, how many archives are waiting, their size and age, and how many other files."""
-    length = F.col("length") if "length" in landing.columns else F.length("file_bytes")
+    length = file_length(landing)
     landed_at = F.when(is_archive(), F.col("modified_at"))
     return (
         landing.groupBy(MODE)

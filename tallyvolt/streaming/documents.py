@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, MODE, RECEIPT_KEY, RECEIVED_AT
-from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
+from tallyvolt.operators.archives import damaged_archives, members
 from tallyvolt.operators.batch import as_totals
 from tallyvolt.operators.conform import conform_documents, conform_source, sound, unsound
 from tallyvolt.operators.frames import spread, stack
 from tallyvolt.operators.joins import pair_up
-from tallyvolt.operators.xml import parse_members
+from tallyvolt.operators.xml import parse_archives
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.target import WriteMark
@@ -52,11 +52,11 @@ def ingest_archives(
     columns = ("file_path", "member_no", *_DOCUMENT_COLUMNS)
 
     def conform(files: DataFrame) -> DataFrame:
-        return conform_documents(parse_members(unpack_archives(files), AMOUNT_PATHS.values()))
+        return conform_documents(parse_archives(files, AMOUNT_PATHS.values()))
 
     def write_batch(files: DataFrame, mark: WriteMark) -> None:
         with scratch(spark) as work:
-            entries = work.keep(conform(spread(files)))
+            entries = work.keep(conform(files))
             append_to_log(damaged, damaged_archives(entries), mark)
             append_to_log(set_aside, unsound(members(entries)), mark)
             documents.append(sound(entries).select(*columns), mark)

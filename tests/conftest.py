@@ -14,7 +14,11 @@ from tests import samples
 
 # Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, database=None, phases=[Phase.explicit, Phase.generate]
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
 )
 settings.load_profile("spark")
 

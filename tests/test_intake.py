@@ -22,7 +22,6 @@ from tallyvolt.sources.landing import list_archives
 from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage import tar_files
-from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.warehouse import WarehouseTable
 from tests import samples
 from tests.compare import assert_rows
@@ -183,9 +182,12 @@ def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, c
     run("request {control} --keys 2 x")
     assert run(load, status=1)[0]["outcome"] == "keys_rejected"
     run("request {control} --keys 2 8")
+    assert [(it["kind"], it["hi"]) for it in run("status {control}")] == [("key_range", 8)]
     assert run(load)[0]["inserted"] == 6
     assert run("repair {source} {target} {reports}") == [{"deleted": 0, "inserted": 4}]
-    stored = BucketedTable(spark, f"{tmp_path}/target").read()
+    assert run(f"deduplicate --table {tmp_path}/target") == [{"buckets_rewritten": 0}]
+    assert run(f"unused --table {tmp_path}/target") == []
+    stored = spark.read.parquet(*(it["folder"] for it in run(f"folders --table {tmp_path}/target")))
     assert_rows(stored.select(layout.KEY), [(key,) for key in range(1, 11)])
     assert run(f"export {{target}} --out {tmp_path}/ledger")[0]["folder"].endswith("=2025-03")
     assert len(run(f"query missing_keys {snapshot} --show 3")) == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from math import ceil
 from operator import lshift
 
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyvolt.audits.source import replacement_chains
+from tallyvolt.layout import LANDING_SCHEMA
 from tallyvolt.operators.frames import literal_frame, spread
 from tallyvolt.operators.joins import lookup, pair_up
 from tallyvolt.operators.ordered import (
@@ -20,6 +22,7 @@ from tallyvolt.operators.ordered import (
     running_sum,
     with_preceding,
 )
+from tallyvolt.operators.xml import parse_archives
 from tallyvolt.queries import checks, figures, intake, steps
 from tests import brute_force, samples
 from tests.compare import assert_rows
@@ -71,6 +74,18 @@ def test_only_inputs_with_few_splits_are_reshuffled(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+def test_members_of_a_large_archive_are_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallyvolt.operators.xml.LARGE_ARCHIVE_BYTES", 50_000)
+    archives = {
+        f"list/{name}.tar": samples.tar((f"{key}.xml", samples.valued_xml(key)) for key in keys)
+        for name, keys in {"large": range(200), "small": range(200, 203)}.items()
+    }
+    files = [samples.landed(path, content) for path, content in archives.items()]
+    parsed = parse_archives(samples.frame(spark, LANDING_SCHEMA, files))
+    assert_rows(parsed.select("_nsu"), [(str(key),) for key in range(203)])
+    assert max(sizes_by_task(parsed)) <= ceil(200 / spark.sparkContext.defaultParallelism) + 3
+
+
 def with_hot_key(spark, hot_key):
     """Half the rows are identical copies of one key; the rest have the odd keys, once each."""
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
