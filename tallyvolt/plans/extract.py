@@ -35,7 +35,7 @@ def extract_to_archives(
 
     The source is read once. Keys that the mode has already are passed over, so a second run adds
     only what is new, or what a stopped run left out. An archive gets its ``.tar`` name only when it
-    is complete and its receipts are in place.
+    is complete and its receipts are in place. Run one extraction per mode at a time.
     """
     files = Files(staging.spark, staging.root)
     folder = staging.landing.folder(runs.require_known(mode))
@@ -46,7 +46,7 @@ def extract_to_archives(
         with scratch(staging.spark) as work:
             pending = _without_landed_xml(spread(source.drop("issuer")), staging, mode)
             packed = work.keep(write_drafts(pending, files.uri(drafts), max_members))
-            receipts = _write_receipts(packed, staging, mode)
+            receipts = _write_receipts(packed, staging, mode, f"{drafts}/receipts")
             archives = publish_drafts(packed, files.uri(drafts), files.uri(folder))
     finally:
         files.remove_own(drafts)
@@ -69,7 +69,8 @@ def _without_landed_xml(source: DataFrame, staging: StagingArea, mode: str) -> D
     return source.join(landed, "nsu", "left").withColumn("xml_text", still_needed).drop("count")
 
 
-def _write_receipts(packed: DataFrame, staging: StagingArea, mode: str) -> int:
+def _write_receipts(packed: DataFrame, staging: StagingArea, mode: str, draft: str) -> int:
+    """Add a folder of the new receipts. It appears whole, so that a stop leaves no half of it."""
     receipts = packed.select(
         F.col("nsu").alias(RECEIPT_KEY),
         F.col("received_at").alias(RECEIVED_AT),
@@ -81,5 +82,9 @@ def _write_receipts(packed: DataFrame, staging: StagingArea, mode: str) -> int:
         receipts = receipts.join(known, RECEIPT_KEY, "left_anti")
     count = receipts.count()
     if count or is_first_folder:
-        receipts.write.parquet(staging.unused_receipts_folder(mode))
+        receipts.write.parquet(draft)
+        files, folder = Files(staging.spark, draft), staging.unused_receipts_folder(mode)
+        files.make_folder(folder.rpartition("/")[0])
+        if not files.rename(draft, folder):
+            raise OSError(f"could not move the receipts to {folder}")
     return count

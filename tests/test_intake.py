@@ -114,6 +114,17 @@ def test_drafts_of_lost_tasks_are_never_published(spark, staging, monkeypatch):
     assert_rows(landed_members(staging, runs.LIST).select("nsu"), [(key,) for key in range(9)])
 
 
+def test_stopped_extraction_is_completed_by_the_next(spark, staging, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tallyvolt.plans.extract.publish_drafts", lambda *args: 1 / 0)
+        extract_to_archives(source(spark, range(5)), staging, runs.LIST)
+    assert not staging.landing.has_archives(runs.LIST)
+    assert extract_to_archives(source(spark, range(5)), staging, runs.LIST).receipts == 0
+    keys = [(key,) for key in range(5)]
+    assert_rows(landed_members(staging, runs.LIST).select("nsu"), keys)
+    assert_rows(staging.scan_receipts(runs.LIST).select("cod_nsu"), keys)
+
+
 def test_staging_a_mode_replaces_that_mode_alone(spark, staging, tmp_path):
     def archive(key):
         return samples.tar([(f"{key}.xml", samples.valued_xml(key)), ("bad.xml", b"<doc\xff")])
