@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ MAX_DAY_EFFECT = 0.25
 _COLUMNS = "receipt_day date, actual bigint, predicted double"
 
 
-def forecast_daily_volume(source: DataFrame) -> DataFrame:
-    """Actual and predicted documents for the last four weeks, learnt from earlier days only.
+def forecast_daily_volume(source: DataFrame, until: date | None = None) -> DataFrame:
+    """Actual and predicted documents for the four weeks up to a day, learnt from earlier days only.
+
+    By default that is the latest day with documents, which shows the days that fell short. Four
+    weeks beyond it gives the forecast of what is to come.
 
     A day's forecast is its weekday's level over the eight weeks before, times the effect of its day
     of the month, as billing peaks around the turn of the month. That effect is a median over the
@@ -39,7 +44,7 @@ def forecast_daily_volume(source: DataFrame) -> DataFrame:
     calendar = checkpointed(
         source.sparkSession.range(-HORIZON_DAYS, HISTORY_DAYS, numPartitions=1)
         .select(F.col("id").cast("int").alias("age"))
-        .withColumn("receipt_day", F.date_sub(F.lit(last_day), age + HORIZON_DAYS))
+        .withColumn("receipt_day", F.date_sub(F.lit(until or last_day), age + HORIZON_DAYS))
         .join(counts, "receipt_day", "left")
         .fillna({"actual": 0})
         .withColumns({"weekday": F.dayofweek(day), "day_of_month": F.dayofmonth(day)})

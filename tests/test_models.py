@@ -144,6 +144,13 @@ def test_forecast_learns_month_ends_ignores_one_flood_and_never_peeks(spark):
     assert [row.predicted for row in first] == [row.predicted for row in second]
 
 
+def test_forecast_reaches_beyond_the_last_document(spark):
+    days = [datetime(2025, 1, 1) + timedelta(number) for number in range(70)]
+    source = samples.frame(spark, layout.SOURCE_SCHEMA, ({"received_at": day} for day in days * 3))
+    coming = [days[-1].date() + timedelta(ahead) for ahead in range(1, 29)]
+    assert_rows(volume.forecast_daily_volume(source, coming[-1]), [(d, 0, 3.0) for d in coming])
+
+
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
     chance, rates = random.Random(3), {"low": Decimal("0.12"), "high": Decimal("0.25")}
     issuer_of = {key: chance.choice(list(rates)) for key in range(600)} | {0: "low", 1: "low"}
