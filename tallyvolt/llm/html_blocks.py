@@ -36,18 +36,25 @@ _FURNITURE_NAMES = frozenset(
     nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that turn one of those into a remark on the layout, as in ``has-sidebar``.
+_FRAME_NAMES = frozenset("container content has layout no page with wrap wrapper".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A root-to-leaf path of block elements with their classes; equal paths are one object."""
+    """A root-to-leaf path of block elements with their classes; equal paths are one object.
+
+    ``furniture`` counts the elements on it that are marked as surrounding the article.
+    """
 
     tag: str
     parent: TagPath | None = None
     furniture: int = 0
     in_main: bool = False
+    is_main: bool = False
+    may_be_frame: bool = False
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
     def child(self, tag: str, names: tuple[str, ...]) -> TagPath:
@@ -55,8 +62,10 @@ class TagPath:
             own_header = self.in_main and "header" in (tag, *names)
             marked = tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names)
             marked = marked and tag != "body" and not own_header
+            is_main = tag in _MAIN or tag == "div" and names == ("main",)
+            frames = tag == "form" or tag == "div" and not _FRAME_NAMES.isdisjoint(names)
             self.children[tag, names] = TagPath(
-                tag, self, self.furniture + marked, self.in_main or tag in _MAIN or "main" in names
+                tag, self, self.furniture + marked, self.in_main or is_main, is_main, frames
             )
         return self.children[tag, names]
 

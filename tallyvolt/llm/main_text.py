@@ -20,9 +20,7 @@ from tallyvolt.llm.html_blocks import Block, TagPath, blocks_of
 from tallyvolt.llm.texts import per_text
 
 _PUNCTUATION = ".,;:!?。，、"
-# What is left of a score for each element on its path that is marked as surrounding the article,
-# for a path outside the page's main element, and for each step to a container further out.
-_FURNITURE_WEIGHT = 1e-4
+# What is left of a score outside the page's main element, and for each step to another container.
 _OUTSIDE_MAIN_WEIGHT = 0.02
 _OUTWARD_DECAY = 0.1
 _MAX_LINK_SHARE = 0.8
@@ -50,20 +48,19 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 def main_text(html: bytes, threshold: float = 0.3) -> str:
     blocks = blocks_of(html.decode(errors="replace").removeprefix("\ufeff"))
     totals = _totals_by_path(blocks)
-    has_main = any(path.in_main and not path.furniture for path in totals)
-    fused = {path: total.score() * _weight(path, has_main) for path, total in totals.items()}
-    if not any(fused.values()):
-        return ""
-    best = max(fused, key=fused.get)
-    if best.furniture and not _only_wrapped(best, totals):
-        return ""
-    smoothed = _smoothed(fused)
-    least = threshold * max(smoothed.values())
-    content = {
-        path
-        for path, score in smoothed.items()
-        if score >= least and path.furniture <= best.furniture and not totals[path].is_links(path)
-    }
+    scores = {path: total.score() for path, total in totals.items()}
+    level = _content_level(scores)
+    candidates = {path: score for path, score in scores.items() if path.furniture == level}
+    has_main = any(path.in_main for path in candidates)
+    smoothed = _smoothed(
+        {
+            path: score * (_OUTSIDE_MAIN_WEIGHT if has_main and not path.in_main else 1.0)
+            for path, score in candidates.items()
+        }
+    )
+    least = threshold * max(smoothed.values(), default=0.0)
+    passing = (path for path, score in smoothed.items() if score >= least)
+    content = {path for path in passing if not totals[path].is_links(path)}
     return "\n".join(block.text for block in blocks if block.path in content)
 
 
@@ -95,24 +92,34 @@ def _totals_by_path(blocks: list[Block]) -> dict[TagPath, _Total]:
     return totals
 
 
-def _weight(path: TagPath, has_main: bool) -> float:
-    outside = _OUTSIDE_MAIN_WEIGHT if has_main and not path.in_main else 1.0
-    return outside * _FURNITURE_WEIGHT ** min(path.furniture, 10)
+def _content_level(scores: dict[TagPath, float]) -> int:
+    """How many elements marked as menus, adverts and the like lie around the article: mostly none.
 
+    A frame such as ``<form>`` or ``<div class="with-sidebar">`` is marked too, but it holds the
+    page's main element, or all of its text with further marked elements inside.
+    """
+    levels = [path.furniture for path, score in scores.items() if score and _is_framed_main(path)]
+    if levels:
+        return min(levels)
+    least = min((path.furniture for path in scores), default=0)
+    best = max((path for path in scores if path.furniture == least), key=scores.get, default=None)
+    marked_inside = any(path.furniture > least for path in scores)
+    return least if marked_inside and _marks_are_frames(best) else 0
+
+
+def _is_framed_main(path: TagPath) -> bool:
+    """Whether the path leads into a main element, with nothing but frames marked around it."""
+    while path.in_main and not path.is_main and path.furniture == path.parent.furniture:
+        path = path.parent
+    return path.is_main and _marks_are_frames(path)
 
-def _only_wrapped(best: TagPath, totals: dict[TagPath, _Total]) -> bool:
-    """Whether the marked element around the best path is a frame for the page, not a part of it.
 
-    A frame such as ``<form>`` or ``<div class="with-sidebar">`` holds an article element, or menus
-    and the like beside the best path.
-    """
-    if best.furniture > min(path.furniture for path in totals):
-        return best.in_main
-    frame = best
-    while frame.parent.furniture == best.furniture:
-        frame = frame.parent
-    marked_inside = any(path.furniture > best.furniture for path in totals)
-    return frame.tag in ("div", "form") and (best.in_main or marked_inside)
+def _marks_are_frames(path: TagPath) -> bool:
+    while path.furniture:
+        if path.furniture > path.parent.furniture and not path.may_be_frame:
+            return False
+        path = path.parent
+    return True
 
 
 def _container(path: TagPath) -> TagPath:
