@@ -50,7 +50,6 @@ def find_matches(
         phrases = windows.select("phrase", "words").distinct()
         leads = steps.keep(_leads(phrases, index, n_windows * width))
         places = steps.keep(_intersect(index, leads, n_windows, slop))
-        steps.release()
         matched = _checked(docs, places, broadcast_if_small(leads, n_windows * width), slop, steps)
         items = broadcast_if_small(windows.select("phrase", "item_id"), n_windows)
         return lasting(matched.join(items, "phrase").drop("phrase"), "matches")
@@ -93,7 +92,6 @@ def _doc_key() -> Column:
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, slop: int) -> DataFrame:
     with job_steps(docs.sparkSession) as steps:
         matches = find_matches(docs, steps.keep(postings(docs)), benchmark, width, slop)
-        steps.release()
     spans = F.collect_set(F.struct("start", "length"))
     words = F.transform(spans, lambda it: F.sequence(it["start"], it["start"] + it["length"] - 1))
     hits = matches.groupBy("doc").agg(

@@ -69,7 +69,6 @@ def shared_keys(
     )
     count = partial(_count_fragment, merge_alike=merge_alike)
     found = steps.keep(parcels.delivered(posted, fragments).mapInArrow(count, schema))
-    steps.release()
 
     held = found.where(F.isnotnull("key")).select("holder", "key", "frequency", "weight")
     if merge_alike:

@@ -5,7 +5,7 @@ A row of its own for each n-gram or text position would cost several times the s
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +22,34 @@ def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return result
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Like bytes of all records go together, which lets the unused high ones compress away."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+def pack(values: np.ndarray, rising: Sequence[str] = ()) -> bytes:
+    """Like bytes of all records go together, which lets the unused high ones compress away.
+
+    Fields that are ``rising`` are stored as their steps, which have fewer bytes in use.
+    """
+    stored = values.copy()
+    for name in rising:
+        stored[name][1:] -= values[name][:-1]
+    planes = stored.view(np.uint8).reshape(len(values), values.itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(body: bytes, layout: np.dtype) -> np.ndarray:
+def unpack(body: bytes, layout: np.dtype, rising: Sequence[str] = ()) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(layout.itemsize, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view(layout)
+    values = planes.T.copy().reshape(-1).view(layout)
+    for name in rising:
+        values[name] = values[name].cumsum()
+    return values
 
 
 def unpack_all(
-    parcels: Iterable[tuple[int, bytes]], layout: np.dtype
+    parcels: Iterable[tuple[int, bytes]], layout: np.dtype, rising: Sequence[str] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record and the records themselves, in the order of the senders."""
     ordered = sorted(parcels)
-    parts = [unpack(body, layout) for _, body in ordered]
+    parts = [unpack(body, layout, rising) for _, body in ordered]
     senders = np.array([sender for sender, _ in ordered], np.int64)
-    whole = b"".join(part.data for part in parts)
+    whole = b"".join(part.view(np.uint8) for part in parts)
     return np.repeat(senders, [len(part) for part in parts]), np.frombuffer(whole, layout)
 
 
@@ -49,10 +58,12 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
 
 
-def addressed(routes: np.ndarray, sender: int, values: np.ndarray) -> dict[str, list]:
+def addressed(
+    routes: np.ndarray, sender: int, values: np.ndarray, rising: Sequence[str] = ()
+) -> dict[str, list]:
     """The columns ``route``, ``sender`` and ``body`` for records that are sorted by route."""
     starts = run_starts(routes)
-    bodies = [pack(part) for part in np.split(values, starts)[1:]]
+    bodies = [pack(part, rising) for part in np.split(values, starts)[1:]]
     return {"route": routes[starts].tolist(), "sender": [sender] * len(bodies), "body": bodies}
 
 

@@ -42,6 +42,7 @@ _PAIR = np.dtype(
     [("left", "<u8"), ("right", "<u8"), ("position", "<i4"), ("owner", "<i8"), ("shared", "?")]
 )
 _ANSWER = np.dtype([("position", "<i4"), ("rank", "<i8")])
+_RISING_IN_PAIRS, _RISING_IN_ANSWERS = ("position", "owner"), ("position",)
 
 
 class _Block(NamedTuple):
@@ -75,7 +76,6 @@ def repeated_spans(segments: DataFrame, length: int, steps: Steps) -> DataFrame:
         ranked = parcels.delivered(pairs, blocks).mapInArrow(rerank, schema)
         answers, any_left = steps.keep_counted(ranked, F.col("sender") >= 0)
         rows, read = parcels.delivered(answers, blocks), _answered_block
-        del pairs, ranked
         steps.release(earlier)
         earlier = answers
         if not any_left:
@@ -102,7 +102,7 @@ def _answered_block(table: pa.Table) -> _Block:
     bodies = dict(zip(table["sender"].to_pylist(), table["body"].to_pylist()))
     segments = parcels.unpack(bodies.pop(_SEGMENTS), _SEGMENT)
     distances = parcels.unpack(bodies.pop(_SOURCES), _SOURCE)
-    _, answers = parcels.unpack_all(bodies.items(), _ANSWER)
+    _, answers = parcels.unpack_all(bodies.items(), _ANSWER, _RISING_IN_ANSWERS)
     ranks, answered = np.zeros(len(distances), np.int64), np.zeros(len(distances), bool)
     ranks[answers["position"]] = answers["rank"]
     answered[answers["position"]] = True
@@ -139,7 +139,14 @@ def _send_pairs(
     positions = positions[order]
     # Segments are in the order of their documents, so a run's ends tell its least and greatest.
     firsts, lasts = np.minimum.reduceat(positions, starts), np.maximum.reduceat(positions, starts)
-    owners = block.owners()
+    distances = np.zeros(len(ranks), _SOURCE)
+    distances[positions] = positions - np.repeat(firsts, np.diff(starts, append=len(positions)))
+    notes = [parcels.pack(block.segments), parcels.pack(distances)]
+    yield parcels.batch_of(_PARCELS, route=[number] * 2, sender=[_SEGMENTS, _SOURCES], body=notes)
+
+    routes, owners = parcels.range_of(hashes, ranges).astype(np.int64), block.owners()
+    by_position = np.argsort((routes << 32) + firsts)
+    firsts, lasts = firsts[by_position], lasts[by_position]
     pairs = parcels.records(
         _PAIR,
         left=ranks[firsts],
@@ -148,13 +155,7 @@ def _send_pairs(
         owner=owners[firsts],
         shared=owners[firsts] != owners[lasts],
     )
-    routes = parcels.range_of(hashes, ranges)
-    yield parcels.batch_of(_PARCELS, **parcels.addressed(routes, number, pairs))
-
-    distances = np.zeros(len(ranks), _SOURCE)
-    distances[positions] = positions - np.repeat(firsts, np.diff(starts, append=len(positions)))
-    notes = [parcels.pack(block.segments), parcels.pack(distances)]
-    yield parcels.batch_of(_PARCELS, route=[number] * 2, sender=[_SEGMENTS, _SOURCES], body=notes)
+    yield parcels.batch_of(_PARCELS, **parcels.addressed(routes, number, pairs, _RISING_IN_PAIRS))
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], by_first_owner: bool) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], by_first_owner: bool) -> Iterator
     if not received:
         return
     number = TaskContext.get().partitionId()
-    blocks, pairs = parcels.unpack_all(received, _PAIR)
+    blocks, pairs = parcels.unpack_all(received, _PAIR, _RISING_IN_PAIRS)
     order, starts, _ = _sorted_pairs(pairs["left"].copy(), pairs["right"].copy())
     owners = pairs["owner"][order]
     first_owners = np.minimum.reduceat(owners, starts)
@@ -180,7 +181,8 @@ def _rerank(batches: Iterator[pa.RecordBatch], by_first_owner: bool) -> Iterator
     runs[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
     left = np.flatnonzero(shared[runs])
     answers = parcels.records(_ANSWER, position=pairs["position"][left], rank=ranks[runs[left]])
-    yield parcels.batch_of(_PARCELS, **parcels.addressed(blocks[left], number, answers))
+    replies = parcels.addressed(blocks[left], number, answers, _RISING_IN_ANSWERS)
+    yield parcels.batch_of(_PARCELS, **replies)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
@@ -18,13 +17,30 @@ from tallyvolt.storage.workspace import new_folder, scratch, unique_name
 # Tables of short rows are broadcast up to this counted size, and joined by a shuffle beyond it.
 BROADCAST_ROWS = 500_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path, compression="zstd")
+    with _shuffles_dropped(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Free a finished query's shuffle files at once, not at some later garbage collection.
+
+    The setting changes no plan and no result, so other jobs of the session may see it too.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def lasting(rows: DataFrame, label: str) -> DataFrame:
     """Store rows below the shared folder, for a result that is read after its operator returns."""
     return store(rows, new_folder(rows.sparkSession, label))
@@ -52,13 +68,10 @@ class Steps:
         return kept, counter.get["rows"]
 
     def release(self, *tables: DataFrame) -> None:
-        """Free the disk that these kept tables and all finished shuffles hold."""
+        """Remove those of the tables that were kept here, before the job ends."""
         for kept, path in self._paths:
             if any(kept is table for table in tables):
                 Files(self.spark, path).remove_own(path)
-        # Spark drops the files of a shuffle only when the garbage collector has found its plan.
-        gc.collect()
-        self.spark._jvm.System.gc()
 
 
 @contextmanager

@@ -53,12 +53,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with job_steps(docs.sparkSession) as steps:
         copies, distinct_bytes = _whole_copies(texts, steps)
         segments = _segments_to_sort(texts, copies, distinct_bytes, min_bytes, steps)
-        steps.release()
         spans = repeated_spans(segments, min_bytes, steps).unionByName(copies)
         listed = F.sort_array(F.collect_set(F.struct("start", "end")))
         by_text = spans.groupBy("doc_id", "text_hash").agg(listed.alias("spans"))
         removals = lasting(by_text.withColumn("spans", _merged(F.col("spans"))), "repeats")
-        steps.release()
 
     name = spare_name()
     marked = attach(docs, removals, _by_text(), name)
@@ -98,8 +96,6 @@ def _segments_to_sort(
     # Of repeated rows one stands for all.
     named = nodes.groupBy("doc_id", "text_hash").agg(F.min("node").alias("node"))
     shared = steps.keep(named.join(by_node, "node").drop("node"))
-    del originals, nodes, shares, by_node, named
-    steps.release()
 
     candidates = attach(texts, shared, _by_text(), "shared", "inner").select(
         "doc_id", "shared.text_hash", "shared.keys", F.col("text").cast("binary").alias("text")
