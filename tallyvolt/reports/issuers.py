@@ -14,8 +14,8 @@ from tallyvolt.storage.workspace import checkpointed
 MAX_TRAINING_BASE = 1_000_000
 STRAY_SHARE_OF_BASE = 0.05
 
-# An issuer with fewer values of a feature is compared with all issuers together.
-MIN_OWN_VALUES = 12
+# With this many values of a feature, an issuer's own quartiles count as much as those of all.
+HALF_TRUST_VALUES = 4
 # The spread between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 # The least spread of each feature. Most invoices of an issuer have the very same rates, so without
@@ -27,9 +27,10 @@ _LEAST_SPREAD = {
     "pis_share": 0.005,
     "cofins_share": 0.015,
 }
-# Shares are held within this limit and learnt to three decimals. That bounds the number of distinct
-# values, and so the memory that an exact median takes, however many invoices an issuer has.
-_SHARE_LIMIT = 20.0
+# Features are logarithms, learnt to three decimals. That bounds the number of distinct values, and
+# so the memory that an exact median takes, however many invoices an issuer has.
+_DECIMALS = 3
+_QUARTILES = [0.25, 0.5, 0.75]
 _SCORE_STEPS = 1_000
 
 
@@ -94,9 +95,9 @@ def _features(totals: DataFrame) -> DataFrame:
     )
 
     def share(part: Column, whole: Column) -> Column:
-        divisor = F.when(whole != 0, whole).otherwise(0.01)
-        bounded = F.greatest(F.lit(-_SHARE_LIMIT), F.least(F.lit(_SHARE_LIMIT), part / divisor))
-        return F.when(part != 0, bounded)
+        """On a signed log scale, which leaves ordinary shares nearly as they are."""
+        ratio = part / F.when(whole != 0, whole).otherwise(0.01)
+        return F.when(part != 0, F.signum(ratio) * F.log1p(F.abs(ratio)))
 
     return totals.select(
         KEY,
@@ -110,20 +111,34 @@ def _features(totals: DataFrame) -> DataFrame:
 
 def _with_deviations(described: DataFrame) -> DataFrame:
     """Add, for each feature, how many robust standard deviations it lies from its usual value."""
-    quartiles = {name: F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]) for name in _LEAST_SPREAD}
-    overall = dict(zip(quartiles, described.agg(*quartiles.values()).first()))
+    overall = _overall_quartiles(described)
     by_issuer = described.groupBy("issuer").agg(
         *(
-            F.when(F.count(name) >= MIN_OWN_VALUES, own).alias(f"usual_{name}")
-            for name, own in quartiles.items()
+            F.struct(
+                F.percentile(F.round(name, _DECIMALS), _QUARTILES).alias("quartiles"),
+                (F.count(name) / (F.count(name) + HALF_TRUST_VALUES)).alias("trust"),
+            ).alias(f"own_{name}")
+            for name in _LEAST_SPREAD
         )
     )
 
     def deviation(name: str) -> Column:
-        usual = F.coalesce(f"usual_{name}", F.lit(overall[name]).cast("array<double>"))
-        spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_SPREAD, F.lit(_LEAST_SPREAD[name]))
-        size = F.coalesce(F.abs(F.col(name) - usual[1]) / spread, F.lit(0.0))
+        own = F.col(f"own_{name}")
+        low, median, high = (
+            common + F.coalesce(own["trust"] * (own["quartiles"][place] - common), F.lit(0.0))
+            for place, common in enumerate(overall.get(name, [0.0] * len(_QUARTILES)))
+        )
+        spread = F.greatest((high - low) / _QUARTILE_SPREAD, F.lit(_LEAST_SPREAD[name]))
+        size = F.coalesce(F.abs(F.col(name) - median) / spread, F.lit(0.0))
         return F.struct(size.alias("size"), F.lit(name).alias("feature"))
 
     profiled = lookup(described, by_issuer, "issuer", "left")
-    return profiled.withColumn("deviations", F.array(*map(deviation, quartiles)))
+    return profiled.withColumn("deviations", F.array(*map(deviation, _LEAST_SPREAD)))
+
+
+def _overall_quartiles(described: DataFrame) -> dict[str, list[float]]:
+    """Values are counted first, so the quartiles are taken over the distinct ones alone."""
+    values = described.unpivot([], list(_LEAST_SPREAD), "feature", "value").dropna()
+    counts = values.groupBy("feature", F.round("value", _DECIMALS).alias("value")).count()
+    quartiles = F.percentile("value", _QUARTILES, F.col("count"))
+    return dict(counts.groupBy("feature").agg(quartiles).collect())

@@ -1,14 +1,12 @@
 """Grouping invoices into tax profiles by k-means over the shares of ICMS, PIS and COFINS.
 
 MLlib's k-means starts from a random sample, so its result changes with the partitioning. Here the
-start is chosen on a small histogram of the shares and all sums are exact, so the same rows always
-give the same profiles. The passes over the invoices themselves are Spark aggregations.
+start is equal bands of the ICMS share and all sums are exact, so the same rows always give the same
+profiles. Every pass is a Spark aggregation, and none can end further from the rows than the bands.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +18,9 @@ from tallyvolt.storage.workspace import checkpointed
 
 PROFILES = 6
 SETTLED_WITHIN = 0.0005
-MAX_CELLS = 2_048
 
 _TAXES = {"icms": ICMS, "pis": PIS, "cofins": COFINS}
 _SHARES = [f"{tax}_share" for tax in _TAXES]
-_GRID_BITS = (3, 5, 7, 9, 11, 14, 18, 24, 40)
-_STARTS = 10
-_EVEN_SIZES = 1.5
 
 
 def tax_shares(totals: DataFrame) -> DataFrame:
@@ -45,8 +39,8 @@ def tax_shares(totals: DataFrame) -> DataFrame:
 def cluster_tax_profiles(totals: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Give each row of ``tax_shares`` the number and the centre of its profile."""
     points = checkpointed(tax_shares(totals))
-    cells = _groups(points, _finest_cell(points))
-    centres = _learn(points, cells, profiles) if len(cells.sizes) else np.zeros((1, len(_SHARES)))
+    rows = points.count()
+    centres = _learn(points, rows, profiles) if rows else np.zeros((1, len(_SHARES)))
     return points.withColumn("cluster_no", _nearest(centres)).withColumns(
         {
             f"centre_{tax}": F.lit(centres[:, axis].tolist())[F.col("cluster_no")]
@@ -55,37 +49,10 @@ def cluster_tax_profiles(totals: DataFrame, profiles: int = PROFILES) -> DataFra
     )
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """The mean point and the number of rows of each group."""
-
-    means: np.ndarray
-    sizes: np.ndarray
-
-    def explained(self) -> float:
-        """By how much these groups lower the sum of squared distances, against a single one."""
-        overall = np.average(self.means, 0, self.sizes)
-        return self.sizes @ ((self.means - overall) ** 2).sum(1)
-
-    def merged(self, labels: np.ndarray) -> _Groups:
-        parts = [labels == label for label in np.unique(labels)]
-        means = [np.average(self.means[part], 0, self.sizes[part]) for part in parts]
-        return _Groups(np.array(means), np.array([self.sizes[part].sum() for part in parts]))
-
-    def distances(self, centres: np.ndarray) -> np.ndarray:
-        return ((self.means[:, None] - centres) ** 2).sum(2)
-
-
-def _learn(points: DataFrame, cells: _Groups, profiles: int) -> np.ndarray:
-    best = _best_on_histogram(cells, profiles)
-    if len(best.sizes) == profiles and best.sizes.max() < _EVEN_SIZES * best.sizes.min():
-        # Profiles of one size suggest shares without clusters. Equal bands of the ICMS share are
-        # then as good as any, and the histogram is too coarse to place their edges exactly.
-        bands = _equal_bands(points, int(cells.sizes.sum()), profiles)
-        best = max(best, bands, key=_Groups.explained)
-    centres = np.array(sorted(best.means.tolist()))
+def _learn(points: DataFrame, rows: int, profiles: int) -> np.ndarray:
+    centres = _equal_bands(points, rows, profiles)
     while True:
-        moved = _groups(points, _nearest(centres)).means
+        moved = _means(points, _nearest(centres))
         if _within(moved, centres, SETTLED_WITHIN):
             return centres
         centres = moved
@@ -104,24 +71,15 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _groups(points: DataFrame, label: Column) -> _Groups:
-    """The groups in the order of their labels, which must be few."""
+def _means(points: DataFrame, label: Column) -> np.ndarray:
+    """The mean point of each group, in the order of their labels, which must be few."""
     sums = [F.sum(F.col(share).cast("decimal(28,17)")) for share in _SHARES]
     rows = sorted(points.groupBy(label).agg(F.count("*"), *sums).collect())
-    means = [[float(total / size) for total in totals] for _, size, *totals in rows]
-    return _Groups(np.array(means), np.array([row[1] for row in rows], dtype=float))
+    return np.array([[float(total / size) for total in totals] for _, size, *totals in rows])
 
 
-def _finest_cell(points: DataFrame) -> Column:
-    """The cell of each point in the finest grid of which few enough cells are occupied."""
-    grids = [[F.floor(F.col(share) * 2**bits) for share in _SHARES] for bits in _GRID_BITS]
-    occupied = points.agg(*(F.approx_count_distinct(F.xxhash64(*grid), 0.1) for grid in grids))
-    fitting = [grid for grid, cells in zip(grids, occupied.first()) if cells <= MAX_CELLS]
-    return F.array(*fitting[-1])
-
-
-def _equal_bands(points: DataFrame, rows: int, bands: int) -> _Groups:
-    """Groups of equal size in the order of ICMS share, and of key among equal shares."""
+def _equal_bands(points: DataFrame, rows: int, bands: int) -> np.ndarray:
+    """The means of equal groups in the order of ICMS share, and of key among equal shares."""
     stepped = points.withColumn("step", (F.col("icms_share") * 2.0**62).cast("long"))
     copies = checkpointed(stepped.groupBy("step", KEY).count())
     count = running_sum(F.col("count"))
@@ -134,26 +92,4 @@ def _equal_bands(points: DataFrame, rows: int, bands: int) -> _Groups:
     ).select("step", KEY, (F.col("lower") + F.col("tied")).alias("place"))
     edges = [band * (rows // bands) + min(band, rows % bands) for band in range(1, bands)]
     band = sum(((F.col("place") >= edge).cast("int") for edge in edges), F.lit(0))
-    return _groups(lookup(stepped, places, ["step", KEY]), band)
-
-
-def _best_on_histogram(cells: _Groups, profiles: int) -> _Groups:
-    """The best of several k-means runs: one from bands of ICMS share, the others from k-means++."""
-    bands = (np.cumsum(cells.sizes) - cells.sizes / 2) * profiles // cells.sizes.sum()
-    starts = [cells.merged(bands).means]
-    random = np.random.default_rng(0)
-    for _ in range(_STARTS):
-        chosen, pull = np.empty((0, len(_SHARES))), cells.sizes
-        while len(chosen) < profiles and pull.any():
-            chosen = np.vstack([chosen, random.choice(cells.means, p=pull / pull.sum())])
-            pull = cells.sizes * cells.distances(chosen).min(1)
-        starts.append(chosen)
-    return max((_settled(cells, start) for start in starts), key=_Groups.explained)
-
-
-def _settled(cells: _Groups, centres: np.ndarray) -> _Groups:
-    while True:
-        groups = cells.merged(cells.distances(centres).argmin(1))
-        if _within(groups.means, centres, 1e-15):
-            return groups
-        centres = groups.means
+    return _means(lookup(stepped, places, ["step", KEY]), band)

@@ -12,10 +12,9 @@ from tallyvolt.storage.workspace import checkpointed
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
-HISTORY_DAYS = 364
+DAYS_PER_YEAR = 364
 # A day of the month gets half of its observed effect once this many documents speak for it.
 HALF_TRUST_DOCUMENTS = 300
-MAX_DAY_EFFECT = 0.25
 
 _COLUMNS = "receipt_day date, actual bigint, predicted double"
 
@@ -27,8 +26,8 @@ def forecast_daily_volume(source: DataFrame, until: date | None = None) -> DataF
     weeks beyond it gives the forecast of what is to come.
 
     A day's forecast is its weekday's level over the eight weeks before, times the effect of its day
-    of the month, as billing peaks around the turn of the month. That effect is a median over the
-    past year, so that an outage or a flood on one day does not come back every month.
+    of the month, as billing peaks around the turn of the month. That effect is a median over all
+    earlier months, so that an outage or a flood on one day does not come back every month.
     """
     day = F.col("receipt_day")
     counts = checkpointed(
@@ -40,11 +39,12 @@ def forecast_daily_volume(source: DataFrame, until: date | None = None) -> DataF
     if last_day is None:
         return literal_frame(source.sparkSession, [], _COLUMNS)
 
-    age = F.col("age")
+    age, end = F.col("age"), until or last_day
+    history_days = max((end - first_day).days - HORIZON_DAYS + 1, LEVEL_DAYS)
     calendar = checkpointed(
-        source.sparkSession.range(-HORIZON_DAYS, HISTORY_DAYS, numPartitions=1)
+        source.sparkSession.range(-HORIZON_DAYS, history_days, numPartitions=1)
         .select(F.col("id").cast("int").alias("age"))
-        .withColumn("receipt_day", F.date_sub(F.lit(until or last_day), age + HORIZON_DAYS))
+        .withColumn("receipt_day", F.date_sub(F.lit(end), age + HORIZON_DAYS))
         .join(counts, "receipt_day", "left")
         .fillna({"actual": 0})
         .withColumns({"weekday": F.dayofweek(day), "day_of_month": F.dayofmonth(day)})
@@ -55,7 +55,7 @@ def forecast_daily_volume(source: DataFrame, until: date | None = None) -> DataF
     levels = (
         days.where(age.between(0, LEVEL_DAYS - 1))
         .groupBy("weekday")
-        .agg((F.sum("actual") / F.sum(F.col("effect").cast("decimal(10,8)"))).alias("level"))
+        .agg((F.sum("actual") / F.sum(F.col("effect").cast("decimal(24,8)"))).alias("level"))
     )
     predicted = F.col("level").cast("double") * F.col("effect")
     ahead = days.where(age < 0).join(levels, "weekday")
@@ -63,14 +63,20 @@ def forecast_daily_volume(source: DataFrame, until: date | None = None) -> DataF
 
 
 def _day_of_month_effects(history: DataFrame) -> DataFrame:
-    usual = history.groupBy("weekday").agg(F.median("actual").alias("usual"))
-    observed = F.median(F.col("actual") / F.col("usual")) - 1
+    """Each day is set against the same weekday of its own year, as volumes change over years."""
+    dated = history.withColumn("year", F.floor(F.col("age") / DAYS_PER_YEAR))
+    usual = dated.groupBy("year", "weekday").agg(F.median("actual").alias("usual"))
+    ratio = F.col("actual") / F.col("usual")
+    # Of two middle values the one nearer to no effect, or one flood in two months would count half.
+    middle = "percentile_disc(0.5) WITHIN GROUP (ORDER BY ratio {})"
+    lower, upper = F.expr(middle.format("ASC")), F.expr(middle.format("DESC"))
+    observed = F.greatest(lower, F.least(upper, F.lit(1.0))) - 1
     trust = F.sum("usual") / (F.sum("usual") + HALF_TRUST_DOCUMENTS)
-    bounded = F.greatest(F.lit(-MAX_DAY_EFFECT), F.least(F.lit(MAX_DAY_EFFECT), observed))
     # One month alone cannot tell a monthly pattern from a coincidence.
     repeats = (F.count("*") - 1) / F.count("*")
     return (
-        history.join(usual.where(F.col("usual") > 0), "weekday")
+        dated.join(usual.where(F.col("usual") > 0), ["year", "weekday"])
+        .withColumn("ratio", ratio)
         .groupBy("day_of_month")
-        .agg((1 + bounded * trust * repeats).alias("effect"))
+        .agg((1 + observed * trust * repeats).alias("effect"))
     )

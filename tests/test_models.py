@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from statistics import mean
 
 import numpy as np
@@ -184,3 +185,32 @@ def test_every_key_gets_one_score_and_its_rank(spark, data_dir):
     assert sorted(row.id_nf3e for row in scored) == sorted(keys)
     falling = sorted(-row.score for row in scored)
     assert all(row.audit_rank == bisect_left(falling, -row.score) + 1 for row in scored)
+
+
+def test_scores_keep_growing_and_do_not_jump_with_an_issuers_size(spark):
+    def invoice(key, pis):
+        return samples.total(key, **{layout.INVOICE_VALUE: "100", layout.PIS: pis})
+
+    rows = [invoice(key, "1.30") for key in range(500)]
+    rows += [invoice(500, "2000"), invoice(501, "2000000000")]
+    owners = dict.fromkeys(range(502), "large")
+    for size in range(9, 15):
+        rows += [invoice(1_000 * size + n, "9") for n in range(size)]
+        owners |= {1_000 * size + n: f"with {size}" for n in range(size)}
+    source = samples.frame(
+        spark, layout.SOURCE_SCHEMA, ({"nsu": key, "issuer": it} for key, it in owners.items())
+    )
+    scored = issuers.score_unusual_invoices(totals(spark, rows), source).collect()
+    ranks, scores = ({row[0]: row[name] for row in scored} for name in ("audit_rank", "score"))
+    assert (ranks[501], ranks[500]) == (1, 2)
+    by_size = [scores[1_000 * size] for size in range(9, 15)]
+    assert all(0.8 * before < after < before for before, after in pairwise(by_size))
+
+
+def test_forecast_learns_a_high_peak_from_years_ago(spark):
+    days = [datetime(2022, 12, 1) + timedelta(number) for number in range(1_100)]
+    peaks = {day for day in days[:700] if day.day == 15}
+    times = [day for day in days for _ in range(90 if day in peaks else 30)]
+    source = samples.frame(spark, layout.SOURCE_SCHEMA, ({"received_at": it} for it in times))
+    forecast = {row[0].day: row.predicted for row in volume.forecast_daily_volume(source).collect()}
+    assert forecast[15] > 2 * forecast[16]
