@@ -23,6 +23,8 @@ from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, RECEIVED_AT
 from tallyvolt.operators.flatten import flatten_totals
 from tallyvolt.operators.xml import parse_documents
 
+_RAW_XML_COLUMNS = ("refused_xml", "malformed_content")
+
 
 def _refusal(column_name: Column, raw_text: Column, reason: Column) -> Column:
     return F.struct(
@@ -105,11 +107,18 @@ def sound(conformed: DataFrame) -> DataFrame:
 
 def unsound(conformed: DataFrame) -> DataFrame:
     """The documents to set aside, with ``reason`` in words and the refused values in full."""
-    reason = F.array_join(
-        F.transform("refused", lambda it: F.concat_ws(": ", it["column_name"], it["reason"])), "; "
-    )
+
+    def in_words(refusal: Column) -> Column:
+        nested = F.when(refusal["raw_text"].rlike("</[^<>]+>"), "nested_element")
+        return F.concat_ws(": ", refusal["column_name"], F.coalesce(nested, refusal["reason"]))
+
+    reason = F.array_join(F.transform("refused", in_words), "; ")
     if "malformed" in conformed.columns:
-        reason = F.when(F.col("malformed"), "malformed_xml").otherwise(reason)
+        # Entities from a DTD are never expanded, so such a document cannot be read, sound or not.
+        texts = [F.col(it).cast("string") for it in _RAW_XML_COLUMNS if it in conformed.columns]
+        declares = F.concat_ws("", *texts).contains("<!ENTITY")
+        unreadable = F.when(declares, "dtd_entity").otherwise("malformed_xml")
+        reason = F.when(F.col("malformed"), unreadable).otherwise(reason)
     return (
         conformed.where(~F.col("is_sound"))
         .withColumn("reason", reason)

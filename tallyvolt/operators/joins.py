@@ -4,9 +4,9 @@ Adaptive execution splits an oversized join partition, but it goes by compressed
 of one key compress so well that a third of a table can pass for an ordinary partition. It also
 stands back when a side has just been aggregated. So these joins look for hot keys themselves.
 
-A first pass over the key columns counts rows in a fixed number of hash slots. If no slot stands
-out, the join is Spark's plain join. Otherwise the rows of a hot slot are dealt to several tasks,
-and the other side's rows of that slot are copied to each of them. No row is ever left out.
+A first pass over the key columns finds them. If none stands out, the join is Spark's plain join.
+Otherwise the rows of a hot key are dealt to several tasks, and the other side's rows of that key
+are copied to each of them. No row is ever left out.
 
 Where the first side is costly to compute, ``keys_like`` can stand in for it while keys are counted.
 It need only resemble it: the counts decide how rows are spread, never which rows match.
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from tallyvolt.operators.frames import stack
 
 SLOTS = 4_096
-# Fewer rows than this are no burden for one task, whatever their share.
+# Fewer rows than this are no burden for one task, whatever their share; more than that are.
 MIN_HOT_ROWS = 10_000
+MAX_PIECE_ROWS = 20_000_000
 
-_LEFT_SALT, _RIGHT_SALT = "_left_salt", "_right_salt"
+_PIECES_PER_PARTITION = 8
+_HOT_KEYS_PER_SLOT = 4
+_LEFT_SALT, _RIGHT_SALT, _TURN = "_left_salt", "_right_salt", "_turn"
 
 
 def lookup(
@@ -41,73 +44,95 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    slot = _slot(rows, keys)
-    (ways,) = _ways_to_split([rows if keys_like is None else keys_like], slot)
+    slot = F.pmod(_key_hash(rows, keys), F.lit(SLOTS))
+    counted = rows if keys_like is None else keys_like
+    sizes = dict(counted.groupBy(slot).count().collect())
+    # No piece is less than four average slots, which bounds the hot slots and the copies.
+    piece = sum(sizes.values()) / min(_pieces(rows), SLOTS // 4)
+    limit = max(piece, MIN_HOT_ROWS)
+    ways = {number: ceil(size / piece) for number, size in sizes.items() if size > limit}
     if not ways:
         return rows.join(table, keys, how)
-    dealt, copied = _dealt(rows, slot, ways, _LEFT_SALT), _copied(table, slot, ways, _LEFT_SALT)
-    return dealt.join(copied, [*keys, _LEFT_SALT], how).drop(_LEFT_SALT)
+    count = _ways(slot, ways)
+    dealt = _numbered(rows).withColumn(_LEFT_SALT, F.col(_TURN) % count).drop(_TURN)
+    return dealt.join(_copied(table, count, _LEFT_SALT), [*keys, _LEFT_SALT], how).drop(_LEFT_SALT)
 
 
 def pair_up(
     left: DataFrame, right: DataFrame, on: Sequence[str], keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner join in which keys may be hot on either side."""
-    slot = _slot(left, on)
-    left_ways, right_ways = _ways_to_split([left if keys_like is None else keys_like, right], slot)
-    # Each side is copied as often as the other is split, so two hot sides share out the tasks.
-    for number in left_ways.keys() & right_ways.keys():
-        left_ways[number] = ceil(sqrt(left_ways[number]))
-        right_ways[number] = ceil(sqrt(right_ways[number]))
-    salts = []
-    if left_ways:
-        left = _dealt(left, slot, left_ways, _LEFT_SALT)
-    if right_ways:
-        right = _dealt(right, slot, right_ways, _RIGHT_SALT)
-        left = _copied(left, slot, right_ways, _RIGHT_SALT)
-        salts.append(_RIGHT_SALT)
-    if left_ways:
-        right = _copied(right, slot, left_ways, _LEFT_SALT)
-        salts.append(_LEFT_SALT)
-    return left.join(right, [*on, *salts]).drop(*salts)
-
-
-def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An inner join in which keys may be hot on either side, or only in the pairs they make."""
+    key = _key_hash(left, on)
+    grids = _grids(left if keys_like is None else keys_like, right, key)
+    if not grids:
+        return left.join(right, list(on))
+    across, down = (_ways(key, {it: grid[side] for it, grid in grids.items()}) for side in (0, 1))
+    left = _numbered(left).withColumn(_LEFT_SALT, F.col(_TURN) % across).drop(_TURN)
+    right = _numbered(right).withColumn(_RIGHT_SALT, F.col(_TURN) % down).drop(_TURN)
+    # A fixed number of partitions, or Spark merges the pieces again where their input is small.
+    cells, tasks = [*on, _LEFT_SALT, _RIGHT_SALT], _partitions(left)
+    left = _copied(left, down, _RIGHT_SALT).repartition(tasks, *cells)
+    right = _copied(right, across, _LEFT_SALT).repartition(tasks, *cells)
+    return left.join(right, cells).drop(_LEFT_SALT, _RIGHT_SALT)
+
+
+def _grids(left: DataFrame, right: DataFrame, key: Column) -> dict[int, tuple[int, int]]:
+    """For each key with too much work for one task, into how many parts to cut its two sides.
+
+    A key's work is its rows and their pairs. Each part meets all parts of the other side, and
+    parts of equal size on both sides make the fewest copies.
+    """
+    sides = stack(
+        rows.select(key.alias("key"), F.lit(is_left).alias("is_left"))
+        for rows, is_left in ((left, True), (right, False))
+    )
+    counts = sides.groupBy("key").agg(
+        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+    )
+    work = (F.col("left") + 1.0) * (F.col("right") + 1.0) - 1
+    # Each slot gives its total, and its keys that could be hot from the heaviest down.
+    candidates = F.collect_list(F.when(work > MIN_HOT_ROWS, F.struct(work, "key", "left", "right")))
+    heaviest = F.slice(F.sort_array(candidates, asc=False), 1, _HOT_KEYS_PER_SLOT)
+    slots = counts.groupBy(F.pmod("key", F.lit(SLOTS))).agg(F.sum(work), heaviest).collect()
+    piece = min(sum(total for _, total, _ in slots) / _pieces(left), MAX_PIECE_ROWS)
+    grids = {}
+    for size, hashed, left_rows, right_rows in (it for _, _, keys in slots for it in keys):
+        if size > piece:
+            parts = ceil(size / piece)
+            across = round(sqrt(parts * (left_rows + 1) / (right_rows + 1)))
+            across = max(1, min(across, parts, left_rows))
+            grids[hashed] = across, max(1, min(ceil(parts / across), right_rows))
+    return grids
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Both sides hash the key in the same types, as equal numbers of two widths hash apart."""
-    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    return F.pmod(F.xxhash64(*typed), F.lit(SLOTS)).cast("int")
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _ways_to_split(sides: Sequence[DataFrame], slot: Column) -> list[dict[int, int]]:
-    """For each side, its hot slots and over how many tasks to spread each of them."""
-    slots = stack(
-        rows.select(F.lit(side).alias("side"), slot.alias("slot"))
-        for side, rows in enumerate(sides)
-    )
-    sizes: list[dict[int, int]] = [{} for _ in sides]
-    for side, number, size in slots.groupBy("side", "slot").count().collect():
-        sizes[side][number] = size
-    partitions = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return [_hot_slots(of_side, partitions) for of_side in sizes]
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_slots(sizes: Mapping[int, int], partitions: int) -> dict[int, int]:
-    # Pieces land on partitions at random, so each is a quarter of a partition. None is less than
-    # four average slots, which bounds both the number of hot slots and the copies.
-    piece = sum(sizes.values()) / min(4 * partitions, SLOTS // 4)
-    limit = max(piece, MIN_HOT_ROWS)
-    return {number: ceil(size / piece) for number, size in sizes.items() if size > limit}
+def _pieces(rows: DataFrame) -> int:
+    """Pieces land on partitions at random, so each is a fraction of a partition."""
+    return _PIECES_PER_PARTITION * _partitions(rows)
 
 
-def _ways(slot: Column, ways: Mapping[int, int]) -> Column:
-    by_slot = F.create_map(*(F.lit(number) for pair in ways.items() for number in pair))
-    return F.coalesce(F.try_element_at(by_slot, slot), F.lit(1))
+def _ways(name: Column, ways: Mapping[int, int]) -> Column:
+    listed = F.expr("map(" + ", ".join(f"{it}L, {count}" for it, count in ways.items()) + ")")
+    return F.coalesce(F.try_element_at(listed, name), F.lit(1))
 
 
-def _dealt(rows: DataFrame, slot: Column, ways: Mapping[int, int], salt: str) -> DataFrame:
-    """Dealing by input partition splits identical rows too, and comes out the same on a retry."""
-    return rows.withColumn(salt, F.spark_partition_id() % _ways(slot, ways))
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give rows consecutive turns within their split, identical ones too, and the same on a retry.
+
+    Rows may arrive in another order the second time, so they are first sorted by their content.
+    """
+    turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
+    by_content = rows.withColumn(_TURN, F.xxhash64("*")).sortWithinPartitions(_TURN)
+    return by_content.withColumn(_TURN, turn)
 
 
-def _copied(rows: DataFrame, slot: Column, ways: Mapping[int, int], salt: str) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _ways(slot, ways) - 1)))
+def _copied(rows: DataFrame, ways: Column, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tallyvolt.functions.evaluation import once
 from tallyvolt.layout import DOCUMENT_PATHS, KEY_TEXT, TREE, tree_schema
-from tallyvolt.operators.archives import file_length, unpack_archives
+from tallyvolt.operators.archives import unpack_archives
 from tallyvolt.operators.frames import spread
 
 ROOT_ELEMENT = "doc"
@@ -20,6 +20,9 @@ LARGE_ARCHIVE_BYTES = 64 << 20
 # All that may stand before the root: a byte order mark, declarations, comments and white space.
 _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)*+"
 _ROOT_TAG = rf"<(?:[^\s:<>/]++:)?{ROOT_ELEMENT}[\s/>]"
+_PREFIX = r"(?:[^\s:<>/=]++:)?+"
+_ATTRIBUTE = r"""\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_OUTSIDE_CDATA = r"(?!(?s:(?!<!\[CDATA\[|\]\]>).)*+\]\]>)"
 _ENVELOPE = "tallyvolt-envelope"
 _READER_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -62,14 +65,20 @@ def parse_documents(
 def parse_archives(landing: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) -> DataFrame:
     """The entries of ``unpack_archives``, parsed. Only malformed members keep their raw bytes.
 
-    A member is parsed by the task that unpacked it, without a shuffle, unless its archive is so
-    large that this task would hold up the job.
+    A member is parsed by the task that unpacked it, without a shuffle, unless that would leave
+    cores idle: the input has few splits, or its listing shows an archive so large that its task
+    would hold up the job. Either way each archive is read once.
     """
-    is_large = file_length(landing) > LARGE_ARCHIVE_BYTES
     cores = landing.sparkSession.sparkContext.defaultParallelism
-    in_place = unpack_archives(spread(landing.where(~is_large)))
-    dealt_out = unpack_archives(landing.where(is_large)).repartition(cores)
-    parsed = parse_documents(in_place.unionByName(dealt_out), paths=paths)
+    if "length" in landing.columns:
+        is_large = F.col("length") > LARGE_ARCHIVE_BYTES
+        dealt_out = unpack_archives(landing.where(is_large)).repartition(cores)
+        entries = unpack_archives(spread(landing.where(~is_large))).unionByName(dealt_out)
+    else:
+        archives = spread(landing)
+        entries = unpack_archives(archives)
+        entries = entries if archives is landing else entries.repartition(cores)
+    parsed = parse_documents(entries, paths=paths)
     raw = F.when(F.col("malformed"), F.col("content"))
     return parsed.withColumn("malformed_content", raw).drop("content", "xml_text")
 
@@ -88,6 +97,34 @@ def _read(text: Column, paths: Iterable[str]) -> Column:
         .add("_stray_elements", StringType())
         .add("_unreadable", StringType())
     )
-    opened = F.regexp_replace(text, _PROLOG, f"$0<{_ENVELOPE}>")
+    exact = F.regexp_replace(text, _miscased_names(root), "$0-other")
+    opened = F.regexp_replace(exact, _PROLOG, f"$0<{_ENVELOPE}>")
     enclosed = F.when(text.rlike(_PROLOG + _ROOT_TAG), F.concat(opened, F.lit(f"</{_ENVELOPE}>")))
     return F.from_xml(enclosed, envelope, _READER_OPTIONS)
+
+
+def _miscased_names(root: StructType) -> str:
+    """A pattern for the names that differ from a wanted one in case alone.
+
+    XML tells ``vnf`` from ``vNF``, but ``from_xml`` does so only in a case-sensitive session. Such
+    elements and attributes are therefore renamed first, which makes them unknown like any other.
+    """
+    fields = sorted(set(_fields(ROOT_ELEMENT, root)))
+    elements = "|".join(name for _, name in fields if not name.startswith("_"))
+    end = r"(?=[\s/>])"
+    tags = rf"/?+{_PREFIX}(?!(?:{elements}){end})(?i:{elements}){end}"
+    attributes = (
+        rf"{_PREFIX}{owner}(?:{_ATTRIBUTE})*?\s++{_PREFIX}(?!{name[1:]})(?i:{name[1:]})(?=\s*+=)"
+        for owner, name in fields
+        if name.startswith("_")
+    )
+    return f"<(?:{'|'.join([tags, *attributes])}){_OUTSIDE_CDATA}"
+
+
+def _fields(owner: str, kind: DataType) -> Iterator[tuple[str, str]]:
+    """Each field below an element, with the name of the element that holds it."""
+    if isinstance(kind, ArrayType):
+        kind = kind.elementType
+    for field in kind if isinstance(kind, StructType) else ():
+        yield owner, field.name
+        yield from _fields(field.name, field.dataType)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyvolt.audits.source import replacement_chains
 from tallyvolt.layout import LANDING_SCHEMA
+from tallyvolt.operators import joins
 from tallyvolt.operators.frames import literal_frame, spread
 from tallyvolt.operators.joins import lookup, pair_up
 from tallyvolt.operators.ordered import (
@@ -24,6 +25,7 @@ from tallyvolt.operators.ordered import (
 )
 from tallyvolt.operators.xml import parse_archives
 from tallyvolt.queries import checks, figures, intake, steps
+from tallyvolt.sources.snapshot import Snapshot
 from tests import brute_force, samples
 from tests.compare import assert_rows
 
@@ -122,6 +124,31 @@ def test_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, monkeypatch):
     assert_rows(pair_up(left, right, ["key"]), [(1, a, b) for a in range(60) for b in range(50)])
 
 
+@pytest.mark.parametrize(("documents", "receipts"), [(3_000, 3_000), (40_000, 200)])
+def test_key_that_is_hot_in_its_pairs_is_spread_from_a_single_split(spark, documents, receipts):
+    def side(copies, name):
+        key = F.greatest(F.col("id") - copies + 1, F.lit(0))
+        return spark.range(copies + 20_000, numPartitions=1).select(key.alias("key"), F.lit(name))
+
+    sizes = sizes_by_task(pair_up(side(documents, "left"), side(receipts, "right"), ["key"]))
+    assert sum(sizes) == documents * receipts + 20_000
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_rows_are_dealt_alike_in_whatever_order_they_arrive(spark):
+    rows = spark.range(500, numPartitions=1).select((F.col("id") % 50).alias("value"))
+    first, again = (joins._numbered(rows.sortWithinPartitions(it)) for it in ("value", -rows.value))
+    assert_rows(first, again.collect())
+
+
+def test_archives_in_a_table_are_scanned_and_unpacked_once(spark, small_tables, capsys):
+    def parsed(spark, folder):
+        return parse_archives(Snapshot(spark, folder).landing_files())
+
+    physical = plan(spark, parsed, small_tables, capsys)
+    assert physical.count("FileScan") == physical.count("MapInArrow") == 1
+
+
 POSITIONS = st.builds(lshift, st.integers(-8, 7), st.sampled_from([0, 17, 40, 60]))
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyvolt.functions.control import sanitize_error
 from tallyvolt.functions.values import parse_amount, parse_key
-from tallyvolt.layout import AMOUNTS, KEY
-from tallyvolt.operators.conform import conform_documents, unsound
+from tallyvolt.layout import AMOUNTS, KEY, SOURCE_SCHEMA
+from tallyvolt.operators.conform import conform_documents, conform_source, unsound
 from tallyvolt.operators.flatten import (
     MissingKeyColumn,
     flatten_to_fields,
@@ -94,6 +94,30 @@ def test_notation_does_not_change_what_xml_says(spark):
     assert parsed_values(spark, spellings) == dict.fromkeys(spellings, (False, "007", "1,50"))
 
 
+def test_names_that_differ_in_case_are_unknown(spark):
+    plain = samples.valued_xml("007", "1.00")
+    quoted = '<vnf> <doc nsu="1">'
+    expected = {
+        plain.replace("</vNF>", "</vNF><vnf>9.00</vnf><x:VNF xmlns:x='u'/>"): ("007", "1.00"),
+        plain.replace("total>", "Total>"): ("007", None),
+        plain.replace('NSU="007"', "a='nsu=' NSU='007' nsu='8'"): ("007", "1.00"),
+        plain.replace("NSU=", "nsu="): (None, "1.00"),
+        plain.replace("1.00", f"<![CDATA[{quoted}]]>"): ("007", quoted),
+    }
+    assert parsed_values(spark, expected) == {text: (False, *it) for text, it in expected.items()}
+
+
+def test_xml_that_cannot_be_read_safely_has_a_reason_of_its_own(spark):
+    plain = samples.valued_xml(1, "1.00")
+    texts = {
+        1: plain.replace("1.00", "1.00<z/>"),
+        2: '<!DOCTYPE doc [<!ENTITY e "1.00">]>' + plain.replace("1.00", "&e;"),
+    }
+    source = samples.frame(spark, SOURCE_SCHEMA, ({"nsu": k, "xml_text": texts[k]} for k in texts))
+    reasons = unsound(conform_source(source)).select(KEY, "reason")
+    assert_rows(reasons, [(1, "vlr_tot_nfe: nested_element"), (2, "dtd_entity")])
+
+
 def test_malformed_xml_gives_nothing_even_where_it_begins_well(spark):
     # Made-up damage of every kind.
     good = samples.valued_xml(7)
