@@ -18,14 +18,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyvolt import runs
 from tallyvolt.functions.control import allows_start
-from tallyvolt.layout import CONTROL_SCHEMA, KEY, REMOVAL_SCHEMA, SOURCE_SCHEMA
+from tallyvolt.layout import CONTROL_SCHEMA, SOURCE_SCHEMA
 from tallyvolt.operators.control import latest_run, resolve_scope
 from tallyvolt.operators.frames import cast_to, in_lower_case
-from tallyvolt.operators.scopes import KeyRange
+from tallyvolt.operators.scopes import KeyRange, Scope
 from tallyvolt.plans import export, extract, load, maintenance, migrate, stage
 from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.queries import checks, figures, intake, loads, run_control, steps, upkeep
@@ -35,9 +34,9 @@ from tallyvolt.sources.landing import ARCHIVE_PATTERN
 from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage.bucketed import BucketedTable
-from tallyvolt.storage.control_log import ControlLog
+from tallyvolt.storage.control_log import ControlLog, ControlTable, RunControl
 from tallyvolt.storage.target import Target
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.warehouse import ListedKeys, WarehouseTable
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], Iterable[dict]]
@@ -74,17 +73,18 @@ def _staging(spark: SparkSession, args: Arguments) -> StagingArea:
     return StagingArea(spark, args.staging, ModeFolders(dict(args.mode_folder)))
 
 
-def _control(spark: SparkSession, args: Arguments) -> ControlLog:
+def _control(spark: SparkSession, args: Arguments) -> RunControl:
+    if args.control_table:
+        return ControlTable(spark, _database(spark, WAREHOUSE_SETTINGS), args.control_table)
     earlier = None
     if args.earlier_control:
         earlier = cast_to(in_lower_case(spark.read.parquet(args.earlier_control)), CONTROL_SCHEMA)
     return ControlLog(spark, args.control, earlier)
 
 
-def _removal_list(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _removal_list(spark: SparkSession, args: Arguments) -> DataFrame | Scope | None:
     if args.removal_table:
-        schema = StructType([REMOVAL_SCHEMA[KEY]])
-        return _database(spark, WAREHOUSE_SETTINGS).read(spark, args.removal_table, schema, KEY)
+        return ListedKeys(_database(spark, WAREHOUSE_SETTINGS), args.removal_table)
     return in_lower_case(spark.read.parquet(args.removal_list)) if args.removal_list else None
 
 
@@ -95,10 +95,8 @@ def _extract(spark: SparkSession, args: Arguments) -> Iterable[dict]:
 
 
 def _stage(spark: SparkSession, args: Arguments) -> Iterable[dict]:
-    """Parse a mode's tar files into staged documents."""
-    staging = _staging(spark, args)
-    files = staging.landing.files(args.mode)
-    staged = stage.stage_archives(files, staging, args.reports, args.mode)
+    """Parse the tar files of a mode that are not loaded yet into staged documents."""
+    staged = stage.stage_pending(_staging(spark, args), args.reports, args.mode)
     yield {"documents": staged.count(), "malformed": staged.where("malformed").count()}
 
 
@@ -178,8 +176,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> Iterable[dict]:
 
 def _export(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Publish the totals as a ledger with one folder per month."""
-    ledger = export.export_monthly_ledger(_target(spark, args).read(), args.out)
-    return ({"folder": folder} for folder in ledger.folders(ledger.version()))
+    export.export_monthly_ledger(_target(spark, args).read(), args.out)
+    return ({"folder": folder} for folder in export.month_folders(spark, args.out))
 
 
 def _folders(spark: SparkSession, args: Arguments) -> Iterable[dict]:
@@ -237,7 +235,9 @@ def _reports_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _control_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--control", required=True, help="folder of the control log")
+    group = parser.add_mutually_exclusive_group(required=True)
+    group.add_argument("--control", help="folder of the control log")
+    group.add_argument("--control-table", help="control table in the warehouse")
     parser.add_argument("--earlier-control", help="Parquet events that the log follows on from")
     parser.add_argument("--routine", type=int, default=runs.TOTALS_ROUTINE)
 

@@ -55,7 +55,7 @@ class Request:
     hi: int | None
 
     def scope(
-        self, first: datetime | None, last: datetime | None, removal_ids: DataFrame | None
+        self, first: datetime | None, last: datetime | None, removal_ids: DataFrame | Scope | None
     ) -> Scope:
         """The scope to delete, given the batch's span of receipt times and the removal list."""
         if self.kind == runs.KEY_RANGE:
@@ -63,7 +63,7 @@ class Request:
         if self.kind == runs.TIME_RANGE:
             return time_scope(first, last)
         if self.kind == runs.ID_LIST:
-            return IdList(removal_ids)
+            return removal_ids if isinstance(removal_ids, Scope) else IdList(removal_ids)
         return NoScope()
 
 

@@ -34,6 +34,10 @@ class Scope(ABC):
         """Whether any key from ``first_key`` to ``last_key`` could be in scope."""
         return True
 
+    def may_reach_times(self, span: tuple[datetime, datetime] | None) -> bool:
+        """Whether rows with receipt times in this span, or without any, could be in scope."""
+        return True
+
 
 class _Condition(Scope):
     @abstractmethod
@@ -94,6 +98,12 @@ class TimeRange(_Condition):
         time = F.col(self.column)
         return time.isNotNull() & time.between(clock_time(self.first), clock_time(self.last))
 
+    def may_reach_times(self, span: tuple[datetime, datetime] | None) -> bool:
+        if self.column != RECEIVED_AT:
+            return True
+        first, last = (time.replace(tzinfo=None) for time in (self.first, self.last))
+        return span is not None and span[0] <= last and first <= span[1]
+
 
 @dataclass(frozen=True, eq=False)
 class IdList(Scope):

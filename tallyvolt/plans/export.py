@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvolt.functions.times import month_name, or_unknown
 from tallyvolt.functions.values import amount_names
 from tallyvolt.layout import AMOUNTS, KEY, RECEIVED_AT
 from tallyvolt.operators.frames import gathered_by
-from tallyvolt.storage.versioned import VersionedTable
+from tallyvolt.storage.files import Files, escape_glob
+from tallyvolt.storage.workspace import unique_name
 
 MONTH = "receipt_month"
 
@@ -25,8 +26,35 @@ def monthly_ledger(totals: DataFrame) -> DataFrame:
     return ledger.where(F.col("amount") != 0)
 
 
-def export_monthly_ledger(totals: DataFrame, path: str) -> VersionedTable:
-    """Write the ledger in one folder per month. It replaces an earlier export all at once."""
-    ledger = VersionedTable(totals.sparkSession, path, MONTH)
-    ledger.publish(monthly_ledger(totals))
-    return ledger
+def export_monthly_ledger(totals: DataFrame, path: str) -> DataFrame:
+    """Publish the ledger as ``<path>/receipt_month=<month>`` and return it as read from there.
+
+    The new months are written aside and then renamed into place, one by one; repeating an export
+    that was stopped meanwhile completes it. Earlier months are not deleted but moved below
+    ``<path>/_replaced``, which Parquet readers pass over. Run one export per path at a time.
+    """
+    spark, ledger = totals.sparkSession, monthly_ledger(totals)
+    files, name = Files(spark, path), unique_name()
+    draft, replaced = f"{path}/_draft-{name}", f"{path}/_replaced/{name}"
+    try:
+        ledger.write.partitionBy(MONTH).parquet(draft)
+        old, new = (set(_month_folders(files, folder)) for folder in (path, draft))
+        if old:
+            files.make_folder(replaced)
+        for month in sorted(old | new):
+            if month in old:
+                files.move(f"{path}/{month}", f"{replaced}/{month}")
+            if month in new:
+                files.move(f"{draft}/{month}", f"{path}/{month}")
+    finally:
+        files.remove_own(draft)
+    return spark.read.schema(ledger.schema).parquet(escape_glob(path)).select(*ledger.columns)
+
+
+def month_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the ledger that was last exported to a path."""
+    return [f"{path}/{name}" for name in _month_folders(Files(spark, path), path)]
+
+
+def _month_folders(files: Files, folder: str) -> list[str]:
+    return [name for name in files.names(folder) if name.startswith(f"{MONTH}=")]

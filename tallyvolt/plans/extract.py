@@ -33,8 +33,9 @@ def extract_to_archives(
 ) -> ExtractReport:
     """Land every source document that has XML, and write a receipt for every source row.
 
-    The source is read once. Keys that the mode has already are passed over, so a second run adds
-    only what is new, or what a stopped run left out. An archive gets its ``.tar`` name only when it
+    The source is read once. Keys that are waiting already are passed over, so a second run adds
+    only what is new, or what a stopped run left out. Keys of archives that have been loaded are
+    packed again, since the next load replaces them. An archive gets its ``.tar`` name only when it
     is complete and its receipts are in place. Run one extraction per mode at a time.
     """
     files = Files(staging.spark, staging.root)
@@ -56,8 +57,8 @@ def extract_to_archives(
 
 
 def landed_members(staging: StagingArea, mode: str, with_content: bool = True) -> DataFrame:
-    """The XML members of the mode's archives, each with the ``nsu`` that its name gives."""
-    entries = unpack_archives(staging.landing.files(mode), with_content)
+    """The XML members of the mode's pending archives, each with the ``nsu`` that its name gives."""
+    entries = unpack_archives(staging.archive_lists.pending(mode), with_content)
     return members(entries).withColumn("nsu", member_key())
 
 
@@ -85,6 +86,5 @@ def _write_receipts(packed: DataFrame, staging: StagingArea, mode: str, draft: s
         receipts.write.parquet(draft)
         files, folder = Files(staging.spark, draft), staging.unused_receipts_folder(mode)
         files.make_folder(folder.rpartition("/")[0])
-        if not files.rename(draft, folder):
-            raise OSError(f"could not move the receipts to {folder}")
+        files.move(draft, folder)
     return count

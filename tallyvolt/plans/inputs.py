@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.batch import in_mode
+from tallyvolt.operators.scopes import Scope
 from tallyvolt.sources.landing import ARCHIVE_PATTERN
 from tallyvolt.sources.snapshot import Snapshot
 from tallyvolt.sources.staging import StagingArea
@@ -30,8 +31,11 @@ class LoadInputs(Protocol):
     def receipts(self, mode: str) -> DataFrame:
         """The rows of all receipt folders."""
 
-    def removal_ids(self, mode: str) -> DataFrame:
-        """The keys to delete, in a column ``id_nf3e``."""
+    def removal_ids(self, mode: str) -> DataFrame | Scope:
+        """The keys to delete, in a column ``id_nf3e``, or a scope that knows them."""
+
+    def mark_loaded(self, mode: str) -> None:
+        """Note that the files or documents last given out for the mode are in the target now."""
 
 
 @dataclass(frozen=True)
@@ -42,27 +46,34 @@ class FolderInputs:
     """
 
     staging: StagingArea
-    removal_list: DataFrame | None = None
+    removal_list: DataFrame | Scope | None = None
     waiting_pattern: str = ARCHIVE_PATTERN
+    _lists_given_out: dict[str, str | None] = field(default_factory=dict, repr=False)
 
     def has_archives(self, mode: str) -> bool:
         return self.staging.landing.has_archives(mode, self.waiting_pattern)
 
     def landing_files(self, mode: str) -> DataFrame:
-        return self.staging.landing.files(mode)
+        self._lists_given_out[mode], files = self.staging.archive_lists.take_pending(mode)
+        return files
 
     def documents(self, mode: str) -> DataFrame:
-        return self.staging.scan_documents(mode)
+        documents, self._lists_given_out[mode] = self.staging.documents_with_list(mode)
+        return documents
 
     def receipts(self, mode: str) -> DataFrame:
         return self.staging.scan_receipts(mode)
 
-    def removal_ids(self, mode: str) -> DataFrame:
+    def removal_ids(self, mode: str) -> DataFrame | Scope:
         if self.removal_list is None:
             raise ValueError(f"mode {mode} needs a removal list")
-        has_modes = MODE in self.removal_list.columns
+        has_modes = isinstance(self.removal_list, DataFrame) and MODE in self.removal_list.columns
         return in_mode(self.removal_list, mode) if has_modes else self.removal_list
 
+    def mark_loaded(self, mode: str) -> None:
+        if name := self._lists_given_out.pop(mode, None):
+            self.staging.archive_lists.mark_loaded(mode, name)
+
 
 @dataclass(frozen=True)
 class SnapshotInputs:
@@ -84,3 +95,6 @@ class SnapshotInputs:
 
     def removal_ids(self, mode: str) -> DataFrame:
         return in_mode(self.snapshot.removal_ids(), mode)
+
+    def mark_loaded(self, mode: str) -> None:
+        """A snapshot is only read."""

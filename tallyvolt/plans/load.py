@@ -19,7 +19,7 @@ from datetime import datetime
 from functools import partial
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvolt import runs
@@ -32,7 +32,7 @@ from tallyvolt.operators.xml import parse_archives
 from tallyvolt.plans.inputs import LoadInputs
 from tallyvolt.plans.parallel import results_of, together
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE, RunFolder
-from tallyvolt.storage.control_log import ControlLog
+from tallyvolt.storage.control_log import RunControl
 from tallyvolt.storage.target import ReloadCounts, Target, WriteMark
 from tallyvolt.storage.workspace import Scratch, scratch
 
@@ -83,7 +83,7 @@ class LoadJob:
     spark: SparkSession
     inputs: LoadInputs
     target: Target
-    control: ControlLog
+    control: RunControl
     reports: str
     strict: bool = False
     from_archives: bool = False
@@ -157,7 +157,14 @@ class LoadJob:
                 yield partial(_logged, prepared.report)
             else:
                 with self.target.begin_reload(prepared.batch, prepared.scope) as pending:
-                    yield lambda: _finished(prepared.report, pending.commit(mark))
+                    yield lambda: self._finished(prepared.report, pending.commit(mark))
+
+    def _finished(self, report: LoadReport, counts: ReloadCounts) -> LoadReport:
+        if not counts.inserted:
+            return _logged(replace(report, outcome=ALREADY_LOADED))
+        self.inputs.mark_loaded(report.mode)
+        changes = {"deleted": counts.deleted, "inserted": counts.inserted}
+        return _logged(replace(report, outcome=LOADED, **changes))
 
     def _prepare(
         self, mode: str, load_time: datetime | None, folder: RunFolder, work: Scratch
@@ -169,20 +176,20 @@ class LoadJob:
             return _Prepared(LoadReport(mode, KEYS_REJECTED))
 
         documents, receipts = self._documents(mode, folder, work), self.inputs.receipts(mode)
-        conformed = conform_documents(documents)
+        conformed = work.keep(conform_documents(documents))
         taken = conformed.where(F.col(KEY).isNotNull()) if self.strict else sound(conformed)
 
+        figures = Observation()
+
         def write_batch() -> DataFrame:
-            joined = join_receipts(taken, receipts, documents)
-            return work.keep(as_totals(joined, load_time, "is_sound"))
+            totals = as_totals(join_receipts(taken, receipts), load_time, "is_sound")
+            return work.keep(totals.observe(figures, *_batch_figures()))
 
         def set_unsound_aside() -> int:
             return 0 if self.strict else folder.warn_of(SET_ASIDE, unsound(conformed))
 
         batch, set_aside = together(self.spark, write_batch, set_unsound_aside)
-        rows, bad_rows, first, last = batch.agg(
-            F.count("*"), F.count_if(~F.col("is_sound")), F.min(RECEIVED_AT), F.max(RECEIVED_AT)
-        ).first()
+        rows, bad_rows, first, last = _read_figures(figures)
 
         report = LoadReport(mode, EMPTY, set_aside=set_aside, folder=folder.path)
         if not rows:
@@ -204,11 +211,20 @@ class LoadJob:
         return members(parsed)
 
 
-def _finished(report: LoadReport, counts: ReloadCounts) -> LoadReport:
-    outcome = LOADED if counts.inserted else ALREADY_LOADED
-    return _logged(
-        replace(report, outcome=outcome, deleted=counts.deleted, inserted=counts.inserted)
-    )
+def _batch_figures() -> list[Column]:
+    """Taken while the batch is written. Times travel as text, which no time zone can shift."""
+    return [
+        F.count("*").alias("rows"),
+        F.count_if(~F.col("is_sound")).alias("bad_rows"),
+        F.min(RECEIVED_AT).cast("string").alias("first"),
+        F.max(RECEIVED_AT).cast("string").alias("last"),
+    ]
+
+
+def _read_figures(figures: Observation) -> tuple[int, int, datetime | None, datetime | None]:
+    found = figures.get
+    times = (found[name] and datetime.fromisoformat(found[name]) for name in ("first", "last"))
+    return found["rows"], found["bad_rows"], *times
 
 
 def _logged(report: LoadReport) -> LoadReport:

@@ -20,7 +20,7 @@ from tallyvolt.operators.ordered import keys_at_ranks
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans.parallel import together
 from tallyvolt.plans.reporting import SET_ASIDE, RunFolder
-from tallyvolt.storage.control_log import ControlLog
+from tallyvolt.storage.control_log import RunControl
 from tallyvolt.storage.target import Target
 from tallyvolt.storage.workspace import scratch
 
@@ -53,12 +53,21 @@ def migrate(
     reports: str,
     load_time: datetime | None = None,
 ) -> MigrationReport:
-    """Make the target hold one typed row per sound source document, and account for the rest."""
-    folder = RunFolder(source.sparkSession, reports, "migrate_source")
-    set_aside, _ = _parse_and_store(source, target.replace_all, folder, load_time)
-    report = MigrationReport(source.count(), target.read().count(), set_aside, folder.path)
-    if report.loaded + report.set_aside != report.source_rows:
-        raise CountMismatch(f"rows were lost or added: {report}")
+    """Make the target hold one typed row per sound source document, and account for the rest.
+
+    The counts are compared before the target is touched, so a mismatch leaves it as it was.
+    """
+    spark = source.sparkSession
+    folder = RunFolder(spark, reports, "migrate_source")
+    with scratch(spark) as work:
+        conformed = work.keep(conform_source(spread(source)))
+        totals = as_totals(sound(conformed), load_time)
+        set_aside = partial(folder.warn_of, SET_ASIDE, unsound(conformed))
+        counts = together(spark, source.count, totals.count, set_aside)
+        report = MigrationReport(*counts, folder.path)
+        if report.loaded + report.set_aside != report.source_rows:
+            raise CountMismatch(f"rows were lost or added: {report}")
+        target.replace_all(totals)
     log.info("%s", report)
     return report
 
@@ -78,7 +87,7 @@ class SliceReport:
 def catch_up(
     read_source: Callable[[KeyRange], DataFrame],
     target: Target,
-    control: ControlLog,
+    control: RunControl,
     reports: str,
     first_mark: int,
     slices: int,

@@ -8,10 +8,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyvolt import runs
-from tallyvolt.storage.control_log import ControlLog
+from tallyvolt.storage.control_log import RunControl
 from tallyvolt.storage.files import Files
 from tallyvolt.storage.workspace import unique_name, write_and_read
 
@@ -36,13 +37,15 @@ class RunFolder:
 
     def warn_of(self, name: str, rows: DataFrame) -> int:
         """Store a list of things that need attention, log its length, and return that."""
-        count = self.keep(name, rows).count()
+        counter = Observation()
+        self.keep(name, rows.observe(counter, F.count("*").alias("rows")))
+        count = counter.get["rows"]
         if count:
             log.warning("%s: %d rows in %s/%s", self.job, count, self.path, name)
         return count
 
     @contextmanager
-    def failures_recorded(self, control: ControlLog, routine: int, mode: str) -> Iterator[None]:
+    def failures_recorded(self, control: RunControl, routine: int, mode: str) -> Iterator[None]:
         """If the block raises, write a log and a control event, then let the same error go on.
 
         The two are tried independently, and neither can hide the error by failing itself.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyvolt import runs
-from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
 from tallyvolt.operators.batch import in_mode
 from tallyvolt.operators.frames import spread
@@ -14,18 +13,26 @@ from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, RunFolder
 from tallyvolt.sources.staging import StagingArea
 
 
+def stage_pending(staging: StagingArea, reports: str, mode: str) -> DataFrame:
+    """``stage_archives`` for the mode's landed archives that have not been loaded yet."""
+    archive_list, files = staging.archive_lists.take_pending(runs.require_known(mode))
+    return stage_archives(files, staging, reports, mode, archive_list)
+
+
 def stage_archives(
-    landing: DataFrame, staging: StagingArea, reports: str, mode: str | None = None
+    landing: DataFrame,
+    staging: StagingArea,
+    reports: str,
+    mode: str | None = None,
+    archive_list: str | None = None,
 ) -> DataFrame:
     """Parse the archives of one mode, or of all, in place of what an earlier run staged.
 
     Malformed members are staged too, marked and with their raw bytes, and damaged archives are
     listed below ``reports``. Returns the documents.
     """
-    replacing = None if mode is None else {f"{MODE}={runs.require_known(mode)}"}
-    files = landing if mode is None else in_mode(landing, mode)
-    entries = parse_archives(files)
-    staged = staging.published.read(staging.published.publish(entries, replacing), replacing)
+    files = landing if mode is None else in_mode(landing, runs.require_known(mode))
+    staged = staging.publish(parse_archives(files), mode, archive_list)
     folder = RunFolder(staging.spark, reports, "stage_archives", mode)
     folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(staged))
     return members(staged)

@@ -47,4 +47,4 @@ def export_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of single amounts, as read back from its monthly folders."""
     rehearsal = Rehearsal(spark, data_dir)
     path = f"{rehearsal.folder}/ledger"
-    return export.export_monthly_ledger(rehearsal.snapshot.tax_totals(), path).read()
+    return export.export_monthly_ledger(rehearsal.snapshot.tax_totals(), path)

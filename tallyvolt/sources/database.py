@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
 from datetime import datetime
 from itertools import pairwise
+from math import ceil
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,18 @@ from pyspark.sql.types import StructType
 from tallyvolt.layout import SOURCE_SCHEMA
 from tallyvolt.operators.frames import cast_to, in_lower_case, literal_frame
 from tallyvolt.operators.scopes import KeyRange
-from tallyvolt.storage.files import Files
+from tallyvolt.storage.files import Files, escape_glob
 from tallyvolt.storage.workspace import new_folder, runs_in_one_process, unique_name
 
 SOURCE_SETTINGS = "spark.tallyvolt.source"
 WAREHOUSE_SETTINGS = "spark.tallyvolt.warehouse"
 
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
-# The SQLSTATE class of statements that name an object which is not there.
-_UNKNOWN_OBJECT = "42"
+# The SQLSTATEs by which Derby, PostgreSQL, Vertica, Db2, ODBC-style drivers and SQL Server say that
+# a table or its schema is not there, and Oracle's own code for it. Others of class 42 mean other
+# things, such as a missing permission.
+_UNKNOWN_TABLE_STATES = {"42X05", "42Y07", "42P01", "3F000", "42V01", "42704", "42S02", "S0002"}
+_ORACLE_UNKNOWN_TABLE = ("42000", 942)
 
 
 def identifier(name: str) -> str:
@@ -77,14 +81,15 @@ class Transaction:
 class Database:
     """Address, credentials and limits of a database. Timeouts are in its JDBC library's unit.
 
-    ``connections`` is the most that one read or write opens at a time. A ``query_timeout`` is in
-    seconds, and 0 means none.
+    ``connections`` is the most that one read or write opens at a time, and ``range_rows`` about the
+    most that one task reads. A ``query_timeout`` is in seconds, and 0 means none.
     """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    range_rows: int = 1_000_000
     batch_size: int = 10_000
     fetch_size: int = 10_000
     connect_timeout: int | None = None
@@ -169,7 +174,8 @@ class Database:
             with self.transaction(spark) as transaction:
                 transaction.value(f"SELECT 1 FROM {identifier(table)} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if str(error.java_exception.getSQLState()).startswith(_UNKNOWN_OBJECT):
+            state, code = error.java_exception.getSQLState(), error.java_exception.getErrorCode()
+            if state in _UNKNOWN_TABLE_STATES or (state, code) == _ORACLE_UNKNOWN_TABLE:
                 return False
             raise
         return True
@@ -196,30 +202,42 @@ class Database:
         """A table's rows, or those of a key range, shared evenly among the connections.
 
         Keys are seldom spread evenly, so a first pass over the key column alone finds its
-        quantiles. Each connection then reads the keys between two of them.
+        quantiles. Each task then reads the keys between two of them. Where that makes more ranges
+        than connections, they are copied to the shared folder, as many at a time as are allowed.
         """
         table, key = identifier(table), identifier(key)
         within = f"{key} > {int(keys.lo)} AND {key} <= {int(keys.hi)}" if keys else "1 = 1"
         with self.transaction(spark) as transaction:
             low = transaction.value(f"SELECT MIN({key}) FROM {table} WHERE {within}")
             high = transaction.value(f"SELECT MAX({key}) FROM {table} WHERE {within}")
+            count = transaction.value(f"SELECT COUNT(*) FROM {table} WHERE {within}")
         if low is None:
             return literal_frame(spark, [], schema)
 
-        def cut_at(cuts: list[int]) -> DataFrame:
+        def ranges_at(cuts: list[int]) -> list[str]:
             edges = sorted({cut for cut in cuts if low <= cut < high} | {high})
-            parts = [f"{key} >= {low} AND {key} <= {edges[0]}"]
-            parts += [f"{key} > {lo} AND {key} <= {hi}" for lo, hi in pairwise(edges)]
+            later = (f"{key} > {lo} AND {key} <= {hi}" for lo, hi in pairwise(edges))
+            return [f"{key} >= {low} AND {key} <= {edges[0]}", *later]
+
+        def rows_of(ranges: list[str]) -> DataFrame:
             options = self.spark_options()
-            rows = spark.read.jdbc(self.url, table, predicates=parts, properties=options)
+            rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
             return cast_to(in_lower_case(rows), schema)
 
-        if self.connections == 1:
-            return cut_at([])
+        tasks = max(self.connections, ceil(count / self.range_rows))
+        if tasks == 1:
+            return rows_of(ranges_at([]))
         steps = range(1, self.connections)
-        even = cut_at([low + (high - low) * step // self.connections for step in steps])
-        shares = [step / self.connections for step in steps]
-        return cut_at(even.agg(F.percentile_approx(key, shares)).first()[0] or [])
+        even = rows_of(ranges_at([low + (high - low) * step // self.connections for step in steps]))
+        shares = [step / tasks for step in range(1, tasks)]
+        quantiles = F.percentile_approx(key, shares, max(10_000, 10 * tasks))
+        ranges = ranges_at(even.agg(quantiles).first()[0] or [])
+        if len(ranges) <= self.connections:
+            return rows_of(ranges)
+        copy = new_folder(spark, "database-rows")
+        for first in range(0, len(ranges), self.connections):
+            rows_of(ranges[first : first + self.connections]).write.mode("append").parquet(copy)
+        return spark.read.schema(schema).parquet(escape_glob(copy))
 
 
 def extract_source(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvolt.layout import LANDING_SCHEMA, MODE
+from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import ARCHIVE_SUFFIX, file_length, is_archive
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.sources.arrivals import arrival_options
@@ -34,16 +36,30 @@ class LandingArea:
         """Whether a file with such a name is waiting, be it empty or damaged."""
         return Files(self.spark, self.root).any_match(f"{escape_glob(self.folder(mode))}/{pattern}")
 
-    def files(self, mode: str | None = None) -> DataFrame:
+    def files(self, mode: str | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The files of one mode or of all, with their path below the root and their time in UTC.
 
-        Spark's file reader passes over files of no length.
+        If ``only`` names some of those paths, no other file is listed or opened.
         """
         folder = self.root if mode is None else self.folder(mode)
-        if not Files(self.spark, folder).exists(folder):
-            return literal_frame(self.spark, [], LANDING_SCHEMA).withColumn("length", F.lit(0))
+        paths = [folder] if only is None else [f"{self.root}/{path}" for path in only]
+        if not (paths and Files(self.spark, folder).exists(folder)):
+            return self._as_landing_files(literal_frame(self.spark, [], _BINARY_FILE))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return self._as_landing_files(reader.load(escape_glob(folder)))
+        found = reader.load([escape_glob(path) for path in paths])
+        return self._as_landing_files(self._with_empty_files(found))
+
+    def _with_empty_files(self, found: DataFrame) -> DataFrame:
+        """Spark lists files of no length but gives no rows for them."""
+        listed = found.inputFiles()
+        if len(listed) == found.count():
+            return found
+        files = Files(self.spark, self.root)
+        read = {row.path for row in found.select("path").toLocalIterator()}
+        paths = (uri.replace(":///", ":/", 1) for uri in map(unquote, listed))
+        empty = [(path, files.modified_at(path)) for path in paths if path not in read]
+        rows = literal_frame(self.spark, empty, "path string, millis long")
+        return found.union(rows.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b"")))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The archives of all modes as they land, however old their modification time is."""

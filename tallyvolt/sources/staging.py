@@ -6,10 +6,14 @@
     DF_XML_NF3E/               documents of all modes, as the parsing stage publishes them
     <mode>/DF_XML_NF3E/        or plain Parquet documents, where another tool stages the mode
     <mode>/DF_ID_NF3E*/        receipts, in any number of folders
+    Archive_Lists/             which archives have been loaded
+
+Where a mode has documents in both places, the newer ones count.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -22,16 +26,18 @@ from tallyvolt.operators.archives import members
 from tallyvolt.operators.batch import in_mode
 from tallyvolt.operators.flatten import key_text
 from tallyvolt.operators.frames import cast_to, in_lower_case
+from tallyvolt.sources.archive_lists import ArchiveLists
 from tallyvolt.sources.landing import LandingArea
 from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.storage.files import Files, escape_glob
-from tallyvolt.storage.versioned import VersionedTable
+from tallyvolt.storage.versioned import Version, VersionedTable
 
 # The folder names that the stages before and after this one agree on.
 LANDING_FOLDER = "TAR_Files"
 DOCUMENTS_FOLDER = "DF_XML_NF3E"
 RECEIPTS_PREFIX = "DF_ID_NF3E"
 
+ARCHIVE_LISTS_FOLDER = "Archive_Lists"
 RECEIPT_FILE_SCHEMA = StructType(RECEIPTS_SCHEMA.fields[:3])
 
 
@@ -52,6 +58,16 @@ class StagingArea:
         """What the parsing stage made of the archives, in one folder per mode."""
         return VersionedTable(self.spark, f"{self.root}/{DOCUMENTS_FOLDER}", MODE)
 
+    @property
+    def archive_lists(self) -> ArchiveLists:
+        return ArchiveLists(self.landing, f"{self.root}/{ARCHIVE_LISTS_FOLDER}")
+
+    def publish(self, entries: DataFrame, mode: str | None, archive_list: str | None) -> DataFrame:
+        """Put parsed entries in place of a mode's, or of all, and return them as stored."""
+        replacing = None if mode is None else {f"{MODE}={mode}"}
+        note = {_note_name(mode): {"at": time.time_ns() // 10**6, "list": archive_list}}
+        return self.published.read(self.published.publish(entries, replacing, note), replacing)
+
     def documents_folder(self, mode: str) -> str:
         """Where another tool stages the mode's documents as plain Parquet."""
         return f"{self.root}/{self.mode_folders.of(mode)}/{DOCUMENTS_FOLDER}"
@@ -67,9 +83,19 @@ class StagingArea:
 
     def scan_documents(self, mode: str) -> DataFrame:
         """The mode's nested documents. Fields that only newer files have are null in older ones."""
+        return self.documents_with_list(mode)[0]
+
+    def documents_with_list(self, mode: str) -> tuple[DataFrame, str | None]:
+        """``scan_documents``, and the name of the list of archives that they came from, if any."""
         folder = self.documents_folder(mode)
-        if not Files(self.spark, folder).exists(folder) and self.published.exists():
-            return in_mode(members(self.published.read()), mode)
+        if self.published.exists():
+            files, version = Files(self.spark, folder), self.published.version()
+            note = _last_note(version, mode)
+            if not files.exists(folder) or note["at"] > files.newest_entry_at(folder):
+                return in_mode(members(self.published.read(version)), mode), note["list"]
+        return self._plain_documents(folder, mode), None
+
+    def _plain_documents(self, folder: str, mode: str) -> DataFrame:
         reader = self.spark.read.option("mergeSchema", "true")
         documents = in_lower_case(reader.parquet(escape_glob(folder)))
         tree = [TREE] if TREE in documents.columns else []
@@ -107,3 +133,13 @@ class StagingArea:
     def _receipts_pattern(self, mode: str | None) -> str:
         folder = "*" if mode is None else escape_glob(self.mode_folders.of(mode))
         return f"{escape_glob(self.root)}/{folder}/{RECEIPTS_PREFIX}*"
+
+
+def _note_name(mode: str | None) -> str:
+    return "staged all modes" if mode is None else f"staged mode {mode}"
+
+
+def _last_note(version: Version, mode: str) -> dict:
+    """When the mode was last published, and from which list; at time 0 if it never was."""
+    notes = (version.properties.get(_note_name(it)) for it in (mode, None))
+    return max(filter(None, notes), key=lambda note: note["at"], default={"at": 0, "list": None})

@@ -1,15 +1,21 @@
-"""A stored table cut into buckets of consecutive keys, so that a reload rewrites only a few."""
+"""A stored table cut into buckets of consecutive keys, so that a reload rewrites only a few.
+
+Where rows have a receipt time, each version also notes a span that holds all times of each bucket,
+so that a reload by time opens only the buckets that it can reach.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyvolt.layout import KEY
-from tallyvolt.operators.frames import cast_to, gathered_by, stack
+from tallyvolt.layout import KEY, RECEIVED_AT
+from tallyvolt.operators.frames import cast_to, gathered_by, literal_frame, stack
 from tallyvolt.operators.scopes import IdList, Scope
 from tallyvolt.storage.target import MissingKey, ReloadCounts, Target, WriteMark
 from tallyvolt.storage.versioned import CommitConflict, Version, VersionedTable, Write
@@ -20,6 +26,10 @@ ROWS_PER_BUCKET = 5_000_000
 MIN_BUCKETS = 8
 COMMIT_ATTEMPTS = 20
 
+# By bucket folder, the first and last receipt time as text; none if its rows have no times.
+Spans = Mapping[str, list[str]]
+_SPANS = "receipt times"
+
 
 def bucket_width_for(rows: DataFrame, key: str = KEY) -> int:
     """A width at which keys as dense as these give buckets of a few million rows.
@@ -75,7 +85,10 @@ class BucketedTable(Target):
     def replace_all(self, rows: DataFrame) -> BucketedTable:
         """Create the table from these rows, or make them its whole content."""
         width = self._new_width or bucket_width_for(rows, self.key)
-        self.versions.publish(self._clustered(rows, width), properties={"width": width})
+        clustered = self._clustered(rows, width)
+        write = self.versions.write(clustered)
+        properties = {"width": width, _SPANS: self._spans_of(write, clustered.schema)}
+        self.versions.adopt(write, clustered.schema, properties=properties)
         return self
 
     def create_if_missing(self, like: DataFrame) -> BucketedTable:
@@ -99,10 +112,11 @@ class BucketedTable(Target):
         version = version or self.version()
         width = version.properties["width"]
         if isinstance(scope, IdList):
-            reachable = self.buckets_of(scope.ids, version)
+            reachable = self.stored_buckets_of(scope.ids, version)
         else:
             stored = map(_bucket_number, version.partitions)
-            reachable = {n for n in stored if scope.may_reach(n * width, (n + 1) * width - 1)}
+            by_key = (n for n in stored if scope.may_reach(n * width, (n + 1) * width - 1))
+            reachable = {n for n in by_key if _times_may_be_in(scope, version, n)}
         return scope.matches(self.read(version, reachable))
 
     def count_by_bucket(self, version: Version | None = None) -> DataFrame:
@@ -114,6 +128,13 @@ class BucketedTable(Target):
         buckets = rows.select(self.bucket_column(version)).distinct()
         return {row[0] for row in buckets.collect() if row[0] is not None}
 
+    def stored_buckets_of(self, rows: DataFrame, version: Version) -> set[int]:
+        """Those of ``buckets_of`` that hold rows, however many stray keys there are."""
+        numbers = ((_bucket_number(name),) for name in version.partitions)
+        stored = literal_frame(rows.sparkSession, numbers, f"{BUCKET} long")
+        buckets = rows.select(self.bucket_column(version)).distinct()
+        return {row[0] for row in buckets.join(stored, BUCKET, "left_semi").collect()}
+
     def has(self, mark: WriteMark) -> bool:
         return self.exists() and _is_marked(self.version(), mark)
 
@@ -131,9 +152,15 @@ class BucketedTable(Target):
         self.create_if_missing(rows).extend(lambda version: rows, mark)
 
     def extend(
-        self, following: Callable[[Version], DataFrame], mark: WriteMark | None = None
+        self,
+        following: Callable[[Version], DataFrame],
+        mark: WriteMark | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Append rows that are derived from a version, and derive them again if it is outdated."""
+        """Append rows that are derived from a version, and derive them again if it is outdated.
+
+        ``compact`` may shrink the rows of the crowded buckets that are rewritten on this occasion.
+        """
 
         def plan(base: Version) -> tuple[set[int], DataFrame]:
             crowded = {
@@ -142,7 +169,9 @@ class BucketedTable(Target):
                 if len(writes) >= self.max_folders
             }
             new_rows = following(base)
-            return crowded, self.read(base, crowded).unionByName(new_rows) if crowded else new_rows
+            if crowded:
+                new_rows = compact(self.read(base, crowded)).unionByName(new_rows)
+            return crowded, new_rows
 
         self._replace_buckets(plan, mark)
 
@@ -174,8 +203,10 @@ class BucketedTable(Target):
             if rows is None:
                 return 0
             write = self.write(rows, base)
+            emptied = base.without(_folder_names(buckets))
+            changed = _with_spans(emptied, self._spans_of(write, base.schema)).including(write)
             try:
-                self.commit(base.without(_folder_names(buckets)).including(write), mark)
+                self.commit(changed, mark)
             except CommitConflict:
                 self.versions.discard([write])
             else:
@@ -195,6 +226,13 @@ class BucketedTable(Target):
         """The bucket of each row under the width of ``version``."""
         return bucket_of(self.key, version.properties["width"]).alias(BUCKET)
 
+    def _spans_of(self, write: Write, schema: StructType) -> Spans:
+        if RECEIVED_AT not in schema.names or not write.partitions:
+            return {}
+        rows = self.versions.read(Version(0, schema).including(write))
+        spans = rows.groupBy(BUCKET).agg(F.min(RECEIVED_AT), F.max(RECEIVED_AT)).collect()
+        return {_folder_name(number): _as_text(*span) for number, *span in spans}
+
     def _clustered(self, rows: DataFrame, width: int) -> DataFrame:
         refusal = F.raise_error(F.lit(f"{self.key} must not be null"))
         bucketed = rows.withColumn(BUCKET, F.coalesce(bucket_of(self.key, width), refusal))
@@ -215,6 +253,7 @@ class _BucketReload:
         self._scope = scope
         self._base: Version | None = None
         self._counts = ReloadCounts()
+        self._spans: Spans = {}
         self.uncommitted_writes: set[Write] = set()
         # Per bucket: the writes whose survivors were copied, and the write that took the result.
         self._prepared: dict[int, tuple[list[str], Write]] = {}
@@ -259,12 +298,13 @@ class _BucketReload:
     def _count(self, base: Version) -> ReloadCounts:
         bucket = self._table.bucket_column(base)
         going = self._table.matching(self._scope, base)
-        changes = stack(
-            rows.select(bucket, F.lit(is_new).alias("is_new"))
-            for rows, is_new in ((going, False), (self._batch, True))
-        )
-        counted = changes.groupBy(BUCKET).agg(F.count_if(~F.col("is_new")), F.count_if("is_new"))
-        by_bucket = {number: (old, new) for number, old, new in counted.collect()}
+        time = F.col(RECEIVED_AT) if RECEIVED_AT in base.schema.names else F.lit(None)
+        coming = self._batch.select(bucket, time.cast("timestamp_ntz").alias("time"))
+        changes = stack([going.select(bucket), coming.withColumn("is_new", F.lit(True))])
+        figures = F.count_if(F.isnull("is_new")), F.count("is_new"), F.min("time"), F.max("time")
+        counted = changes.groupBy(BUCKET).agg(*figures).collect()
+        by_bucket = {number: (old, new) for number, old, new, *_ in counted}
+        self._spans = {_folder_name(number): _as_text(*span) for number, _, _, *span in counted}
         if None in by_bucket:
             raise MissingKey(f"{by_bucket[None][1]} rows of the batch have no {self._table.key}")
         deleted, inserted = (sum(pair[side] for pair in by_bucket.values()) for side in (0, 1))
@@ -280,13 +320,33 @@ class _BucketReload:
 
     def _changed_version(self) -> Version:
         emptied = [bucket for bucket, (replaced, _) in self._prepared.items() if replaced]
-        changed = self._base.without(_folder_names(emptied))
+        changed = _with_spans(self._base, self._spans).without(_folder_names(emptied))
         for write in self._writes_in_use():
             its_buckets = [b for b, (_, taker) in self._prepared.items() if taker is write]
             changed = changed.including(write, only=_folder_names(its_buckets))
         return changed
 
 
+def _as_text(first: datetime | None, last: datetime | None) -> list[str]:
+    return [time.isoformat(timespec="microseconds") for time in (first, last) if time]
+
+
+def _with_spans(version: Version, added: Spans) -> Version:
+    """Widen the spans of buckets that gain rows. A stored bucket without a span stays without."""
+    known = version.properties.get(_SPANS, {})
+    spans = {name: span for name, span in known.items() if name in version.partitions}
+    for name, span in added.items():
+        if name in spans or name not in version.partitions:
+            times = sorted([*spans.get(name, []), *span])
+            spans[name] = times[:1] + times[-1:]
+    return version.noting({_SPANS: spans})
+
+
+def _times_may_be_in(scope: Scope, version: Version, bucket: int) -> bool:
+    span = version.properties.get(_SPANS, {}).get(_folder_name(bucket))
+    return span is None or scope.may_reach_times(tuple(map(datetime.fromisoformat, span)) or None)
+
+
 def _mark_name(mark: WriteMark) -> str:
     return f"last step of {mark.writer}"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,11 @@ from tallyvolt import runs
 from tallyvolt.functions.control import sanitize_error
 from tallyvolt.layout import CONTROL_SCHEMA
 from tallyvolt.operators.control import Request, failure_events, requests
-from tallyvolt.operators.frames import literal_frame
+from tallyvolt.operators.frames import cast_to, literal_frame
+from tallyvolt.sources.database import Database
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.versioned import Version
+from tallyvolt.storage.workspace import scratch
 
 _CARRIED_OVER = ("cod_estagio", "cod_chave_inicial", "cod_chave_final")
 
@@ -22,17 +25,18 @@ def _is_run(routine: int, mode: str) -> Column:
     return (F.col("cod_rotina") == routine) & (F.col("cod_tipo_execucao") == mode)
 
 
-class ControlLog:
-    """The events stored at ``path``, following on from the ``earlier`` ones of another system."""
+class RunControl(ABC):
+    """Reading and recording run events, wherever they are kept."""
 
-    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
-        self.spark = spark
-        self.table = BucketedTable(spark, path, key="run_seq")
-        self._earlier = literal_frame(spark, [], CONTROL_SCHEMA) if earlier is None else earlier
+    spark: SparkSession
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All events."""
-        return self._events(self.table.version()) if self.table.exists() else self._earlier
+
+    @abstractmethod
+    def _append(self, following: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the events that ``following`` makes of those so far."""
 
     def requests(self, routine: int, modes: list[str]) -> dict[str, Request]:
         """What the last event of each of these modes asks for."""
@@ -87,6 +91,18 @@ class ControlLog:
             .withColumns(fields)
         )
 
+
+class ControlLog(RunControl):
+    """The events stored at ``path``, following on from the ``earlier`` ones of another system."""
+
+    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
+        self.spark = spark
+        self.table = BucketedTable(spark, path, key="run_seq")
+        self._earlier = literal_frame(spark, [], CONTROL_SCHEMA) if earlier is None else earlier
+
+    def read(self) -> DataFrame:
+        return self._events(self.table.version()) if self.table.exists() else self._earlier
+
     def _append(self, following: Callable[[DataFrame], DataFrame]) -> None:
         """New events take their numbers from the log, so they are made anew if it has grown."""
         self.table.create_if_missing(literal_frame(self.spark, [], CONTROL_SCHEMA))
@@ -94,3 +110,23 @@ class ControlLog:
 
     def _events(self, version: Version) -> DataFrame:
         return self._earlier.unionByName(self.table.read(version))
+
+
+class ControlTable(RunControl):
+    """The events in an existing table of a database, which other stages read and write too.
+
+    Give the table a unique key on ``run_seq``, so that of two racing writers one fails.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, table: str):
+        self.spark = spark
+        self.database = database
+        self.table = table
+
+    def read(self) -> DataFrame:
+        return self.database.read(self.spark, self.table, CONTROL_SCHEMA, "run_seq")
+
+    def _append(self, following: Callable[[DataFrame], DataFrame]) -> None:
+        with scratch(self.spark) as work:
+            events = work.keep(cast_to(following(self.read()), CONTROL_SCHEMA))
+            self.database.append(events, self.table)

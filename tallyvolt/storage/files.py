@@ -78,6 +78,19 @@ class Files:
     def rename(self, old: str, new: str) -> bool:
         return self._system.rename(self._path(old), self._path(new))
 
+    def move(self, old: str, new: str) -> None:
+        """A rename that must succeed."""
+        if not self.rename(old, new):
+            raise OSError(f"could not move {old} to {new}")
+
+    def modified_at(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
+    def newest_entry_at(self, folder: str) -> int:
+        """``modified_at`` of the newest entry of a folder; 0 if it has none."""
+        return max((it.getModificationTime() for it in self._sorted_entries(folder)), default=0)
+
     def remove_own(self, path: str) -> None:
         """Remove a folder that the caller itself created, under a unique name, in this run."""
         self._system.delete(self._path(path), True)

@@ -87,17 +87,25 @@ class VersionedTable:
         self.partition_column = partition_column
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
+        self._known_number = 0
 
     def exists(self) -> bool:
-        return self._files.last_name(f"{self.path}/versions") is not None
+        return self._latest_number() > 0
+
+    def _latest_number(self) -> int:
+        """Versions are listed once; from then on, only the next numbers are looked for."""
+        number = self._known_number or int(self._files.last_name(f"{self.path}/versions") or 0)
+        while self._files.exists(self._version_folder(number + 1)):
+            number += 1
+        self._known_number = number
+        return number
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one."""
         if number is None:
-            latest = self._files.last_name(f"{self.path}/versions")
-            if latest is None:
+            number = self._latest_number()
+            if not number:
                 raise TableNotFound(f"no table at {self.path}")
-            number = int(latest)
         stored = json.loads(self._files.read_text(f"{self._version_folder(number)}/{_LISTING}"))
         schema = StructType.fromJson(stored["schema"])
         return Version(number, schema, stored["partitions"], stored["properties"])
@@ -157,6 +165,7 @@ class VersionedTable:
             self._files.remove_own(draft)
             self._files.remove_own(f"{published}/{token}")
             raise CommitConflict(f"version {successor.number} of {self.path} exists already")
+        self._known_number = successor.number
         return successor
 
     def publish(
@@ -166,11 +175,20 @@ class VersionedTable:
         properties: Mapping[str, object] | None = None,
     ) -> Version:
         """Make the rows the table's whole content, or put them in place of some partitions."""
-        write = self.write(rows)
+        return self.adopt(self.write(rows), rows.schema, replacing, properties)
+
+    def adopt(
+        self,
+        write: Write,
+        schema: StructType,
+        replacing: Collection[str] | None = None,
+        properties: Mapping[str, object] | None = None,
+    ) -> Version:
+        """``publish`` for rows that are written already."""
         while True:
-            base = self.version() if self.exists() else Version(0, rows.schema)
+            base = self.version() if self.exists() else Version(0, schema)
             emptied = base.without(base.partitions if replacing is None else replacing)
-            changed = replace(emptied, schema=rows.schema).including(write)
+            changed = replace(emptied, schema=schema).including(write)
             try:
                 return self.commit(changed.noting(properties or {}))
             except CommitConflict:

@@ -72,7 +72,8 @@ def join_receipts(
 
     A receipt may come any time later, so nothing can ever be forgotten. Spark's stream-to-stream
     join would keep all of it in executor state, with a hot key in a single task. Instead, what has
-    been seen is kept in a table at ``seen``, of which a batch reads only the buckets of its keys.
+    been seen is kept in a table at ``seen``. A batch reads the buckets of its keys once, and pairs
+    with the rows of those keys alone.
     """
     spark = documents.sparkSession
     sound_documents = sound(conform_documents(documents)).select(*_DOCUMENT_COLUMNS)
@@ -97,7 +98,9 @@ def join_receipts(
             # The pairs go first: once a batch is in the history, it would pair with itself twice.
             if not pairs.has(mark):
                 version = history.version()
-                old = history.read(version, history.buckets_of(new, version))
+                touched = history.read(version, history.stored_buckets_of(new, version))
+                keys = new.select(MODE, KEY).distinct()
+                old = work.keep(touched.join(keys, [MODE, KEY], "left_semi"))
                 pairs.append(stack([paired(new, stack([old, new])), paired(old, new)]), mark)
             history.append(new, mark)
 

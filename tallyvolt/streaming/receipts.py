@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvolt.functions.times import hour_start
 from tallyvolt.layout import CANCELLED, MODE, RECEIPT_KEY, RECEIPT_STATUS, RECEIVED_AT
-from tallyvolt.operators.frames import stack
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.target import WriteMark
 from tallyvolt.storage.versioned import VersionedTable
-from tallyvolt.storage.workspace import scratch
 from tallyvolt.streaming.sink import StreamRun
 
-# The hourly state has a row per mode and hour, however many receipts there are.
-HOURLY_STATE_PARTITIONS = 4
-
 
 def _merged(summaries: DataFrame) -> DataFrame:
     return (
@@ -40,7 +32,8 @@ def track_latest_receipt(
     """Keep, per key, its latest receipt (on a tie the greatest status), first time and row count.
 
     These merge in any order, so the stored table, keyed by ``cod_nsu``, is all the state there is.
-    A batch is reduced to one row per key and merged into the buckets that hold those keys.
+    A batch adds one row per key and rewrites nothing; the rows of a key are merged when its bucket
+    is crowded, and by ``latest_receipts``, through which the table is read.
     """
     summaries = receipts.where(F.col(RECEIPT_KEY).isNotNull()).select(
         RECEIPT_KEY,
@@ -52,13 +45,16 @@ def track_latest_receipt(
     state.create_if_missing(summaries)
 
     def write_batch(rows: DataFrame, mark: WriteMark) -> None:
-        with scratch(receipts.sparkSession) as work:
-            new = work.keep(_merged(rows))
-            state.rewrite(lambda _: new, lambda stored: _merged(stack([stored, new])), mark)
+        state.extend(lambda _: _merged(rows), mark, compact=_merged)
 
     return run.start(summaries, write_batch)
 
 
+def latest_receipts(state: BucketedTable) -> DataFrame:
+    """One row per key of what ``track_latest_receipt`` has stored."""
+    return _merged(state.read())
+
+
 def hourly_counts(receipts: DataFrame) -> DataFrame:
     """Receipts per mode and clock hour of receipt time, for a stream or a table."""
     return (
@@ -77,17 +73,4 @@ def monitor_hourly_receipts(
     receipts: DataFrame, counts: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
     """Publish the complete ``hourly_counts`` after every batch, to a table partitioned by mode."""
-    with _shuffle_partitions(receipts.sparkSession, HOURLY_STATE_PARTITIONS):
-        return run.start(hourly_counts(receipts), lambda rows, _: counts.publish(rows), "complete")
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and keeps this one for good."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return run.start(hourly_counts(receipts), lambda rows, _: counts.publish(rows), "complete")

@@ -17,11 +17,15 @@ from tallyvolt import cli, layout, runs
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
 from tallyvolt.operators.flatten import MissingKeyColumn, flatten_totals
 from tallyvolt.plans.extract import extract_to_archives, landed_members
-from tallyvolt.plans.stage import stage_archives
+from tallyvolt.plans.inputs import FolderInputs
+from tallyvolt.plans.load import LoadJob
+from tallyvolt.plans.stage import stage_archives, stage_pending
 from tallyvolt.sources.landing import list_archives
 from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage import tar_files
+from tallyvolt.storage.bucketed import BucketedTable
+from tallyvolt.storage.control_log import ControlLog
 from tallyvolt.storage.warehouse import WarehouseTable
 from tests import samples
 from tests.compare import assert_rows
@@ -224,3 +228,38 @@ def test_commands_migrate_between_databases(spark, database, tmp_path, capsys):
     assert [(it["lo"], it["hi"], it["deleted"]) for it in slices] == [(3, 6, 3), (6, 8, 2)]
     stored = WarehouseTable(spark, database, "totals").read()
     assert_rows(stored.select(layout.KEY), [(key,) for key in range(1, 9)])
+
+
+def cycle(spark, staging, folder, keys):
+    """Extract, stage, request and load the keys; give the number parsed and the table."""
+    totals, control = BucketedTable(spark, f"{folder}/totals"), ControlLog(spark, f"{folder}/log")
+    extract_to_archives(source(spark, keys), staging, runs.INCREMENTAL)
+    parsed = stage_pending(staging, f"{folder}/reports", runs.INCREMENTAL).count()
+    control.record_success(runs.TOTALS_ROUTINE, runs.INCREMENTAL, (keys[0] - 1, keys[-1]))
+    LoadJob(spark, FolderInputs(staging), totals, control, f"{folder}/reports").run()
+    return parsed, totals.read().select(layout.KEY)
+
+
+def test_each_cycle_parses_its_own_archives_and_leaves_each_key_once(spark, staging, tmp_path):
+    old_documents = [samples.staged(99, samples.invoice({"vlr_tot_nfe": "1"}))]
+    left_over = samples.frame(spark, layout.STAGED_SCHEMA, old_documents)
+    left_over.write.parquet(staging.documents_folder(runs.INCREMENTAL))
+    for keys in (range(1, 6), range(6, 9), range(7, 13)):
+        parsed, stored = cycle(spark, staging, tmp_path, keys)
+        assert parsed == len(keys)
+        assert_rows(stored, [(key,) for key in range(1, keys.stop)])
+    assert staging.archive_lists.pending(runs.INCREMENTAL).isEmpty()
+
+    left_over.write.mode("append").parquet(staging.documents_folder(runs.INCREMENTAL))
+    assert staging.scan_documents(runs.INCREMENTAL).count() == 2
+
+
+def test_empty_archive_in_a_folder_is_counted_and_reported(spark, staging, tmp_path):
+    folder = Path(staging.landing.folder(runs.LIST))
+    folder.mkdir(parents=True)
+    (folder / "100% empty.tar").touch()
+    (folder / "whole [1].tar").write_bytes(samples.tar([("1.xml", samples.valued_xml(1))]))
+    assert_rows(list_archives(staging.landing.files()).select("archives"), [(2,)])
+    assert stage_pending(staging, str(tmp_path / "reports"), runs.LIST).count() == 1
+    damaged = spark.read.parquet(f"{tmp_path}/reports/stage_archives/*/damaged_archives")
+    assert_rows(damaged.select("file_path"), [("list/100% empty.tar",)])

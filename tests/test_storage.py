@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 
 from tallyvolt import runs
 from tallyvolt.layout import CONTROL_SCHEMA, KEY, SOURCE_SCHEMA, TOTALS_SCHEMA
-from tallyvolt.operators.scopes import KeyRange
+from tallyvolt.operators.scopes import KeyRange, TimeRange
 from tallyvolt.plans.export import export_monthly_ledger
+from tallyvolt.plans.migrate import CountMismatch, migrate
 from tallyvolt.plans.parallel import results_of
-from tallyvolt.sources.database import Database, extract_source
+from tallyvolt.sources.database import Database, Transaction, extract_source
 from tallyvolt.storage.bucketed import BucketedTable, bucket_width_for
-from tallyvolt.storage.control_log import ControlLog
+from tallyvolt.storage.control_log import ControlLog, ControlTable
+from tallyvolt.storage.files import Files
 from tallyvolt.storage.versioned import CommitConflict, VersionedTable
-from tallyvolt.storage.warehouse import WarehouseTable
+from tallyvolt.storage.warehouse import ListedKeys, WarehouseTable
 from tallyvolt.storage.workspace import scratch, shared_folder, unique_name
 from tests import samples
 from tests.compare import assert_rows
@@ -103,9 +106,11 @@ def test_export_replaces_the_earlier_one_and_its_folders_are_plain_parquet(spark
 
     export(datetime(2025, 1, 31), datetime(2025, 2, 1))
     ledger = export(datetime(2025, 2, 1), None)
-    assert_rows(ledger.read(), [(month, 1, "vlr_tot_nfe", 2) for month in ("2025-02", "unknown")])
-    february, _ = ledger.folders(ledger.version())
-    assert_rows(spark.read.parquet(february), [(1, "vlr_tot_nfe", 2)])
+    expected = [(month, 1, "vlr_tot_nfe", 2) for month in ("2025-02", "unknown")]
+    assert_rows(ledger, expected)
+    assert_rows(spark.read.parquet(str(tmp_path)).select(*ledger.columns), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/receipt_month=2025-02"), [(1, "vlr_tot_nfe", 2)])
+    assert export().isEmpty()
 
 
 def test_partition_values_may_hold_any_character(spark, tmp_path):
@@ -215,3 +220,77 @@ def test_database_comes_from_settings_and_hides_its_password(spark):
 def test_names_cannot_smuggle_sql(spark, database):
     with pytest.raises(ValueError, match="identifier"):
         WarehouseTable(spark, database, "totals; DROP TABLE totals")
+
+
+def test_reload_by_time_opens_only_the_buckets_of_those_days(spark, tmp_path):
+    def dated(*pairs):
+        rows = (samples.total(key, day and datetime(2025, 1, day)) for key, day in pairs)
+        return samples.frame(spark, TOTALS_SCHEMA, rows)
+
+    def opened(day):
+        rows = table.matching(TimeRange(datetime(2025, 1, day), datetime(2025, 1, day, 23)))
+        return sorted({path.split("/")[-2] for path in rows.inputFiles()})
+
+    table = BucketedTable(spark, str(tmp_path), width=10)
+    table.replace_all(dated((1, 1), (2, 3), (11, 5), (21, 9), (31, None)))
+    assert (opened(2), opened(5), opened(7)) == (["bucket=0"], ["bucket=1"], [])
+    table.append(dated((32, 7)))
+    table.reload(dated((22, 5), (41, 5)), TimeRange(datetime(2025, 1, 5), datetime(2025, 1, 5)))
+    assert (opened(5), opened(7)) == (["bucket=2", "bucket=4"], ["bucket=2", "bucket=3"])
+    assert keys_of(table) == [1, 2, 21, 22, 31, 32, 41]
+
+
+def test_new_versions_are_found_without_listing_the_old(spark, table, tmp_path, monkeypatch):
+    other_writer = BucketedTable(spark, str(tmp_path / "totals"))
+    other_writer.append(keyed(spark, 5))
+    other_writer.append(keyed(spark, 6))
+    monkeypatch.setattr(Files, "last_name", None)
+    assert table.version().number == 3
+
+
+def test_migration_whose_counts_disagree_leaves_the_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyvolt.plans.migrate.spread", lambda rows: rows.where("nsu > 1"))
+    rows = [{"nsu": key, "xml_text": samples.valued_xml(key)} for key in (1, 2)]
+    with pytest.raises(CountMismatch):
+        migrate(samples.frame(spark, SOURCE_SCHEMA, rows), table, str(tmp_path / "reports"))
+    assert keys_of(table) == [-1, 1, 11, 12, 21, 31]
+
+
+def test_only_an_unknown_table_counts_as_missing(spark, database, monkeypatch):
+    assert not database.has_table(spark, "nowhere") and not database.has_table(spark, "no_a.b")
+    # A made-up refusal, with the state that stands for a missing permission.
+    refusal = spark._jvm.java.sql.SQLException("permission denied", "42501")
+    monkeypatch.setattr(Transaction, "value", MagicMock(side_effect=Py4JJavaError("", refusal)))
+    with pytest.raises(Py4JJavaError):
+        database.has_table(spark, "secret")
+
+
+def test_large_table_is_read_in_more_ranges_than_connections(spark, database, warehouse):
+    warehouse.append(keyed(spark, *range(3, 61)))
+    rows = replace(database, connections=2, range_rows=10).read(
+        spark, warehouse.name, TOTALS_SCHEMA, KEY
+    )
+    assert_rows(rows.select(KEY), [(key,) for key in range(1, 61)])
+    assert_rows(rows.groupBy(F.input_file_name()).count().select("count"), [(10,)] * 6)
+
+
+def test_removal_table_is_named_in_the_delete(spark, database, warehouse, table, monkeypatch):
+    listed = ListedKeys(database, f"removals_{unique_name()}")
+    keyed(spark, 1, 1, 99).select(KEY).toDF(KEY.upper()).write.jdbc(database.url, listed.table)
+    assert table.reload(keyed(spark, 5), listed).deleted == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "read", None)
+        assert warehouse.reload(keyed(spark, 5), listed).deleted == 1
+    assert keys_of(warehouse) == [2, 5]
+
+
+def test_gate_and_failures_can_use_a_shared_control_table(spark, database):
+    control = ControlTable(spark, database, f"control_{unique_name()}")
+    events = samples.frame(spark, CONTROL_SCHEMA, [samples.event(40, keys=("1", "2"))])
+    writer = events.toDF(*map(str.upper, events.columns)).write
+    writer.option("createTableColumnTypes", "COD_TIPO_EXECUCAO VARCHAR(20)")
+    writer.jdbc(database.url, control.table)
+    assert control.requests(7, [runs.INCREMENTAL])[runs.INCREMENTAL].allows_start
+    control.record_failure(7, runs.INCREMENTAL, "job.py", "broken")
+    request = control.requests(7, [runs.INCREMENTAL])[runs.INCREMENTAL]
+    assert (request.run_seq, request.allows_start, request.hi) == (41, False, 2)

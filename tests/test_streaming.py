@@ -120,14 +120,20 @@ def receipt_rows(*rows):
 
 def test_older_receipt_never_replaces_a_newer_one(spark, tmp_path, run, monkeypatch):
     inbox = Inbox(spark, tmp_path / "in", layout.RECEIPTS_SCHEMA)
-    state = BucketedTable(spark, str(tmp_path / "state"), key="cod_nsu")
+    state = BucketedTable(spark, str(tmp_path / "state"), key="cod_nsu", max_folders=2)
 
     def start(*rows):
         return receipts.track_latest_receipt(inbox.after(receipt_rows(*rows)), state, run)
 
     stop_after_first_commit(monkeypatch, lambda: start((1, LATE, 1), (2, None, 3), (None, LATE, 1)))
+    first_folders = state.versions.folders(state.version())
     start((1, EARLY, 3), (1, LATE, None), (1, None, 3), (2, None, 2)).awaitTermination()
-    assert_rows(state.read(), [(1, LATE, 1, EARLY, 4), (2, None, 3, None, 2)])
+    assert_rows(receipts.latest_receipts(state), [(1, LATE, 1, EARLY, 4), (2, None, 3, None, 2)])
+    assert state.versions.folders(state.version())[:-1] == first_folders
+
+    start((2, EARLY, 1)).awaitTermination()
+    assert state.read().count() == 3
+    assert_rows(receipts.latest_receipts(state), [(1, LATE, 1, EARLY, 4), (2, EARLY, 1, EARLY, 3)])
 
 
 def test_late_receipts_count_in_their_own_hour(spark, tmp_path, run):
