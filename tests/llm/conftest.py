@@ -12,7 +12,7 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
         documents=corpus.ODD_DOCUMENTS,
         pages=corpus.ODD_PAGES,
         benchmark=corpus.ITEMS,
-        labels=[(6, 1), (6, 1), (7, None), (None, 0), (99, 0)],
+        labels=[(4, 1), (4, 1), (6, 0), (7, None), (None, 0), (99, 0)],
     )
 
 

@@ -19,7 +19,7 @@ def test_frequent_lines_go_by_host_and_depleted_documents_with_them(spark):
     def footer(n):
         return f"Page {n} of  the SITE, all rights reserved by its owners{'!' * n}"
 
-    own = {n: corpus.prose(n, 30) for n in range(9)}
+    own = {n: corpus.prose(n, 60) for n in range(9)}
     rows = [(n, f"{footer(n)}\n{own[n]}\n\n{footer(0).lower()}", None) for n in range(5)]
     rows += [(5, f"{footer(5)}\nHello", None), (6, f"{footer(6)}\n{own[6]}", "elsewhere")]
     rows += [(copy, own[7], None) for copy in (7, 7, 8, 9, 10, 11, None)]
