@@ -146,15 +146,20 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def _open_ranges(text: bytes, shared: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """The byte ranges that hold no anchor of this text alone, each with its least anchor hash."""
+    """The byte ranges that hold no anchor of this text alone, each with its likeness.
+
+    That is its least anchor hash, scrambled, as the longest ranges have the least ones and would
+    otherwise all meet in the first blocks.
+    """
     places, hashes = _anchors(text, length)
     is_shared = shared[np.searchsorted(shared, hashes) % len(shared)] == hashes
     own = np.flatnonzero(~is_shared)
     starts = np.append(0, places[own] + 1)
     ends = np.append(places[own] + _anchor_bytes(length) - 1, len(text))
     bounds = np.concatenate([[-1], own, [len(places)]])
-    for gap in np.flatnonzero(ends - starts >= length).tolist():
-        likeness = int(hashes[bounds[gap] + 1 : bounds[gap + 1]].view(np.int64).min())
+    gaps = np.flatnonzero(ends - starts >= length).tolist()
+    least = np.array([hashes[bounds[gap] + 1 : bounds[gap + 1]].min() for gap in gaps], np.uint64)
+    for gap, likeness in zip(gaps, scrambled(least).view(np.int64).tolist()):
         end = int(ends[gap])
         for start in range(int(starts[gap]), end - length + 1, MAX_SEGMENT_STRINGS):
             yield start, min(start + MAX_SEGMENT_STRINGS + length - 1, end), likeness
