@@ -24,7 +24,7 @@ from tallyvolt.llm.steps import (
     spare_name,
     with_fields,
 )
-from tallyvolt.llm.texts import SPACED_WORD, count_of, text_or_empty
+from tallyvolt.llm.texts import SPACED_WORD, per_text, text_or_empty
 
 # Takes one row per source, with ``source`` and ``source_size``, and adds its ``weight``.
 Weighing = Callable[[DataFrame, Steps], DataFrame]
@@ -75,7 +75,7 @@ def allot(docs: DataFrame, mix: Mix) -> DataFrame:
     An empty table gives no rows, and columns with the names of the results are replaced.
     """
     key = F.xxhash64(F.lit(mix.seed), "doc_id", text_or_empty())
-    size = count_of(SPACED_WORD)
+    size = per_text(lambda text: len(text.split()), "long")
     with job_steps(docs.sparkSession) as steps:
         sized = docs.select("source", key.alias("key"), size.alias("size"))
         copies = F.count("*").alias("copies")
