@@ -19,18 +19,22 @@ from tallyvolt.llm.steps import (
     spare_name,
     with_fields,
 )
-from tallyvolt.llm.texts import TERM, count_of, terms, text_or_empty
+from tallyvolt.llm.texts import TERM, terms, text_or_empty
 
 
 def postings(docs: DataFrame) -> DataFrame:
     """The index: ``term``, ``doc`` and ``position`` of every word, to be stored and searched.
 
-    Terms and documents are hashes; a collision costs a check and changes no result. Each partition
-    of the corpus becomes a segment in which the postings of a term lie together, so a frequent
-    term is spread over all segments and nothing is shuffled.
+    A document is a 64-bit hash of its id and text. A term is a short hash of a word in lower case;
+    words that share one only cost a check. Each partition of the corpus becomes a segment in which
+    the postings of a term lie together, so a frequent term is spread over all segments and nothing
+    is shuffled.
     """
-    words = docs.select(_doc_key().alias("doc"), F.posexplode(terms()).alias("position", "word"))
-    posted = words.select(F.hash("word").alias("term"), "doc", "position")
+    # The key comes first and on its own, or the whole text would be hashed again for every word.
+    keyed = docs.select(_doc_key().alias("doc"), "text")
+    written = F.regexp_extract_all("text", F.lit(TERM), 0)
+    words = keyed.select("doc", F.posexplode(written).alias("position", "word"))
+    posted = words.select(_term_of("word").alias("term"), "doc", "position")
     return posted.sortWithinPartitions("term")
 
 
@@ -66,11 +70,15 @@ def mark_contamination(
     id hits words but is not listed. An empty benchmark hits nothing, an empty corpus gives no rows,
     and columns with the names of the results are replaced.
     """
+    with job_steps(docs.sparkSession) as steps:
+        index = steps.keep(postings(docs))
+        matches = find_matches(docs, index, benchmark, width, slop)
+        lengths = index.groupBy("doc").agg((F.max("position").cast("long") + 1).alias("n_words"))
+        found = lasting(lengths.join(_hits(matches), "doc", "left"), "contamination")
     name = spare_name()
-    marked = attach(docs, _hits(docs, benchmark, width, slop), {"doc": _doc_key()}, name)
-    hits, words = F.col(name), count_of(TERM)
+    marked, hits = attach(docs, found, {"doc": _doc_key()}, name), F.col(name)
     results = F.struct(
-        words.alias("n_words"),
+        F.coalesce(hits["n_words"], F.lit(0)).alias("n_words"),
         F.coalesce(hits["n_hit"], F.lit(0)).alias("n_hit"),
         F.coalesce(hits["item_ids"], F.array().cast("array<string>")).alias("item_ids"),
     )
@@ -81,7 +89,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, in which ``mark_contamination`` would find no hit."""
-    hits = _hits(docs, benchmark, width, slop).select("doc")
+    with job_steps(docs.sparkSession) as steps:
+        matches = find_matches(docs, steps.keep(postings(docs)), benchmark, width, slop)
+    hits = matches.select("doc").distinct()
     return attach(docs, hits, {"doc": _doc_key()}, spare_name(), "left_anti")
 
 
@@ -89,16 +99,17 @@ def _doc_key() -> Column:
     return F.xxhash64("doc_id", text_or_empty())
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int, slop: int) -> DataFrame:
-    with job_steps(docs.sparkSession) as steps:
-        matches = find_matches(docs, steps.keep(postings(docs)), benchmark, width, slop)
+def _term_of(word: str) -> Column:
+    return F.hash(F.lower(word))
+
+
+def _hits(matches: DataFrame) -> DataFrame:
     spans = F.collect_set(F.struct("start", "length"))
     words = F.transform(spans, lambda it: F.sequence(it["start"], it["start"] + it["length"] - 1))
-    hits = matches.groupBy("doc").agg(
+    return matches.groupBy("doc").agg(
         F.size(F.array_distinct(F.flatten(words))).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
     )
-    return lasting(hits, "contamination")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -113,7 +124,7 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 def _leads(phrases: DataFrame, index: DataFrame, most_terms: int) -> DataFrame:
     """Each phrase with its ``rarest`` and ``second`` rarest term, if the corpus has all of them."""
     placed = phrases.select("phrase", "words", F.posexplode("words").alias("offset", "word"))
-    placed = placed.withColumn("term", F.hash("word"))
+    placed = placed.withColumn("term", _term_of("word"))
     wanted = broadcast_if_small(placed.select("term").distinct(), most_terms)
     counts = index.groupBy("term").count().join(wanted, "term")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word", "offset", "term")))

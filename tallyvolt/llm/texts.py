@@ -38,11 +38,6 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def count_of(pattern: str) -> Column:
-    """How many words of this pattern the text has."""
-    return F.regexp_count(text_or_empty(), F.lit(pattern)).cast("long")
-
-
 def terms() -> Column:
     """The terms of the text, with A to Z in lower case and all other letters as they are."""
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
