@@ -42,13 +42,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> D
     rows link like any copies. Rows without an id link too, and a component of only such rows has
     a null id. An empty table gives no rows, and other columns are ignored.
     """
-    if not 0 < min_percent <= 100 or width < 1:
-        raise ValueError("min_percent must be from 1 to 100, and width positive")
     with job_steps(docs.sparkSession) as steps:
-        shingles = partial(_shingles, width=width)
-        expected = total_bytes(docs) // _BYTES_PER_WORD
-        texts, shares = shared_keys(docs, shingles, expected, steps, merge_alike=True)
-        roots = _Join(texts, shares, min_percent, steps).roots()
+        join = _Join(docs, min_percent, width, steps)
+        texts, roots = join.texts, join.roots()
         linked = texts.join(roots, "node")
         classes = linked.groupBy("root").agg(
             F.min("doc_id").alias("least_id"),
@@ -70,6 +66,37 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> D
         return lasting(result, "near-duplicates")
 
 
+def similar_pairs(
+    docs: DataFrame, min_percent: int = 75, width: int = 5
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and each row's membership, for those who need them all.
+
+    Equal texts are named by the least of their ids. The pairs have ``text_id``, ``other_id`` (the
+    greater) and their ``jaccard``. The members have each row's ``doc_id``, ``text_id`` and
+    ``n_links``, its number of linked rows. Odd rows are treated as in ``near_duplicates``, which
+    is the one to use for classes: a family of near copies has very many pairs.
+    """
+    with job_steps(docs.sparkSession) as steps:
+        join = _Join(docs, min_percent, width, steps)
+        firsts = F.min("node").alias("node"), F.min("doc_id").alias("text_id")
+        by_text = join.texts.groupBy("text_hash", "size")
+        distinct = steps.keep(by_text.agg(*firsts, F.count("*").alias("rows")))
+        own = distinct.select("node", "text_id", "rows")
+        others = own.toDF("other", "other_id", "other_rows")
+        links = steps.keep(join.links_among(own).join(own, "node").join(others, "other"))
+        ids = F.sort_array(F.array("text_id", "other_id"))
+        pairs = links.select(ids[0].alias("text_id"), ids[1].alias("other_id"), "jaccard")
+
+        ends = links.select("node", "other_rows").union(links.select("other", "rows"))
+        linked = ends.groupBy("node").agg(F.sum("other_rows").alias("linked"))
+        copies = F.when(F.col("size") > 0, F.col("rows") - 1).otherwise(0)
+        members = join.texts.drop("node").join(distinct, ["text_hash", "size"])
+        members = members.join(linked, "node", "left").select(
+            "doc_id", "text_id", (copies + F.coalesce("linked", F.lit(0))).alias("n_links")
+        )
+        return lasting(pairs, "similar-pairs"), lasting(members, "similar-members")
+
+
 def drop_near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> DataFrame:
     """One row of each component, with all its columns: the one with the least id, null last."""
     id_key, text_key = spare_name(), spare_name()
@@ -92,8 +119,13 @@ def _shingles(text: bytes, width: int) -> np.ndarray:
 class _Join:
     """Groups are ordered by rising frequency; ``rest`` is a text's weight from a group onwards."""
 
-    def __init__(self, texts: DataFrame, shares: DataFrame, percent: int, steps: Steps):
-        self.percent, self.steps = percent, steps
+    def __init__(self, docs: DataFrame, percent: int, width: int, steps: Steps):
+        if not 0 < percent <= 100 or width < 1:
+            raise ValueError("min_percent must be from 1 to 100, and width positive")
+        shingles = partial(_shingles, width=width)
+        expected = total_bytes(docs) // _BYTES_PER_WORD
+        texts, shares = shared_keys(docs, shingles, expected, steps, merge_alike=True)
+        self.texts, self.percent, self.steps = texts, percent, steps
         rarest_last = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("key"))
         ranked = shares.join(texts.select("node", "size"), "node").withColumn(
             "rest", F.sum("weight").over(rarest_last.rowsBetween(Window.unboundedPreceding, 0))
@@ -105,26 +137,36 @@ class _Join:
             F.collect_list(F.when(in_prefix, F.struct("key", "rest"))).alias("prefix"),
         )
         self.sets = steps.keep(sets.where(F.size("prefix") > 0))
-        self.postings = self.sets.select("node", "size", F.inline("prefix"))
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that has a link."""
-        member = F.struct("node", "size", "rest")
-        typical = F.struct(F.col("rest") / F.col("size"), "node")
-        groups = self.postings.groupBy("key").agg(
-            F.max_by(member, typical).alias("partner"), F.count("*").alias("members")
-        )
-        groups = self.steps.keep(groups.where(F.col("members") > 1))
-        first_links, _ = self._links(self.postings.join(groups, "key"))
-        roots = components(first_links, self.steps)
+        postings, groups = self._grouped(self.sets)
+        first_links, _ = self._links(postings.join(groups, "key"))
+        roots = components(first_links.select("node", "other"), self.steps)
 
-        more_links, found = self._links(self._pairs_across(roots, groups))
+        more_links, found = self._links(self._pairs_across(postings, groups, roots))
         if not found:
             return roots
         stars = roots.where("node != root").selectExpr("node", "root AS other")
-        return components(stars.union(more_links), self.steps)
+        return components(stars.union(more_links.select("node", "other")), self.steps)
+
+    def links_among(self, nodes: DataFrame) -> DataFrame:
+        """Every link between two of these nodes."""
+        postings, groups = self._grouped(self.sets.join(nodes, "node", "left_semi"))
+        unlinked = nodes.select("node", F.col("node").alias("root")).limit(0)
+        return self._links(self._pairs_across(postings, groups, unlinked))[0]
+
+    def _grouped(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups in the prefix of each text, and for each its size and most typical member."""
+        postings = sets.select("node", "size", F.inline("prefix"))
+        member = F.struct("node", "size", "rest")
+        typical = F.struct(F.col("rest") / F.col("size"), "node")
+        groups = postings.groupBy("key").agg(
+            F.max_by(member, typical).alias("partner"), F.count("*").alias("members")
+        )
+        return postings, self.steps.keep(groups.where(F.col("members") > 1))
 
-    def _pairs_across(self, roots: DataFrame, groups: DataFrame) -> DataFrame:
+    def _pairs_across(self, postings: DataFrame, groups: DataFrame, roots: DataFrame) -> DataFrame:
         """The pairs in a group whose texts are in different components so far.
 
         One of the two lies outside the component of the group's typical member, and the smaller
@@ -133,7 +175,7 @@ class _Join:
         root = F.coalesce("root", "node").alias("root")
         homes = groups.select("key", "members", "partner.node").join(roots, "node", "left")
         homes = homes.select("key", "members", root.alias("home"))
-        placed = self.postings.join(roots, "node", "left").withColumn("root", root)
+        placed = postings.join(roots, "node", "left").withColumn("root", root)
         placed = self.steps.keep(placed.join(homes, "key"))
 
         outside = F.col("root") != F.col("home")
@@ -173,8 +215,10 @@ class _Join:
         )
         overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda a, b: a + b)
         compared = candidates.join(own, "node").join(others, "other")
-        links = compared.where(self._suffices(overlap, F.col("size") + F.col("other_size")))
-        return self.steps.keep_counted(links.select("node", "other"))
+        both_sizes = F.col("size") + F.col("other_size")
+        links = compared.where(self._suffices(overlap, both_sizes))
+        jaccard = (overlap / (both_sizes - overlap)).alias("jaccard")
+        return self.steps.keep_counted(links.select("node", "other", jaccard))
 
     def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * both_sizes

@@ -135,9 +135,12 @@ def _anchor_keys(text: bytes, length: int) -> np.ndarray:
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        rows, seen = [], set()
         names = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
         for name, keys, stored in zip(names, batch["keys"], batch["text"]):
+            if name in seen:
+                continue
+            seen.add(name)
             text, shared = stored.as_py(), np.sort(keys.values.to_numpy().view(np.uint64))
             for start, end, likeness in _open_ranges(text, shared, length):
                 rows.append((*name, start, likeness, text[start:end]))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
 from tallyvolt.llm import queries
 from tallyvolt.llm.components import components
-from tallyvolt.llm.jaccard import drop_near_duplicates, near_duplicates
+from tallyvolt.llm.jaccard import drop_near_duplicates, near_duplicates, similar_pairs
 from tallyvolt.llm.steps import job_steps
 from tallyvolt.operators.frames import literal_frame
 from tests.compare import assert_rows
@@ -46,6 +47,20 @@ def test_threshold_is_met_exactly_or_not_at_all(spark):
     assert_rows(found.select(*CLASSES), [(1, 100, 1), (2, 75, 1), (3, 100, 3), (4, 74, 4)])
 
 
+def test_all_links_between_different_texts_can_be_had(spark):
+    texts = [corpus.edited(corpus.prose("family", 120), n, n % 5) for n in range(30)] + ["", ""]
+    sets = [set(plain.windows(text.split(), 5)) for text in texts]
+    similarity = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(range(30), 2)
+    }
+    links = [pair for pair, it in similarity.items() if it >= 0.75]
+    first = [texts.index(text) for text in texts]
+    pairs, members = similar_pairs(corpus.documents(spark, enumerate(texts)))
+    assert_rows(pairs, [(*pair, similarity[pair]) for pair in links if set(pair) <= set(first)])
+    assert_rows(members, [(n, it, sum(n in pair for pair in links)) for n, it in enumerate(first)])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = corpus.prose(1, 90)
     rows = [(5, text), (5, text), (None, text), (7, corpus.edited(text, 1, 1)), (8, None), (9, "")]
