@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tallyvolt.functions.times import clock_time
 from tallyvolt.layout import KEY, RECEIVED_AT
 from tallyvolt.operators.joins import lookup
 
+SHORT_LIST_KEYS = 1_000_000
+
 
 class Scope(ABC):
     """The part of a table that a reload deletes."""
@@ -117,10 +120,20 @@ class IdList(Scope):
         return self.ids.select(self.column).dropna().distinct()
 
     def matches(self, table: DataFrame) -> DataFrame:
-        return lookup(table, self.keys(), self.column, "left_semi").select(*table.columns)
+        return self._joined(table, "left_semi")
 
     def survivors(self, table: DataFrame) -> DataFrame:
-        return lookup(table, self.keys(), self.column, "left_anti").select(*table.columns)
+        return self._joined(table, "left_anti")
+
+    @cached_property
+    def _is_short(self) -> bool:
+        return self.ids.select(self.column).limit(SHORT_LIST_KEYS + 1).count() <= SHORT_LIST_KEYS
+
+    def _joined(self, table: DataFrame, how: str) -> DataFrame:
+        """A short list goes to the table's rows, which then need no shuffle and no look at keys."""
+        if self._is_short:
+            return table.join(F.broadcast(self.keys()), self.column, how).select(*table.columns)
+        return lookup(table, self.keys(), self.column, how).select(*table.columns)
 
 
 def time_scope(first: datetime | None, last: datetime | None) -> Scope:

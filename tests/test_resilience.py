@@ -62,4 +62,5 @@ def test_migration_loads_each_document_once(spark, odd_tables, flaky_source):
 )
 def test_salting_changes_no_result(spark, odd_tables, monkeypatch, query):
     monkeypatch.setattr("tallyvolt.operators.joins.MIN_HOT_ROWS", 1)
+    monkeypatch.setattr("tallyvolt.operators.scopes.SHORT_LIST_KEYS", 0)
     check(spark, query, odd_tables)
