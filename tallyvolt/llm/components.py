@@ -15,7 +15,7 @@ from tallyvolt.llm.steps import Steps
 def components(links: DataFrame, steps: Steps) -> DataFrame:
     """For each ``node`` in the links (``node``, ``other``), its least reachable one as ``root``.
 
-    The links are read several times and must be distinct, whichever way round they stand.
+    The links are read several times and must be distinct, in either direction.
     """
     node, other = F.col("node"), F.col("other")
     while True:

@@ -156,4 +156,10 @@ def _smoothed(fused: dict[TagPath, float]) -> dict[TagPath, float]:
         outer = _container(container.parent)
         return pooled.get(outer, 0.0) * (1.0 if outer.in_main else _OUTWARD_DECAY)
 
-    return {path: max(reach[it], around(it)) for path, it in containers.items()}
+    smoothed = {path: max(reach[it], around(it)) for path, it in containers.items()}
+    if not any(path.in_main for path in fused):
+        # A title often stands just outside the box that holds the paragraphs.
+        best = max(smoothed.values(), default=0.0)
+        titles = (path for path in fused if path.tag == "h1")
+        smoothed |= {path: min(smoothed[path] / _OUTWARD_DECAY, best) for path in titles}
+    return smoothed

@@ -1,9 +1,9 @@
 """Distributed prefix doubling: which strings of a given length an earlier document has too.
 
 The rank of a position stands for the string of the current width that starts there; at first it is
-the eight bytes themselves. A round pairs each rank with the one a width further on, sorts the pairs
+the eight bytes themselves. A pass pairs each rank with the one a width further on, sorts the pairs
 across the cluster and ranks them anew, which doubles the width. A position drops out as soon as its
-string is unique to one document, and the rounds end at the wanted length. After Manber and Myers
+string is unique to one document, and the passes end at the wanted length. After Manber and Myers
 (1993), with the discarding of Dementiev et al. (2008).
 
 Positions live in blocks of about a megabyte. Spark deals their pairs to ranges of the sort order,
@@ -34,7 +34,7 @@ FIRST_WIDTH = 8
 
 _PARCELS = pa.schema({"route": pa.int32(), "sender": pa.int64(), "body": pa.binary()})
 _SPANS = pa.schema(dict.fromkeys(["doc_id", "text_hash", "start", "end"], pa.int64()))
-# Under these senders a block posts to itself what it needs again in the next round.
+# Under these senders a block posts to itself what it needs again in the next pass.
 _SEGMENTS, _SOURCES = -1, -2
 _SEGMENT = np.dtype([(name, "<i8") for name in ("doc_id", "text_hash", "start", "size")])
 _SOURCE = np.dtype("<i4")
@@ -59,8 +59,9 @@ class _Block(NamedTuple):
 def repeated_spans(segments: DataFrame, length: int, steps: Steps) -> DataFrame:
     """The byte ranges covered by strings of ``length`` that a smaller ``doc_id`` has as well.
 
-    ``segments`` is a stored table of ``doc_id``, ``text_hash``, ``start`` and ``content``. Those
-    with the same ``likeness`` share a block where they can, which saves work but changes nothing.
+    ``segments`` has ``doc_id``, ``text_hash``, ``start`` and ``content``; it is kept in ``steps``,
+    and released once read. Those with the same ``likeness`` share a block where they can, which
+    saves work but changes nothing.
     """
     total = segments.agg(F.sum(F.length("content"))).first()[0] or 0
     blocks = partitions_for(segments.sparkSession, total, BLOCK_BYTES)

@@ -28,6 +28,8 @@ LAYOUTS = {
     f"<div class='c'><p>{ASIDE}</p></div><div class='d'>We use cookies.</div>",
     "named boxes": f"<div class='cookie-notice'>{ASIDE}</div><div class='post'>{STORY}</div>"
     f"<div class='comment-list'>{CHATTER}</div>",
+    "title outside": f"<div class='top'><h1>Site</h1></div><div class='post'><h1>{BLOCKS[0]}</h1>"
+    f"<div class='text'>{STORY.partition('</h1>')[2]}</div></div>",
     "table": f"<table><tr><td class='l'>{LINKS}<td class='m'>{STORY}<tr><td>Imprint</table>",
     "framed": f"<form><div class='menu'>{LINKS}</div><div class='text'>{STORY}</div></form>",
     "framed article": f"<div class='has-sidebar'><article>{STORY}</article></div><p>Imprint</p>",
