@@ -25,7 +25,7 @@ SOURCE_SETTINGS = "spark.tallyvolt.source"
 WAREHOUSE_SETTINGS = "spark.tallyvolt.warehouse"
 
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
-# The SQLSTATEs by which Derby, PostgreSQL, Vertica, Db2, ODBC-style drivers and SQL Server say that
+# The SQLSTATEs by which Derby, PostgreSQL, Vertica, Db2, MySQL and SQL Server say that
 # a table or its schema is not there, and Oracle's own code for it. Others of class 42 mean other
 # things, such as a missing permission.
 _UNKNOWN_TABLE_STATES = {"42X05", "42Y07", "42P01", "3F000", "42V01", "42704", "42S02", "S0002"}
