@@ -23,7 +23,7 @@ LOADED_AT = "dat_ult_alteracao"
 RECEIVED_AT = "dat_recebimento_es"
 RECEIPT_KEY = "cod_nsu"
 RECEIPT_STATUS = "sts_nf3e_situacao"
-CANCELLED = 2
+CANCELLED, REPLACED = 2, 3
 
 MONEY = DecimalType(16, 2)
 MONEY_SUM = DecimalType(38, 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvolt.reports import estimates, issuers, profiles, taxes, volume
+from tallyvolt.reports import estimates, issuers, profiles, standing, taxes, volume
 from tallyvolt.sources.snapshot import Snapshot
 
 
@@ -19,6 +19,12 @@ def top_issuers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxes.top_issuers_by_month(snapshot.tax_totals(), snapshot.source_docs())
 
 
+def taxes_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and ICMS per month and issuer, with cancelled, replaced and resent invoices apart."""
+    snapshot = Snapshot(spark, data_dir)
+    return standing.taxes_in_force(snapshot.tax_totals(), snapshot.source_for_parsing())
+
+
 def daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """ICMS per receipt day, month to date and over the trailing week."""
     return taxes.daily_running_totals(Snapshot(spark, data_dir).tax_totals())
