@@ -25,7 +25,7 @@ from tallyvolt.layout import CONTROL_SCHEMA, SOURCE_SCHEMA
 from tallyvolt.operators.control import latest_run, resolve_scope
 from tallyvolt.operators.frames import cast_to, in_lower_case
 from tallyvolt.operators.scopes import KeyRange, Scope
-from tallyvolt.plans import export, extract, load, maintenance, migrate, stage
+from tallyvolt.plans import export, extract, load, maintenance, migrate, retire, stage
 from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.queries import checks, figures, intake, loads, run_control, steps, upkeep
 from tallyvolt.session import build_session
@@ -135,6 +135,14 @@ def _load(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     return map(asdict, run(dict.fromkeys(args.modes, args.load_time), args.run_id))
 
 
+def _retire(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Retire the tar files of a mode whose invoices are all in the totals. None is deleted."""
+    lists, totals = _staging(spark, args).archive_lists, _target(spark, args).read()
+    judged = retire.retire_loaded_archives(lists.unretired(args.mode), totals, lists, args.reports)
+    counts = F.count_if("retired").alias("retired"), F.count_if(~F.col("retired")).alias("held")
+    yield judged.agg(*counts).first().asDict()
+
+
 def _migrate(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Fill the totals table from the whole source."""
     source, target = _source(spark, args), _target(spark, args)
@@ -283,6 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--together", action="store_true", help="load the modes at the same time")
     options.add_argument("--run-id", help="a retry with the same id is not applied twice")
 
+    command(_retire, _mode_argument, _staging_option, _target_options, _reports_option)
     command(_migrate, _source_options, *into_target)
     options = command(_catch_up, _source_options, _control_options, *into_target)
     options.add_argument("--above", type=int, required=True, help="the last key already loaded")

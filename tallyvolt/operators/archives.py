@@ -32,6 +32,7 @@ _ENTRY_DDL = (
     " size_bytes bigint, content binary, damage string"
 )
 _BYTES_PER_BATCH = 16 << 20
+_END_MARKER = bytes(2 * tarfile.BLOCKSIZE)
 # Besides its own errors, tarfile lets these through from headers that hold nonsense.
 _DAMAGE = (tarfile.TarError, ValueError, OverflowError, IndexError, RecursionError)
 
@@ -80,7 +81,7 @@ def member_key() -> Column:
 
 
 def damaged_archives(entries: DataFrame) -> DataFrame:
-    """The archives that could not be read to their end, and why."""
+    """The archives that could not be read through their two closing blocks of zeros, and why."""
     return entries.where(F.col("damage").isNotNull()).select("file_path", "run_mode", "damage")
 
 
@@ -127,8 +128,7 @@ def _entries(data: bytes, with_content: bool) -> Iterator[dict]:
                     "content": content if with_content else None,
                 }
             # tarfile takes an unreadable or missing header for the end of the archive.
-            ending = data[archive.offset :]
-            if len(ending) < tarfile.BLOCKSIZE or ending.strip(b"\0"):
+            if not data.startswith(_END_MARKER, archive.offset):
                 raise tarfile.ReadError("no end-of-archive marker after the last entry")
     except _DAMAGE as error:
         yield {"damage": f"{error} (after {count} XML members)"}

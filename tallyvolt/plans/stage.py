@@ -28,10 +28,12 @@ def stage_archives(
 ) -> DataFrame:
     """Parse the archives of one mode, or of all, in place of what an earlier run staged.
 
-    Malformed members are staged too, marked and with their raw bytes, and damaged archives are
-    listed below ``reports``. Returns the documents.
+    Retired archives are passed over. Malformed members are staged too, marked and with their raw
+    bytes, and damaged archives are listed below ``reports``. Returns the documents.
     """
     files = landing if mode is None else in_mode(landing, runs.require_known(mode))
+    if archive_list is None:
+        files = staging.archive_lists.without_retired(files)
     staged = staging.publish(parse_archives(files), mode, archive_list)
     folder = RunFolder(staging.spark, reports, "stage_archives", mode)
     folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(staged))

@@ -22,7 +22,7 @@ from tallyvolt.operators import archives
 from tallyvolt.operators.flatten import invoice_field
 from tallyvolt.operators.frames import spread
 from tallyvolt.operators.xml import parse_documents
-from tallyvolt.plans import extract, stage
+from tallyvolt.plans import extract, retire, stage
 from tallyvolt.queries.rehearsal import Rehearsal
 from tallyvolt.sources.landing import list_archives
 from tallyvolt.sources.snapshot import Snapshot
@@ -92,6 +92,14 @@ def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tar files are retired as wholly loaded, and what holds back each of the others."""
+    rehearsal = Rehearsal(spark, data_dir)
+    landing, totals = rehearsal.snapshot.landing_files(), rehearsal.snapshot.tax_totals()
+    lists = StagingArea(spark, f"{rehearsal.folder}/staging").archive_lists
+    return retire.retire_loaded_archives(landing, totals, lists, rehearsal.reports)
+
+
 def extract_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of the tar files that the whole source was packed into, with its receipt."""
     rehearsal = Rehearsal(spark, data_dir)

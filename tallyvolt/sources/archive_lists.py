@@ -6,6 +6,10 @@ load that commits their documents then marks that list::
     <mode>/lists/<name>/     path, time and length of each archive, as Parquet
     <mode>/loaded/<name>     an empty file
 
+Archives whose invoices were all found in the totals, whoever loaded them, are retired::
+
+    retired/<name>/          path and time of each archive, as Parquet
+
 An archive that is sent again under the same name has another time, and is pending again.
 """
 
@@ -14,13 +18,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tallyvolt.layout import LANDING_SCHEMA
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.sources.landing import LandingArea
 from tallyvolt.storage.files import Files, escape_glob
 from tallyvolt.storage.workspace import unique_name, write_and_read
 
 _IDENTITY = ["file_path", "modified_at", "length"]
+_RETIRED = StructType([LANDING_SCHEMA["file_path"], LANDING_SCHEMA["modified_at"]])
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,32 @@ class ArchiveLists:
     root: str
 
     def pending(self, mode: str) -> DataFrame:
-        """The mode's archives that no load has taken in. The others are not opened."""
+        """The mode's archives that are neither loaded nor retired. The others are not opened."""
         if not self._loaded_names(mode):
-            return only_archives(self.landing.files(mode))
+            return self.unretired(mode)
         return self._files_of(mode, self._pending_listing(mode))
 
+    def unretired(self, mode: str) -> DataFrame:
+        """The mode's archives that are not retired, loaded or not. The others are not opened."""
+        archives = only_archives(self.landing.files(mode))
+        if not self._has_retired():
+            return archives
+        return self._files_of(mode, self.without_retired(archives.select(*_IDENTITY)))
+
+    def without_retired(self, files: DataFrame) -> DataFrame:
+        """The rows about landed files, less those about retired archives."""
+        if not self._has_retired():
+            return files
+        reader = self.landing.spark.read.schema(_RETIRED)
+        retired = reader.parquet(f"{escape_glob(self.root)}/retired/*")
+        return files.join(retired, _RETIRED.names, "left_anti").select(*files.columns)
+
+    def retire(self, archives: DataFrame) -> None:
+        """Record those that are not retired yet. Each row stands alone, so a stop does no harm."""
+        new = self.without_retired(archives.select(*_RETIRED.names))
+        if not new.isEmpty():
+            new.write.parquet(f"{self.root}/retired/{unique_name()}")
+
     def take_pending(self, mode: str) -> tuple[str, DataFrame]:
         """Write down what is pending now; return the name of that list and its archives."""
         name = unique_name()
@@ -48,7 +76,7 @@ class ArchiveLists:
             files.write_text(mark, "")
 
     def _pending_listing(self, mode: str) -> DataFrame:
-        listing = only_archives(self.landing.files(mode)).select(*_IDENTITY)
+        listing = self.without_retired(only_archives(self.landing.files(mode)).select(*_IDENTITY))
         lists = [escape_glob(self._list(mode, name)) for name in self._loaded_names(mode)]
         if not lists:
             return listing
@@ -59,6 +87,9 @@ class ArchiveLists:
         """Spark's reader takes the names of one cycle's files, as it holds those of any scan."""
         return self.landing.files(mode, [row[0] for row in listing.select("file_path").collect()])
 
+    def _has_retired(self) -> bool:
+        return bool(Files(self.landing.spark, self.root).last_name(f"{self.root}/retired"))
+
     def _loaded_names(self, mode: str) -> list[str]:
         return Files(self.landing.spark, self.root).names(f"{self.root}/{mode}/loaded")
 

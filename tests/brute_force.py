@@ -298,3 +298,57 @@ def path_census(data_dir: str) -> list[tuple]:
         for row in table(data_dir, "field_map")
     }
     return [(path, len(set(its)), len(its), min(its), path in mapped) for path, its in keys.items()]
+
+
+def archive_verdicts(data_dir: str) -> list[tuple]:
+    stored = {row[:25] for row in _totals(data_dir)}
+    counts = defaultdict(Counter)
+    for path, *_, text in members(data_dir):
+        doc = Document(text)
+        key = key_of(doc.key_text)
+        state = "loaded" if (key, *doc.amounts) in stored else "pending"
+        counts[path][state if doc.sound and key is not None else "unsound"] += 1
+    damaged = {path for path, _ in damaged_archives(data_dir)}
+    rows = []
+    for file in table(data_dir, "landing_files"):
+        if (path := file["file_path"]).endswith(".tar"):
+            unsound, loaded, pending = (counts[path][it] for it in ("unsound", "loaded", "pending"))
+            verdict = path in damaged, not (path in damaged or unsound or pending)
+            rows.append((path, file["run_mode"], unsound, loaded, pending, *verdict))
+    return rows
+
+
+def taxes_in_force(data_dir: str) -> list[tuple]:
+    def age(row: dict) -> list[tuple]:
+        order = ("dat_ult_alteracao", "dat_recebimento_es", "vlr_tot_nfe", "vlr_tot_icms")
+        return [(row[name] is not None, row[name]) for name in order]
+
+    newest = {row["id_nf3e"]: row for row in sorted(table(data_dir, "tax_totals"), key=age)}
+    source = {row["nsu"]: (row, doc) for row, doc in _source(data_dir)}
+    live = {key: doc for key, (row, doc) in source.items() if row["sts_situacao"] != 2}
+    links = [(doc.invoice_id, doc.text("gSub.chNF3e")) for doc in live.values()]
+    named = {link for own, link in links if link and link != own}
+    loaded_as = defaultdict(list)
+    for key in live.keys() & newest.keys():
+        loaded_as[live[key].invoice_id].append(key)
+
+    def issuer_and_standing(key: int) -> tuple[str | None, str]:
+        if key not in source:
+            return None, "no_source"
+        row, doc = source[key]
+        if key not in live:
+            return row["issuer"], "cancelled"
+        if row["sts_situacao"] == 3 or doc.invoice_id in named:
+            return row["issuer"], "replaced"
+        is_repeat = doc.invoice_id and min(loaded_as[doc.invoice_id]) < key
+        return row["issuer"], "resent" if is_repeat else "in_force"
+
+    groups = defaultdict(list)
+    for key, row in newest.items():
+        month = f"{row['dat_recebimento_es']:%Y-%m}" if row["dat_recebimento_es"] else "unknown"
+        groups[(month, *issuer_and_standing(key))].append(row)
+    summed = ("vlr_tot_nfe", "vlr_tot_icms")
+    return [
+        (*group, len(rows), *(sum(row[name] or 0 for row in rows) for name in summed))
+        for group, rows in groups.items()
+    ]

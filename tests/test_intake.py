@@ -19,6 +19,7 @@ from tallyvolt.operators.flatten import MissingKeyColumn, flatten_totals
 from tallyvolt.plans.extract import extract_to_archives, landed_members
 from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.plans.load import LoadJob
+from tallyvolt.plans.retire import retire_loaded_archives
 from tallyvolt.plans.stage import stage_archives, stage_pending
 from tallyvolt.sources.landing import list_archives
 from tallyvolt.sources.mode_folders import ModeFolders
@@ -199,6 +200,9 @@ def test_commands_take_invoices_from_the_source_to_the_ledger(spark, tmp_path, c
     run("request {control} --keys 2 8")
     assert [(it["kind"], it["hi"]) for it in run("status {control}")] == [("key_range", 8)]
     assert run(load)[0]["inserted"] == 6
+    retire = "retire {staging} {target} {reports}"
+    assert [(it["retired"] > 0, it["held"]) for it in run(retire)] == [(True, 0)]
+    assert run(retire) == [{"retired": 0, "held": 0}]
     assert run("repair {source} {target} {reports}") == [{"deleted": 0, "inserted": 4}]
     assert run(f"deduplicate --table {tmp_path}/target") == [{"buckets_rewritten": 0}]
     assert run(f"unused --table {tmp_path}/target") == []
@@ -263,3 +267,34 @@ def test_empty_archive_in_a_folder_is_counted_and_reported(spark, staging, tmp_p
     assert stage_pending(staging, str(tmp_path / "reports"), runs.LIST).count() == 1
     damaged = spark.read.parquet(f"{tmp_path}/reports/stage_archives/*/damaged_archives")
     assert_rows(damaged.select("file_path"), [("list/100% empty.tar",)])
+
+
+def test_retired_archives_stay_on_disk_and_are_not_staged_again(spark, staging, tmp_path):
+    def packed(*values):
+        return samples.tar((f"{key}.xml", samples.valued_xml(key, it)) for key, it in values)
+
+    archives = {
+        "loaded": (packed((1, "0.995"), (1, "1"), (2, "2")), (0, 3, 0, False, True)),
+        "bare": (bytes(1024), (0, 0, 0, False, True)),
+        "outdated": (packed((1, "1"), (2, "3"), (2, ""), (3, "1")), (0, 1, 3, False, False)),
+        "unsound": (packed((1, "1"), (1, "1,0"), ("x", "1")), (2, 1, 0, False, False)),
+        "half closed": (packed((1, "1"))[:1536], (0, 1, 0, True, False)),
+        "nothing": (b"", (0, 0, 0, True, False)),
+    }
+    folder, reports = Path(staging.landing.folder(runs.LIST)), str(tmp_path / "reports")
+    folder.mkdir(parents=True)
+    for name, (content, _) in archives.items():
+        (folder / f"{name}.tar").write_bytes(content)
+    stored = [samples.total(key, vlr_tot_nfe=value) for key, value in [(1, 1), (1, 1), (2, 2)]]
+    totals, lists = samples.frame(spark, layout.TOTALS_SCHEMA, stored), staging.archive_lists
+    expected = [(f"list/{name}.tar", "list", *it) for name, (_, it) in archives.items()]
+    for _ in range(2):
+        verdicts = retire_loaded_archives(staging.landing.files(), totals, lists, reports)
+        assert_rows(verdicts, expected)
+    assert len(list(Path(lists.root, "retired").iterdir())) == 1
+    assert len(list(folder.iterdir())) == len(archives)
+
+    assert stage_archives(staging.landing.files(), staging, reports).count() == 8
+    assert stage_pending(staging, reports, runs.LIST).count() == 8
+    (folder / "loaded.tar").write_bytes(packed((4, "4")))
+    assert stage_pending(staging, reports, runs.LIST).count() == 9

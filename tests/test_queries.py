@@ -45,6 +45,7 @@ JOBS = {
     run_control.record_failures: run_control_sql.CONTROL_WITH_FAILURES,
     intake.unpack_archives: brute_force.members,
     intake.stage_archives: brute_force.staged_members,
+    intake.retire_loaded_archives: brute_force.archive_verdicts,
 }
 REPORTS = {
     intake.list_waiting_archives: intake_sql.WAITING_ARCHIVES,
@@ -87,6 +88,7 @@ REPORTS = {
     checks.xml_path_census: brute_force.path_census,
     figures.tax_rollup: figures_sql.TAX_ROLLUP,
     figures.top_issuers_by_month: figures_sql.TOP_ISSUERS,
+    figures.taxes_in_force: brute_force.taxes_in_force,
     figures.daily_running_totals: figures_sql.RUNNING_TOTALS,
     figures.fit_icms_by_issuer: figures_sql.ICMS_RATES,
 }
