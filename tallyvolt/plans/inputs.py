@@ -77,9 +77,13 @@ class FolderInputs:
 
 @dataclass(frozen=True)
 class SnapshotInputs:
-    """The tables of a snapshot, which hold all modes together."""
+    """The tables of a snapshot, which hold all modes together.
+
+    A ``removal_list`` is used in place of the snapshot's own.
+    """
 
     snapshot: Snapshot
+    removal_list: Scope | None = None
 
     def has_archives(self, mode: str) -> bool:
         return not only_archives(self.landing_files(mode)).isEmpty()
@@ -93,8 +97,8 @@ class SnapshotInputs:
     def receipts(self, mode: str) -> DataFrame:
         return in_mode(self.snapshot.receipts(), mode)
 
-    def removal_ids(self, mode: str) -> DataFrame:
-        return in_mode(self.snapshot.removal_ids(), mode)
+    def removal_ids(self, mode: str) -> DataFrame | Scope:
+        return self.removal_list or in_mode(self.snapshot.removal_ids(), mode)
 
     def mark_loaded(self, mode: str) -> None:
         """A snapshot is only read."""

@@ -54,10 +54,14 @@ class Transaction:
 
     def value(self, query: str, *parameters: int | str | datetime) -> int | None:
         """The integer in the first column of the first row, if there is one."""
+        found = self.text(query, *parameters)
+        return None if found is None else int(found)
+
+    def text(self, query: str, *parameters: int | str | datetime) -> str | None:
+        """The first column of the first row as text, if there is one."""
         with self._prepared(query, parameters) as prepared:
             result = prepared.executeQuery()
-            found = result.getString(1) if result.next() else None
-            return None if found is None else int(found)
+            return result.getString(1) if result.next() else None
 
     @contextmanager
     def _prepared(self, statement: str, parameters: tuple) -> Iterator:

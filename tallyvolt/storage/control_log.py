@@ -57,9 +57,10 @@ class RunControl(ABC):
         description = sanitize_error(F.lit(job_file), F.lit(message))
         self._record(routine, mode, runs.FAILED, dsc_erro=description)
 
-    def mark_restart(self, routine: int, mode: str) -> None:
-        """Open the gate for another attempt with the same stage and keys."""
-        self._record(routine, mode, runs.RESTART)
+    def mark_restart(self, routine: int, mode: str, stage: int | None = None) -> None:
+        """Open the gate for another attempt with the same keys, by default at the same stage."""
+        changes = {} if stage is None else {"cod_estagio": F.lit(stage)}
+        self._record(routine, mode, runs.RESTART, **changes)
 
     def record_success(
         self, routine: int, mode: str, keys: tuple[object, object] | None = None

@@ -23,8 +23,9 @@ from tallyvolt.sources.database import Database, Transaction, extract_source
 from tallyvolt.storage.bucketed import BucketedTable, bucket_width_for
 from tallyvolt.storage.control_log import ControlLog, ControlTable
 from tallyvolt.storage.files import Files
+from tallyvolt.storage.shared_warehouse import SharedWarehouse, TableNames
 from tallyvolt.storage.versioned import CommitConflict, VersionedTable
-from tallyvolt.storage.warehouse import ListedKeys, WarehouseTable
+from tallyvolt.storage.warehouse import ListedKeys, MissingTable, WarehouseTable
 from tallyvolt.storage.workspace import scratch, shared_folder, unique_name
 from tests import samples
 from tests.compare import assert_rows
@@ -294,3 +295,23 @@ def test_gate_and_failures_can_use_a_shared_control_table(spark, database):
     control.record_failure(7, runs.INCREMENTAL, "job.py", "broken")
     request = control.requests(7, [runs.INCREMENTAL])[runs.INCREMENTAL]
     assert (request.run_seq, request.allows_start, request.hi) == (41, False, 2)
+
+
+def test_shared_warehouse_keeps_its_rows_without_a_removal_table(spark, database):
+    setting, name = "spark.tallyvolt.warehouse.totals_table", f"totals_{unique_name()}"
+    spark.conf.set(setting, name)
+    try:
+        shared = SharedWarehouse(spark, database, TableNames.from_settings(spark))
+    finally:
+        spark.conf.unset(setting)
+    assert shared.totals.name == name
+    spark.range(3).toDF("RUN_SEQ").write.jdbc(database.url, shared.control.table)
+    shared.totals.create_if_missing()
+    assert shared.figures() == (3, 0, 0)
+
+    largest = Decimal("99999999999999.99")
+    rows = [samples.total(1, vlr_tot_nfe=value) for value in (largest, largest, None)]
+    shared.totals.append(samples.frame(spark, TOTALS_SCHEMA, rows))
+    with pytest.raises(MissingTable):
+        shared.totals.reload(keyed(spark, 5), shared.removal_list)
+    assert shared.figures() == (3, 3, 2 * largest)
