@@ -32,9 +32,9 @@ def postings(docs: DataFrame) -> DataFrame:
     """
     # The key comes first and on its own, or the whole text would be hashed again for every word.
     keyed = docs.select(_doc_key().alias("doc"), "text")
-    written = F.regexp_extract_all("text", F.lit(TERM), 0)
-    words = keyed.select("doc", F.posexplode(written).alias("position", "word"))
-    posted = words.select(_term_of("word").alias("term"), "doc", "position")
+    folded = F.regexp_extract_all(_folded("text"), F.lit(TERM), 0)
+    words = keyed.select("doc", F.posexplode(folded).alias("position", "word"))
+    posted = words.select(_term_of(F.col("word")).alias("term"), "doc", "position")
     return posted.sortWithinPartitions("term")
 
 
@@ -75,14 +75,16 @@ def mark_contamination(
         matches = find_matches(docs, index, benchmark, width, slop)
         lengths = index.groupBy("doc").agg((F.max("position").cast("long") + 1).alias("n_words"))
         found = lasting(lengths.join(_hits(matches), "doc", "left"), "contamination")
-    name = spare_name()
-    marked, hits = attach(docs, found, {"doc": _doc_key()}, name), F.col(name)
+    # With its key in a column, a text is shuffled only if the caller goes on to use it.
+    key, name = spare_name(), spare_name()
+    marked = attach(docs.withColumn(key, _doc_key()), found, {"doc": F.col(key)}, name)
+    hits = F.col(name)
     results = F.struct(
         F.coalesce(hits["n_words"], F.lit(0)).alias("n_words"),
         F.coalesce(hits["n_hit"], F.lit(0)).alias("n_hit"),
         F.coalesce(hits["item_ids"], F.array().cast("array<string>")).alias("item_ids"),
     )
-    return with_fields(marked, results).drop(name)
+    return with_fields(marked, results).drop(key, name)
 
 
 def drop_contaminated(
@@ -99,8 +101,14 @@ def _doc_key() -> Column:
     return F.xxhash64("doc_id", text_or_empty())
 
 
-def _term_of(word: str) -> Column:
-    return F.hash(F.lower(word))
+def _folded(column: str) -> Column:
+    """Lower case, the same for a word alone and in a text: only sigma depends on its neighbours."""
+    return F.replace(F.lower(column), F.lit("ς"), F.lit("σ"))
+
+
+def _term_of(folded_word: Column) -> Column:
+    """Without a sign, which halves the passes of Spark's radix sort."""
+    return F.hash(folded_word).bitwiseAND(2**31 - 1)
 
 
 def _hits(matches: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 def _leads(phrases: DataFrame, index: DataFrame, most_terms: int) -> DataFrame:
     """Each phrase with its ``rarest`` and ``second`` rarest term, if the corpus has all of them."""
     placed = phrases.select("phrase", "words", F.posexplode("words").alias("offset", "word"))
-    placed = placed.withColumn("term", _term_of("word"))
+    placed = placed.withColumn("term", _term_of(_folded("word")))
     wanted = broadcast_if_small(placed.select("term").distinct(), most_terms)
     counts = index.groupBy("term").count().join(wanted, "term")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word", "offset", "term")))
@@ -164,7 +172,10 @@ def _checked(
     by_doc = worded.groupBy("doc").agg(
         F.collect_list(F.struct("phrase", "start", "words")).alias("places")
     )
-    texts = docs.select(_doc_key().alias("doc"), "text").join(steps.keep(by_doc), "doc")
+    by_doc, n_docs = steps.keep_counted(by_doc)
+    named = broadcast_if_small(by_doc.select("doc"), n_docs)
+    keyed = docs.select(_doc_key().alias("doc"), "text")
+    texts = keyed.join(named, "doc", "left_semi").join(by_doc, "doc")
     # Exploding an array of one keeps the optimiser from splitting the text again for every word.
     split = texts.select("doc", "places", F.explode(F.array(terms())).alias("all"))
 

@@ -16,8 +16,9 @@ from xxhash import xxh3_64_intdigest
 
 # A spaced word is a run of anything but ASCII white space, which is how ``bytes.split`` cuts.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# A term is a run of ASCII letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
+# one: Java looks such a class up in a table, but tries ranges in turn.
+TERM = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _TERM_BYTES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
