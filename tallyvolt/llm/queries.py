@@ -1,18 +1,21 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, quality).
+(item_id, text), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvolt.llm import warc
+from tallyvolt.llm import lexical_search, warc
 from tallyvolt.llm.byte_network import ByteNetwork
 from tallyvolt.llm.classifier import fit_classifier, score_documents
 from tallyvolt.llm.decontamination import mark_contamination
+from tallyvolt.llm.hard_negatives import mine_hard_negatives
 from tallyvolt.llm.jaccard import near_duplicates
 from tallyvolt.llm.licenses import scan_licenses
 from tallyvolt.llm.line_rules import judge_documents
@@ -21,6 +24,8 @@ from tallyvolt.llm.mixing import Mix, allot, weights_in_turn
 from tallyvolt.llm.sharding import write_shards
 from tallyvolt.llm.suffix_dedup import remove_repeats
 from tallyvolt.llm.texts import text_or_empty
+from tallyvolt.llm.token_files import read_token_files, write_token_files
+from tallyvolt.llm.tokenizing import TextEncoder
 from tallyvolt.operators.frames import spread
 from tallyvolt.storage.files import escape_glob
 from tallyvolt.storage.workspace import new_folder
@@ -28,6 +33,8 @@ from tallyvolt.storage.workspace import new_folder
 MIX = Mix(weights_in_turn([5, 2, 1]), total=1.5, max_epochs=2)
 SHARDS = range(64)
 MIN_QUALITY = 0.3
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+ANCHOR_SPACING = 100
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -151,3 +158,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spread(table(spark, folder, "pages").select("page_id", "url", "html"))
     length = F.length("text").cast("long")
     return extract_main_text(pages).select("page_id", "url", "text", length.alias("n_chars"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token files, and tell from these where each starts and what it holds.
+
+    The tokenizer is taken from the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = new_folder(spark, "tokens")
+    encoder = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID, by_word=True)
+    write_token_files(table(spark, folder, "documents"), path, encoder)
+    read_back = read_token_files(spark, path)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that BM25 ranks highest for each benchmark item."""
+    docs = spread(table(spark, folder, "documents").select("doc_id", "text"))
+    index = lexical_search.build_index(docs, new_folder(spark, "lexical-index"))
+    return lexical_search.search(index, table(spark, folder, "benchmark"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives of every hundredth id, for each of its five best positives."""
+    return mine_hard_negatives(spread(embeddings), F.col("vec_id") % ANCHOR_SPACING == 0)

@@ -10,6 +10,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyvolt.storage.files import Files, escape_glob
 from tallyvolt.storage.workspace import new_folder, scratch, unique_name
@@ -46,6 +47,22 @@ def lasting(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+class Gathering:
+    """A ``lasting`` result that is written in parts, one job at a time."""
+
+    def __init__(self, spark: SparkSession, schema: StructType, label: str):
+        self._reader = spark.read.schema(schema)
+        self._names = schema.names
+        self._path = new_folder(spark, label)
+        Files(spark, self._path).make_folder(self._path)
+
+    def add(self, rows: DataFrame) -> None:
+        rows.select(*self._names).write.parquet(self._path, mode="append", compression="zstd")
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(escape_glob(self._path))
+
+
 class Steps:
     """Intermediate tables in the shared folder, where losing an executor loses none of them."""
 

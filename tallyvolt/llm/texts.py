@@ -50,6 +50,16 @@ def split_terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
+def spaced_terms(texts: pa.Array) -> pa.Array:
+    """Texts that are not null as their ``terms``, with spaces in place of all else."""
+    _, offsets, data = texts.buffers()
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
+    spaced = data[bounds[0] : bounds[-1]].to_pybytes().translate(_TERM_BYTES)
+    buffers = [None, pa.py_buffer(bounds - bounds[0]), pa.py_buffer(spaced)]
+    return pa.Array.from_buffers(texts.type, len(texts), buffers)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly over their range; different values stay different."""
     values = (values ^ (values >> np.uint64(32))) * _ODD_MULTIPLIER
