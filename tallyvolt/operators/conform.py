@@ -92,7 +92,12 @@ def conform_source(source: DataFrame) -> DataFrame:
 
     ``refused_xml`` keeps the text of the rows that are not sound.
     """
-    flat = flatten_totals(parse_documents(source, paths=AMOUNT_PATHS.values())).drop(KEY)
+    return conform_parsed_source(parse_documents(source, paths=AMOUNT_PATHS.values()))
+
+
+def conform_parsed_source(parsed: DataFrame) -> DataFrame:
+    """``conform_source`` for rows that are parsed already, perhaps for further fields."""
+    flat = flatten_totals(parsed).drop(KEY)
     return (
         conform_types(flat.withColumnsRenamed({"nsu": KEY, "received_at": RECEIVED_AT}))
         .withColumn("refused_xml", F.when(~F.col("is_sound"), F.col("xml_text")))
@@ -109,12 +114,11 @@ def unsound(conformed: DataFrame) -> DataFrame:
     """The documents to set aside, with ``reason`` in words and the refused values in full."""
 
     def in_words(refusal: Column) -> Column:
-        nested = F.when(refusal["raw_text"].rlike("</[^<>]+>"), "nested_element")
-        return F.concat_ws(": ", refusal["column_name"], F.coalesce(nested, refusal["reason"]))
+        return F.concat_ws(": ", refusal["column_name"], refusal["reason"])
 
     reason = F.array_join(F.transform("refused", in_words), "; ")
     if "malformed" in conformed.columns:
-        # Entities from a DTD are never expanded, so such a document cannot be read, sound or not.
+        # Such a document may be well-formed, with an entity that is external or expands too far.
         texts = [F.col(it).cast("string") for it in _RAW_XML_COLUMNS if it in conformed.columns]
         declares = F.concat_ws("", *texts).contains("<!ENTITY")
         unreadable = F.when(declares, "dtd_entity").otherwise("malformed_xml")

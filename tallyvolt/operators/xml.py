@@ -1,4 +1,10 @@
-"""Parsing invoice XML into the nested rows that the loads read."""
+"""Parsing invoice XML into the nested rows that the loads read.
+
+Spark's XML reader does the work, inside the JVM. It would misread a few kinds of document: it takes
+``vnf`` for ``vNF``, keeps an element inside a value as text, and knows no entities from a DTD. A
+pattern picks out every text that might be such a one, and only those go through an exact parser
+first, which writes them anew in plain form. The pattern never decides what a document says.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +18,7 @@ from tallyvolt.functions.evaluation import once
 from tallyvolt.layout import DOCUMENT_PATHS, KEY_TEXT, TREE, tree_schema
 from tallyvolt.operators.archives import unpack_archives
 from tallyvolt.operators.frames import spread
+from tallyvolt.operators.plain_xml import Shape, in_plain_form
 
 ROOT_ELEMENT = "doc"
 TREE_ELEMENT = "NF3eProc"
@@ -22,7 +29,9 @@ _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*
 _ROOT_TAG = rf"<(?:[^\s:<>/]++:)?{ROOT_ELEMENT}[\s/>]"
 _PREFIX = r"(?:[^\s:<>/=]++:)?+"
 _ATTRIBUTE = r"""\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
-_OUTSIDE_CDATA = r"(?!(?s:(?!<!\[CDATA\[|\]\]>).)*+\]\]>)"
+_NAME_END = r"(?=[\s/>])"
+# The rest of an element that is empty, or holds only text or only one CDATA section.
+_PLAIN_VALUE = rf"(?:{_ATTRIBUTE})*+\s*+(?:/>|>(?:<!\[CDATA\[[^\]]*+\]\]>|[^<]*+)</)"
 _ENVELOPE = "tallyvolt-envelope"
 _READER_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -42,6 +51,10 @@ def parse_documents(
     Only ``paths`` are kept in the tree, as trimmed text. XML is malformed if it is null, is not
     well-formed or has another root than ``doc``; its key and tree are then null, even where its
     beginning could be read. No text fails the job.
+
+    Names count in their exact case and without prefixes. A value is its element's own text, without
+    that of elements inside it. Entities that the document itself declares are expanded, up to a
+    bound; beyond it, or if it uses an external one, it is malformed.
     """
     parsed = rows.select("*", once(_read(F.col(xml_column), paths)).alias("_envelope"))
     envelope = F.col("_envelope")
@@ -78,53 +91,66 @@ def parse_archives(landing: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) ->
         archives = spread(landing)
         entries = unpack_archives(archives)
         entries = entries if archives is landing else entries.repartition(cores)
+    return parse_members(entries, paths)
+
+
+def parse_members(entries: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) -> DataFrame:
+    """``parse_archives`` for entries that are unpacked already."""
     parsed = parse_documents(entries, paths=paths)
     raw = F.when(F.col("malformed"), F.col("content"))
     return parsed.withColumn("malformed_content", raw).drop("content", "xml_text")
 
 
+def needs_exact_parser(text: Column, paths: Iterable[str] = DOCUMENT_PATHS) -> Column:
+    """True for every text that Spark's reader might get wrong, and for a few harmless ones."""
+    fields = sorted(set(_fields("", _shape(_document(paths)))))
+    groups = "|".join(name for _, name, is_leaf in fields if not is_leaf)
+    leaves = "|".join(name for _, name, is_leaf in fields if is_leaf and name[0] != "_")
+    ordinary = rf"/(?!{_ENVELOPE})|(?:{groups})>|(?:{leaves})>[^<]*+</"
+    # Spark's reader gives attributes a leading underscore, so an element could pass for one.
+    like_an_attribute = "_"
+    miscased = rf"(?!(?:{groups}|{leaves}){_NAME_END})(?iu:{groups}|{leaves}){_NAME_END}"
+    mixed_value = rf"(?:{leaves}){_NAME_END}(?!{_PLAIN_VALUE})"
+    suspects = [like_an_attribute, miscased, mixed_value]
+    for owner, attribute in ((owner, name[1:]) for owner, name, _ in fields if name[0] == "_"):
+        twin = rf"\s++(?!{attribute}\s*+=){_PREFIX}(?iu:{attribute})\s*+="
+        suspects.append(f"{owner}(?:(?!{twin}){_ATTRIBUTE})*+{twin}")
+    return text.rlike(rf"<(?!{ordinary})(?:/|!DOCTYPE|{_PREFIX}(?:{'|'.join(suspects)}))")
+
+
+def _document(paths: Iterable[str]) -> StructType:
+    root = StructType().add("_NSU", StringType()).add(TREE_ELEMENT, tree_schema(paths))
+    return StructType().add(ROOT_ELEMENT, ArrayType(root))
+
+
 def _read(text: Column, paths: Iterable[str]) -> Column:
     """Parse the text inside an extra outer element.
 
     ``from_xml`` stops at the end of the first element and never looks at its name. Inside an
     envelope, whatever follows the root has to be parsed too and shows up as stray content.
     """
-    root = StructType().add("_NSU", StringType()).add(TREE_ELEMENT, tree_schema(paths))
+    paths = list(paths)
     envelope = (
-        StructType()
-        .add(ROOT_ELEMENT, ArrayType(root))
+        _document(paths)
         .add("_stray_text", StringType())
         .add("_stray_elements", StringType())
         .add("_unreadable", StringType())
     )
-    exact = F.regexp_replace(text, _miscased_names(root), "$0-other")
-    opened = F.regexp_replace(exact, _PROLOG, f"$0<{_ENVELOPE}>")
+    suspect = F.when(needs_exact_parser(text, paths), text)
+    text = F.coalesce(in_plain_form(suspect, _shape(_document(paths))), text)
+    opened = F.regexp_replace(text, _PROLOG, f"$0<{_ENVELOPE}>")
     enclosed = F.when(text.rlike(_PROLOG + _ROOT_TAG), F.concat(opened, F.lit(f"</{_ENVELOPE}>")))
     return F.from_xml(enclosed, envelope, _READER_OPTIONS)
 
 
-def _miscased_names(root: StructType) -> str:
-    """A pattern for the names that differ from a wanted one in case alone.
-
-    XML tells ``vnf`` from ``vNF``, but ``from_xml`` does so only in a case-sensitive session. Such
-    elements and attributes are therefore renamed first, which makes them unknown like any other.
-    """
-    fields = sorted(set(_fields(ROOT_ELEMENT, root)))
-    elements = "|".join(name for _, name in fields if not name.startswith("_"))
-    end = r"(?=[\s/>])"
-    tags = rf"/?+{_PREFIX}(?!(?:{elements}){end})(?i:{elements}){end}"
-    attributes = (
-        rf"{_PREFIX}{owner}(?:{_ATTRIBUTE})*?\s++{_PREFIX}(?!{name[1:]})(?i:{name[1:]})(?=\s*+=)"
-        for owner, name in fields
-        if name.startswith("_")
-    )
-    return f"<(?:{'|'.join([tags, *attributes])}){_OUTSIDE_CDATA}"
+def _shape(kind: DataType) -> Shape:
+    if isinstance(kind, ArrayType):
+        return _shape(kind.elementType)
+    return {it.name: _shape(it.dataType) for it in kind} if isinstance(kind, StructType) else {}
 
 
-def _fields(owner: str, kind: DataType) -> Iterator[tuple[str, str]]:
-    """Each field below an element, with the name of the element that holds it."""
-    if isinstance(kind, ArrayType):
-        kind = kind.elementType
-    for field in kind if isinstance(kind, StructType) else ():
-        yield owner, field.name
-        yield from _fields(field.name, field.dataType)
+def _fields(owner: str, shape: Shape) -> Iterator[tuple[str, str, bool]]:
+    """Each field below an element, after the element that holds it, and whether it is a leaf."""
+    for name, inner in shape.items():
+        yield owner, name, not inner
+        yield from _fields(name, inner)

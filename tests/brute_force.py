@@ -63,7 +63,9 @@ class Document:
         self.sound = not self.malformed and INVALID not in self.amounts
 
     def text(self, path: str) -> str | None:
-        return trim(self.invoice.findtext(path.replace(".", "/")))
+        element = self.invoice.find(path.replace(".", "/"))
+        parts = [] if element is None else [element.text, *(child.tail for child in element)]
+        return trim("".join(filter(None, parts)))
 
     def paths(self) -> Iterator[str]:
         pending = [] if self.malformed else [("doc", self.root)]

@@ -112,10 +112,12 @@ def test_xml_that_cannot_be_read_safely_has_a_reason_of_its_own(spark):
     texts = {
         1: plain.replace("1.00", "1.00<z/>"),
         2: '<!DOCTYPE doc [<!ENTITY e "1.00">]>' + plain.replace("1.00", "&e;"),
+        3: '<!DOCTYPE doc [<!ENTITY e SYSTEM "nowhere">]>' + plain.replace("1.00", "&e;"),
     }
     source = samples.frame(spark, SOURCE_SCHEMA, ({"nsu": k, "xml_text": texts[k]} for k in texts))
-    reasons = unsound(conform_source(source)).select(KEY, "reason")
-    assert_rows(reasons, [(1, "vlr_tot_nfe: nested_element"), (2, "dtd_entity")])
+    conformed = conform_source(source)
+    assert_rows(conformed.select(KEY, "vlr_tot_nfe"), [(1, 1), (2, 1), (3, None)])
+    assert_rows(unsound(conformed).select(KEY, "reason"), [(3, "dtd_entity")])
 
 
 def test_malformed_xml_gives_nothing_even_where_it_begins_well(spark):
