@@ -4,9 +4,9 @@ Adaptive execution splits an oversized join partition, but it goes by compressed
 of one key compress so well that a third of a table can pass for an ordinary partition. It also
 stands back when a side has just been aggregated. So these joins look for hot keys themselves.
 
-A first pass over the key columns finds them. If none stands out, the join is Spark's plain join.
-Otherwise the rows of a hot key are dealt to several tasks, and the other side's rows of that key
-are copied to each of them. No row is ever left out.
+A first pass folds the key columns into a fixed number of counters. If none stands out, the join is
+Spark's plain join, and the only shuffle of the keys. Otherwise the rows of a hot key are dealt to
+several tasks, and the other side's rows of that key are copied to each. No row is ever left out.
 
 Where the first side is costly to compute, ``keys_like`` can stand in for it while keys are counted.
 It need only resemble it: the counts decide how rows are spread, never which rows match.
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.operators.frames import stack
+from tallyvolt.operators.key_sketch import SLOTS, sketch_sides, slot_of
 
-SLOTS = 4_096
 # Fewer rows than this are no burden for one task, whatever their share; more than that are.
 MIN_HOT_ROWS = 10_000
 MAX_PIECE_ROWS = 20_000_000
@@ -44,7 +44,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    slot = F.pmod(_key_hash(rows, keys), F.lit(SLOTS))
+    slot = slot_of(_key_hash(rows, keys))
     counted = rows if keys_like is None else keys_like
     sizes = dict(counted.groupBy(slot).count().collect())
     # No piece is less than four average slots, which bounds the hot slots and the copies.
@@ -80,12 +80,20 @@ def _grids(left: DataFrame, right: DataFrame, key: Column) -> dict[int, tuple[in
     """For each key with too much work for one task, into how many parts to cut its two sides.
 
     A key's work is its rows and their pairs. Each part meets all parts of the other side, and
-    parts of equal size on both sides make the fewest copies.
+    parts of equal size on both sides make the fewest copies. Keys are counted exactly only in
+    those few slots where the sketch shows a heavy one.
     """
     sides = stack(
         rows.select(key.alias("key"), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left, True), (right, False))
     )
+    slots = sketch_sides(sides, F.col("key"), F.col("is_left"))
+    usual_work = sum(slot.work_without_repeats for slot in slots)
+    bearable = max(min(usual_work / _pieces(left), MAX_PIECE_ROWS), MIN_HOT_ROWS)
+    suspects = [slot for slot in slots if slot.has_heavy_key and slot.most_work > bearable]
+    if not suspects:
+        return {}
+    sides = sides.where(slot_of(F.col("key")).isin([slot.number for slot in suspects]))
     counts = sides.groupBy("key").agg(
         F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
     )
@@ -93,10 +101,12 @@ def _grids(left: DataFrame, right: DataFrame, key: Column) -> dict[int, tuple[in
     # Each slot gives its total, and its keys that could be hot from the heaviest down.
     candidates = F.collect_list(F.when(work > MIN_HOT_ROWS, F.struct(work, "key", "left", "right")))
     heaviest = F.slice(F.sort_array(candidates, asc=False), 1, _HOT_KEYS_PER_SLOT)
-    slots = counts.groupBy(F.pmod("key", F.lit(SLOTS))).agg(F.sum(work), heaviest).collect()
-    piece = min(sum(total for _, total, _ in slots) / _pieces(left), MAX_PIECE_ROWS)
+    counted = counts.groupBy(slot_of(F.col("key"))).agg(F.sum(work), heaviest).collect()
+    other_work = usual_work - sum(slot.work_without_repeats for slot in suspects)
+    all_work = other_work + sum(total for _, total, _ in counted)
+    piece = min(all_work / _pieces(left), MAX_PIECE_ROWS)
     grids = {}
-    for size, hashed, left_rows, right_rows in (it for _, _, keys in slots for it in keys):
+    for size, hashed, left_rows, right_rows in (it for _, _, keys in counted for it in keys):
         if size > piece:
             parts = ceil(size / piece)
             across = round(sqrt(parts * (left_rows + 1) / (right_rows + 1)))

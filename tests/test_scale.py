@@ -16,6 +16,7 @@ from tallyvolt.layout import LANDING_SCHEMA
 from tallyvolt.operators import joins
 from tallyvolt.operators.frames import literal_frame, spread
 from tallyvolt.operators.joins import lookup, pair_up
+from tallyvolt.operators.key_sketch import SLOTS, sketch_sides, slot_of
 from tallyvolt.operators.ordered import (
     descending,
     keys_at_ranks,
@@ -57,10 +58,11 @@ def test_key_range_reaches_the_scan(spark, small_tables, capsys):
     "query",
     [intake.parse_source_xml, checks.reconcile_source_target, checks.reconcile_daily_totals],
 )
-def test_xml_is_parsed_once_and_inside_the_jvm(spark, small_tables, capsys, query):
+def test_xml_is_parsed_once_and_only_suspects_leave_the_jvm(spark, small_tables, capsys, query):
     physical = plan(spark, query, small_tables, capsys)
     assert physical.count("from_xml(") == 1
-    assert "Python" not in physical and "Arrow" not in physical
+    (in_python,) = [line for line in physical.splitlines() if "Python" in line or "Arrow" in line]
+    assert "ArrowEvalPython [rewrite(CASE WHEN RLIKE(xml_text" in in_python
 
 
 @pytest.mark.parametrize("query", [checks.audit_sample, figures.top_issuers_by_month])
@@ -135,6 +137,31 @@ def test_key_that_is_hot_in_its_pairs_is_spread_from_a_single_split(spark, docum
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_sketch_shows_a_key_with_fewer_rows_than_its_slot_has_anyway(spark):
+    ordinary = 1_000 * SLOTS
+    key = F.xxhash64(F.least("id", F.lit(ordinary)))
+    slots = sketch_sides(spark.range(ordinary + 300), key, F.lit(False))
+    heavy = spark.range(ordinary, ordinary + 1).select(slot_of(key)).first()[0]
+    assert [slot.number for slot in slots if slot.has_heavy_key] == [heavy]
+    assert len(slots) == SLOTS and sum(slot.right_rows for slot in slots) == ordinary + 300
+
+
+def test_keys_are_only_ever_gathered_for_the_slot_of_a_hot_one(spark, monkeypatch):
+    plain, gathered = spark.range(ROWS).toDF("key"), []
+    group_by = type(plain).groupBy
+
+    def noting_keys(rows, *columns):
+        if any(isinstance(column, str) and column == "key" for column in columns):
+            gathered.append(rows.select("key").distinct().count())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(type(plain), "groupBy", noting_keys)
+    pair_up(plain, plain, ["key"])
+    assert gathered == []
+    pair_up(with_hot_key(spark, 1), plain, ["key"])
+    assert len(gathered) == 1 and gathered[0] < 2 * ROWS / SLOTS
+
+
 def test_rows_are_dealt_alike_in_whatever_order_they_arrive(spark):
     rows = spark.range(500, numPartitions=1).select((F.col("id") % 50).alias("value"))
     first, again = (joins._numbered(rows.sortWithinPartitions(it)) for it in ("value", -rows.value))
