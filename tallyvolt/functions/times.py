@@ -45,3 +45,9 @@ def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), F.hour(time), F.lit(0), F.lit(0)
     )
+
+
+def leading_date(text: Column) -> Column:
+    """The date that the first ten characters spell as ``yyyy-MM-dd``, from year 1; else null."""
+    is_spelt_so = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return F.when(is_spelt_so, F.substring(text, 1, 10).try_cast("date"))

@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -73,23 +75,23 @@ COFINS = "vlr_tot_cofins"
 
 # Paths below infNF3e. A leading underscore marks an XML attribute, and [] a repeating element.
 INVOICE_ID_PATH = "_Id"
+ISSUED_AT_PATH = "ide.dhEmi"
 ISSUER_NAME_PATH = "emit.xNome"
 REPLACED_ID_PATH = "gSub.chNF3e"
 NOTES_PATH = "infAdic.infCpl"
 ITEMS = "det"
+ITEM_PATHS = ("det[].cClass", "det[].qFaturada", "det[].vProd")
 DOCUMENT_PATHS = (
     INVOICE_ID_PATH,
     "ide.cUF",
-    "ide.dhEmi",
+    ISSUED_AT_PATH,
     "emit.CNPJ",
     ISSUER_NAME_PATH,
     "acessante.idAcesso",
     "acessante.tpClasse",
     REPLACED_ID_PATH,
     "det[]._nItem",
-    "det[].cClass",
-    "det[].qFaturada",
-    "det[].vProd",
+    *ITEM_PATHS,
     *AMOUNT_PATHS.values(),
     NOTES_PATH,
 )
@@ -133,6 +135,25 @@ TOTALS_SCHEMA = StructType(
     ]
 )
 TOTALS_COLUMNS = tuple(TOTALS_SCHEMA.names)
+HEADERS_SCHEMA = StructType(
+    [
+        StructField(KEY, LongType(), nullable=False),
+        StructField("invoice_id", StringType()),
+        StructField("issuer_name", StringType()),
+        StructField("issue_date", DateType()),
+        StructField(RECEIVED_AT, TimestampNTZType()),
+    ]
+)
+ITEMS_SCHEMA = StructType(
+    [
+        StructField(KEY, LongType(), nullable=False),
+        StructField("line_no", IntegerType(), nullable=False),
+        StructField("item_class", StringType()),
+        StructField("quantity", MONEY),
+        StructField("item_amount", MONEY),
+        StructField("has_invalid", BooleanType(), nullable=False),
+    ]
+)
 
 SOURCE_SCHEMA = _schema(
     nsu=LongType(),

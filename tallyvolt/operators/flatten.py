@@ -115,24 +115,24 @@ def flatten_to_fields(documents: DataFrame, mapping: Mapping[str, str]) -> DataF
 
 def flatten_line_items(documents: DataFrame) -> DataFrame:
     """The typed child table of line items, for the documents that have a valid key."""
-    items = (
-        documents.select(
-            MODE, parse_key(key_text(documents)).alias(KEY), invoice_field(ITEMS).alias("items")
-        )
-        .where(F.col(KEY).isNotNull())
-        .select(MODE, KEY, F.posexplode("items").alias("place", "item"))
-        .withColumns(
-            {
-                "quantity": parse_amount(F.col("item.qFaturada")),
-                "item_amount": parse_amount(F.col("item.vProd")),
-            }
-        )
+    keyed = documents.select(
+        MODE, parse_key(key_text(documents)).alias(KEY), invoice_field(ITEMS).alias("items")
+    )
+    return typed_items(keyed.where(F.col(KEY).isNotNull()), MODE, KEY)
+
+
+def typed_items(invoices: DataFrame, *kept: str) -> DataFrame:
+    """One row for each of an invoice's ``items``, numbered from 1, after its ``kept`` columns."""
+    items = invoices.select(*kept, F.posexplode("items").alias("place", "item")).withColumns(
+        {
+            "quantity": parse_amount(F.col("item.qFaturada")),
+            "item_amount": parse_amount(F.col("item.vProd")),
+        }
     )
     bad_quantity = F.col("quantity").isNull() & has_text(F.col("item.qFaturada"))
     bad_amount = F.col("item_amount").isNull() & has_text(F.col("item.vProd"))
     return items.select(
-        MODE,
-        KEY,
+        *kept,
         (F.col("place") + 1).alias("line_no"),
         F.col("item.cClass").alias("item_class"),
         "quantity",

@@ -14,12 +14,14 @@ MAX_THREADS = 8
 Result = TypeVar("Result")
 
 
-def results_of(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+def results_of(
+    spark: SparkSession, tasks: Iterable[Callable[[], Result]], at_once: int = MAX_THREADS
+) -> list[Result]:
     """Run the tasks side by side in the caller's job group, starting them in the order given.
 
     All of them are run to their end before the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(MAX_THREADS) as threads:
+    with ThreadPoolExecutor(at_once) as threads:
         futures = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 from tallyvolt.layout import SOURCE_SCHEMA
 from tallyvolt.operators.frames import cast_to, in_lower_case, literal_frame
 from tallyvolt.operators.scopes import KeyRange
-from tallyvolt.storage.files import Files, escape_glob
+from tallyvolt.sources.range_copy import RangeCopy
+from tallyvolt.storage.files import Files
 from tallyvolt.storage.workspace import new_folder, runs_in_one_process, unique_name
 
 SOURCE_SETTINGS = "spark.tallyvolt.source"
@@ -30,6 +33,10 @@ _IDENTIFIER = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
 # things, such as a missing permission.
 _UNKNOWN_TABLE_STATES = {"42X05", "42Y07", "42P01", "3F000", "42V01", "42704", "42S02", "S0002"}
 _ORACLE_UNKNOWN_TABLE = ("42000", 942)
+# The classes of SQLSTATE for a violated constraint, and for a deadlock or the like.
+_VIOLATION, _ROLLED_BACK = "23", "40"
+# The databases that know LOCK TABLE, by the name in their JDBC address.
+_LOCKING = {"db2", "derby", "netezza", "oracle", "postgresql", "vertica"}
 
 
 def identifier(name: str) -> str:
@@ -52,6 +59,18 @@ class Transaction:
         with self._prepared(statement, parameters) as prepared:
             return prepared.executeLargeUpdate()
 
+    def insert(self, table: str, row: Mapping[str, int | str | datetime | None]) -> None:
+        """Insert one row; its nulls are left to the table."""
+        given = {identifier(name): value for name, value in row.items() if value is not None}
+        values = f"({', '.join(given)}) VALUES ({', '.join('?' * len(given))})"
+        self.execute(f"INSERT INTO {identifier(table)} {values}", *given.values())
+
+    def make_serializable(self) -> None:
+        """Before the first statement: keep what is read from changing until the commit."""
+        self._connection.setTransactionIsolation(
+            self._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE
+        )
+
     def value(self, query: str, *parameters: int | str | datetime) -> int | None:
         """The integer in the first column of the first row, if there is one."""
         found = self.text(query, *parameters)
@@ -86,7 +105,8 @@ class Database:
     """Address, credentials and limits of a database. Timeouts are in its JDBC library's unit.
 
     ``connections`` is the most that one read or write opens at a time, and ``range_rows`` about the
-    most that one task reads. A ``query_timeout`` is in seconds, and 0 means none.
+    most that one task reads. A ``query_timeout`` is in seconds, and 0 means none. ``text_type`` is
+    the SQL type for text of any length, where that of Spark's JDBC dialect will not do.
     """
 
     url: str
@@ -100,6 +120,7 @@ class Database:
     login_timeout: int | None = None
     socket_timeout: int | None = None
     query_timeout: int = 0
+    text_type: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str) -> Database | None:
@@ -172,6 +193,46 @@ class Database:
         finally:
             connection.close()
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement in a transaction of its own."""
+        with self.transaction(spark) as transaction:
+            transaction.execute(statement)
+
+    def greatest(self, spark: SparkSession, table: str, column: str) -> int | None:
+        with self.transaction(spark) as transaction:
+            return transaction.value(f"SELECT MAX({identifier(column)}) FROM {identifier(table)}")
+
+    def compare_and_write(
+        self,
+        spark: SparkSession,
+        table: str,
+        column: str,
+        expected: int | None,
+        write: Callable[[Transaction], None],
+    ) -> bool:
+        """Commit ``write`` if the column's ``greatest`` is still as expected; tell whether it was.
+
+        No other writer can add to the table between the look and the commit, with or without a
+        unique key on the column.
+        """
+        table, column = identifier(table), identifier(column)
+        try:
+            with self.transaction(spark) as transaction:
+                if self.url.split(":")[1] in _LOCKING:
+                    transaction.execute(f"LOCK TABLE {table} IN EXCLUSIVE MODE")
+                else:
+                    transaction.make_serializable()
+                unchanged = transaction.value(f"SELECT MAX({column}) FROM {table}") == expected
+                if unchanged:
+                    write(transaction)
+            return unchanged
+        except Py4JJavaError as error:
+            kind = _state_class(spark, error)
+            overtaken = kind == _VIOLATION and self.greatest(spark, table, column) != expected
+            if overtaken or kind == _ROLLED_BACK:
+                return False
+            raise
+
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Ask by a query, which leaves schemas and the case of names to the database."""
         try:
@@ -187,7 +248,7 @@ class Database:
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches from the executors, one transaction per task.
 
-        A task that is run again inserts its rows again. ``WarehouseTable`` guards against that.
+        A task that is run again inserts its rows again. ``staged_rows`` guards against that.
         """
         options = {**self.spark_options(), "numPartitions": str(self.connections)}
         stored = rows.sparkSession.read.jdbc(self.url, identifier(table), properties=options)
@@ -202,50 +263,95 @@ class Database:
         schema: StructType,
         key: str,
         keys: KeyRange | None = None,
+        copy_folder: str | None = None,
     ) -> DataFrame:
         """A table's rows, or those of a key range, shared evenly among the connections.
 
-        Keys are seldom spread evenly, so a first pass over the key column alone finds its
-        quantiles. Each task then reads the keys between two of them. Where that makes more ranges
-        than connections, they are copied to the shared folder, as many at a time as are allowed.
+        Each task reads one of the ``key_ranges``. Where there are more of them than connections,
+        they are copied to the shared folder, as many at a time as are allowed. With a
+        ``copy_folder`` they are always copied, and there: a read that was stopped then goes on
+        with the ranges that are not finished, and one that had ended does not connect at all.
+        """
+        cut = partial(self.key_ranges, spark, table, key, keys, self.range_rows, self.connections)
+        rows_of = partial(self._rows_of, spark, table, schema)
+        if copy_folder is None:
+            ranges = cut()
+            if len(ranges) <= self.connections:
+                return rows_of(*ranges)
+            copy = RangeCopy(spark, new_folder(spark, "database-rows"))
+        else:
+            copy = RangeCopy(spark, copy_folder)
+            span = keys and [keys.lo, keys.hi]
+            ranges = copy.planned({"table": table, "rows": schema.simpleString(), key: span}, cut)
+        copy.complete(ranges, rows_of, self.connections)
+        return copy.read(schema)
+
+    def key_ranges(
+        self,
+        spark: SparkSession,
+        table: str,
+        key: str,
+        keys: KeyRange | None,
+        rows: int,
+        at_least: int = 1,
+    ) -> list[KeyRange]:
+        """Consecutive ranges of about equally many and at most ``rows`` rows each.
+
+        Keys are seldom spread evenly, so a pass over the key column alone finds its quantiles.
         """
         table, key = identifier(table), identifier(key)
-        within = f"{key} > {int(keys.lo)} AND {key} <= {int(keys.hi)}" if keys else "1 = 1"
+        within = _within(KeyRange(keys.lo, keys.hi, key)) if keys else "1 = 1"
         with self.transaction(spark) as transaction:
             low = transaction.value(f"SELECT MIN({key}) FROM {table} WHERE {within}")
             high = transaction.value(f"SELECT MAX({key}) FROM {table} WHERE {within}")
             count = transaction.value(f"SELECT COUNT(*) FROM {table} WHERE {within}")
         if low is None:
+            return []
+
+        def ranges_at(cuts: list[int]) -> list[KeyRange]:
+            edges = sorted({cut for cut in cuts if low <= cut < high} | {low - 1, high})
+            return [KeyRange(lo, hi, key) for lo, hi in pairwise(edges)]
+
+        parts = max(at_least, ceil(count / rows))
+        if parts == 1:
+            return ranges_at([])
+        steps = range(1, self.connections)
+        even = ranges_at([low + (high - low) * step // self.connections for step in steps])
+        all_keys = self._rows_of(spark, table, StructType().add(key.lower(), "long"), *even)
+        shares = [step / parts for step in range(1, parts)]
+        quantiles = F.percentile_approx(key.lower(), shares, max(10_000, 10 * parts))
+        return ranges_at(all_keys.agg(quantiles).first()[0] or [])
+
+    def _rows_of(
+        self, spark: SparkSession, table: str, schema: StructType, *ranges: KeyRange
+    ) -> DataFrame:
+        if not ranges:
             return literal_frame(spark, [], schema)
+        conditions, options = [_within(keys) for keys in ranges], self.spark_options()
+        table = identifier(table)
+        rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
+        return cast_to(in_lower_case(rows), schema)
 
-        def ranges_at(cuts: list[int]) -> list[str]:
-            edges = sorted({cut for cut in cuts if low <= cut < high} | {high})
-            later = (f"{key} > {lo} AND {key} <= {hi}" for lo, hi in pairwise(edges))
-            return [f"{key} >= {low} AND {key} <= {edges[0]}", *later]
 
-        def rows_of(ranges: list[str]) -> DataFrame:
-            options = self.spark_options()
-            rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
-            return cast_to(in_lower_case(rows), schema)
+def _within(keys: KeyRange) -> str:
+    return f"{identifier(keys.column)} BETWEEN {int(keys.lo) + 1} AND {int(keys.hi)}"
 
-        tasks = max(self.connections, ceil(count / self.range_rows))
-        if tasks == 1:
-            return rows_of(ranges_at([]))
-        steps = range(1, self.connections)
-        even = rows_of(ranges_at([low + (high - low) * step // self.connections for step in steps]))
-        shares = [step / tasks for step in range(1, tasks)]
-        quantiles = F.percentile_approx(key, shares, max(10_000, 10 * tasks))
-        ranges = ranges_at(even.agg(quantiles).first()[0] or [])
-        if len(ranges) <= self.connections:
-            return rows_of(ranges)
-        copy = new_folder(spark, "database-rows")
-        for first in range(0, len(ranges), self.connections):
-            rows_of(ranges[first : first + self.connections]).write.mode("append").parquet(copy)
-        return spark.read.schema(schema).parquet(escape_glob(copy))
+
+def _state_class(spark: SparkSession, error: Py4JJavaError) -> str:
+    cause = error.java_exception
+    is_sql = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
+    return (cause.getSQLState() or "")[:2] if is_sql else ""
 
 
 def extract_source(
-    spark: SparkSession, database: Database, table: str, keys: KeyRange | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    keys: KeyRange | None = None,
+    copy_folder: str | None = None,
 ) -> DataFrame:
-    """The XML documents of the source database, or those of one key range."""
-    return database.read(spark, table, SOURCE_SCHEMA, "nsu", keys)
+    """The XML documents of the source database, or those of one key range.
+
+    Give a long read a ``copy_folder`` of its own, and the same one to take it up after a stop.
+    """
+    return database.read(spark, table, SOURCE_SCHEMA, "nsu", keys, copy_folder)

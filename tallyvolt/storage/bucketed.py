@@ -213,9 +213,9 @@ class BucketedTable(Target):
                 return len(buckets)
         raise CommitConflict(f"other writers keep changing {self.versions.path}")
 
-    def commit(self, changed: Version, mark: WriteMark | None) -> None:
-        """Publish a changed version together with the mark of the change."""
-        self.versions.commit(changed.noting({_mark_name(mark): mark.step} if mark else {}))
+    def commit(self, changed: Version, *marks: WriteMark | None) -> None:
+        """Publish a changed version together with the marks of the change."""
+        self.versions.commit(changed.noting({_mark_name(it): it.step for it in marks if it}))
 
     def write(self, rows: DataFrame, base: Version) -> Write:
         """Put rows into new bucket folders, in the types of ``base``, without committing them."""
@@ -282,15 +282,15 @@ class _BucketReload:
         self.uncommitted_writes.add(write)
         self._prepared.update({bucket: (replaced[bucket], write) for bucket in due})
 
-    def commit(self, mark: WriteMark | None = None) -> ReloadCounts:
+    def commit(self, *marks: WriteMark | None) -> ReloadCounts:
         for _ in range(COMMIT_ATTEMPTS):
             base = self._table.version()
-            if _is_marked(base, mark):
+            if any(_is_marked(base, mark) for mark in marks):
                 return ReloadCounts()
             self.catch_up(base)
             with suppress(CommitConflict):
                 if self._prepared:
-                    self._table.commit(self._changed_version(), mark)
+                    self._table.commit(self._changed_version(), *marks)
                 self.uncommitted_writes -= self._writes_in_use()
                 return self._counts
         raise CommitConflict(f"other writers keep changing {self._table.versions.path}")

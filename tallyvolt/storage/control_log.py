@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +16,15 @@ from tallyvolt.functions.control import sanitize_error
 from tallyvolt.layout import CONTROL_SCHEMA
 from tallyvolt.operators.control import Request, failure_events, requests
 from tallyvolt.operators.frames import cast_to, literal_frame
-from tallyvolt.sources.database import Database
-from tallyvolt.storage.bucketed import BucketedTable
-from tallyvolt.storage.versioned import Version
-from tallyvolt.storage.workspace import scratch
+from tallyvolt.sources.database import Database, Transaction
+from tallyvolt.storage.bucketed import COMMIT_ATTEMPTS, BucketedTable
+from tallyvolt.storage.sql_tables import staged_rows
+from tallyvolt.storage.versioned import CommitConflict, Version
 
+# Up to this many events are inserted into a database one by one, without a staging table.
+FEW_EVENTS = 20
+
+_PAUSE_SECONDS = 0.1
 _CARRIED_OVER = ("cod_estagio", "cod_chave_inicial", "cod_chave_final")
 
 
@@ -116,7 +123,9 @@ class ControlLog(RunControl):
 class ControlTable(RunControl):
     """The events in an existing table of a database, which other stages read and write too.
 
-    Give the table a unique key on ``run_seq``, so that of two racing writers one fails.
+    New events take their numbers, stage and keys from those before them. So they go in only if no
+    other has come since they were made, and are otherwise made anew: racing writers all get their
+    events, each once.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str):
@@ -128,6 +137,25 @@ class ControlTable(RunControl):
         return self.database.read(self.spark, self.table, CONTROL_SCHEMA, "run_seq")
 
     def _append(self, following: Callable[[DataFrame], DataFrame]) -> None:
-        with scratch(self.spark) as work:
-            events = work.keep(cast_to(following(self.read()), CONTROL_SCHEMA))
-            self.database.append(events, self.table)
+        database, spark = self.database, self.spark
+        for attempt in range(COMMIT_ATTEMPTS):
+            time.sleep(random.uniform(0, attempt * _PAUSE_SECONDS))
+            last = database.greatest(spark, self.table, "run_seq")
+            with self._insert_of(cast_to(following(self.read()), CONTROL_SCHEMA)) as insert:
+                if database.compare_and_write(spark, self.table, "run_seq", last, insert):
+                    return
+        raise CommitConflict(f"other writers keep adding to {self.table}")
+
+    @contextmanager
+    def _insert_of(self, events: DataFrame) -> Iterator[Callable[[Transaction], None]]:
+        first = events.take(FEW_EVENTS + 1)
+
+        def insert_each(transaction: Transaction) -> None:
+            for event in first:
+                transaction.insert(self.table, event.asDict())
+
+        if len(first) <= FEW_EVENTS:
+            yield insert_each
+        else:
+            with staged_rows(self.database, events, self.table, "run_seq") as staged:
+                yield staged.copy

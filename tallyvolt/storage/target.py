@@ -37,8 +37,8 @@ class ReloadCounts:
 class PendingReload(Protocol):
     """A reload whose rows have been written where no reader sees them."""
 
-    def commit(self, mark: WriteMark | None = None) -> ReloadCounts:
-        """Delete the scope and append the batch as one change, unless the table has the mark."""
+    def commit(self, *marks: WriteMark | None) -> ReloadCounts:
+        """Delete the scope, append the batch and store the marks, unless one is there already."""
 
 
 class Target(ABC):

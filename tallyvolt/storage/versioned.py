@@ -194,6 +194,15 @@ class VersionedTable:
             except CommitConflict:
                 continue
 
+    def properties(self) -> Mapping[str, object]:
+        """Those of the latest version; none if there is no table yet."""
+        return self.version().properties if self.exists() else {}
+
+    def note(self, properties: Mapping[str, object]) -> None:
+        """Commit properties alone."""
+        schema = self.version().schema if self.exists() else StructType()
+        self.adopt(Write("", ()), schema, (), properties)
+
     def discard(self, writes: Collection[Write]) -> None:
         """Remove writes that this run made and that did not become part of the table."""
         in_use = self.version().writes() if writes and self.exists() else set()
