@@ -21,22 +21,27 @@ from pyspark.sql import functions as F
 
 from tallyvolt import runs
 from tallyvolt.functions.control import allows_start
-from tallyvolt.layout import CONTROL_SCHEMA, SOURCE_SCHEMA
-from tallyvolt.operators.control import latest_run, resolve_scope
-from tallyvolt.operators.frames import cast_to, in_lower_case
+from tallyvolt.layout import CONTROL_SCHEMA, MODE, SOURCE_SCHEMA
+from tallyvolt.operators.control import eligible_runs, latest_run, resolve_scope
+from tallyvolt.operators.frames import cast_to, in_lower_case, stack
 from tallyvolt.operators.scopes import KeyRange, Scope
-from tallyvolt.plans import export, extract, load, maintenance, migrate, retire, stage
+from tallyvolt.plans import export, extract, load, maintenance, migrate, resend, retire, stage
+from tallyvolt.plans.cycle import Cycle
 from tallyvolt.plans.inputs import FolderInputs
+from tallyvolt.plans.migrate_invoices import RANGE_DOCUMENTS, InvoiceTables, migrate_invoices
+from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, RunFolder
 from tallyvolt.queries import checks, figures, intake, loads, run_control, steps, upkeep
 from tallyvolt.session import build_session
 from tallyvolt.sources.database import SOURCE_SETTINGS, WAREHOUSE_SETTINGS, Database, extract_source
-from tallyvolt.sources.landing import ARCHIVE_PATTERN
+from tallyvolt.sources.landing import ARCHIVE_PATTERN, list_archives
 from tallyvolt.sources.mode_folders import ModeFolders
 from tallyvolt.sources.staging import StagingArea
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.control_log import ControlLog, ControlTable, RunControl
+from tallyvolt.storage.member_index import MemberIndex
 from tallyvolt.storage.target import Target
 from tallyvolt.storage.warehouse import ListedKeys, WarehouseTable
+from tallyvolt.storage.workspace import write_and_read
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], Iterable[dict]]
@@ -45,7 +50,9 @@ QUERIES = {
     name: function
     for module in (loads, intake, steps, upkeep, run_control, checks, figures)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    if function.__module__ == module.__name__
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and not name.startswith("_")
 }
 
 
@@ -58,7 +65,10 @@ def _database(spark: SparkSession, prefix: str) -> Database:
 
 def _source(spark: SparkSession, args: Arguments, keys: KeyRange | None = None) -> DataFrame:
     if args.source_table:
-        return extract_source(spark, _database(spark, SOURCE_SETTINGS), args.source_table, keys)
+        database = _database(spark, SOURCE_SETTINGS)
+        part = f"{keys.lo}-{keys.hi}" if keys else "all"
+        folder = args.copy_folder and f"{args.copy_folder}/{part}"
+        return extract_source(spark, database, args.source_table, keys, folder)
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(args.source)
     return keys.matches(rows) if keys else rows
 
@@ -119,6 +129,35 @@ def _status(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     return (row.asDict() for row in latest.orderBy("cod_tipo_execucao").toLocalIterator())
 
 
+def _due(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Show the modes whose last run allows a start and that have archives which are not loaded."""
+    lists = _staging(spark, args).archive_lists
+    waiting = stack(lists.pending(mode) for mode in runs.MODES)
+    events = _control(spark, args).read().where(F.col("cod_rotina") == args.routine)
+    due = eligible_runs(latest_run(events), waiting).select(F.col("cod_tipo_execucao").alias(MODE))
+    return (row.asDict() for row in list_archives(waiting).join(due, MODE).orderBy(MODE).collect())
+
+
+def _resend(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Pack again the requested documents that have not landed, or not unharmed."""
+    verdicts = resend.resend_requested(
+        partial(_source, spark, args),
+        _staging(spark, args),
+        _control(spark, args),
+        args.reports,
+        args.routine,
+    )
+    counts = verdicts.groupBy(MODE, "verdict").agg(F.count("*").alias("documents"))
+    return (row.asDict() for row in counts.orderBy(MODE, "verdict").collect())
+
+
+def _cycle(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Extract, stage, request and load one key range. Run it again to finish it after a stop."""
+    places = _staging(spark, args), _target(spark, args), _control(spark, args), args.reports
+    source = _source(spark, args, KeyRange(*args.keys, "nsu"))
+    yield asdict(Cycle(*places, args.mode, args.routine).run(source, *args.keys, args.load_time))
+
+
 def _load(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Replace a slice of the totals by what is staged, for one mode or several."""
     job = load.LoadJob(
@@ -143,6 +182,28 @@ def _retire(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     yield judged.agg(*counts).first().asDict()
 
 
+def _index(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Note where each XML member of the newly landed tar files lies."""
+    index = MemberIndex(_staging(spark, args).landing, args.index)
+    archives, folder = index.update(), RunFolder(spark, args.reports, "index_archives")
+    yield {"archives": archives, "damaged": folder.warn_of(DAMAGED_ARCHIVES, index.damaged())}
+
+
+def _fetch(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Get the original XML of listed keys through the index, without unpacking any archive."""
+    index = MemberIndex(_staging(spark, args).landing, args.index)
+    originals = index.originals(in_lower_case(spark.read.parquet(args.ids)))
+    counts = F.count("file_path").alias("found"), F.count_if(F.isnull("file_path")).alias("missing")
+    yield write_and_read(originals, args.out).agg(*counts).first().asDict()
+
+
+def _migrate_invoices(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Migrate headers and line items between the databases, on from the last finished range."""
+    tables = InvoiceTables(spark, _database(spark, WAREHOUSE_SETTINGS), args.prefix)
+    source = _database(spark, SOURCE_SETTINGS), args.source_table
+    return map(asdict, migrate_invoices(*source, tables, args.reports, args.range_documents))
+
+
 def _migrate(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Fill the totals table from the whole source."""
     source, target = _source(spark, args), _target(spark, args)
@@ -221,6 +282,7 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_mutually_exclusive_group(required=True)
     group.add_argument("--source", help="Parquet copy of the source documents")
     group.add_argument("--source-table", help="table in the source database")
+    parser.add_argument("--copy-folder", help="keeps what is read of that table, for a restart")
 
 
 def _target_options(parser: argparse.ArgumentParser) -> None:
@@ -233,6 +295,10 @@ def _table_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="folder of a stored table")
 
 
+def _index_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--index", required=True, help="folder of the index of members")
+
+
 def _staging_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--staging", required=True, help="root of the staging area")
     _pairs_option(parser, "--mode-folder", "MODE=FOLDER", "a mode's folder, if named otherwise")
@@ -280,6 +346,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--keys", nargs=2, metavar=("FIRST", "LAST"), help="numbers or dates")
     command(_restart, _mode_argument, _control_options)
     command(_status, _control_options)
+    command(_due, _staging_option, _control_options)
+    from_source = (_source_options, _staging_option, _control_options)
+    command(_resend, *from_source, _reports_option)
+    options = command(_cycle, _mode_argument, *from_source, *into_target)
+    options.add_argument("--keys", nargs=2, type=int, metavar=("ABOVE", "UP_TO"), required=True)
 
     options = command(_load, _staging_option, _control_options, *into_target)
     options.add_argument("modes", nargs="*", type=runs.require_known, default=[runs.INCREMENTAL])
@@ -292,6 +363,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--run-id", help="a retry with the same id is not applied twice")
 
     command(_retire, _mode_argument, _staging_option, _target_options, _reports_option)
+    command(_index, _staging_option, _index_option, _reports_option)
+    options = command(_fetch, _staging_option, _index_option)
+    options.add_argument("--ids", required=True, help="Parquet list of the keys, in id_nf3e")
+    options.add_argument("--out", required=True, help="new folder for the originals")
+    options = command(_migrate_invoices, _reports_option)
+    options.add_argument("--source-table", required=True, help="table in the source database")
+    options.add_argument("--prefix", default="invoice", help="of the three warehouse tables")
+    options.add_argument("--range-documents", type=int, default=RANGE_DOCUMENTS)
     command(_migrate, _source_options, *into_target)
     options = command(_catch_up, _source_options, _control_options, *into_target)
     options.add_argument("--above", type=int, required=True, help="the last key already loaded")

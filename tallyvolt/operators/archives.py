@@ -1,10 +1,8 @@
-"""Unpacking landed tar files on the executors, one archive at a time."""
+"""Unpacking tar files that are rows of a table, on the executors and one archive at a time."""
 
 from __future__ import annotations
 
-import io
 import sys
-import tarfile
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,9 +10,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyvolt.operators.tar_walk import MEMBER_SUFFIX, in_batches, walk_bytes
 
 ARCHIVE_SUFFIX = ".tar"
-MEMBER_SUFFIX = ".xml"
 
 _ENTRY_SCHEMA = pa.schema(
     {
@@ -27,14 +27,7 @@ _ENTRY_SCHEMA = pa.schema(
         "damage": pa.string(),
     }
 )
-_ENTRY_DDL = (
-    "file_path string, member_no int, run_mode string, member_name string,"
-    " size_bytes bigint, content binary, damage string"
-)
-_BYTES_PER_BATCH = 16 << 20
-_END_MARKER = bytes(2 * tarfile.BLOCKSIZE)
-# Besides its own errors, tarfile lets these through from headers that hold nonsense.
-_DAMAGE = (tarfile.TarError, ValueError, OverflowError, IndexError, RecursionError)
+ENTRY_COLUMNS = tuple(_ENTRY_SCHEMA.names)
 
 # Tasks carry the few functions below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,7 +56,12 @@ def unpack_archives(landing: DataFrame, with_content: bool = True) -> DataFrame:
     ``damaged_archives`` to tell the two kinds of entry apart; no file fails the job.
     """
     archives = only_archives(landing).select("file_path", "run_mode", "file_bytes")
-    entries = archives.mapInArrow(partial(_unpack, with_content=with_content), _ENTRY_DDL)
+    unpack = partial(_unpack, with_content=with_content)
+    return with_xml_text(archives.mapInArrow(unpack, from_arrow_schema(_ENTRY_SCHEMA)))
+
+
+def with_xml_text(entries: DataFrame) -> DataFrame:
+    """Add the ``content`` as text, or null where it is not UTF-8."""
     return entries.withColumn("xml_text", F.try_validate_utf8(F.col("content").cast("string")))
 
 
@@ -86,49 +84,12 @@ def damaged_archives(entries: DataFrame) -> DataFrame:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], with_content: bool) -> Iterator[pa.RecordBatch]:
-    pending: list[dict] = []
-    pending_bytes = 0
-    for batch in batches:
-        for path, mode, data in zip(*batch.columns):
+    def entries() -> Iterator[dict]:
+        for path, mode, data in (row for batch in batches for row in zip(*batch.columns)):
             origin = {"file_path": path.as_py(), "run_mode": mode.as_py()}
-            for entry in _entries(data.as_py(), with_content):
-                pending.append(origin | entry)
-                pending_bytes += tarfile.BLOCKSIZE + len(entry.get("content") or b"")
-                if pending_bytes >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _ENTRY_SCHEMA)
-                    pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _ENTRY_SCHEMA)
-
-
-def _content(archive: tarfile.TarFile, entry: tarfile.TarInfo, data: bytes) -> bytes:
-    if entry.issparse():
-        return archive.extractfile(entry).read()
-    content = data[entry.offset_data : entry.offset_data + entry.size]
-    if len(content) < entry.size:
-        raise tarfile.ReadError(f"{entry.name} is cut short")
-    return content
-
-
-def _entries(data: bytes, with_content: bool) -> Iterator[dict]:
-    count = 0
-    try:
-        with tarfile.open(
-            fileobj=io.BytesIO(data), mode="r:", encoding="utf-8", errors="replace"
-        ) as archive:
-            for entry in archive:
-                if not (entry.isreg() and entry.name.lower().endswith(MEMBER_SUFFIX)):
-                    continue
-                content = _content(archive, entry, data)
-                count += 1
-                yield {
-                    "member_no": count,
-                    "member_name": entry.name,
-                    "size_bytes": entry.size,
-                    "content": content if with_content else None,
-                }
-            # tarfile takes an unreadable or missing header for the end of the archive.
-            if not data.startswith(_END_MARKER, archive.offset):
-                raise tarfile.ReadError("no end-of-archive marker after the last entry")
-    except _DAMAGE as error:
-        yield {"damage": f"{error} (after {count} XML members)"}
+            walk = walk_bytes(data.as_py())
+            yield from (origin | member for member in walk.members(with_content))
+            if walk.damage is not None:
+                yield origin | {"damage": f"{walk.damage} (after {walk.count} XML members)"}
+
+    yield from in_batches(entries(), _ENTRY_SCHEMA)

@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt import runs
-from tallyvolt.layout import RECEIPT_KEY, RECEIPT_STATUS, RECEIVED_AT
-from tallyvolt.operators.archives import member_key, members, unpack_archives
-from tallyvolt.operators.frames import spread
-from tallyvolt.sources.staging import StagingArea
+from tallyvolt.layout import RECEIPT_KEY
+from tallyvolt.operators.archives import member_key, members
+from tallyvolt.operators.frames import cast_to, spread
+from tallyvolt.sources.extractions import archive_prefix, origin
+from tallyvolt.sources.staging import RECEIPT_FILE_SCHEMA, StagingArea
 from tallyvolt.storage.files import Files
 from tallyvolt.storage.tar_files import MAX_MEMBERS, publish_drafts, write_drafts
-from tallyvolt.storage.workspace import scratch, unique_name
+from tallyvolt.storage.workspace import Scratch, scratch, unique_name
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ExtractReport:
-    """What this run added."""
+    """The archives that this run added, the receipts that it added or corrected, and the number of
+    the extraction that is the mode's latest now.
+    """
 
     archives: int
     receipts: int
+    extraction: int
 
 
 def extract_to_archives(
@@ -33,58 +37,85 @@ def extract_to_archives(
 ) -> ExtractReport:
     """Land every source document that has XML, and write a receipt for every source row.
 
-    The source is read once. Keys that are waiting already are passed over, so a second run adds
-    only what is new, or what a stopped run left out. Keys of archives that have been loaded are
-    packed again, since the next load replaces them. An archive gets its ``.tar`` name only when it
-    is complete and its receipts are in place. Run one extraction per mode at a time.
+    The source is read once. Documents that are waiting already, byte for byte, are passed over, so
+    a second run packs only what is new or changed, or what a stopped run left out. Those of
+    archives that have been loaded are packed again, since the next load replaces them.
+    """
+    staging.archive_lists.require_settled(runs.require_known(mode))
+    with scratch(staging.spark) as work:
+        rows = spread(source)
+        waiting, origins = _waiting(staging, mode)
+        if origins:
+            rows = _without_landed_xml(rows, members(staging.unpack(waiting, origins, work)))
+        return land_documents(rows, staging, mode, bool(origins), max_members)
+
+
+def land_documents(
+    source: DataFrame,
+    staging: StagingArea,
+    mode: str,
+    joins_waiting: bool,
+    max_members: int = MAX_MEMBERS,
+) -> ExtractReport:
+    """Make the source rows the mode's next extraction, whatever has landed before.
+
+    An extraction has one receipt folder. If it ``joins_waiting`` archives, that folder also takes
+    over those of their receipts that it does not correct. An archive gets its ``.tar`` name only
+    when it is complete and its receipts are in place. Run one extraction per mode at a time.
     """
     files = Files(staging.spark, staging.root)
-    folder = staging.landing.folder(runs.require_known(mode))
-    drafts = f"{staging.landing.root}/_drafts-{unique_name()}"
+    latest, loaded = staging.latest_extraction(mode), staging.archive_lists.loaded_extraction(mode)
+    number = max(latest, loaded) + 1
+    folder, drafts = staging.landing.folder(mode), f"{staging.landing.root}/_drafts-{unique_name()}"
     files.make_folder(folder)
     files.make_folder(drafts)
     try:
         with scratch(staging.spark) as work:
-            pending = _without_landed_xml(spread(source.drop("issuer")), staging, mode)
-            packed = work.keep(write_drafts(pending, files.uri(drafts), max_members))
-            receipts = _write_receipts(packed, staging, mode, f"{drafts}/receipts")
+            rows = source.select("nsu", "received_at", "sts_situacao", "xml_text")
+            prefix = archive_prefix(number)
+            packed = work.keep(write_drafts(rows, files.uri(drafts), prefix, max_members))
+            receipts = changed = _as_receipts(packed)
+            if latest > loaded:
+                unused = staging.extraction_receipts(mode, latest)
+                changed = receipts.subtract(unused)
+                if joins_waiting:
+                    receipts = receipts.union(unused.join(receipts, RECEIPT_KEY, "left_anti"))
+            count = changed.count()
+            if latest > loaded and not count and packed.dropna(subset="archive_name").isEmpty():
+                return _logged(ExtractReport(0, 0, latest))
+            receipts.write.parquet(f"{drafts}/receipts")
+            staging.put_receipts(mode, number, f"{drafts}/receipts")
             archives = publish_drafts(packed, files.uri(drafts), files.uri(folder))
     finally:
         files.remove_own(drafts)
-    report = ExtractReport(archives, receipts)
-    log.info("%s", report)
-    return report
+    return _logged(ExtractReport(archives, count, number))
 
 
-def landed_members(staging: StagingArea, mode: str, with_content: bool = True) -> DataFrame:
-    """The XML members of the mode's pending archives, each with the ``nsu`` that its name gives."""
-    entries = unpack_archives(staging.archive_lists.pending(mode), with_content)
+def landed_members(staging: StagingArea, mode: str) -> DataFrame:
+    """The XML members that wait in the mode, each with the ``nsu`` that its name gives."""
+    entries = staging.unpack(*_waiting(staging, mode), Scratch(staging.spark))
     return members(entries).withColumn("nsu", member_key())
 
 
-def _without_landed_xml(source: DataFrame, staging: StagingArea, mode: str) -> DataFrame:
-    if not staging.landing.has_archives(mode):
-        return source
-    landed = landed_members(staging, mode, with_content=False).groupBy("nsu").count()
+def _waiting(staging: StagingArea, mode: str) -> tuple[DataFrame, list[int]]:
+    """A listing of the waiting archives, and their distinct origins."""
+    archives = staging.archive_lists.pending(mode)
+    return archives, archives.agg(F.collect_set(origin())).first()[0]
+
+
+def _without_landed_xml(source: DataFrame, landed: DataFrame) -> DataFrame:
+    copies = landed.groupBy(member_key().alias("nsu"), F.sha2("content", 256).alias("digest"))
+    digested = source.withColumn("digest", F.sha2("xml_text", 256))
     still_needed = F.when(F.col("count").isNull(), F.col("xml_text"))
-    return source.join(landed, "nsu", "left").withColumn("xml_text", still_needed).drop("count")
-
-
-def _write_receipts(packed: DataFrame, staging: StagingArea, mode: str, draft: str) -> int:
-    """Add a folder of the new receipts. It appears whole, so that a stop leaves no half of it."""
-    receipts = packed.select(
-        F.col("nsu").alias(RECEIPT_KEY),
-        F.col("received_at").alias(RECEIVED_AT),
-        F.col("sts_situacao").alias(RECEIPT_STATUS),
-    )
-    is_first_folder = not staging.has_receipts(mode)
-    if not is_first_folder:
-        known = staging.scan_receipts(mode).select(RECEIPT_KEY).distinct()
-        receipts = receipts.join(known, RECEIPT_KEY, "left_anti")
-    count = receipts.count()
-    if count or is_first_folder:
-        receipts.write.parquet(draft)
-        files, folder = Files(staging.spark, draft), staging.unused_receipts_folder(mode)
-        files.make_folder(folder.rpartition("/")[0])
-        files.move(draft, folder)
-    return count
+    compared = digested.join(copies.count(), ["nsu", "digest"], "left")
+    return compared.withColumn("xml_text", still_needed)
+
+
+def _as_receipts(packed: DataFrame) -> DataFrame:
+    receipts = packed.drop("archive_name").toDF(*RECEIPT_FILE_SCHEMA.names)
+    return cast_to(receipts, RECEIPT_FILE_SCHEMA)
+
+
+def _logged(report: ExtractReport) -> ExtractReport:
+    log.info("%s", report)
+    return report

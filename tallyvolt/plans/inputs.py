@@ -1,8 +1,11 @@
-"""Where a load finds what is waiting for each mode."""
+"""Where a load finds what is waiting for each mode, and how it uses that up."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,59 +13,86 @@ from pyspark.sql import DataFrame
 from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.batch import in_mode
+from tallyvolt.operators.joins import lookup
 from tallyvolt.operators.scopes import Scope
-from tallyvolt.sources.landing import ARCHIVE_PATTERN
+from tallyvolt.operators.xml import parse_archives, parse_members
+from tallyvolt.sources.archive_lists import ArchiveList
+from tallyvolt.sources.extractions import DELIVERED
+from tallyvolt.sources.landing import ARCHIVE_PATTERN, FILE_IDENTITY
 from tallyvolt.sources.snapshot import Snapshot
 from tallyvolt.sources.staging import StagingArea
+from tallyvolt.storage.target import Target, WriteMark
+from tallyvolt.storage.workspace import Scratch
 
+log = logging.getLogger(__name__)
 
-class LoadInputs(Protocol):
-    """A load asks for each of these only when it needs it, and records a failure to read it."""
 
-    def has_archives(self, mode: str) -> bool:
-        """Whether input is waiting in the landing area."""
+class Delivery(ABC):
+    """The input of one load, which asks for each part only when it needs it."""
 
-    def landing_files(self, mode: str) -> DataFrame:
-        """The landed files, for a load that parses them itself."""
+    @abstractmethod
+    def parsed_archives(self, paths: Iterable[str], work: Scratch) -> DataFrame:
+        """The entries of the archives, for a load that parses them itself."""
 
-    def documents(self, mode: str) -> DataFrame:
+    @abstractmethod
+    def documents(self) -> DataFrame:
         """The staged documents, nested."""
 
-    def receipts(self, mode: str) -> DataFrame:
-        """The rows of all receipt folders."""
+    @abstractmethod
+    def receipts(self) -> DataFrame:
+        """The receipts that belong to them."""
+
+    def claim(self) -> WriteMark | None:
+        """Announce the commit, and give the mark with which it uses this input up."""
+        return None
+
+    def gave_no_rows(self) -> None:
+        """Note that the batch was empty, so that there is no commit."""
+
+
+class LoadInputs(Protocol):
+    def settle(self, mode: str, target: Target) -> None:
+        """Find out from the target whether the input that a load has claimed is used up."""
+
+    def waiting(self, mode: str, from_archives: bool, work: Scratch) -> Delivery | None:
+        """What the mode's next load would take in; None keeps its gate closed."""
 
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         """The keys to delete, in a column ``id_nf3e``, or a scope that knows them."""
 
-    def mark_loaded(self, mode: str) -> None:
-        """Note that the files or documents last given out for the mode are in the target now."""
-
 
 @dataclass(frozen=True)
 class FolderInputs:
     """A staging area, and for mode list a table of ``id_nf3e``, with or without a ``run_mode``.
 
-    A mode has input waiting if a file in its landing folder matches ``waiting_pattern``.
+    A mode has input if a file that matches ``waiting_pattern`` has landed and is not used up.
+    Documents that the parsing stage made count only as far as their own archives are waiting, and
+    not at all if there has been an extraction since.
     """
 
     staging: StagingArea
     removal_list: DataFrame | Scope | None = None
     waiting_pattern: str = ARCHIVE_PATTERN
-    _lists_given_out: dict[str, str | None] = field(default_factory=dict, repr=False)
-
-    def has_archives(self, mode: str) -> bool:
-        return self.staging.landing.has_archives(mode, self.waiting_pattern)
-
-    def landing_files(self, mode: str) -> DataFrame:
-        self._lists_given_out[mode], files = self.staging.archive_lists.take_pending(mode)
-        return files
 
-    def documents(self, mode: str) -> DataFrame:
-        documents, self._lists_given_out[mode] = self.staging.documents_with_list(mode)
-        return documents
-
-    def receipts(self, mode: str) -> DataFrame:
-        return self.staging.scan_receipts(mode)
+    def settle(self, mode: str, target: Target) -> None:
+        self.staging.archive_lists.settle(mode, target)
+
+    def waiting(self, mode: str, from_archives: bool, work: Scratch) -> Delivery | None:
+        if not self.staging.landing.has_archives(mode, self.waiting_pattern):
+            return None
+        staged = None if from_archives else self.staging.staged_list(mode)
+        if staged is None:
+            taken = self.staging.take_pending(mode, self.waiting_pattern)
+            return taken and _FolderDelivery(self.staging, taken)
+        if staged.extraction != self.staging.latest_extraction(mode):
+            log.warning("mode %s has to be staged again, as an extraction has followed", mode)
+            return None
+        lists = self.staging.archive_lists
+        left = lists.archives_of(staged).join(lists.pending(mode), FILE_IDENTITY, "left_semi")
+        if not (count := left.count()):
+            return None
+        only = None if count == staged.archives else work.keep(left.select("file_path"))
+        return _FolderDelivery(self.staging, staged, only)
 
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         if self.removal_list is None:
@@ -70,14 +100,39 @@ class FolderInputs:
         has_modes = isinstance(self.removal_list, DataFrame) and MODE in self.removal_list.columns
         return in_mode(self.removal_list, mode) if has_modes else self.removal_list
 
-    def mark_loaded(self, mode: str) -> None:
-        if name := self._lists_given_out.pop(mode, None):
-            self.staging.archive_lists.mark_loaded(mode, name)
+
+@dataclass(frozen=True)
+class _FolderDelivery(Delivery):
+    staging: StagingArea
+    taken: ArchiveList
+    only_archives: DataFrame | None = None
+
+    def parsed_archives(self, paths: Iterable[str], work: Scratch) -> DataFrame:
+        archives = self.staging.archive_lists.archives_of(self.taken)
+        return parse_members(self.staging.unpack(archives, self.taken.origins, work), paths)
+
+    def documents(self) -> DataFrame:
+        documents = self.staging.scan_documents(self.taken.mode)
+        if self.only_archives is None:
+            return documents
+        return lookup(documents, self.only_archives, "file_path", "left_semi")
+
+    def receipts(self) -> DataFrame:
+        return self.staging.receipts_of(self.taken)
+
+    def claim(self) -> WriteMark:
+        self.staging.archive_lists.claim(self.taken)
+        return self.staging.archive_lists.mark_of(self.taken)
+
+    def gave_no_rows(self) -> None:
+        """An extraction brings all its receipts along; other archives may yet get theirs."""
+        if self.taken.origins and DELIVERED not in self.taken.origins:
+            self.staging.archive_lists.use_up(self.taken)
 
 
 @dataclass(frozen=True)
 class SnapshotInputs:
-    """The tables of a snapshot, which hold all modes together.
+    """The tables of a snapshot, which hold all modes together and are never used up.
 
     A ``removal_list`` is used in place of the snapshot's own.
     """
@@ -85,20 +140,29 @@ class SnapshotInputs:
     snapshot: Snapshot
     removal_list: Scope | None = None
 
-    def has_archives(self, mode: str) -> bool:
-        return not only_archives(self.landing_files(mode)).isEmpty()
-
-    def landing_files(self, mode: str) -> DataFrame:
-        return in_mode(self.snapshot.landing_files(), mode)
+    def settle(self, mode: str, target: Target) -> None:
+        """A snapshot is only read."""
 
-    def documents(self, mode: str) -> DataFrame:
-        return in_mode(self.snapshot.parsed_docs(), mode)
+    def has_archives(self, mode: str) -> bool:
+        return not only_archives(in_mode(self.snapshot.landing_files(), mode)).isEmpty()
 
-    def receipts(self, mode: str) -> DataFrame:
-        return in_mode(self.snapshot.receipts(), mode)
+    def waiting(self, mode: str, from_archives: bool, work: Scratch) -> Delivery | None:
+        return _SnapshotDelivery(self.snapshot, mode) if self.has_archives(mode) else None
 
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         return self.removal_list or in_mode(self.snapshot.removal_ids(), mode)
 
-    def mark_loaded(self, mode: str) -> None:
-        """A snapshot is only read."""
+
+@dataclass(frozen=True)
+class _SnapshotDelivery(Delivery):
+    snapshot: Snapshot
+    mode: str
+
+    def parsed_archives(self, paths: Iterable[str], work: Scratch) -> DataFrame:
+        return parse_archives(in_mode(self.snapshot.landing_files(), self.mode), paths)
+
+    def documents(self) -> DataFrame:
+        return in_mode(self.snapshot.parsed_docs(), self.mode)
+
+    def receipts(self) -> DataFrame:
+        return in_mode(self.snapshot.receipts(), self.mode)

@@ -1,9 +1,9 @@
 """The load: replace a slice of the totals table by the invoices staged for a mode.
 
-1. The gate: the mode's last run allows a start, and an archive is waiting.
+1. The gate: the mode's last run allows a start, and an archive waits that no load has taken in.
 2. The batch: sound documents joined to their receipts, computed once and written down.
 3. The scope: a key range, the batch's span of receipt times, or a removal list.
-4. The reload: delete the scope and append the batch, as one change.
+4. The reload: delete the scope, append the batch and use up the input, as one change.
 
 A load records its failures in run control. Recording success and choosing the next keys is left to
 whoever schedules it, as that takes knowledge of the stages before and after.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -23,17 +23,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvolt import runs
-from tallyvolt.layout import AMOUNT_PATHS, KEY, RECEIVED_AT
+from tallyvolt.layout import AMOUNT_PATHS, KEY, RECEIPT_KEY, RECEIVED_AT
 from tallyvolt.operators.archives import damaged_archives, members
 from tallyvolt.operators.batch import as_totals, join_receipts
 from tallyvolt.operators.conform import conform_documents, sound, unsound
 from tallyvolt.operators.scopes import Scope
-from tallyvolt.operators.xml import parse_archives
-from tallyvolt.plans.inputs import LoadInputs
+from tallyvolt.plans.inputs import Delivery, LoadInputs
 from tallyvolt.plans.parallel import results_of, together
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE, RunFolder
 from tallyvolt.storage.control_log import RunControl
-from tallyvolt.storage.target import ReloadCounts, Target, WriteMark
+from tallyvolt.storage.target import PendingReload, Target, WriteMark
 from tallyvolt.storage.workspace import Scratch, scratch
 
 log = logging.getLogger(__name__)
@@ -68,6 +67,7 @@ class _Prepared:
     report: LoadReport
     batch: DataFrame | None = None
     scope: Scope | None = None
+    delivery: Delivery | None = None
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,8 @@ class LoadJob:
     ) -> LoadReport:
         """Load one mode.
 
-        Repeating a load appends its rows outside the scope again. A scheduler that retries should
-        therefore pass a ``run_id``: a run that the table has already taken in is not applied twice.
+        Input in folders is loaded once, however often and after whatever stop this is called. For
+        any input, a ``run_id`` that the table has already taken in is not applied twice.
         """
         return self.attempt(runs.require_known(mode), load_time, run_id)
 
@@ -149,6 +149,7 @@ class LoadJob:
             folder.failures_recorded(self.control, self.routine, mode),
             scratch(self.spark) as work,
         ):
+            self.inputs.settle(mode, self.target)
             if mark and self.target.has(mark):
                 prepared = _Prepared(LoadReport(mode, ALREADY_LOADED))
             else:
@@ -157,12 +158,22 @@ class LoadJob:
                 yield partial(_logged, prepared.report)
             else:
                 with self.target.begin_reload(prepared.batch, prepared.scope) as pending:
-                    yield lambda: self._finished(prepared.report, pending.commit(mark))
+                    yield partial(self._finished, prepared, pending, mark)
 
-    def _finished(self, report: LoadReport, counts: ReloadCounts) -> LoadReport:
+    def _finished(
+        self, prepared: _Prepared, pending: PendingReload, mark: WriteMark | None
+    ) -> LoadReport:
+        report = prepared.report
+        try:
+            counts = pending.commit(mark, prepared.delivery.claim())
+        except Exception:
+            # If the target cannot be asked now, the next load asks it.
+            with suppress(Exception):
+                self.inputs.settle(report.mode, self.target)
+            raise
+        self.inputs.settle(report.mode, self.target)
         if not counts.inserted:
             return _logged(replace(report, outcome=ALREADY_LOADED))
-        self.inputs.mark_loaded(report.mode)
         changes = {"deleted": counts.deleted, "inserted": counts.inserted}
         return _logged(replace(report, outcome=LOADED, **changes))
 
@@ -170,13 +181,18 @@ class LoadJob:
         self, mode: str, load_time: datetime | None, folder: RunFolder, work: Scratch
     ) -> _Prepared:
         request = self.control.requests(self.routine, [mode]).get(mode)
-        if not (request and request.allows_start and self.inputs.has_archives(mode)):
+        may_start = request and request.allows_start
+        if not (delivery := may_start and self.inputs.waiting(mode, self.from_archives, work)):
             return _Prepared(LoadReport(mode, CLOSED))
         if request.kind == runs.REJECTED and not self.strict:
             return _Prepared(LoadReport(mode, KEYS_REJECTED))
 
-        documents, receipts = self._documents(mode, folder, work), self.inputs.receipts(mode)
-        conformed = work.keep(conform_documents(documents))
+        documents, receipts = self._documents(delivery, folder, work), delivery.receipts()
+        span, ends = Observation(), (F.min(KEY).alias("low"), F.max(KEY).alias("high"))
+        conformed = work.keep(conform_documents(documents).observe(span, *ends))
+        # Delivered folders may hold years of receipts; the scan skips those of other keys.
+        low, high = (key or 0 for key in span.get.values())
+        receipts = receipts.where(F.col(RECEIPT_KEY).between(low, high))
         taken = conformed.where(F.col(KEY).isNotNull()) if self.strict else sound(conformed)
 
         figures = Observation()
@@ -193,6 +209,7 @@ class LoadJob:
 
         report = LoadReport(mode, EMPTY, set_aside=set_aside, folder=folder.path)
         if not rows:
+            delivery.gave_no_rows()
             return _Prepared(report)
         if bad_rows:
             raise LoadRefused(f"{bad_rows} of the {rows} rows of the batch have an invalid amount")
@@ -201,12 +218,13 @@ class LoadJob:
         if request.kind == runs.NO_SCOPE:
             raise LoadRefused(f"mode {mode} is unknown, so there is no telling what to delete")
         removal_ids = self.inputs.removal_ids(mode) if request.kind == runs.ID_LIST else None
-        return _Prepared(report, batch.drop("is_sound"), request.scope(first, last, removal_ids))
+        scope = request.scope(first, last, removal_ids)
+        return _Prepared(report, batch.drop("is_sound"), scope, delivery)
 
-    def _documents(self, mode: str, folder: RunFolder, work: Scratch) -> DataFrame:
+    def _documents(self, delivery: Delivery, folder: RunFolder, work: Scratch) -> DataFrame:
         if not self.from_archives:
-            return self.inputs.documents(mode)
-        parsed = work.keep(parse_archives(self.inputs.landing_files(mode), AMOUNT_PATHS.values()))
+            return delivery.documents()
+        parsed = work.keep(delivery.parsed_archives(AMOUNT_PATHS.values(), work))
         folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(parsed))
         return members(parsed)
 

@@ -13,7 +13,7 @@ from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.conform import conform_documents, sound
 from tallyvolt.operators.joins import lookup
-from tallyvolt.operators.xml import parse_archives
+from tallyvolt.operators.xml import parse_archives, parse_members
 from tallyvolt.plans.reporting import RunFolder
 from tallyvolt.sources.archive_lists import ArchiveLists
 from tallyvolt.storage.workspace import Scratch, scratch
@@ -29,18 +29,23 @@ def retire_loaded_archives(
     Each XML member, repeats included, counts as ``unsound``, as ``loaded`` if a row of the totals
     has its key and all its amounts, or else as ``pending``. An archive is ``retired`` if it is not
     ``damaged`` and all its members are loaded, even if it has none. A second run adds nothing.
+    ``landing`` holds the files' bytes, or is a listing of the landing area behind ``lists``.
     """
-    spark = landing.sparkSession
+    spark, paths = landing.sparkSession, AMOUNT_PATHS.values()
     with scratch(spark) as work:
-        verdicts = _verdicts(landing, totals, work)
+        if "file_bytes" in landing.columns:
+            parsed = parse_archives(landing, paths)
+        else:
+            parsed = parse_members(lists.landing.ranges.unpack(landing, work), paths)
+        verdicts = _verdicts(landing, parsed, totals, work)
         verdicts = RunFolder(spark, reports, "retire_archives").keep("archives", verdicts)
     lists.retire(verdicts.where("retired"))
     return verdicts.drop("modified_at")
 
 
-def _verdicts(landing: DataFrame, totals: DataFrame, work: Scratch) -> DataFrame:
+def _verdicts(landing: DataFrame, parsed: DataFrame, totals: DataFrame, work: Scratch) -> DataFrame:
     entries = work.keep(
-        conform_documents(parse_archives(landing, AMOUNT_PATHS.values())).select(
+        conform_documents(parsed).select(
             "file_path", F.isnotnull("damage").alias("is_damage"), "is_sound", KEY, _amounts()
         )
     )

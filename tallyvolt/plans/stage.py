@@ -2,42 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyvolt import runs
+from tallyvolt.layout import LANDING_SCHEMA, MODE
 from tallyvolt.operators.archives import damaged_archives, members, unpack_archives
 from tallyvolt.operators.batch import in_mode
-from tallyvolt.operators.frames import spread
-from tallyvolt.operators.xml import parse_archives
+from tallyvolt.operators.frames import literal_frame, spread
+from tallyvolt.operators.xml import parse_archives, parse_members
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, RunFolder
+from tallyvolt.sources.archive_lists import ArchiveList
 from tallyvolt.sources.staging import StagingArea
+from tallyvolt.storage.files import Files, escape_glob
+from tallyvolt.storage.workspace import scratch, unique_name
+
+_DAMAGE_PART = "-damage"
 
 
 def stage_pending(staging: StagingArea, reports: str, mode: str) -> DataFrame:
-    """``stage_archives`` for the mode's landed archives that have not been loaded yet."""
-    archive_list, files = staging.archive_lists.take_pending(runs.require_known(mode))
-    return stage_archives(files, staging, reports, mode, archive_list)
+    """``stage_archives`` for the archives that wait in the mode. If none does, nothing changes.
+
+    Where a later extraction has packed a key again, only that copy is staged.
+    """
+    taken = staging.take_pending(runs.require_known(mode))
+    if taken is None:
+        nothing = unpack_archives(literal_frame(staging.spark, [], LANDING_SCHEMA))
+        return members(parse_members(nothing)).limit(0)
+    with scratch(staging.spark) as work:
+        entries = staging.unpack(staging.archive_lists.archives_of(taken), taken.origins, work)
+        return _publish(parse_members(entries), staging, reports, mode, taken)
 
 
 def stage_archives(
-    landing: DataFrame,
-    staging: StagingArea,
-    reports: str,
-    mode: str | None = None,
-    archive_list: str | None = None,
+    landing: DataFrame, staging: StagingArea, reports: str, mode: str | None = None
 ) -> DataFrame:
-    """Parse the archives of one mode, or of all, in place of what an earlier run staged.
+    """Parse a table of archives, of one mode or of all, in place of what was staged before.
 
     Retired archives are passed over. Malformed members are staged too, marked and with their raw
     bytes, and damaged archives are listed below ``reports``. Returns the documents.
     """
     files = landing if mode is None else in_mode(landing, runs.require_known(mode))
-    if archive_list is None:
-        files = staging.archive_lists.without_retired(files)
-    staged = staging.publish(parse_archives(files), mode, archive_list)
-    folder = RunFolder(staging.spark, reports, "stage_archives", mode)
-    folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(staged))
-    return members(staged)
+    entries = parse_archives(staging.archive_lists.without_retired(files))
+    return _publish(entries, staging, reports, mode, None)
 
 
 def unpack_to_table(landing: DataFrame, reports: str) -> DataFrame:
@@ -46,3 +53,40 @@ def unpack_to_table(landing: DataFrame, reports: str) -> DataFrame:
     entries = folder.keep("entries", unpack_archives(spread(landing)).drop("content"))
     folder.warn_of(DAMAGED_ARCHIVES, damaged_archives(entries))
     return members(entries)
+
+
+def _publish(
+    entries: DataFrame,
+    staging: StagingArea,
+    reports: str,
+    mode: str | None,
+    taken: ArchiveList | None,
+) -> DataFrame:
+    """Write all modes and the damage aside in one pass, and then rename each mode into place."""
+    spark, files = staging.spark, Files(staging.spark, staging.root)
+    draft = f"{staging.root}/_draft-{unique_name()}"
+
+    def read(folders: list[str]) -> DataFrame:
+        present = [escape_glob(folder) for folder in folders if files.exists(folder)]
+        return spark.read.schema(entries.schema).parquet(*present) if present else entries.limit(0)
+
+    try:
+        entries.withColumn("part", _part()).write.partitionBy("part").parquet(draft)
+        damaged = damaged_archives(read([f"{draft}/part={_DAMAGE_PART}"]))
+        RunFolder(spark, reports, "stage_archives", mode).warn_of(DAMAGED_ARCHIVES, damaged)
+        written = {name.partition("=")[2] for name in files.names(draft)} - {"", _DAMAGE_PART}
+        replaced = sorted(written | ({mode} if mode else staging.staged_modes()))
+        for name in replaced:
+            if name not in written:
+                entries.limit(0).write.parquet(f"{draft}/part={name}")
+            staging.put_documents(name, f"{draft}/part={name}", taken)
+    finally:
+        files.remove_own(draft)
+    return members(read([staging.documents_folder(name) for name in replaced]))
+
+
+def _part() -> Column:
+    """A member goes under its mode, or under a digest of it if that would not do as a name."""
+    mode = F.col(MODE)
+    name = F.when(mode.rlike(r"\A[A-Za-z0-9]\w{0,63}\z"), mode).otherwise(F.sha2(mode, 224))
+    return F.when(F.isnull("damage"), name).otherwise(_DAMAGE_PART)

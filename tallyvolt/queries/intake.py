@@ -62,8 +62,12 @@ def damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_source_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every source document as trimmed text, or the text that is malformed."""
+    return main_fields(Snapshot(spark, data_dir).source_for_parsing())
+
+
+def main_fields(source: DataFrame) -> DataFrame:
+    """``parse_source_xml`` for any rows with ``nsu`` and ``xml_text``."""
     paths = [*_HEADER_PATHS.values(), f"{ITEMS}[]._nItem", *AMOUNT_PATHS.values()]
-    source = Snapshot(spark, data_dir).source_for_parsing()
     malformed = F.col("malformed")
     item_count = F.coalesce(F.array_size(invoice_field(ITEMS)), F.lit(0))
     return parse_documents(source, paths=paths).select(

@@ -1,62 +1,134 @@
-"""Which landed archives have been loaded, so that each cycle takes in only its own.
+"""Which landed files are still waiting, so that no load takes in the same input twice.
 
-Archives are never moved or deleted. A job that parses some first writes down their list, and the
-load that commits their documents then marks that list::
+Archives are never moved or deleted. A job that takes those that wait first writes down a list of
+the whole landing folder. The load commits that list's name with its rows, in the target itself,
+and from then on everything on the list is used up. Only the last loaded list is ever read::
 
-    <mode>/lists/<name>/     path, time and length of each archive, as Parquet
-    <mode>/loaded/<name>     an empty file
+    <mode>/lists/<name>/     path, time and length of each file, and whether it was waiting
+    <mode>/state/            the last loaded list, and the one that a load is about to commit
+
+A load *claims* its list before its commit and *settles* the claim afterwards. If it is stopped in
+between, the next load settles it by asking the target, and until then no extraction may start.
 
 Archives whose invoices were all found in the totals, whoever loaded them, are retired::
 
     retired/<name>/          path and time of each archive, as Parquet
 
-An archive that is sent again under the same name has another time, and is pending again.
+An archive that is sent again under the same name has another time, and is waiting again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import fnmatch
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyvolt.layout import LANDING_SCHEMA
-from tallyvolt.operators.archives import only_archives
-from tallyvolt.sources.landing import LandingArea
+from tallyvolt.operators.archives import is_archive, only_archives
+from tallyvolt.sources.extractions import origin
+from tallyvolt.sources.landing import ARCHIVE_PATTERN, FILE_IDENTITY, LISTING_SCHEMA, LandingArea
 from tallyvolt.storage.files import Files, escape_glob
-from tallyvolt.storage.workspace import unique_name, write_and_read
+from tallyvolt.storage.target import Target, WriteMark
+from tallyvolt.storage.versioned import VersionedTable
+from tallyvolt.storage.workspace import unique_name
+
+_RETIRED = StructType([LISTING_SCHEMA["file_path"], LISTING_SCHEMA["modified_at"]])
 
-_IDENTITY = ["file_path", "modified_at", "length"]
-_RETIRED = StructType([LANDING_SCHEMA["file_path"], LANDING_SCHEMA["modified_at"]])
+
+class LoadInDoubt(RuntimeError):
+    """A load was stopped while committing, and only its target knows whether it took the input."""
+
+
+@dataclass(frozen=True)
+class ArchiveList:
+    """What waited in a mode at one moment: so many ``archives``, of these ``origins``.
+
+    ``extraction`` is the number of the mode's latest extraction at that moment.
+    """
+
+    mode: str
+    name: str
+    archives: int
+    origins: Sequence[int]
+    extraction: int
 
 
 @dataclass(frozen=True)
 class ArchiveLists:
-    """The lists below ``root``, of the archives in ``landing``."""
+    """The lists below ``root``, of the archives in ``landing``. None of this opens an archive."""
 
     landing: LandingArea
     root: str
 
     def pending(self, mode: str) -> DataFrame:
-        """The mode's archives that are neither loaded nor retired. The others are not opened."""
-        if not self._loaded_names(mode):
-            return self.unretired(mode)
-        return self._files_of(mode, self._pending_listing(mode))
+        """A listing of the mode's archives that are neither used up nor retired."""
+        return only_archives(self._all_files(mode)).where("is_waiting").drop("is_waiting")
+
+    def take_pending(
+        self, mode: str, extraction: int, pattern: str = ARCHIVE_PATTERN
+    ) -> ArchiveList | None:
+        """Write down what is waiting now, unless no waiting file has a name like ``pattern``."""
+        name, found, waits = unique_name(), Observation(), F.col("is_waiting")
+        matches = F.substring_index("file_path", "/", -1).rlike(rf"\A{fnmatch.translate(pattern)}")
+        self._all_files(mode).observe(
+            found,
+            F.count_if(waits & matches).alias("matching"),
+            F.count_if(waits & is_archive()).alias("archives"),
+            F.collect_set(F.when(waits & is_archive(), origin())).alias("origins"),
+        ).write.parquet(self._list(mode, name))
+        figures = found.get
+        if not figures["matching"]:
+            Files(self.landing.spark, self.root).remove_own(self._list(mode, name))
+            return None
+        return ArchiveList(mode, name, figures["archives"], sorted(figures["origins"]), extraction)
+
+    def archives_of(self, taken: ArchiveList) -> DataFrame:
+        """A listing of the archives that were waiting when the list was written."""
+        files = self._read_list(taken.mode, taken.name)
+        return only_archives(files).where("is_waiting").drop("is_waiting")
+
+    def mark_of(self, taken: ArchiveList) -> WriteMark:
+        """What a load commits with its rows to use the list up."""
+        root = Files(self.landing.spark, self.root).qualified(self.root)
+        return WriteMark(f"{root}/{taken.mode}", taken.name)
+
+    def claim(self, taken: ArchiveList) -> None:
+        """Note that a load is about to commit the list's mark."""
+        claim = {"list": asdict(taken), "mark": asdict(self.mark_of(taken))}
+        self._state(taken.mode).note({"claim": claim})
+
+    def settle(self, mode: str, target: Target) -> None:
+        """End a claim, if there is one: its list is used up exactly if the target has its mark."""
+        if claim := self._state(mode).properties().get("claim"):
+            if target.has(WriteMark(**claim["mark"])):
+                self.use_up(ArchiveList(**claim["list"]))
+            else:
+                self._state(mode).note({"claim": None})
+
+    def use_up(self, taken: ArchiveList) -> None:
+        changes = {"used": taken.name, "extraction": taken.extraction, "claim": None}
+        self._state(taken.mode).note(changes)
+
+    def require_settled(self, mode: str) -> None:
+        if self._state(mode).properties().get("claim"):
+            raise LoadInDoubt(f"a load of mode {mode} has not ended; let it end or run it again")
+
+    def loaded_extraction(self, mode: str) -> int:
+        """The number of the last extraction whose receipts a load has used; 0 if none."""
+        return self._state(mode).properties().get("extraction", 0)
 
     def unretired(self, mode: str) -> DataFrame:
-        """The mode's archives that are not retired, loaded or not. The others are not opened."""
-        archives = only_archives(self.landing.files(mode))
-        if not self._has_retired():
-            return archives
-        return self._files_of(mode, self.without_retired(archives.select(*_IDENTITY)))
+        """A listing of the mode's archives that are not retired, loaded or not."""
+        return self.without_retired(only_archives(self.landing.listing(mode)))
 
     def without_retired(self, files: DataFrame) -> DataFrame:
         """The rows about landed files, less those about retired archives."""
         if not self._has_retired():
             return files
-        reader = self.landing.spark.read.schema(_RETIRED)
-        retired = reader.parquet(f"{escape_glob(self.root)}/retired/*")
-        return files.join(retired, _RETIRED.names, "left_anti").select(*files.columns)
+        return files.join(self._retired(), _RETIRED.names, "left_anti").select(*files.columns)
 
     def retire(self, archives: DataFrame) -> None:
         """Record those that are not retired yet. Each row stands alone, so a stop does no harm."""
@@ -64,34 +136,30 @@ class ArchiveLists:
         if not new.isEmpty():
             new.write.parquet(f"{self.root}/retired/{unique_name()}")
 
-    def take_pending(self, mode: str) -> tuple[str, DataFrame]:
-        """Write down what is pending now; return the name of that list and its archives."""
-        name = unique_name()
-        listing = write_and_read(self._pending_listing(mode), self._list(mode, name))
-        return name, self._files_of(mode, listing)
-
-    def mark_loaded(self, mode: str, name: str) -> None:
-        files, mark = Files(self.landing.spark, self.root), f"{self.root}/{mode}/loaded/{name}"
-        if not files.exists(mark):
-            files.write_text(mark, "")
-
-    def _pending_listing(self, mode: str) -> DataFrame:
-        listing = self.without_retired(only_archives(self.landing.files(mode)).select(*_IDENTITY))
-        lists = [escape_glob(self._list(mode, name)) for name in self._loaded_names(mode)]
-        if not lists:
-            return listing
-        loaded = self.landing.spark.read.schema(listing.schema).parquet(*lists)
-        return listing.join(loaded, _IDENTITY, "left_anti")
-
-    def _files_of(self, mode: str, listing: DataFrame) -> DataFrame:
-        """Spark's reader takes the names of one cycle's files, as it holds those of any scan."""
-        return self.landing.files(mode, [row[0] for row in listing.select("file_path").collect()])
+    def _all_files(self, mode: str) -> DataFrame:
+        files = self.landing.listing(mode).withColumn("is_waiting", F.lit(True))
+        done_with = [self._retired().distinct()] if self._has_retired() else []
+        if used := self._state(mode).properties().get("used"):
+            done_with.append(self._read_list(mode, used).select(*FILE_IDENTITY))
+        for done in done_with:
+            files = files.join(done.withColumn("is_done", F.lit(True)), done.columns, "left")
+            files = files.withColumn("is_waiting", F.col("is_waiting") & F.isnull("is_done"))
+            files = files.select(*LISTING_SCHEMA.names, "is_waiting")
+        return files
 
     def _has_retired(self) -> bool:
         return bool(Files(self.landing.spark, self.root).last_name(f"{self.root}/retired"))
 
-    def _loaded_names(self, mode: str) -> list[str]:
-        return Files(self.landing.spark, self.root).names(f"{self.root}/{mode}/loaded")
+    def _retired(self) -> DataFrame:
+        reader = self.landing.spark.read.schema(_RETIRED)
+        return reader.parquet(f"{escape_glob(self.root)}/retired/*")
+
+    def _state(self, mode: str) -> VersionedTable:
+        return VersionedTable(self.landing.spark, f"{self.root}/{mode}/state", "list")
+
+    def _read_list(self, mode: str, name: str) -> DataFrame:
+        schema = StructType(list(LISTING_SCHEMA)).add("is_waiting", "boolean")
+        return self.landing.spark.read.schema(schema).parquet(escape_glob(self._list(mode, name)))
 
     def _list(self, mode: str, name: str) -> str:
         return f"{self.root}/{mode}/lists/{name}"

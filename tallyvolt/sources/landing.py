@@ -2,63 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyvolt.layout import MODE
+from tallyvolt.functions.paths import decoded_path
+from tallyvolt.layout import LANDING_SCHEMA, MODE
 from tallyvolt.operators.archives import ARCHIVE_SUFFIX, file_length, is_archive
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.sources.arrivals import arrival_options
 from tallyvolt.sources.mode_folders import ModeFolders
-from tallyvolt.storage.files import Files, escape_glob
+from tallyvolt.sources.tar_ranges import SPLIT_BYTES, TarRanges
+from tallyvolt.storage.files import Files, escape_glob, listed_files
 
 ARCHIVE_PATTERN = f"*{ARCHIVE_SUFFIX}"
+LISTING_SCHEMA = StructType(LANDING_SCHEMA.fields[:3]).add("length", "long")
+FILE_IDENTITY = ["file_path", "modified_at", "length"]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
 class LandingArea:
-    """The folders ``<root>/<mode>``. Files are read only by queries that ask for their bytes."""
+    """The folders ``<root>/<mode>``. Tasks share an archive that is above ``split_bytes``."""
 
     spark: SparkSession
     root: str
     mode_folders: ModeFolders = field(default_factory=ModeFolders)
+    split_bytes: int = SPLIT_BYTES
+
+    @property
+    def ranges(self) -> TarRanges:
+        """Indexes, unpacks and fetches from the archives of a ``listing``."""
+        return TarRanges(self.spark, self.root, self.split_bytes)
 
     def folder(self, mode: str) -> str:
         return f"{self.root}/{self.mode_folders.of(mode)}"
 
     def has_archives(self, mode: str, pattern: str = ARCHIVE_PATTERN) -> bool:
-        """Whether a file with such a name is waiting, be it empty or damaged."""
+        """Whether a file with such a name has landed, be it empty, damaged or loaded."""
         return Files(self.spark, self.root).any_match(f"{escape_glob(self.folder(mode))}/{pattern}")
 
-    def files(self, mode: str | None = None, only: Collection[str] | None = None) -> DataFrame:
-        """The files of one mode or of all, with their path below the root and their time in UTC.
+    def listing(self, mode: str | None = None) -> DataFrame:
+        """``files`` without their bytes."""
+        return self.files(mode).select(*LISTING_SCHEMA.names)
 
-        If ``only`` names some of those paths, no other file is listed or opened.
-        """
+    def files(self, mode: str | None = None) -> DataFrame:
+        """The files of one mode or of all, with their path below the root and their time in UTC."""
         folder = self.root if mode is None else self.folder(mode)
-        paths = [folder] if only is None else [f"{self.root}/{path}" for path in only]
-        if not (paths and Files(self.spark, folder).exists(folder)):
+        if not Files(self.spark, folder).exists(folder):
             return self._as_landing_files(literal_frame(self.spark, [], _BINARY_FILE))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        found = reader.load([escape_glob(path) for path in paths])
-        return self._as_landing_files(self._with_empty_files(found))
+        return self._as_landing_files(self._with_empty_files(reader.load(escape_glob(folder))))
 
     def _with_empty_files(self, found: DataFrame) -> DataFrame:
         """Spark lists files of no length but gives no rows for them."""
-        listed = found.inputFiles()
-        if len(listed) == found.count():
+        listed, count = listed_files(found)
+        if count == found.count():
             return found
-        files = Files(self.spark, self.root)
-        read = {row.path for row in found.select("path").toLocalIterator()}
-        paths = (uri.replace(":///", ":/", 1) for uri in map(unquote, listed))
-        empty = [(path, files.modified_at(path)) for path in paths if path not in read]
-        rows = literal_frame(self.spark, empty, "path string, millis long")
+        paths = listed.select(F.regexp_replace(decoded_path(F.col("uri")), r"\A(\w+:)///", "$1/"))
+        files, empty = Files(self.spark, self.root), paths.subtract(found.select("path"))
+        times = [(path, files.modified_at(path)) for (path,) in empty.collect()]
+        rows = literal_frame(self.spark, times, "path string, millis long")
         return found.union(rows.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b"")))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:

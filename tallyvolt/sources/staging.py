@@ -2,35 +2,37 @@
 
 ::
 
-    TAR_Files/<mode>/*.tar     the landing area
-    DF_XML_NF3E/               documents of all modes, as the parsing stage publishes them
-    <mode>/DF_XML_NF3E/        or plain Parquet documents, where another tool stages the mode
-    <mode>/DF_ID_NF3E*/        receipts, in any number of folders
-    Archive_Lists/             which archives have been loaded
-
-Where a mode has documents in both places, the newer ones count.
+    TAR_Files/<mode>/*.tar      the landing area
+    <mode>/DF_XML_NF3E/         nested documents as plain Parquet, staged here or by another tool
+    <mode>/DF_ID_NF3E_X<n>/     the receipts of the latest extraction, number n
+    <mode>/DF_ID_NF3E*/         any number of receipt folders that others deliver
+    <mode>/_replaced/           earlier documents and extractions' receipts, for a retention job
+    Archive_Lists/              which archives have been loaded
 """
 
 from __future__ import annotations
 
-import time
-from dataclasses import dataclass, field
-from itertools import count
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyvolt.layout import KEY_TEXT, MODE, RECEIPTS_SCHEMA, TREE
-from tallyvolt.operators.archives import members
-from tallyvolt.operators.batch import in_mode
+from tallyvolt.functions.paths import decoded_path
+from tallyvolt.layout import KEY_TEXT, MODE, RECEIPT_KEY, RECEIPTS_SCHEMA, TREE
 from tallyvolt.operators.flatten import key_text
 from tallyvolt.operators.frames import cast_to, in_lower_case
-from tallyvolt.sources.archive_lists import ArchiveLists
-from tallyvolt.sources.landing import LandingArea
+from tallyvolt.operators.joins import lookup
+from tallyvolt.sources.archive_lists import ArchiveList, ArchiveLists
+from tallyvolt.sources.extractions import DELIVERED, in_force
+from tallyvolt.sources.landing import ARCHIVE_PATTERN, LandingArea
 from tallyvolt.sources.mode_folders import ModeFolders
+from tallyvolt.sources.tar_ranges import SPLIT_BYTES
 from tallyvolt.storage.files import Files, escape_glob
-from tallyvolt.storage.versioned import Version, VersionedTable
+from tallyvolt.storage.workspace import Scratch, unique_name
 
 # The folder names that the stages before and after this one agree on.
 LANDING_FOLDER = "TAR_Files"
@@ -40,6 +42,11 @@ RECEIPTS_PREFIX = "DF_ID_NF3E"
 ARCHIVE_LISTS_FOLDER = "Archive_Lists"
 RECEIPT_FILE_SCHEMA = StructType(RECEIPTS_SCHEMA.fields[:3])
 
+_EXTRACTION_PREFIX = f"{RECEIPTS_PREFIX}_X"
+_EXTRACTION_DIGITS = 8
+# Lies among documents that were staged here, and names the list of archives that they came from.
+_NOTE = "_staged.json"
+
 
 @dataclass(frozen=True)
 class StagingArea:
@@ -48,76 +55,118 @@ class StagingArea:
     spark: SparkSession
     root: str
     mode_folders: ModeFolders = field(default_factory=ModeFolders)
+    split_bytes: int = SPLIT_BYTES
 
     @property
     def landing(self) -> LandingArea:
-        return LandingArea(self.spark, f"{self.root}/{LANDING_FOLDER}", self.mode_folders)
-
-    @property
-    def published(self) -> VersionedTable:
-        """What the parsing stage made of the archives, in one folder per mode."""
-        return VersionedTable(self.spark, f"{self.root}/{DOCUMENTS_FOLDER}", MODE)
+        root = f"{self.root}/{LANDING_FOLDER}"
+        return LandingArea(self.spark, root, self.mode_folders, self.split_bytes)
 
     @property
     def archive_lists(self) -> ArchiveLists:
         return ArchiveLists(self.landing, f"{self.root}/{ARCHIVE_LISTS_FOLDER}")
 
-    def publish(self, entries: DataFrame, mode: str | None, archive_list: str | None) -> DataFrame:
-        """Put parsed entries in place of a mode's, or of all, and return them as stored."""
-        replacing = None if mode is None else {f"{MODE}={mode}"}
-        note = {_note_name(mode): {"at": time.time_ns() // 10**6, "list": archive_list}}
-        return self.published.read(self.published.publish(entries, replacing, note), replacing)
+    def take_pending(self, mode: str, pattern: str = ARCHIVE_PATTERN) -> ArchiveList | None:
+        """Write down what waits in the mode, if any waiting file has a name like ``pattern``."""
+        return self.archive_lists.take_pending(mode, self.latest_extraction(mode), pattern)
 
-    def documents_folder(self, mode: str) -> str:
-        """Where another tool stages the mode's documents as plain Parquet."""
-        return f"{self.root}/{self.mode_folders.of(mode)}/{DOCUMENTS_FOLDER}"
-
-    def receipts_folder(self, mode: str, number: int) -> str:
-        return f"{self.root}/{self.mode_folders.of(mode)}/{RECEIPTS_PREFIX}_{number}"
+    def unpack(self, archives: DataFrame, origins: Sequence[int], work: Scratch) -> DataFrame:
+        """The entries of listed archives; of a key packed twice, those of the later origin."""
+        ranges = self.landing.ranges
+        entries = ranges.unpack(archives, work)
+        if len(origins) < 2:
+            return entries
+        return in_force(entries, work.keep(ranges.index(archives, work)), work)
 
-    def unused_receipts_folder(self, mode: str) -> str:
-        """The first numbered receipt folder that the mode does not have yet."""
-        files = Files(self.spark, self.root)
-        candidates = (self.receipts_folder(mode, number) for number in count(1))
-        return next(folder for folder in candidates if not files.exists(folder))
+    def documents_folder(self, mode: str) -> str:
+        return f"{self._folder(mode)}/{DOCUMENTS_FOLDER}"
+
+    def put_documents(self, mode: str, draft: str, taken: ArchiveList | None) -> None:
+        """Rename a folder of documents into place, and the earlier ones out of the way."""
+        files, folder = self._files(), self.documents_folder(mode)
+        note = {"mode": mode, "list": taken and asdict(taken)}
+        files.write_text(f"{draft}/{_NOTE}", json.dumps(note))
+        if files.exists(folder):
+            self._set_aside(mode, folder, f"{DOCUMENTS_FOLDER}-{unique_name()}")
+        files.make_folder(self._folder(mode))
+        files.move(draft, folder)
+
+    def staged_modes(self) -> set[str]:
+        """The modes whose documents were staged here rather than by another tool."""
+        notes = self._files().matches(f"{escape_glob(self.root)}/*/{DOCUMENTS_FOLDER}/{_NOTE}")
+        return {json.loads(self._files().read_text(path))["mode"] for path in notes}
+
+    def staged_list(self, mode: str) -> ArchiveList | None:
+        """The archives that the mode's documents were made of, if that is known."""
+        files, path = self._files(), f"{self.documents_folder(mode)}/{_NOTE}"
+        listed = json.loads(files.read_text(path))["list"] if files.exists(path) else None
+        return listed and ArchiveList(**listed)
 
     def scan_documents(self, mode: str) -> DataFrame:
         """The mode's nested documents. Fields that only newer files have are null in older ones."""
-        return self.documents_with_list(mode)[0]
-
-    def documents_with_list(self, mode: str) -> tuple[DataFrame, str | None]:
-        """``scan_documents``, and the name of the list of archives that they came from, if any."""
         folder = self.documents_folder(mode)
-        if self.published.exists():
-            files, version = Files(self.spark, folder), self.published.version()
-            note = _last_note(version, mode)
-            if not files.exists(folder) or note["at"] > files.newest_entry_at(folder):
-                return in_mode(members(self.published.read(version)), mode), note["list"]
-        return self._plain_documents(folder, mode), None
-
-    def _plain_documents(self, folder: str, mode: str) -> DataFrame:
         reader = self.spark.read.option("mergeSchema", "true")
         documents = in_lower_case(reader.parquet(escape_glob(folder)))
+        if self._files().exists(f"{folder}/{_NOTE}"):
+            return documents.drop("damage")
         tree = [TREE] if TREE in documents.columns else []
         return documents.select(key_text(documents).alias(KEY_TEXT), *tree, F.lit(mode).alias(MODE))
 
-    def has_receipts(self, mode: str) -> bool:
-        """Whether the mode has any receipt folder."""
-        return Files(self.spark, self.root).any_match(self._receipts_pattern(mode))
+    def receipts_folder(self, mode: str, number: int) -> str:
+        """Where others deliver receipts."""
+        return f"{self._folder(mode)}/{RECEIPTS_PREFIX}_{number}"
+
+    def latest_extraction(self, mode: str) -> int:
+        """The number of the mode's last extraction; 0 if there has been none."""
+        folders = self._extraction_folders(mode)
+        return int(folders[-1][-_EXTRACTION_DIGITS:]) if folders else 0
+
+    def put_receipts(self, mode: str, extraction: int, draft: str) -> None:
+        """Rename an extraction's receipts into place, and those of earlier ones out of the way."""
+        earlier = self._extraction_folders(mode)
+        self._files().make_folder(self._folder(mode))
+        self._files().move(draft, f"{self._folder(mode)}/{_extraction_name(extraction)}")
+        for folder in earlier:
+            self._set_aside(mode, folder, folder.rpartition("/")[2])
+
+    def extraction_receipts(self, mode: str, extraction: int) -> DataFrame:
+        """The receipts that one extraction wrote, one per key."""
+        folder = f"{self._folder(mode)}/{_extraction_name(extraction)}"
+        if not self._files().exists(folder):
+            folder = f"{self._folder(mode)}/_replaced/{_extraction_name(extraction)}"
+        return self.spark.read.schema(RECEIPT_FILE_SCHEMA).parquet(escape_glob(folder))
+
+    def receipts_of(self, taken: ArchiveList) -> DataFrame:
+        """The receipts that belong to these archives. Those of other extractions are not opened.
+
+        As a rule that is one folder, since an extraction takes over all receipts that still wait.
+        An old archive that has been sent again brings back its own extraction's, and a delivered
+        one the delivered folders. For a key in several of these, the newest extraction counts.
+        """
+        mode, loaded = taken.mode, self.archive_lists.loaded_extraction(taken.mode)
+        numbers = [taken.extraction] if taken.extraction > loaded else []
+        numbers += [it for it in reversed(taken.origins) if DELIVERED < it <= loaded]
+        parts = [self.extraction_receipts(mode, number) for number in numbers]
+        if DELIVERED in taken.origins or not parts:
+            own = self._extraction_folders(mode)
+            folders = [it for it in self._receipt_folders(mode) if it not in own]
+            if folders or not parts:
+                parts.append(self._read_receipts(folders, mode).select(*RECEIPT_FILE_SCHEMA.names))
+        return reduce(_overlaid, parts)
 
     def scan_receipts(self, mode: str | None = None) -> DataFrame:
         """The rows of all receipt folders of a mode, or of every mode, repeats included.
 
         Each has the mode and number of the folder where it lay. Having no folder is an error.
         """
-        pattern = self._receipts_pattern(mode)
-        folders = Files(self.spark, self.root).matches(pattern)
+        return self._read_receipts(self._receipt_folders(mode), mode)
+
+    def _read_receipts(self, folders: list[str], mode: str | None) -> DataFrame:
         if not folders:
-            raise FileNotFoundError(f"no receipt folder matches {pattern}")
+            raise FileNotFoundError(f"no receipts for {mode or 'any mode'} below {self.root}")
         files = self.spark.read.parquet(*map(escape_glob, folders))
         receipts = in_lower_case(files.select("*", "_metadata.file_path"))
-        # The path is a URI, in which a plus sign is itself and not an encoded space.
-        path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+        path = decoded_path(F.col("file_path"))
         place = rf"(?s).*/([^/]+)/{RECEIPTS_PREFIX}_?([^/]*)/"
         found_mode = self.mode_folders.mode_in(F.regexp_extract(path, place, 1))
         return cast_to(
@@ -130,16 +179,30 @@ class StagingArea:
             RECEIPTS_SCHEMA,
         )
 
-    def _receipts_pattern(self, mode: str | None) -> str:
+    def _receipt_folders(self, mode: str | None) -> list[str]:
         folder = "*" if mode is None else escape_glob(self.mode_folders.of(mode))
-        return f"{escape_glob(self.root)}/{folder}/{RECEIPTS_PREFIX}*"
+        return self._files().matches(f"{escape_glob(self.root)}/{folder}/{RECEIPTS_PREFIX}*")
+
+    def _extraction_folders(self, mode: str) -> list[str]:
+        name = _EXTRACTION_PREFIX + "[0-9]" * _EXTRACTION_DIGITS
+        return self._files().matches(f"{escape_glob(self._folder(mode))}/{name}")
+
+    def _set_aside(self, mode: str, folder: str, name: str) -> None:
+        self._files().make_folder(f"{self._folder(mode)}/_replaced")
+        self._files().move(folder, f"{self._folder(mode)}/_replaced/{name}")
+
+    def _folder(self, mode: str) -> str:
+        return f"{self.root}/{self.mode_folders.of(mode)}"
+
+    def _files(self) -> Files:
+        return Files(self.spark, self.root)
 
 
-def _note_name(mode: str | None) -> str:
-    return "staged all modes" if mode is None else f"staged mode {mode}"
+def _extraction_name(number: int) -> str:
+    return f"{_EXTRACTION_PREFIX}{number:0{_EXTRACTION_DIGITS}d}"
 
 
-def _last_note(version: Version, mode: str) -> dict:
-    """When the mode was last published, and from which list; at time 0 if it never was."""
-    notes = (version.properties.get(_note_name(it)) for it in (mode, None))
-    return max(filter(None, notes), key=lambda note: note["at"], default={"at": 0, "list": None})
+def _overlaid(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The newer receipts, and the older ones of other keys."""
+    keys = newer.select(RECEIPT_KEY).distinct()
+    return newer.unionByName(lookup(older, keys, RECEIPT_KEY, "left_anti"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -16,6 +16,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of each file that Spark has listed for a scan, and their number.
+
+    Unlike ``inputFiles``, this does not fetch the names from the JVM one by one.
+    """
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    in_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    rows = spark._jsparkSession.createDataset(in_sequence, as_text)
+    return DataFrame(rows.toDF(), spark).toDF("uri"), len(uris)
+
+
 class Files:
     """The file system that holds ``root``."""
 

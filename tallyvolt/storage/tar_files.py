@@ -15,12 +15,13 @@ from contextlib import ExitStack
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvolt.storage.task_files import locate
+
 MAX_MEMBERS = 10_000
 MAX_BYTES = 128 << 20
 
@@ -31,17 +32,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def write_drafts(
-    source: DataFrame, drafts_uri: str, max_members: int = MAX_MEMBERS, max_bytes: int = MAX_BYTES
+    source: DataFrame,
+    drafts_uri: str,
+    prefix: str,
+    max_members: int = MAX_MEMBERS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Pack each ``xml_text`` that is not null as ``<nsu>.xml``, without a shuffle.
 
-    Returns the source's other columns with the ``archive_name`` of each row's draft. Every
-    evaluation writes new drafts, so store the result before using it.
+    Returns the source's other columns with the ``archive_name`` of each row's draft, which starts
+    with ``prefix``. Every evaluation writes new drafts, so store the result before using it.
     """
     rows = source.withColumn("xml_text", F.col("xml_text").cast("binary"))
     schema = StructType(list(source.drop("xml_text").schema)).add("archive_name", "string")
-    pack = partial(_pack, drafts_uri=drafts_uri, max_members=max_members, max_bytes=max_bytes)
-    return rows.mapInArrow(pack, schema)
+    return rows.mapInArrow(partial(_pack, drafts_uri, prefix, max_members, max_bytes), schema)
 
 
 def publish_drafts(packed: DataFrame, drafts_uri: str, folder_uri: str) -> int:
@@ -51,17 +55,17 @@ def publish_drafts(packed: DataFrame, drafts_uri: str, folder_uri: str) -> int:
     return names.mapInArrow(move, names.schema).count()
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _pack(
-    batches: Iterator[pa.RecordBatch], drafts_uri: str, max_members: int, max_bytes: int
+    drafts_uri: str,
+    prefix: str,
+    max_members: int,
+    max_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def is_full(archive: tarfile.TarFile) -> bool:
         return len(archive.getmembers()) >= max_members or archive.offset >= max_bytes
 
-    files, drafts = _locate(drafts_uri)
+    files, drafts = locate(drafts_uri)
     name, archive = None, None
     with ExitStack() as draft:
         for batch in batches:
@@ -72,7 +76,7 @@ def _pack(
                     continue
                 if archive is None or is_full(archive):
                     draft.close()
-                    name = f"{key}-{uuid.uuid4().hex}.tar"
+                    name = f"{prefix}{key}-{uuid.uuid4().hex}.tar"
                     path = f"{drafts}/{name}{_DRAFT_SUFFIX}"
                     stream = draft.enter_context(files.open_output_stream(path, compression=None))
                     archive = draft.enter_context(
@@ -90,8 +94,8 @@ def _pack(
 def _move(
     batches: Iterator[pa.RecordBatch], drafts_uri: str, folder_uri: str
 ) -> Iterator[pa.RecordBatch]:
-    files, drafts = _locate(drafts_uri)
-    _, folder = _locate(folder_uri)
+    files, drafts = locate(drafts_uri)
+    _, folder = locate(folder_uri)
     for batch in batches:
         for name in batch["archive_name"].to_pylist():
             moved_by_an_earlier_attempt = files.get_file_info(f"{folder}/{name}").is_file

@@ -254,8 +254,9 @@ def test_each_cycle_parses_its_own_archives_and_leaves_each_key_once(spark, stag
         assert_rows(stored, [(key,) for key in range(1, keys.stop)])
     assert staging.archive_lists.pending(runs.INCREMENTAL).isEmpty()
 
-    left_over.write.mode("append").parquet(staging.documents_folder(runs.INCREMENTAL))
-    assert staging.scan_documents(runs.INCREMENTAL).count() == 2
+    left_over.write.mode("overwrite").parquet(staging.documents_folder(runs.INCREMENTAL))
+    assert_rows(staging.scan_documents(runs.INCREMENTAL).select("_nsu"), [("99",)])
+    assert staging.staged_list(runs.INCREMENTAL) is None
 
 
 def test_empty_archive_in_a_folder_is_counted_and_reported(spark, staging, tmp_path):

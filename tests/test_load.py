@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -26,7 +27,7 @@ LOADED = [(1, None), (2, 5), (9, 6)]
 
 
 @pytest.fixture(scope="module")
-def staging(spark, tmp_path_factory):
+def delivered(spark, tmp_path_factory):
     """Mode incremental has an archive, documents and receipts; mode interval only an archive."""
     # The invoices, the broken XML and the junk archive are made up for these tests.
     area = StagingArea(spark, str(tmp_path_factory.mktemp("staging")))
@@ -49,6 +50,12 @@ def staging(spark, tmp_path_factory):
     return area
 
 
+@pytest.fixture
+def staging(spark, delivered, tmp_path):
+    """A copy for each test, as a load uses its input up."""
+    return StagingArea(spark, str(shutil.copytree(delivered.root, tmp_path / "staging")))
+
+
 @pytest.fixture
 def new_job(spark, staging, tmp_path):
     stored = samples.frame(spark, layout.TOTALS_SCHEMA, map(samples.total, (1, 2, 3)))
