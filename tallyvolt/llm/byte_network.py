@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -104,28 +105,44 @@ class ByteNetwork:
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
-def train(texts: Sequence[np.ndarray], labels: Sequence[int], steps: int, seed: int) -> ByteNetwork:
-    """Fit a network with Adam to texts given as chunks. Each step draws both labels equally."""
+class Draws(NamedTuple):
+    """Per step its ``examples``, and for each the ``places`` of its chunks, from 0 to below 1."""
+
+    examples: np.ndarray
+    places: np.ndarray
+
+
+def draws_for(labels: Sequence[int], steps: int, seed: int) -> Draws:
+    """What each step will learn from: both labels equally. Without both, there are no steps."""
+    random = np.random.default_rng([seed, 1])
+    classes = [np.flatnonzero(np.asarray(labels) == label) for label in (0, 1)]
+    shape = (steps if all(map(len, classes)) else 0, _TEXTS_PER_STEP // 2)
+    examples = np.hstack([random.choice(members, shape) for members in classes])
+    return Draws(examples, random.random((*examples.shape, _CHUNKS_PER_TEXT)))
+
+
+def chunks_at(text: bytes, places: np.ndarray) -> np.ndarray:
+    chunks = chunks_of(text)
+    return chunks[(places * len(chunks)).astype(np.intp)]
+
+
+def train(draws: Draws, chunks: np.ndarray, labels: Sequence[int], seed: int) -> ByteNetwork:
+    """Fit a network with Adam to the chunks that were drawn, one for each of the places."""
     random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(random)
-    targets = np.asarray(labels, np.float32)
-    classes = [np.flatnonzero(targets == label) for label in (0, 1)]
-    if all(map(len, classes)):
-        parameters = network.parameters()
-        moments = [(np.zeros_like(it), np.zeros_like(it)) for it in parameters]
-        for step in range(1, steps + 1):
-            drawn = np.concatenate([random.choice(it, _TEXTS_PER_STEP // 2) for it in classes])
-            chunks = np.stack([random.choice(texts[it], _CHUNKS_PER_TEXT) for it in drawn])
-            noise = random.normal(0, _NOISE, (_TEXTS_PER_STEP * _CHUNKS_PER_TEXT, FILTERS))
-            gradients = network.gradients(chunks, targets[drawn], noise)
-            for value, gradient, (mean, square) in zip(parameters, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-                rate = _FILTER_RATE if value is network.filters else _LAYER_RATE
-                value -= rate * (1 - step / (steps + 1)) * (direction + _WEIGHT_DECAY * value)
+    network, targets = ByteNetwork.untrained(random), np.asarray(labels, np.float32)
+    parameters, steps = network.parameters(), len(chunks)
+    moments = [(np.zeros_like(it), np.zeros_like(it)) for it in parameters]
+    for step, (examples, drawn) in enumerate(zip(draws.examples, chunks), start=1):
+        noise = random.normal(0, _NOISE, (_TEXTS_PER_STEP * _CHUNKS_PER_TEXT, FILTERS))
+        gradients = network.gradients(drawn, targets[examples], noise)
+        for value, gradient, (mean, square) in zip(parameters, gradients, moments):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            rate = _FILTER_RATE if value is network.filters else _LAYER_RATE
+            value -= rate * (1 - step / (steps + 1)) * (direction + _WEIGHT_DECAY * value)
     # The steps saw even odds, so put back the odds of the labels themselves.
-    network.output_bias += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
+    network.output_bias += np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
     return network
 
 

@@ -1,57 +1,45 @@
 """Scoring documents for quality with a byte-level convolutional network.
 
-Spark draws a bounded sample of labelled texts, the network is fitted to it, and then every whole
-text is scored where it lies, without a shuffle.
+Spark draws a bounded sample of labelled documents and fetches the chunks that training will look
+at, from anywhere in their texts. The network is fitted to these, and then every whole text is
+scored where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvolt.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
+from tallyvolt.llm.byte_network import CHUNK, ByteNetwork, Draws, chunks_at, draws_for, train
 from tallyvolt.llm.steps import BROADCAST_ROWS
-from tallyvolt.llm.texts import per_text, text_hash
+from tallyvolt.llm.texts import per_text, text_hash, text_or_empty
+from tallyvolt.llm.word_batches import bounds_of
 
 
 def fit_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 4_000,
-    max_chunks: int = 32,
-    steps: int = 600,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, steps: int = 600, seed: int = 0
 ) -> ByteNetwork:
     """Learn the ``label`` (0 or 1) that ``labels`` gives a ``doc_id``, from the text alone.
 
-    The sample is at most ``max_examples`` documents, chosen by a hash of their ids, and at most
-    ``max_chunks`` chunks of each, evenly spread over its whole text: 12 MB by default. It is the
-    same on every run and under any partitioning.
+    The sample is at most ``max_examples`` documents, chosen by a hash of their ids. Every chunk of
+    their texts, however long, is equally likely to be drawn, and only drawn ones are fetched: 18 KB
+    a step. The fit is the same on every run and under any partitioning.
 
     Labels that are null, lack an id or have no document are ignored, and repeated rows count once.
-    If only one label occurs, or none, every text gets the smoothed share of label 1.
+    Of texts that tie on their id, the one with the least hash is learnt from. If only one label
+    occurs, or none, every text gets the smoothed share of label 1.
     """
     if not 0 < max_examples <= BROADCAST_ROWS:
         raise ValueError(f"max_examples must be from 1 to {BROADCAST_ROWS}")
     draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-    chosen = F.broadcast(present.orderBy(*draw).limit(max_examples))
-    sampled = per_text(partial(_spread_chunks, most=max_chunks), "binary")
-    examples = (
-        docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .select("doc_id", "label", text_hash().alias("text_hash"), sampled.alias("chunks"))
-        .distinct()
-        .orderBy(*draw, "text_hash")
-        .limit(max_examples)
-        .collect()
-    )
-    texts = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK) for row in examples]
-    return train(texts, [row.label for row in examples], steps, seed)
+    chosen = present.orderBy(*draw).limit(max_examples).toArrow()
+    answers = chosen["label"].to_pylist()
+    draws = draws_for(answers, steps, seed)
+    return train(draws, _fetched(docs, chosen["doc_id"], draws), answers, seed)
 
 
 def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -63,7 +51,24 @@ def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return docs.withColumn("score", per_text(network.probability, "double"))
 
 
-def _spread_chunks(text: bytes, most: int) -> bytes:
-    chunks = chunks_of(text)
-    picked = np.linspace(0, len(chunks) - 1, min(most, len(chunks))).round().astype(int)
-    return chunks[picked].tobytes()
+def _fetched(docs: DataFrame, doc_ids: pa.ChunkedArray, draws: Draws) -> np.ndarray:
+    """The chunk at each drawn place."""
+    chunks = np.empty((draws.places.size, CHUNK), np.uint8)
+    if len(chunks):
+        examples = draws.examples.repeat(draws.places.shape[-1])
+        order = np.argsort(examples, kind="stable")
+        bounds = bounds_of(np.bincount(examples, minlength=len(doc_ids)))
+        places = pa.ListArray.from_arrays(bounds, draws.places.ravel()[order])
+        wanted = pa.table({"doc_id": doc_ids, "example": range(len(doc_ids)), "places": places})
+        wanted = F.broadcast(docs.sparkSession.createDataFrame(wanted))
+        named = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
+        texts = named.groupBy("doc_id").agg(F.min_by(text_or_empty(), text_hash()).alias("text"))
+        cut = F.arrow_udf(_cut_out, "binary")(F.col("text").cast("binary"), "places")
+        found = sorted(texts.join(wanted, "doc_id").select("example", cut).collect())
+        chunks[order] = np.frombuffer(b"".join(it for _, it in found), np.uint8).reshape(-1, CHUNK)
+    return chunks.reshape(*draws.places.shape, CHUNK)
+
+
+def _cut_out(texts: pa.Array, places: pa.Array) -> pa.Array:
+    chunks = (chunks_at(text.as_py(), at.values.to_numpy()) for text, at in zip(texts, places))
+    return pa.array([it.tobytes() for it in chunks], pa.binary())

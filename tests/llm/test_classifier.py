@@ -51,6 +51,45 @@ def test_fit_is_repeatable_and_the_end_of_a_long_text_counts(spark):
     assert scores[1] > 0.9 and scores[2] < 0.1 and 0 <= scores[3] == scores[4] <= 1
 
 
+def test_a_signal_anywhere_in_long_texts_is_learnt(spark):
+    def text(seed, is_good):
+        data = bytearray(corpus.prose(seed, 1_400).encode("ascii", "ignore")[: 62 * 94 + 96])
+        # Only the inside of every other chunk differs, where an even selection would never look.
+        for start in () if is_good else range(94 + 4, len(data) - 94, 2 * 94):
+            data[start : start + 84] = b"#$" * 42
+        return data.decode()
+
+    rows = [(n, text(n, n % 2)) for n in range(40)] + corpus.ODD_DOCUMENTS[14:17]
+    labels = literal_frame(spark, [(n, n % 2) for n in range(40)], "doc_id long, label int")
+    network = fit_classifier(corpus.documents(spark, rows), labels, steps=60)
+    assert network.probability(text("new", False).encode()) < 0.1
+    assert network.probability(text("new", True).encode()) > 0.6
+    scored = score_documents(corpus.documents(spark, corpus.ODD_DOCUMENTS), network).collect()
+    assert all(row.score == network.probability((row.text or "").encode()) for row in scored)
+
+
+def test_held_out_labels_never_reach_the_fit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "fit_classifier", lambda docs, labels: labels.collect())
+    folder = corpus.write_tables(tmp_path, labels=[(n, n % 2) for n in range(99)])
+    learnt = sorted(queries.quality_model(queries.table(spark, folder, "documents"), folder))
+    assert learnt == [(n, n % 2) for n in range(99) if zlib.crc32(b"%d" % n) % 5]
+
+
+def test_probability_is_that_of_a_convolution_in_plain_loops():
+    random = np.random.default_rng(0)
+    start = ByteNetwork.untrained(random).parameters()
+    network = ByteNetwork(*(it + random.normal(0, 0.1, it.shape) for it in start))
+    text, hidden = corpus.prose(1, 60).encode()[:250], []
+    for chunk in (text[:96], text[94:190], text[-96:]):
+        pooled = [
+            max(sum(network.filters[k, chunk[at + k], unit] for k in range(3)) for at in range(94))
+            for unit in range(byte_network.FILTERS)
+        ]
+        hidden.append(np.maximum(pooled @ network.hidden + network.hidden_bias, 0))
+    logit = sum(hidden) / 3 @ network.output + network.output_bias[0]
+    assert network.probability(text) == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 @pytest.mark.parametrize("size", [3, 95, 96, 97, 190, 191, 250])
 def test_chunks_hold_every_window(size):
     text, width = bytes(range(size)), byte_network.WIDTH
