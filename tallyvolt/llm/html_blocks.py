@@ -6,6 +6,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
+
+from tallyvolt.llm.element_names import Hint, hint_of
 
 # Element names from the HTML standard, by how they affect the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -18,8 +21,7 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_MAIN = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The start of the first kind of element ends an open one of the second.
 _ENDS_SIBLING = {
     "li": {"li"},
@@ -29,73 +31,64 @@ _ENDS_SIBLING = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which classes, ids and roles commonly mark what surrounds an article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Words that turn one of those into a remark on the layout, as in ``has-sidebar``.
-_FRAME_NAMES = frozenset("container content has layout no page with wrap wrapper".split())
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DIGITS = re.compile(r"[0-9]{2,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A root-to-leaf path of block elements with their classes; equal paths are one object.
+    """A root-to-leaf path of elements with their names; equal paths are one object.
 
-    ``furniture`` counts the elements on it that are marked as surrounding the article.
+    Inline elements are part of it only where a name sets their text apart. ``elements`` counts
+    those of the page that have this path.
     """
 
     tag: str
     parent: TagPath | None = None
-    furniture: int = 0
-    in_main: bool = False
-    is_main: bool = False
-    may_be_frame: bool = False
-    children: dict[tuple, TagPath] = field(default_factory=dict)
-
-    def child(self, tag: str, names: tuple[str, ...]) -> TagPath:
-        if (tag, names) not in self.children:
-            own_header = self.in_main and "header" in (tag, *names)
-            marked = tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names)
-            marked = marked and tag != "body" and not own_header
-            is_main = tag in _MAIN or tag == "div" and names == ("main",)
-            frames = tag == "form" or tag == "div" and not _FRAME_NAMES.isdisjoint(names)
-            self.children[tag, names] = TagPath(
-                tag, self, self.furniture + marked, self.in_main or is_main, is_main, frames
-            )
-        return self.children[tag, names]
-
-
-@dataclass
-class Block:
+    hint: Hint = Hint.NONE
+    elements: int = 0
+    children: dict[tuple[str, str], TagPath] = field(default_factory=dict)
+
+    def enter(self, tag: str, names: str) -> TagPath:
+        if (child := self.children.get((tag, names))) is None:
+            child = self.children[tag, names] = TagPath(tag, self, hint_of(tag, names))
+        child.elements += 1
+        return child
+
+
+class Piece(NamedTuple):
+    """Some text of a block as the page has it, with references decoded."""
+
     path: TagPath
     text: str
-    link_chars: int
+    is_link: bool
+
+
+class Page(NamedTuple):
+    root: TagPath
+    title: str
+    blocks: list[list[Piece]]
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
+def read_page(html: str) -> Page:
+    """The title, and the visible blocks in page order."""
     parser = _BlockParser()
     # The parser rejects marked sections that it does not know; browsers read them as comments.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return Page(parser.root, " ".join(parser.title.split()), parser.blocks)
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        # Each open element with the path of the block around its text, and whether that is unseen.
-        self._open: list[tuple[str, TagPath, bool]] = [("", TagPath(""), False)]
+        self.root, self.title = TagPath("", elements=1), ""
+        self.blocks: list[list[Piece]] = []
+        # Each open element with the path of its text, and whether that is unseen.
+        self._open: list[tuple[str, TagPath, bool]] = [("", self.root, False)]
         self._open_tags: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._link_chars = 0
+        self._pieces: list[Piece] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -108,9 +101,9 @@ class _BlockParser(HTMLParser):
                 if self._open[-1][1].tag == ended:
                     self.handle_endtag(ended)
         _, path, unseen = self._open[-1]
-        names, hidden = _read_attributes(attrs) if attrs else ((), False)
-        if tag in _BLOCKS:
-            path = path.child(tag, names)
+        names, hidden = _read_attributes(tag, attrs) if attrs else ("", False)
+        if tag in _BLOCKS or hint_of(tag, names) is not Hint.NONE and not self._in_source_code():
+            path = path.enter(tag, names)
         self._open.append((tag, path, unseen or hidden or tag in _UNSEEN))
         self._open_tags[tag] += 1
 
@@ -125,24 +118,29 @@ class _BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._parts.append(data)
-            if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
+        tag, path, unseen = self._open[-1]
+        if not unseen:
+            self._pieces.append(Piece(path, data, self._open_tags["a"] > 0))
+        elif tag == "title" and not self.title:
+            self.title = data
 
     def end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
-            self._parts, self._link_chars = [], 0
+        if any(not piece.text.isspace() for piece in self._pieces):
+            self.blocks.append(self._pieces)
+        self._pieces = []
+
+    def _in_source_code(self) -> bool:
+        """There, a class such as ``comment`` is for highlighting."""
+        return self._open_tags["pre"] + self._open_tags["code"] > 0
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, ...], bool]:
-    """The words in an element's class, id and role, and whether the element is hidden."""
+def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, bool]:
+    """An element's classes, role and id, less its serial number, and whether it is hidden."""
     names, hidden = [], False
     for name, value in attrs:
-        if name in ("class", "id", "role"):
-            names += (part.lower() for part in _NAME_PARTS.findall(value or ""))
+        # The id of a heading is made of its text, and says nothing about the layout.
+        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
+            names.append(_DIGITS.sub("", value or "") if name == "id" else value or "")
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True
-    return tuple(names), hidden
+    return " ".join(names), hidden

@@ -4,26 +4,36 @@ The paragraphs of an article share a tag path, and that path carries much text a
 node; menus and footers lie on other paths with little of either. Each path's length and punctuation
 are fused into one score, scores are smoothed along the tree so that an article's headings and lists
 share in those of its paragraphs, and the paths above a threshold are the content. After Wu et al.,
-"Web news extraction via path ratios" (CIKM 2013). Pages are independent, so nothing is shuffled.
+"Web news extraction via path ratios" (CIKM 2013). What elements call themselves weighs a score but
+rules nothing out. Pages are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import log2, sqrt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyvolt.llm.html_blocks import Block, TagPath, blocks_of
+from tallyvolt.llm.element_names import Hint
+from tallyvolt.llm.html_blocks import HEADINGS, Page, Piece, TagPath, read_page
 from tallyvolt.llm.texts import per_text
 
-_PUNCTUATION = ".,;:!?。，、"
-# What is left of a score outside the page's main element, and for each step to another container.
-_OUTSIDE_MAIN_WEIGHT = 0.02
-_OUTWARD_DECAY = 0.1
+# The marks of running text, and those of menus and imprints.
+_PUNCTUATION, _SEPARATORS = ".,;:!?。，、", "©·|»›"
+# A headline scores like a few paragraphs, so that even a one-line article outweighs a footer.
+_HEADLINE_SCORE = 1_000
 _MAX_LINK_SHARE = 0.8
+# Weights for text in the page's main element, and in one that is named as a menu, advert or such.
+# The latter also loses a fixed amount, so a page with nothing but a few such lines has no content.
+_MAIN_WEIGHT, _FURNITURE_WEIGHT, _FURNITURE_DOUBT = 10.0, 0.02, 10.0
+# What is left of a score after a step to another container.
+_OUTWARD_DECAY = 0.1
 # Elements that only group or format the text of the container around them.
 _GROUPING = frozenset(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre
@@ -46,22 +56,19 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
 
 def main_text(html: bytes, threshold: float = 0.3) -> str:
-    blocks = blocks_of(html.decode(errors="replace").removeprefix("\ufeff"))
-    totals = _totals_by_path(blocks)
-    scores = {path: total.score() for path, total in totals.items()}
-    level = _content_level(scores)
-    candidates = {path: score for path, score in scores.items() if path.furniture == level}
-    has_main = any(path.in_main for path in candidates)
-    smoothed = _smoothed(
-        {
-            path: score * (_OUTSIDE_MAIN_WEIGHT if has_main and not path.in_main else 1.0)
-            for path, score in candidates.items()
-        }
-    )
+    page = read_page(html.decode(errors="replace").removeprefix("\ufeff"))
+    totals, places = _totals_by_path(page), _places(page.root)
+    fused = {path: places[path].weighed(total.score(path)) for path, total in totals.items()}
+    smoothed = _smoothed(fused, places)
     least = threshold * max(smoothed.values(), default=0.0)
-    passing = (path for path, score in smoothed.items() if score >= least)
+    passing = (path for path, score in smoothed.items() if score >= least and score > 0)
     content = {path for path in passing if not totals[path].is_links(path)}
-    return "\n".join(block.text for block in blocks if block.path in content)
+    texts = (_joined(it for it in block if it.path in content) for block in page.blocks)
+    return "\n".join(filter(None, texts))
+
+
+def _joined(pieces: Iterable[Piece]) -> str:
+    return " ".join("".join(piece.text for piece in pieces).split())
 
 
 @dataclass
@@ -70,63 +77,82 @@ class _Total:
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    separators: int = 0
+    is_headline: bool = False
 
-    def score(self) -> float:
-        """Text length and its ratio to the nodes, raised by punctuation; links do not count."""
-        length = self.chars - self.link_chars
-        return sqrt(length * length / self.nodes) * log2(2 + self.punctuation / sqrt(self.nodes))
+    def score(self, path: TagPath) -> float:
+        """Text length against the nodes and boxes that it is spread over, raised by punctuation.
+
+        Links do not count.
+        """
+        spread = sqrt(self.nodes * min(self.nodes, (path.parent or path).elements))
+        prose = log2(2 + self.punctuation / spread) / (1 + self.separators / (1 + self.punctuation))
+        return (self.chars - self.link_chars) / spread * prose + _HEADLINE_SCORE * self.is_headline
 
     def is_links(self, path: TagPath) -> bool:
-        is_prose = path.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
+        is_prose = path.tag == "p" or path.tag in HEADINGS
         return not is_prose and self.link_chars > _MAX_LINK_SHARE * self.chars
 
 
-def _totals_by_path(blocks: list[Block]) -> dict[TagPath, _Total]:
+def _totals_by_path(page: Page) -> dict[TagPath, _Total]:
     totals: dict[TagPath, _Total] = defaultdict(_Total)
-    for block in blocks:
-        total = totals[block.path]
-        total.nodes += 1
-        total.chars += len(block.text)
-        total.link_chars += block.link_chars
-        total.punctuation += sum(map(block.text.count, _PUNCTUATION))
+    for block in page.blocks:
+        for path in {piece.path for piece in block}:
+            totals[path].nodes += 1
+        for path, text, is_link in block:
+            total, size = totals[path], len(text.strip())
+            total.chars += size
+            total.link_chars += size * is_link
+            total.punctuation += sum(map(text.count, _PUNCTUATION))
+            total.separators += sum(map(text.count, _SEPARATORS))
+    # A headline is a heading with which the page's title starts, and which has text right below it.
+    for block, below in pairwise(page.blocks):
+        path = block[0].path
+        if path.tag in HEADINGS and path.parent is below[0].path.parent:
+            totals[path].is_headline |= page.title.startswith(_joined(block))
     return totals
 
 
-def _content_level(scores: dict[TagPath, float]) -> int:
-    """How many elements marked as menus, adverts and the like lie around the article: mostly none.
+class _Place(NamedTuple):
+    """What the elements on a path say of its text, and whose running text it is part of."""
 
-    A frame such as ``<form>`` or ``<div class="with-sidebar">`` is marked too, but it holds the
-    page's main element, or all of its text with further marked elements inside.
-    """
-    levels = [path.furniture for path, score in scores.items() if score and _is_framed_main(path)]
-    if levels:
-        return min(levels)
-    least = min((path.furniture for path in scores), default=0)
-    best = max((path for path in scores if path.furniture == least), key=scores.get, default=None)
-    marked_inside = any(path.furniture > least for path in scores)
-    return least if marked_inside and _marks_are_frames(best) else 0
+    container: TagPath
+    weight: float = 1.0
+    in_furniture: bool = False
+    in_main: bool = False
+    in_post: bool = False
+    in_post_head: bool = False
 
+    def weighed(self, score: float) -> float:
+        return max(score * self.weight - _FURNITURE_DOUBT * self.in_furniture, 0.0)
 
-def _is_framed_main(path: TagPath) -> bool:
-    """Whether the path leads into a main element, with nothing but frames marked around it."""
-    while path.in_main and not path.is_main and path.furniture == path.parent.furniture:
-        path = path.parent
-    return path.is_main and _marks_are_frames(path)
+    def inner(self, path: TagPath, is_frame: bool) -> _Place:
+        is_site_header = path.hint is Hint.HEADER and not self.in_post
+        if (path.hint is Hint.FURNITURE or is_site_header) and not is_frame:
+            weight = self.weight * _FURNITURE_WEIGHT
+            return self._replace(container=path, weight=weight, in_furniture=True)
+        if path.hint is Hint.MAIN and not (self.in_main or self.in_furniture):
+            return _Place(path, self.weight * _MAIN_WEIGHT, in_main=True, in_post=True)
+        if path.hint in (Hint.POST_HEAD, Hint.HEADER):
+            return self._replace(in_post_head=True)
+        container = self.container if path.tag in _GROUPING or _is_data_table(path) else path
+        return self._replace(container=container, in_post=self.in_post or path.hint is Hint.POST)
 
 
-def _marks_are_frames(path: TagPath) -> bool:
-    while path.furniture:
-        if path.furniture > path.parent.furniture and not path.may_be_frame:
-            return False
-        path = path.parent
-    return True
+def _places(root: TagPath) -> dict[TagPath, _Place]:
+    """An element around the whole layout, as a ``<form>`` often is, tells nothing by its name."""
+    places, pending = {root: _Place(root)}, [(root, True)]
+    while pending:
+        parent, holds_all = pending.pop()
+        for path in parent.children.values():
+            is_only_child = holds_all and len(parent.children) == path.elements == 1
+            places[path] = places[parent].inner(path, is_only_child and _has_boxes(path))
+            pending.append((path, is_only_child))
+    return places
 
 
-def _container(path: TagPath) -> TagPath:
-    """The element whose running text a block is part of."""
-    while path.parent and (path.tag in _GROUPING or _is_data_table(path)):
-        path = path.parent
-    return path
+def _has_boxes(path: TagPath) -> bool:
+    return any(child.tag not in _GROUPING for child in path.children.values())
 
 
 def _is_data_table(path: TagPath) -> bool:
@@ -134,32 +160,39 @@ def _is_data_table(path: TagPath) -> bool:
     return path.tag in ("table", "tr") or path.tag in ("td", "th") and not path.children
 
 
-def _smoothed(fused: dict[TagPath, float]) -> dict[TagPath, float]:
+def _smoothed(fused: dict[TagPath, float], places: dict[TagPath, _Place]) -> dict[TagPath, float]:
     """Paths pool their scores by container; a container gets a share of those inside and around."""
-    containers = {path: _container(path) for path in fused}
     pooled: dict[TagPath, float] = defaultdict(float)
     for path, score in fused.items():
-        pooled[containers[path]] += score
+        pooled[places[path].container] += score
+
+    def decay_to(outer: _Place) -> float:
+        """Inside one main element, a wrapper is no border."""
+        return 1.0 if outer.in_main else _OUTWARD_DECAY
+
     reach = defaultdict(float, pooled)
     for container, score in pooled.items():
         while container.parent and score > 1e-9:
-            # Inside one main element, a wrapper is no border.
-            score *= 1.0 if container.parent.in_main else _OUTWARD_DECAY
-            container = _container(container.parent)
+            outer = places[container.parent]
+            container, score = outer.container, score * decay_to(outer)
             if reach[container] >= score:
                 break
             reach[container] = score
 
-    def around(container: TagPath) -> float:
-        if not container.parent:
-            return 0.0
-        outer = _container(container.parent)
-        return pooled.get(outer, 0.0) * (1.0 if outer.in_main else _OUTWARD_DECAY)
-
-    smoothed = {path: max(reach[it], around(it)) for path, it in containers.items()}
-    if not any(path.in_main for path in fused):
-        # A title often stands just outside the box that holds the paragraphs.
-        best = max(smoothed.values(), default=0.0)
-        titles = (path for path in fused if path.tag == "h1")
-        smoothed |= {path: min(smoothed[path] / _OUTWARD_DECAY, best) for path in titles}
+    # Places are listed from the root down. Only inside a main element does a share go further in.
+    around: dict[TagPath, float] = defaultdict(float)
+    for path, place in places.items():
+        if place.container is path and path.parent:
+            outer = places[path.parent]
+            passed_on = max(reach[outer.container], around[outer.container])
+            score = passed_on if outer.in_main else pooled[outer.container]
+            share = _FURNITURE_WEIGHT if place.weight < outer.weight else 1.0
+            around[path] = score * decay_to(outer) * share
+
+    smoothed = {path: max(reach[it := places[path].container], around[it]) for path in fused}
+    # A title often stands just outside the box that holds the paragraphs.
+    best, has_main = max(smoothed.values(), default=0.0), any(places[it].in_main for it in fused)
+    for path in (path for path in fused if path.tag in HEADINGS and not places[path].in_furniture):
+        if places[path].in_post_head or path.tag == "h1" and not has_main:
+            smoothed[path] = min(smoothed[path] / _OUTWARD_DECAY, best)
     return smoothed

@@ -14,6 +14,7 @@ from tests.llm import corpus
 
 BLOCKS = ["A title", *(corpus.prose(n, 40) for n in range(3)), "Short."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+BODY = STORY.partition("</h1>")[2]
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 8 + "</ul>"
 CHATTER = "".join(f"<p>{corpus.prose(-n, 60)}</p>" for n in range(1, 9))
 ASIDE = corpus.prose("aside", 18)
@@ -34,6 +35,15 @@ LAYOUTS = {
     "framed": f"<form><div class='menu'>{LINKS}</div><div class='text'>{STORY}</div></form>",
     "framed article": f"<div class='has-sidebar'><article>{STORY}</article></div><p>Imprint</p>",
     "unclosed": f"<nav>{LINKS}</nav><div>{STORY.replace('</p>', '')}<p hidden>{ASIDE}",
+    "in a category": f"<article class='post category-social-media tag-cookies'>{STORY}</article>",
+    "comments open": f"<div class='post comments-open'>{STORY}</div><div>Copyright 2020</div>",
+    "with sidebar": f"<div>Welcome</div><div class='content with-sidebar'>{STORY}</div>",
+    "related work": f"<main><h1>{BLOCKS[0]}</h1><section id='related-work'>{BODY}</section></main>",
+    "post header": f"<div class='post-header'><h2>{BLOCKS[0]}</h2></div><div>{BODY}</div>",
+    "inline adverts": "<article><ins class='ad'>Buy</ins><cookie-banner>Agree.</cookie-banner>"
+    + STORY.replace("Short.", "Sho<span class='advert'>Buy now!</span>rt."),
+    "misnamed": f"<nav>{LINKS}</nav><div class='sidebar'>{STORY}</div><footer>{ASIDE}</footer>",
+    "many comments": f"<div>{STORY}</div><div id='comments'>{f'<article>{CHATTER}</article>' * 99}",
     "bare": f"<title>Site</title><script>'<p>no</p>'</script>{STORY}<!-- <p>no</p> -->",
 }
 
@@ -52,19 +62,39 @@ def test_only_the_article_is_left(layout):
         (f"<article><p>{ASIDE}<ul><li>x<li>y</ul><table><td>1<td>2", f"{ASIDE}\nx\ny\n1\n2"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<![odd]></b></p>just text <", "just text <"),
+        ("<h2 id='cookies'>A</h2><pre>x <span class='comment'># y</span></pre>", "A\nx # y"),
     ],
-    ids=["inline", "short", "no article", "lists", "deep", "broken"],
+    ids=["inline", "short", "no article", "lists", "deep", "broken", "source code"],
 )
 def test_odd_pages(page, text):
     assert main_text(page.encode()) == text
 
 
-def test_the_given_pages_give_their_article_element(spark, small_tables):
-    def article(page):
-        inner = re.search("(?s)<article>(.*)</article>", page)[1]
-        blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", inner))
-        return "\n".join(filter(None, (" ".join(html.unescape(it).split()) for it in blocks)))
+def article(page):
+    inner = re.search("(?s)<article>(.*)</article>", page)[1]
+    blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", inner))
+    return "\n".join(filter(None, (" ".join(html.unescape(it).split()) for it in blocks)))
+
+
+def test_ratios_alone_find_the_article_where_no_element_is_named(medium_tables, monkeypatch):
+    def unnamed(page):
+        for number, name in enumerate(("nav", "article", "footer", 'div class="ad"')):
+            page = page.replace(f"<{name}>", f"<div class='c{number}'>")
+            page = page.replace(f"</{name}>", "</div>")
+        return page.encode()
+
+    def share_right():
+        pages = [row[2] for row in corpus.rows_of(medium_tables, "pages")]
+        return sum(main_text(unnamed(page)) == article(page) for page in pages) / len(pages)
 
+    assert share_right() == 1
+    monkeypatch.setattr("tallyvolt.llm.main_text._HEADLINE_SCORE", 0)
+    assert share_right() > 0.7
+    monkeypatch.setattr("tallyvolt.llm.main_text._Total.score", lambda *args: 100.0)
+    assert share_right() == 0
+
+
+def test_the_given_pages_give_their_article_element(spark, small_tables):
     rows = corpus.rows_of(small_tables, "pages")
     expected = [(*row[:2], article(row[2]), len(article(row[2]))) for row in rows]
     assert_rows(queries.page_texts(spark, small_tables), expected)
