@@ -7,6 +7,16 @@ NAMES = {
     "general public license": "gpl",
 }
 
+# The six Creative Commons licences, with their terms as the versions spell them.
+_CREATIVE_COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}
+
 # The public wording of the notices that licences ask their users to include, with their labels.
 NOTICES = (
     (
@@ -64,11 +74,11 @@ NOTICES = (
         code form or as a compiled binary, for any purpose, commercial or non-commercial, and by
         any means.""",
     ),
-    ("cc-by", "Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    *(
+        (f"cc-{code.lower()}", f"{name} {version}")
+        for code, terms in _CREATIVE_COMMONS.items()
+        for name in (f"CC {code}", *(f"Creative Commons {spelling}" for spelling in terms))
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    ),
     ("cc0", "Creative Commons CC0 1.0 Universal"),
 )

@@ -26,6 +26,8 @@ _FINDINGS = (
     " notices array<struct<label: string, first_word: long, last_word: long, coverage: double>>"
 )
 _UNKNOWN = 0
+# In a notice of fewer words than this, one word more or less may mean another licence, or none.
+SHORT_NOTICE_WORDS = 16
 
 
 def scan_licenses(
@@ -41,7 +43,8 @@ def scan_licenses(
     ``mentions`` has the label and start of every place where the words of one of ``names`` stand
     in a row. ``notices`` has each span whose chained matches, of ``min_match`` words or more and at
     most ``max_gap`` words apart, cover ``min_coverage`` of a notice; of overlapping spans, the one
-    that matches most words stays. Case of A to Z and ASCII punctuation mean nothing.
+    that matches most words stays. A short notice must stand whole and unbroken. Case of A to Z and
+    ASCII punctuation mean nothing.
 
     Null and empty texts have no words and no findings. Texts of any length are read whole, and
     each row is judged alone, whatever its id. Columns with the names of the results are replaced.
@@ -116,7 +119,7 @@ class _Scanner:
             (chain, notice)
             for notice, links in by_notice.items()
             for chain in self._chained(links)
-            if chain.matched >= self.min_coverage * self.sizes[notice]
+            if self._covers(chain, self.sizes[notice])
         ]
         spans, claimed = [], set()
         for chain, notice in sorted(found, key=lambda it: (-it[0].matched, self.sizes[it[1]])):
@@ -127,6 +130,11 @@ class _Scanner:
                 spans.append((self.labels[notice], chain.start, chain.end, coverage))
         return sorted(spans, key=lambda span: span[1])
 
+    def _covers(self, chain: _Chain, size: int) -> bool:
+        if size < SHORT_NOTICE_WORDS:
+            return chain.matched == chain.end - chain.start + 1 == size
+        return chain.matched >= self.min_coverage * size
+
     def _chained(self, matches: list[_Chain]) -> Iterator[_Chain]:
         """For each match, the chain ending in it that covers most of the notice."""
         recent: list[_Chain] = []

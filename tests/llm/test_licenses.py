@@ -61,3 +61,20 @@ def test_notices_are_chained_across_edits_but_not_from_scraps(spark):
     ]
     assert len(found["twice"]) == 2 and not found["half"] and not found["scattered"]
     assert [it.label for it in found["closest"]] == ["cc-by-nc"]
+
+
+def test_short_notices_count_only_word_for_word(spark, tmp_path):
+    expected = {
+        "It was released under the MIT Press imprint.": ("", 0),
+        "Released under the MIT License.": ("mit", 1),
+        "See the MIT license, and CC BY-ND 4.0": ("cc-by-nd,mit", 1),
+        "An Apache license of some version": ("apache", 0.5),
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": (
+            "cc-by-nc-nd",
+            1,
+        ),
+        "Licensed under CC BY-NC-SA 3.0": ("cc-by-nc-sa", 1),
+    }
+    folder = corpus.write_tables(tmp_path, documents=enumerate(expected))
+    found = queries.license_findings(spark, folder).select("doc_id", "labels", "score")
+    assert_rows(found, [(n, *it) for n, it in enumerate(expected.values())])
