@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected components in MapReduce and beyond" (SoCC 2014). Each step is an
-aggregate and a join, so no task ever holds the neighbours of a node, however many it has.
+aggregate and a salted join, so no task gets all the neighbours of a node, however many it has.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt.llm.steps import Steps
+from tallyvolt.operators.joins import lookup
 
 
 def components(links: DataFrame, steps: Steps) -> DataFrame:
@@ -31,7 +32,7 @@ def components(links: DataFrame, steps: Steps) -> DataFrame:
         roots = around.select("node", "root")
         if not open_nodes:
             return roots
-        large_star = both_ways.where(other > node).join(roots, "node")
+        large_star = lookup(both_ways.where(other > node), roots, "node")
         links = _small_star(steps.keep(large_star.selectExpr("other AS node", "root AS other")))
         links = steps.keep(links)
 
@@ -39,7 +40,7 @@ def components(links: DataFrame, steps: Steps) -> DataFrame:
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = downward.groupBy("node").agg(F.min("other").alias("least"))
-    moved = downward.join(least, "node").selectExpr(
+    moved = lookup(downward, least, "node").selectExpr(
         "if(other = least, node, other) AS node", "least AS other"
     )
     return moved.distinct()

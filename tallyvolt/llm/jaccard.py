@@ -5,14 +5,18 @@ part of every overlap, for groups of texts rather than pairs, so a passage that
 share costs a million rows. A pair's overlap is the sum over the groups that both texts are in.
 After Rong et al., "Fast and scalable distributed set similarity joins" (ICDE 2017).
 
-Only pairs that pass the prefix and position filters are summed, in two passes. First each text
-meets the most typical member of its rarest groups, which joins up families of copies in linear
-work. Then every remaining pair that could still join two components is tried, so none is missed.
+Only pairs that pass the prefix and position filters are summed, and classes need few of them.
+Of texts that are in the very same groups, as copies are, one stands for all. Each text then meets
+the most typical member of its rarest groups, and again with other members while that pays, which
+joins up families of near copies in linear work. At last every remaining pair that could still join
+two components is tried, so none is missed; a text meets the members of a family only if it shares
+enough with that family as a whole.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from math import inf
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,11 +27,15 @@ from tallyvolt.llm.fragments import shared_keys
 from tallyvolt.llm.parcels import run_starts
 from tallyvolt.llm.steps import Steps, job_steps, lasting, spare_name
 from tallyvolt.llm.texts import scrambled, text_hash, total_bytes, window_hashes
+from tallyvolt.operators.joins import lookup, pair_up
 
 # The members of a group are dealt out in parts of about this many for comparing.
 MEMBERS_PER_PART = 500
+# A component of this many different texts is a family.
+FAMILY_MEMBERS = 16
 
 _BYTES_PER_WORD = 6
+_NO_FAMILY = -1
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> DataFrame:
@@ -51,7 +59,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> D
             F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"),
             F.count("*").alias("members"),
         )
-        labelled = texts.join(roots.join(classes, "root"), "node", "left")
+        labelled = texts.join(lookup(roots, classes, "root"), "node", "left")
         is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (
             F.col("first.text_hash") == F.col("text_hash")
         )
@@ -116,6 +124,24 @@ def _shingles(text: bytes, width: int) -> np.ndarray:
     return hashes[run_starts(hashes)]
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("node", "size", F.inline("prefix"))
+
+
+def _families(roots: DataFrame) -> DataFrame:
+    """Each ``node`` of a large component, with its root as ``family``."""
+    large = roots.groupBy("root").count().where(F.col("count") >= FAMILY_MEMBERS)
+    return lookup(roots, large, "root", "left_semi").select("node", F.col("root").alias("family"))
+
+
+def _own_root() -> Column:
+    return F.coalesce("root", "node")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 class _Join:
     """Groups are ordered by rising frequency; ``rest`` is a text's weight from a group onwards."""
 
@@ -140,31 +166,91 @@ class _Join:
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that has a link."""
-        postings, groups = self._grouped(self.sets)
-        first_links, _ = self._links(postings.join(groups, "key"))
+        copies = self._copies()
+        sets = self.sets.join(copies, "node", "left_anti")
+        postings = self.steps.keep(_postings(sets))
+        groups = self._groups(postings, 2)
+        first_links, _ = self._links(lookup(postings, groups, "key"))
         roots = components(first_links.select("node", "other"), self.steps)
-
+        roots = self._with_more_families(roots, postings, groups)
         more_links, found = self._links(self._pairs_across(postings, groups, roots))
-        if not found:
-            return roots
-        stars = roots.where("node != root").selectExpr("node", "root AS other")
-        return components(stars.union(more_links.select("node", "other")), self.steps)
+        roots = self._merged(roots, more_links) if found else roots
+
+        originals = copies.select(F.col("other").alias("node")).distinct()
+        roots = roots.join(originals, "node", "full").withColumn("root", _own_root())
+        rooted = lookup(copies, roots.withColumnRenamed("node", "other"), "other").drop("other")
+        return self.steps.keep(roots.unionByName(rooted))
 
     def links_among(self, nodes: DataFrame) -> DataFrame:
         """Every link between two of these nodes."""
-        postings, groups = self._grouped(self.sets.join(nodes, "node", "left_semi"))
+        postings = _postings(self.sets.join(nodes, "node", "left_semi"))
         unlinked = nodes.select("node", F.col("node").alias("root")).limit(0)
-        return self._links(self._pairs_across(postings, groups, unlinked))[0]
+        return self._links(self._pairs_across(postings, self._groups(postings, 2), unlinked))[0]
+
+    def _copies(self) -> DataFrame:
+        """Each ``node`` that links with the smallest ``other`` text in exactly the same groups.
 
-    def _grouped(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups in the prefix of each text, and for each its size and most typical member."""
-        postings = sets.select("node", "size", F.inline("prefix"))
+        That one has the same overlap with any third text, so it has all the links of this one.
+        """
+        alike = self.sets.select(
+            "node",
+            "size",
+            F.xxhash64(F.sort_array(F.map_keys("weights"))).alias("groups"),
+            _total(F.map_values("weights")).alias("overlap"),
+        )
+        alike, keys = self.steps.keep(alike), ["groups", "overlap"]
+        smallest = alike.groupBy(*keys).agg(F.min(F.struct("size", "node")).alias("first"))
+        links = self._suffices(F.col("overlap"), F.col("size") + F.col("first.size"))
+        copies = lookup(alike, smallest, keys).where(links & (F.col("node") != F.col("first.node")))
+        return self.steps.keep(copies.select("node", F.col("first.node").alias("other")))
+
+    def _groups(self, postings: DataFrame, least: int) -> DataFrame:
+        """The groups of ``least`` members or more, each with its size and most typical member."""
         member = F.struct("node", "size", "rest")
         typical = F.struct(F.col("rest") / F.col("size"), "node")
         groups = postings.groupBy("key").agg(
             F.max_by(member, typical).alias("partner"), F.count("*").alias("members")
         )
-        return postings, self.steps.keep(groups.where(F.col("members") > 1))
+        return self.steps.keep(groups.where(F.col("members") >= least))
+
+    def _with_more_families(
+        self, roots: DataFrame, postings: DataFrame, groups: DataFrame
+    ) -> DataFrame:
+        """Let crowded groups meet new typical members, as long as that thins them by a quarter."""
+        left, crowd = postings.where(self._is_tight()), inf
+        while True:
+            done = _families(roots).select("node").union(groups.select("partner.node"))
+            left = self.steps.keep(left.join(done.distinct(), "node", "left_anti"))
+            groups = self._groups(left, FAMILY_MEMBERS)
+            before, crowd = crowd, groups.agg(F.sum("members")).first()[0]
+            if not crowd or crowd > 0.75 * before:
+                return roots
+            links, found = self._links(lookup(left, groups, "key"))
+            if found < FAMILY_MEMBERS - 1:
+                return roots
+            roots = self._merged(roots, links)
+
+    def _merged(self, roots: DataFrame, links: DataFrame) -> DataFrame:
+        stars = roots.where("node != root").selectExpr("node", "root AS other")
+        all_links = stars.union(links.select("node", "other")).distinct()
+        return components(self.steps.keep(all_links), self.steps)
+
+    def _families_in_reach(self, placed: DataFrame, families: DataFrame) -> DataFrame:
+        """Each probing ``node`` with every ``family`` that, taken together, shares enough of it."""
+        present = placed.where(F.col("family") != _NO_FAMILY).groupBy("key", "family")
+        present = present.agg(F.max("rest").alias("most"), F.min("size").alias("smallest"))
+        reachable = self._suffices(F.least("rest", "most"), F.col("size") + F.col("smallest"))
+        probes = placed.where("root != home").drop("family")
+        met = pair_up(probes, self.steps.keep(present), ["key"])
+        met = met.where(reachable & (F.col("root") != F.col("family")))
+        met = met.groupBy("node", "family").agg(F.min("smallest").alias("smallest"))
+
+        weights = F.explode("weights").alias("key", "weight")
+        held = families.join(self.sets, "node").select("family", weights).drop("weight").distinct()
+        own = met.join(self.sets, "node").select("node", "size", "family", "smallest", weights)
+        shared = own.join(held, ["family", "key"]).groupBy("node", "size", "family", "smallest")
+        enough = self._suffices(F.sum("weight"), F.col("size") + F.col("smallest"))
+        return shared.agg(enough.alias("enough")).where("enough").select("node", "family")
 
     def _pairs_across(self, postings: DataFrame, groups: DataFrame, roots: DataFrame) -> DataFrame:
         """The pairs in a group whose texts are in different components so far.
@@ -172,29 +258,33 @@ class _Join:
         One of the two lies outside the component of the group's typical member, and the smaller
         could link with a text of its own size. Pairs that lack either are never formed.
         """
-        root = F.coalesce("root", "node").alias("root")
-        homes = groups.select("key", "members", "partner.node").join(roots, "node", "left")
-        homes = homes.select("key", "members", root.alias("home"))
-        placed = postings.join(roots, "node", "left").withColumn("root", root)
-        placed = self.steps.keep(placed.join(homes, "key"))
+        families = _families(roots)
+        homes = groups.select("key", "partner.node").join(roots, "node", "left")
+        homes = homes.select("key", _own_root().alias("home"))
+        placed = postings.join(roots, "node", "left").withColumn("root", _own_root())
+        placed = placed.join(families, "node", "left").fillna({"family": _NO_FAMILY})
+        placed = self.steps.keep(lookup(placed, homes, "key", keys_like=postings))
 
         outside = F.col("root") != F.col("home")
-        tight = self._suffices(F.col("rest"), 2 * F.col("size"))
-        parts = F.ceil(F.col("members") / MEMBERS_PER_PART)
-        probes = placed.where(outside).select(
-            "key",
+        tight, cell = self._is_tight(), ["key", "family"]
+        parts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / MEMBERS_PER_PART).alias("parts"))
+        probes = placed.where(outside).drop("family")
+        for_families = probes.join(self._families_in_reach(placed, families), "node")
+        probes = probes.withColumn("family", F.lit(_NO_FAMILY)).unionByName(for_families)
+        probes = lookup(self.steps.keep(probes), parts, cell).select(
+            *cell,
             (~tight).alias("needs_tight"),
-            F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
             *("node", "size", "rest", "root"),
         )
         lanes = F.when(tight & ~outside, F.lit([False, True])).otherwise(F.lit([False]))
-        targets = placed.select(
-            "key",
+        targets = lookup(placed, parts, cell).select(
+            *cell,
             F.explode(lanes).alias("needs_tight"),
-            F.pmod(F.xxhash64("node"), parts).alias("part"),
+            F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"),
             F.struct("node", "size", "rest", "root").alias("partner"),
         )
-        paired = probes.join(targets, ["key", "needs_tight", "part"])
+        paired = probes.join(targets, [*cell, "needs_tight", "part"])
         return paired.where(F.col("root") != F.col("partner.root"))
 
     def _links(self, pairs: DataFrame) -> tuple[DataFrame, int]:
@@ -213,12 +303,16 @@ class _Join:
         common = F.map_zip_with(
             "weights", "other_weights", lambda _, a, b: F.when(a == b, a).otherwise(0)
         )
-        overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda a, b: a + b)
+        overlap = _total(F.map_values(common))
         compared = candidates.join(own, "node").join(others, "other")
         both_sizes = F.col("size") + F.col("other_size")
         links = compared.where(self._suffices(overlap, both_sizes))
         jaccard = (overlap / (both_sizes - overlap)).alias("jaccard")
         return self.steps.keep_counted(links.select("node", "other", jaccard))
 
+    def _is_tight(self) -> Column:
+        """Whether a posting leaves its text enough to link with one of the same size."""
+        return self._suffices(F.col("rest"), 2 * F.col("size"))
+
     def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * both_sizes

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyvolt.llm import queries
+from tallyvolt.llm import jaccard, queries
 from tallyvolt.llm.components import components
 from tallyvolt.llm.jaccard import drop_near_duplicates, near_duplicates, similar_pairs
 from tallyvolt.llm.steps import job_steps
@@ -26,6 +26,7 @@ def test_classes_are_those_of_all_pairs(spark, folder):
 @pytest.mark.parametrize("percent", [75, 55])
 def test_families_chains_and_boilerplate(spark, monkeypatch, percent):
     monkeypatch.setattr("tallyvolt.llm.jaccard.MEMBERS_PER_PART", 7)
+    monkeypatch.setattr("tallyvolt.llm.jaccard.FAMILY_MEMBERS", 3 if percent == 75 else 16)
     monkeypatch.setattr("tallyvolt.llm.fragments.KEYS_PER_BATCH", 2_000)
     chance, story = random.Random(percent), corpus.prose("story", 600).split()
     texts = [corpus.prose("family", 120)]
@@ -40,6 +41,26 @@ def test_families_chains_and_boilerplate(spark, monkeypatch, percent):
     assert_rows(found.select(*CLASSES), plain.duplicate_classes(rows, percent))
 
 
+@pytest.mark.parametrize("changes", [0, 2])
+def test_work_on_templated_texts_does_not_grow_as_their_pairs(spark, monkeypatch, changes):
+    stock = [corpus.prose(f"stock {n}", 60) for n in range(6)]
+    templates = [" ".join(paragraphs) for paragraphs in combinations(stock, 4)][:10]
+    pairs, links = [], jaccard._Join._links
+
+    def counting(join, candidates):
+        pairs[-1] += candidates.select("node", "partner.node").distinct().count()
+        return links(join, candidates)
+
+    monkeypatch.setattr(jaccard._Join, "_links", counting)
+    for copies in (30, 120):
+        pairs.append(0)
+        rows = [(n, corpus.edited(templates[n % 10], n, changes)) for n in range(10 * copies)]
+        found = near_duplicates(corpus.documents(spark, rows).coalesce(1))
+        assert_rows(found.select("doc_id", "component_id"), [(n, n % 10) for n, _ in rows])
+    # Four times the near copies have sixteen times the pairs. Exact copies add none to ten texts'.
+    assert pairs[1] <= (5 * pairs[0] if changes else 10 * 9)
+
+
 def test_threshold_is_met_exactly_or_not_at_all(spark):
     words = [f"w{n}" for n in range(300)]
     rows = [(1, words[:104]), (2, words[:79]), (3, words[150:254]), (4, words[150:228])]
