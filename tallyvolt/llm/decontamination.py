@@ -14,12 +14,14 @@ from tallyvolt.llm.steps import (
     Steps,
     attach,
     broadcast_if_small,
+    is_small,
     job_steps,
     lasting,
     spare_name,
     with_fields,
 )
 from tallyvolt.llm.texts import TERM, terms, text_or_empty
+from tallyvolt.operators.joins import lookup, pair_up
 
 
 def postings(docs: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ def find_matches(
     A window is ``width`` consecutive terms of an item, or all terms of a shorter one. With ``slop``
     0 a match is the exact phrase. Otherwise it is a proximity match: the window's rarest term
     fixes the start, and each other term stands at most ``slop`` words from its own place.
+    ``is_exact`` tells the exact phrases among them.
     """
     if width < 1 or slop < 0:
         raise ValueError("width must be positive, and slop not negative")
@@ -53,7 +56,7 @@ def find_matches(
         windows, n_windows = steps.keep_counted(_windows(benchmark, width))
         phrases = windows.select("phrase", "words").distinct()
         leads = steps.keep(_leads(phrases, index, n_windows * width))
-        places = steps.keep(_intersect(index, leads, n_windows, slop))
+        places = steps.keep(_intersect(index, leads, n_windows, slop, steps))
         matched = _checked(docs, places, broadcast_if_small(leads, n_windows * width), slop, steps)
         items = broadcast_if_small(windows.select("phrase", "item_id"), n_windows)
         return lasting(matched.join(items, "phrase").drop("phrase"), "matches")
@@ -62,8 +65,9 @@ def find_matches(
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` (words inside any match) and the matching ``item_ids``.
+    """Add ``n_words``, ``n_hit`` (words inside exact matches), their ``item_ids``, and ``n_near``.
 
+    That counts the words inside any match within ``slop``, be it exact or not.
     The ids are distinct strings, sorted. Null and empty texts, of documents or items, have no
     words and match nothing; long ones are searched whole. Every row is judged by its own text,
     also if its id is null or repeated. Items that share an id count as one, and an item without an
@@ -82,6 +86,7 @@ def mark_contamination(
     results = F.struct(
         F.coalesce(hits["n_words"], F.lit(0)).alias("n_words"),
         F.coalesce(hits["n_hit"], F.lit(0)).alias("n_hit"),
+        F.coalesce(hits["n_near"], F.lit(0)).alias("n_near"),
         F.coalesce(hits["item_ids"], F.array().cast("array<string>")).alias("item_ids"),
     )
     return with_fields(marked, results).drop(key, name)
@@ -90,7 +95,7 @@ def mark_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``mark_contamination`` would find no hit."""
+    """The rows, with all their columns, in which ``mark_contamination`` would find no match."""
     with job_steps(docs.sparkSession) as steps:
         matches = find_matches(docs, steps.keep(postings(docs)), benchmark, width, slop)
     hits = matches.select("doc").distinct()
@@ -112,11 +117,16 @@ def _term_of(folded_word: Column) -> Column:
 
 
 def _hits(matches: DataFrame) -> DataFrame:
-    spans = F.collect_set(F.struct("start", "length"))
-    words = F.transform(spans, lambda it: F.sequence(it["start"], it["start"] + it["length"] - 1))
+    def words_in(chosen: Column) -> Column:
+        spans = F.collect_set(F.when(chosen, F.struct("start", "length")))
+        words = F.transform(spans, lambda it: F.sequence(it.start, it.start + it["length"] - 1))
+        return F.size(F.array_distinct(F.flatten(words))).cast("long")
+
+    item_ids = F.collect_set(F.when(F.col("is_exact"), F.col("item_id").cast("string")))
     return matches.groupBy("doc").agg(
-        F.size(F.array_distinct(F.flatten(words))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
+        words_in(F.col("is_exact")).alias("n_hit"),
+        words_in(F.lit(True)).alias("n_near"),
+        F.sort_array(item_ids).alias("item_ids"),
     )
 
 
@@ -144,10 +154,24 @@ def _leads(phrases: DataFrame, index: DataFrame, most_terms: int) -> DataFrame:
     )
 
 
-def _intersect(index: DataFrame, leads: DataFrame, n_windows: int, slop: int) -> DataFrame:
+def _postings_of(index: DataFrame, rows: DataFrame, most_rows: int) -> DataFrame:
+    """The postings of these rows' terms. Even a large benchmark has few distinct ones."""
+    wanted = rows.select("term").distinct()
+    if is_small(most_rows) or is_small(wanted.count()):
+        return index.join(F.broadcast(wanted), "term", "left_semi")
+    return lookup(index, wanted, "term", "left_semi")
+
+
+def _intersect(
+    index: DataFrame, leads: DataFrame, n_windows: int, slop: int, steps: Steps
+) -> DataFrame:
     """The starts at which the two leading terms of a phrase both stand where they should."""
     firsts = leads.select("phrase", "rarest.term", "rarest.offset", "second")
-    started = index.join(broadcast_if_small(firsts, n_windows), "term").select(
+    if is_small(n_windows):
+        found = index.join(F.broadcast(firsts), "term")
+    else:
+        found = pair_up(steps.keep(_postings_of(index, firsts, n_windows)), firsts, ["term"])
+    started = found.select(
         "doc", "phrase", (F.col("position") - F.col("offset")).alias("start"), "second"
     )
     expected = F.col("start") + F.col("second.offset")
@@ -158,8 +182,7 @@ def _intersect(index: DataFrame, leads: DataFrame, n_windows: int, slop: int) ->
         F.col("second.term").alias("term"),
         F.explode(F.sequence(expected - slop, expected + slop)).alias("position"),
     )
-    second_terms = broadcast_if_small(leads.select("second.term").distinct(), n_windows)
-    seconds = index.join(second_terms, "term", "left_semi")
+    seconds = _postings_of(index, leads.select("second.term"), n_windows)
     met = sought.join(seconds, ["doc", "position", "term"], "left_semi")
     return met.select("doc", "phrase", "start").distinct()
 
@@ -187,5 +210,10 @@ def _checked(
         fits = place["start"] + F.size(place["words"]) <= F.size("all")
         return fits & F.array_min(F.transform(place["words"], is_near))
 
-    matched = split.select("doc", F.inline(F.filter("places", stands_at)))
-    return matched.select("doc", "phrase", "start", F.size("words").alias("length")).distinct()
+    def judged(place: Column) -> Column:
+        own_words = F.slice("all", place["start"] + 1, F.size(place["words"]))
+        return place.withField("is_exact", own_words == place["words"])
+
+    matched = split.select("doc", F.inline(F.transform(F.filter("places", stands_at), judged)))
+    length = F.size("words").alias("length")
+    return matched.select("doc", "phrase", "start", length, "is_exact").distinct()

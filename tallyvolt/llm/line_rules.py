@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallyvolt.llm.steps import attach, job_steps, lasting, spare_name, with_fields
 from tallyvolt.llm.texts import covered, per_text, text_hash, window_hashes
+from tallyvolt.operators.joins import lookup
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -69,8 +70,10 @@ def judge_documents(docs: DataFrame, host: str, rules: LineRules = LineRules())
     )
     with job_steps(docs.sparkSession) as steps:
         profiles = steps.keep(profiled.select("doc_id", *keys, "profile.*"))
-        removals = _removals(profiles.select(*keys, F.inline("lines")).distinct(), profiles, rules)
-        judged = attach(profiles, removals, {key: F.col(key) for key in keys}, "removal")
+        # Inside an array a null host equals itself, and so can be a key of the salted joins.
+        profiles = profiles.withColumn("site", F.array("host"))
+        removals = _removals(profiles, rules, steps)
+        judged = lookup(profiles.drop("lines"), removals, ["site", "text_hash"], "left")
         words, removed = F.col("n_words"), F.coalesce("removal.words", F.lit(0))
         failed = (words < rules.min_words) | (
             100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -98,22 +101,21 @@ def clean_documents(docs: DataFrame, host: str, rules: LineRules = LineRules())
     return with_fields(kept, F.struct(F.array_join(lines, "\n").alias("text"))).drop(name)
 
 
-def _removals(lines: DataFrame, profiles: DataFrame, rules: LineRules) -> DataFrame:
+def _removals(profiles: DataFrame, rules: LineRules, steps: Steps) -> DataFrame:
     def documents() -> Column:
-        return F.count_distinct("text_hash").alias("documents")
+        return F.count_distinct("text_hash")
 
-    hosts = profiles.groupBy("host").agg(documents())
+    all_lines = profiles.select("site", "text_hash", F.inline("lines"))
+    hosts = profiles.groupBy("site").agg(documents().alias("all"))
     count = F.col("documents")
-    counted = lines.groupBy("host", "hash").agg(documents())
-    common = counted.where(count >= min(rules.min_documents, rules.max_documents + 1))
-    frequent = attach(common, hosts, {"host": F.col("host")}, "all").where(
-        (count > rules.max_documents) | (count > rules.max_host_share * F.col("all.documents"))
-    )
-    on_line = {"host": F.col("host"), "hash": F.col("hash")}
-    removed = attach(lines, frequent.select(*on_line), on_line, "frequent", "inner")
-    return removed.groupBy("host", "text_hash").agg(
-        F.sum("words").alias("words"), F.sort_array(F.collect_list("number")).alias("lines")
-    )
+    counted = all_lines.groupBy("site", "hash").agg(documents().alias("documents"))
+    common = steps.keep(counted.where(count >= min(rules.min_documents, rules.max_documents + 1)))
+    is_frequent = (count > rules.max_documents) | (count > rules.max_host_share * F.col("all"))
+    frequent = steps.keep(lookup(common, hosts, "site").where(is_frequent).select("site", "hash"))
+    removed = lookup(all_lines, frequent, ["site", "hash"], "left_semi").distinct()
+    lines = F.sort_array(F.collect_list("number")).alias("lines")
+    removal = F.struct(F.sum("words").alias("words"), lines)
+    return removed.groupBy("site", "text_hash").agg(removal.alias("removal"))
 
 
 def _profile(text: bytes) -> tuple:

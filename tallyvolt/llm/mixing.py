@@ -106,7 +106,7 @@ def mixed(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each document once per ``epoch`` that takes it, from 0.
 
     The document on which a source's budget ends is cut after its last taken word, and documents
-    without words are left out. Other columns are kept as they are.
+    without words are left out. A column ``epoch`` is replaced, and all others are kept.
     """
     whole = spare_name()
     allotted = allot(docs.select("doc_id", "source", "text", F.struct("*").alias(whole)), mix)

@@ -132,15 +132,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    """How many words of each document lie in ten-word windows of benchmark items, and of which.
+
+    ``n_near`` also counts windows whose words have moved by one place.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return mark_contamination(docs, table(spark, folder, "benchmark")).select(
+    return mark_contamination(docs, table(spark, folder, "benchmark"), slop=1).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
     )
 
 

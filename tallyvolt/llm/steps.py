@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import reduce
 from math import ceil
 from operator import and_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tallyvolt.storage.workspace import new_folder, scratch, unique_name
 BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the value that each of the writes under way found; the first one's is put back.
+_values_found: dict[SparkSession, list[str]] = {}
+_values_lock = Lock()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -34,12 +38,16 @@ def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
 
     The setting changes no plan and no result, so other jobs of the session may see it too.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    with _values_lock:
+        _values_found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _values_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _values_found[spark].pop())
+            if not _values_found[spark]:
+                del _values_found[spark]
 
 
 def lasting(rows: DataFrame, label: str) -> DataFrame:
@@ -104,8 +112,12 @@ def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
     return max(configured, ceil(amount / per_partition))
 
 
+def is_small(counted_rows: int) -> bool:
+    return counted_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, counted_rows: int) -> DataFrame:
-    return F.broadcast(table) if counted_rows <= BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(counted_rows) else table
 
 
 def attach(

@@ -20,16 +20,17 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyvolt.llm.parcels import batch_of
 from tallyvolt.llm.seekable import SeekableReader, SeekableWriter
-from tallyvolt.llm.steps import job_steps, store
+from tallyvolt.llm.steps import BROADCAST_ROWS, job_steps, store
 from tallyvolt.llm.texts import text_or_empty
+from tallyvolt.operators.joins import lookup
 from tallyvolt.storage.files import Files, escape_glob
+from tallyvolt.storage.task_files import locate
 
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 256 << 20
@@ -100,9 +101,12 @@ def write_archive(
         bundle_bytes=bundle_bytes,
     )
     with job_steps(spark) as steps:
-        repeated = steps.keep(latest.where("n > 1").drop("n"))
-        index = rows.join(repeated, "digest", "left").mapInArrow(write, from_arrow_schema(_INDEX))
-        return store(index, f"{path}/index")
+        repeated, count = steps.keep_counted(latest.where("n > 1").drop("n"))
+        if count <= BROADCAST_ROWS:
+            judged = rows.join(F.broadcast(repeated), "digest", "left")
+        else:
+            judged = lookup(rows, repeated, "digest", "left")
+        return store(judged.mapInArrow(write, from_arrow_schema(_INDEX)), f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -124,10 +128,6 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
@@ -141,7 +141,7 @@ def _write_bundles(
     frame_bytes: int,
     bundle_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _locate(folder_uri)
+    files, folder = locate(folder_uri)
     pages = _rows(batches)
     for first in pages:
         name, entries = f"{uuid.uuid4().hex}.warc.zst", []
@@ -199,7 +199,7 @@ def _record(page: dict, date: str) -> tuple[str, bytes]:
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _locate(folder_uri)
+    files, folder = locate(folder_uri)
     rows, size = [], 0
     for bundle, places in groupby(_rows(batches), itemgetter("bundle")):
         with files.open_input_file(f"{folder}/{bundle}") as stream:

@@ -48,3 +48,10 @@ def test_stage_takes_odd_rows_and_keeps_other_columns(spark, odd_corpus, stage):
 def test_no_documents_give_no_shards(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "text", "source", "slot", "shard"] and result.isEmpty()
+
+
+def test_epochs_of_a_document_are_not_neighbours_in_their_shard(spark, empty_corpus):
+    twice = spark.range(20_000).selectExpr("id div 2 AS doc_id", "'a' AS text")
+    placed = lasting(corpus_pipeline.place_in_shards(spark, twice, empty_corpus), "shards")
+    ids = [row.doc_id for row in placed.collect()]
+    assert len(ids) == 20_000 and sum(a == b for a, b in zip(ids, ids[1:])) < 200

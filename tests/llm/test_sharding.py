@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import cycle, islice
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyvolt.llm import queries
 from tallyvolt.llm.sharding import assign_shards, lookup_table, write_shards
@@ -12,6 +14,29 @@ from tests.compare import assert_rows
 from tests.llm import corpus, plain
 
 
+def table_by_hand(shards, size):
+    """Each shard's whole order of preference is written out, and the shards pick in turn."""
+
+    def preferences(shard):
+        first, stride = (xxh64_intdigest(str(shard), seed) for seed in (1, 2))
+        return iter([(first + n * (stride % (size - 1) + 1)) % size for n in range(size)])
+
+    owners, orders = [None] * size, {shard: preferences(shard) for shard in shards}
+    for shard in islice(cycle(shards), size):
+        owners[next(slot for slot in orders[shard] if owners[slot] is None)] = shard
+    return owners
+
+
+def test_documents_go_where_a_table_filled_by_hand_sends_them(spark):
+    ids, table = [-5, 0, 2**63 - 1, *range(100, 300)], table_by_hand([2, 3, 11, 40], 251)
+    # Spark hashes the eight bytes of an id with the seed 42, and reads the result with a sign.
+    hashes = [xxh64_intdigest(it.to_bytes(8, "little", signed=True), 42) for it in ids]
+    slots = [(it - (it >> 63 << 64)) % 251 for it in hashes]
+    placed = assign_shards(corpus.documents(spark, [(it, "") for it in ids]), [2, 3, 11, 40], 251)
+    expected = [(doc_id, slot, table[slot]) for doc_id, slot in zip(ids, slots)]
+    assert_rows(placed.select("doc_id", "slot", "shard"), expected)
+
+
 def test_shards_get_equal_shares_and_a_lost_one_moves_few_others():
     before, after = lookup_table(range(64)), lookup_table([n for n in range(64) if n != 7])
     assert set(Counter(before).values()) == {1_024, 1_025} and 7 not in after

@@ -9,8 +9,10 @@ import zstandard
 
 from tallyvolt.llm import queries, warc
 from tallyvolt.llm.seekable import SeekableReader, SeekableWriter
+from tests import samples
 from tests.compare import assert_rows
 from tests.llm import corpus, plain
+from tests.test_scale import WITHOUT_HELP_FROM_SPARK
 
 PAGES = [(n, f"https://a.example/{n}", corpus.prose(n % 50, 300)) for n in range(60)]
 
@@ -42,6 +44,18 @@ def test_bundles_are_plain_zstandard_and_any_record_can_be_fetched(spark, tmp_pa
         warc.write_archive(pages, path)
 
 
+def test_copies_of_one_page_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tallyvolt.operators.joins.MIN_HOT_ROWS", 100)
+    html = "repeat(string(id % 2 * id), 1000) AS html"
+    pages = spark.range(2_000, numPartitions=4).selectExpr("id AS page_id", "'u' AS url", html)
+    with samples.settings(spark, WITHOUT_HELP_FROM_SPARK):
+        index = warc.write_archive(pages, str(tmp_path))
+    assert max(row["count"] for row in index.groupBy("bundle").count().collect()) < 2_000 / 4
+    revisits = warc.read_records(index, str(tmp_path)).where("record_type = 'revisit'")
+    assert_rows(revisits.select("page_id", "refers_to"), [(n, 1_998) for n in range(0, 1_998, 2)])
+
+
 def test_a_frame_is_read_without_the_others():
     stream = io.BytesIO()
     writer = SeekableWriter(stream, frame_bytes=10)
