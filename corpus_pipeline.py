@@ -25,7 +25,9 @@ from tallyvolt.session import build_session
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from those of these documents that have labels.
 
-    Null and empty texts are scored like any other; without labels, everything is kept.
+    Null and empty texts are scored like any other, and long ones whole; without labels, everything
+    is kept. Equal texts tie, so repeated rows stay or go together. An empty table gives no rows,
+    and all columns are kept as they are, whatever their names.
     """
     row = spare_name()
     packed = spread(docs).select("text", F.struct("*").alias(row))
@@ -36,20 +38,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates or repeated rows, keep the one with the least id.
 
-    Texts without words are like no other, and stay.
+    Null and empty texts are like no other and stay, and long ones are compared whole. A null id
+    counts as the greatest, and rows that tie on their id go by a hash of their text. An empty table
+    gives no rows, and all columns are kept as they are, whatever their names.
     """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a window of a benchmark item; texts without words hold none."""
+    """Drop every row that holds a window of a benchmark item.
+
+    Null and empty texts hold none, and long ones are searched whole. Each row is judged by its own
+    text, also if its id is null or repeated. An empty table gives no rows, and all columns are kept
+    as they are, whatever their names.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents until each source has its share of the words.
 
-    Texts without words add nothing and go. ``n_chars`` follows a text that is cut.
+    Null and empty texts add nothing and go, long ones count whole, and a null source is a source of
+    its own. Repeated rows are taken equally. An empty table gives no rows. ``n_chars`` follows a
+    text that is cut, and all other columns are kept as they are, whatever their names.
     """
     row = spare_name()
     taken = mixed(docs.select("doc_id", "source", "text", F.struct("*").alias(row)), MIX)
@@ -63,8 +74,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``slot`` and ``shard`` to every row, and bring the rows of a shard together."""
-    return assign_shards(docs, SHARDS).hint("rebalance", "shard")
+    """Add ``slot`` and ``shard`` to every row, and shuffle the rows of each shard.
+
+    Rows with the same id share a shard but are not neighbours in it, so a document's epochs lie
+    apart. A row without an id goes by its text, null being empty, and a text's length plays no
+    part. An empty table gives no rows, and columns named ``slot`` or ``shard`` are replaced.
+    """
+    turn = spare_name()
+    # A row's place in the input tells the copies of a document apart.
+    drawn = docs.withColumn(turn, F.xxhash64("doc_id", F.monotonically_increasing_id()))
+    together = assign_shards(drawn, SHARDS).hint("rebalance", "shard")
+    return together.sortWithinPartitions("shard", turn).drop(turn)
 
 
 STAGES = [
