@@ -67,7 +67,8 @@ class FolderInputs:
 
     A mode has input if a file that matches ``waiting_pattern`` has landed and is not used up.
     Documents that the parsing stage made count only as far as their own archives are waiting, and
-    not at all if there has been an extraction since.
+    not at all if there has been an extraction since. Those of another tool are taken to stand for
+    the files that had landed when they were written.
     """
 
     staging: StagingArea
@@ -82,7 +83,8 @@ class FolderInputs:
             return None
         staged = None if from_archives else self.staging.staged_list(mode)
         if staged is None:
-            taken = self.staging.take_pending(mode, self.waiting_pattern)
+            landed_by = None if from_archives else self.staging.staged_at(mode)
+            taken = self.staging.take_pending(mode, self.waiting_pattern, landed_by)
             return taken and _FolderDelivery(self.staging, taken)
         if staged.extraction != self.staging.latest_extraction(mode):
             log.warning("mode %s has to be staged again, as an extraction has followed", mode)

@@ -22,14 +22,16 @@ from __future__ import annotations
 import fnmatch
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvolt.functions.times import clock_time
 from tallyvolt.operators.archives import is_archive, only_archives
 from tallyvolt.sources.extractions import origin
-from tallyvolt.sources.landing import ARCHIVE_PATTERN, FILE_IDENTITY, LISTING_SCHEMA, LandingArea
+from tallyvolt.sources.landing import FILE_IDENTITY, LISTING_SCHEMA, LandingArea
 from tallyvolt.storage.files import Files, escape_glob
 from tallyvolt.storage.target import Target, WriteMark
 from tallyvolt.storage.versioned import VersionedTable
@@ -68,12 +70,18 @@ class ArchiveLists:
         return only_archives(self._all_files(mode)).where("is_waiting").drop("is_waiting")
 
     def take_pending(
-        self, mode: str, extraction: int, pattern: str = ARCHIVE_PATTERN
+        self, mode: str, extraction: int, pattern: str, landed_by: datetime | None
     ) -> ArchiveList | None:
-        """Write down what is waiting now, unless no waiting file has a name like ``pattern``."""
+        """Write down what is waiting now, unless no waiting file has a name like ``pattern``.
+
+        Files with a later time than ``landed_by``, in UTC, are left for the next list.
+        """
         name, found, waits = unique_name(), Observation(), F.col("is_waiting")
         matches = F.substring_index("file_path", "/", -1).rlike(rf"\A{fnmatch.translate(pattern)}")
-        self._all_files(mode).observe(
+        files = self._all_files(mode)
+        if landed_by:
+            files = files.where(~waits | (F.col("modified_at") <= clock_time(landed_by)))
+        files.observe(
             found,
             F.count_if(waits & matches).alias("matching"),
             F.count_if(waits & is_archive()).alias("archives"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,12 @@ class StagingArea:
     def archive_lists(self) -> ArchiveLists:
         return ArchiveLists(self.landing, f"{self.root}/{ARCHIVE_LISTS_FOLDER}")
 
-    def take_pending(self, mode: str, pattern: str = ARCHIVE_PATTERN) -> ArchiveList | None:
+    def take_pending(
+        self, mode: str, pattern: str = ARCHIVE_PATTERN, landed_by: datetime | None = None
+    ) -> ArchiveList | None:
         """Write down what waits in the mode, if any waiting file has a name like ``pattern``."""
-        return self.archive_lists.take_pending(mode, self.latest_extraction(mode), pattern)
+        extraction = self.latest_extraction(mode)
+        return self.archive_lists.take_pending(mode, extraction, pattern, landed_by)
 
     def unpack(self, archives: DataFrame, origins: Sequence[int], work: Scratch) -> DataFrame:
         """The entries of listed archives; of a key packed twice, those of the later origin."""
@@ -81,6 +85,11 @@ class StagingArea:
     def documents_folder(self, mode: str) -> str:
         return f"{self._folder(mode)}/{DOCUMENTS_FOLDER}"
 
+    def staged_at(self, mode: str) -> datetime | None:
+        """When the newest file of the mode's documents was written, in UTC."""
+        millis = self._files().newest_entry_at(self.documents_folder(mode))
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis) if millis else None
+
     def put_documents(self, mode: str, draft: str, taken: ArchiveList | None) -> None:
         """Rename a folder of documents into place, and the earlier ones out of the way."""
         files, folder = self._files(), self.documents_folder(mode)

@@ -94,6 +94,22 @@ def test_gate_closes_after_a_load_and_stays_so_while_parsing_is_late(flow):
     flow.assert_stored((1, MARCH, 1), (9, MARCH, 1))
 
 
+def test_documents_of_another_tool_stand_for_what_had_landed_before_them(flow):
+    def stage_elsewhere(key):
+        rows = [samples.staged(key, samples.invoice({"vlr_tot_nfe": "1"}))]
+        documents = samples.frame(flow.spark, layout.STAGED_SCHEMA, rows)
+        documents.write.parquet(flow.staging.documents_folder(MODE), mode="overwrite")
+
+    flow.deliver(8)
+    stage_elsewhere(8)
+    flow.deliver_receipts(8, 9)
+    flow.deliver(9)
+    assert [flow.load(), flow.load()] == [load.LOADED, load.CLOSED]
+    stage_elsewhere(9)
+    assert flow.load() == load.LOADED
+    flow.assert_stored((8, MARCH, 1), (9, MARCH, 1))
+
+
 @pytest.mark.parametrize("in_warehouse", [False, True])
 def test_stop_right_after_the_commit_loads_nothing_twice(flow, request, monkeypatch, in_warehouse):
     if in_warehouse:
