@@ -45,13 +45,12 @@ def slot_of(key_hash: Column) -> Column:
 
 def sketch_sides(rows: DataFrame, key_hash: Column, is_left: Column) -> list[Slot]:
     """The slots that have rows. However many keys a task reads, it sends one row per slot."""
-
-    def on_side(is_own: Column) -> tuple[Column, Column]:
-        count = F.count_if(is_own)
-        signs = (F.getbit(key_hash, F.lit(bit)) * 2.0 - 1 for bit in _SIGN_BITS)
-        squares = sum(F.pow(F.sum(F.when(is_own, sign).otherwise(0.0)), 2) for sign in signs)
-        return count, squares > len(_SIGN_BITS) * _DEVIATIONS**2 * count
-
-    (left, heavy_left), (right, heavy_right) = on_side(is_left), on_side(~is_left)
-    slots = rows.groupBy(slot_of(key_hash)).agg(left, right, heavy_left | heavy_right)
+    counts, heavy = [], []
+    for side in ("is_left", "NOT is_left"):
+        sums = (f"sum(if({side}, 2D * getbit(hash, {bit}) - 1, 0))" for bit in _SIGN_BITS)
+        squares = " + ".join(f"pow({it}, 2)" for it in sums)
+        counts.append(f"count_if({side})")
+        heavy.append(f"{squares} > {len(_SIGN_BITS) * _DEVIATIONS**2} * {counts[-1]}")
+    hashed = rows.select(key_hash.alias("hash"), is_left.alias("is_left"))
+    slots = hashed.groupBy(slot_of(F.col("hash"))).agg(*map(F.expr, [*counts, " OR ".join(heavy)]))
     return [Slot(*row) for row in slots.collect()]

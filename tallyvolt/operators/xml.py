@@ -9,6 +9,7 @@ first, which writes them anew in plain form. The pattern never decides what a do
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,13 +105,13 @@ def parse_members(entries: DataFrame, paths: Iterable[str] = DOCUMENT_PATHS) ->
 def needs_exact_parser(text: Column, paths: Iterable[str] = DOCUMENT_PATHS) -> Column:
     """True for every text that Spark's reader might get wrong, and for a few harmless ones."""
     fields = sorted(set(_fields("", _shape(_document(paths)))))
-    groups = "|".join(name for _, name, is_leaf in fields if not is_leaf)
-    leaves = "|".join(name for _, name, is_leaf in fields if is_leaf and name[0] != "_")
-    ordinary = rf"/(?!{_ENVELOPE})|(?:{groups})>|(?:{leaves})>[^<]*+</"
+    groups = _any_of(name for _, name, is_leaf in fields if not is_leaf)
+    leaves = _any_of(name for _, name, is_leaf in fields if is_leaf and name[0] != "_")
+    ordinary = rf"/(?!{_ENVELOPE})|{groups}>|{leaves}>[^<]*+</"
     # Spark's reader gives attributes a leading underscore, so an element could pass for one.
     like_an_attribute = "_"
     miscased = rf"(?!(?:{groups}|{leaves}){_NAME_END})(?iu:{groups}|{leaves}){_NAME_END}"
-    mixed_value = rf"(?:{leaves}){_NAME_END}(?!{_PLAIN_VALUE})"
+    mixed_value = rf"{leaves}{_NAME_END}(?!{_PLAIN_VALUE})"
     suspects = [like_an_attribute, miscased, mixed_value]
     for owner, attribute in ((owner, name[1:]) for owner, name, _ in fields if name[0] == "_"):
         twin = rf"\s++(?!{attribute}\s*+=){_PREFIX}(?iu:{attribute})\s*+="
@@ -118,6 +119,15 @@ def needs_exact_parser(text: Column, paths: Iterable[str] = DOCUMENT_PATHS) -> C
     return text.rlike(rf"<(?!{ordinary})(?:/|!DOCTYPE|{_PREFIX}(?:{'|'.join(suspects)}))")
 
 
+def _any_of(names: Iterable[str]) -> str:
+    """A pattern for the names that tries each common beginning only once."""
+    options = [
+        first and first + _any_of(name[1:] for name in alike)
+        for first, alike in groupby(sorted(names), lambda name: name[:1])
+    ]
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
 def _document(paths: Iterable[str]) -> StructType:
     root = StructType().add("_NSU", StringType()).add(TREE_ELEMENT, tree_schema(paths))
     return StructType().add(ROOT_ELEMENT, ArrayType(root))
