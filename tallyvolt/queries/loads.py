@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyvolt import runs
 from tallyvolt.functions.values import sum_or_zero
-from tallyvolt.layout import INVOICE_VALUE, KEY, MODE
+from tallyvolt.layout import INVOICE_VALUE, ITEMS_SCHEMA, KEY, MODE, TOTALS_SCHEMA
 from tallyvolt.operators.batch import build_batch, in_mode, staging_by_key
 from tallyvolt.operators.conform import conform_documents
 from tallyvolt.operators.control import eligible_runs, latest_run
+from tallyvolt.operators.flatten import flatten_line_items
 from tallyvolt.operators.frames import literal_frame
 from tallyvolt.operators.scopes import KeyRange
 from tallyvolt.plans import load, migrate
@@ -78,9 +80,11 @@ def load_modes_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def _new_warehouse_table(spark: SparkSession) -> WarehouseTable:
+def _new_warehouse_table(
+    spark: SparkSession, name: str = "tax_totals", schema: StructType = TOTALS_SCHEMA
+) -> WarehouseTable:
     database = Database.configured_or_embedded(spark, WAREHOUSE_SETTINGS)
-    return WarehouseTable(spark, database, f"tax_totals_{unique_name()[:12]}")
+    return WarehouseTable(spark, database, f"{name}_{unique_name()[:12]}", schema)
 
 
 def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +104,14 @@ def database_create_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def line_items_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged line items as read from a new warehouse table with text and boolean columns."""
+    schema = StructType([StructField(MODE, StringType(), nullable=False), *ITEMS_SCHEMA])
+    table = _new_warehouse_table(spark, "line_items", schema)
+    table.append(flatten_line_items(Rehearsal(spark, data_dir).snapshot.parsed_docs()))
+    return table.read()
+
+
 def load_strict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How an all-or-nothing load of each mode ends, each on a copy of its own, and its bad rows."""
     rehearsal = Rehearsal(spark, data_dir)

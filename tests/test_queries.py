@@ -33,6 +33,7 @@ JOBS = {
     loads.load_into_database: loads_sql.TOTALS_AFTER_INCREMENTAL,
     loads.load_strict_outcomes: loads_sql.STRICT_OUTCOMES,
     loads.database_create_and_append: loads_sql.UNCHANGED_TOTALS,
+    loads.line_items_in_warehouse: steps_sql.LINE_ITEMS,
     loads.reload_bucketed_folders: loads_sql.BUCKET_CHANGES,
     loads.load_from_archives: brute_force.totals_after_archive_load,
     loads.migrate_full_source: brute_force.migrated,
