@@ -57,7 +57,7 @@ def shared_keys(
     then counts its part of the overlap of those texts, and the parts are summed.
     """
     fragments = partitions_for(docs.sparkSession, expected_keys, KEYS_PER_FRAGMENT)
-    schema = from_arrow_schema(_ROWS)
+    delivery, schema = parcels.Delivery(fragments, _POSTING), from_arrow_schema(_ROWS)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         text_hash().alias("text_hash"),
@@ -65,10 +65,10 @@ def shared_keys(
     )
     # In a fixed order, so that a task that runs again numbers its texts and holders as before.
     posted = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(
-        partial(_post, keys_of=keys_of, fragments=fragments), schema
+        partial(_post, keys_of=keys_of, delivery=delivery), schema
     )
-    count = partial(_count_fragment, merge_alike=merge_alike)
-    found = steps.keep(parcels.delivered(posted, fragments).mapInArrow(count, schema))
+    count = partial(_count_fragment, merge_alike=merge_alike, delivery=delivery)
+    found = steps.keep(delivery.delivered(posted).mapInArrow(count, schema))
 
     held = found.where(F.isnotnull("key")).select("holder", "key", "frequency", "weight")
     if merge_alike:
@@ -81,9 +81,9 @@ def shared_keys(
 
 
 def _post(
-    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, fragments: int
+    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, delivery: parcels.Delivery
 ) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 36
+    first, fragments = TaskContext.get().partitionId() << 36, delivery.routes
     for rows, sets in _in_batches(batches, keys_of):
         sizes = np.array([len(keys) for keys in sets], np.int64)
         nodes = first + np.arange(len(sets))
@@ -96,7 +96,7 @@ def _post(
             _ROWS, route=(first + members) % fragments, holder=first + holders, node=first + members
         )
         routes = parcels.range_of(postings["key"], fragments)
-        yield parcels.batch_of(_ROWS, **parcels.addressed(routes, first, postings))
+        yield parcels.batch_of(_ROWS, **delivery.addressed(routes, first, postings))
         first += int(holders.max()) + 1
 
 
@@ -147,16 +147,16 @@ def _signatures(members: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _count_fragment(
-    batches: Iterator[pa.RecordBatch], merge_alike: bool
+    batches: Iterator[pa.RecordBatch], merge_alike: bool, delivery: parcels.Delivery
 ) -> Iterator[pa.RecordBatch]:
     received = []
     for batch in batches:
-        yield batch.filter(batch["body"].is_null())
-        posted = batch.filter(batch["body"].is_valid())
-        received += zip(posted["sender"].to_pylist(), posted["body"].to_pylist())
+        posted, others = parcels.split_off(batch)
+        received += posted
+        yield others
     if not received:
         return
-    senders, postings = parcels.unpack_all(received, _POSTING)
+    senders, postings = delivery.opened(received)
     order = np.argsort(postings["key"])
     keys, holders = postings["key"][order], (senders + postings["holder"])[order]
     starts = parcels.run_starts(keys)

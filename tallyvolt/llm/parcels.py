@@ -1,17 +1,26 @@
 """Shuffling billions of tiny records as compressed arrays, one row per sender and receiver.
 
 A row of its own for each n-gram or text position would cost several times the size of the corpus.
+But senders and receivers both grow with the corpus, and their pairs with its square. So where there
+are many, records are regrouped on the way, in shuffles that each settle a part of the address.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+# The most parcels that a sender makes; beyond it they would be too small to compress well.
+MAX_FAN_OUT = 1_024
 
 
 def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -58,18 +67,88 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
 
 
-def addressed(
-    routes: np.ndarray, sender: int, values: np.ndarray, rising: Sequence[str] = ()
-) -> dict[str, list]:
-    """The columns ``route``, ``sender`` and ``body`` for records that are sorted by route."""
-    starts = run_starts(routes)
-    bodies = [pack(part, rising) for part in np.split(values, starts)[1:]]
-    return {"route": routes[starts].tolist(), "sender": [sender] * len(bodies), "body": bodies}
+class Delivery:
+    """Records of one layout on their way to ``routes`` partitions.
+
+    Up to ``MAX_FAN_OUT`` routes take one shuffle. With more, a sender addresses only stretches of
+    consecutive routes, and the tasks of a stretch each repack the parcels of some senders for the
+    shorter stretches within it. Two shuffles reach a million routes, and three a billion. What
+    arrives, and in which order, does not depend on their number.
 
+    A row whose ``sender`` is null or negative is no parcel, and goes to its ``route`` as it is.
+    """
 
-def delivered(parcels: DataFrame, routes: int) -> DataFrame:
-    """One partition for each route."""
-    return parcels.repartitionById(routes, F.col("route"))
+    def __init__(self, routes: int, layout: np.dtype, rising: Sequence[str] = ()):
+        shuffles = next(it for it in count(1) if MAX_FAN_OUT**it >= routes)
+        fan_out = next(it for it in count(1) if it**shuffles >= routes)
+        self.routes = routes
+        self._stretch, *self._later_stretches = (fan_out**it for it in reversed(range(shuffles)))
+        self._layout, self._rising = layout, rising
+        if self._later_stretches:
+            self._layout = np.dtype([*layout.descr, ("route", "<i4"), ("sender", "<i8")])
+            self._rising = (*rising, "route", "sender")
+
+    def addressed(self, routes: np.ndarray, sender: int, values: np.ndarray) -> dict[str, list]:
+        """The columns ``route``, ``sender`` and ``body`` for records that are sorted by route."""
+        if not self._later_stretches:
+            return self._packed(routes, sender, values)
+        fields = {name: values[name] for name in values.dtype.names}
+        labelled = records(self._layout, **fields, route=routes, sender=sender)
+        lane = xxh3_64_intdigest(str(sender).encode())
+        return self._packed(_within(labelled["route"], self._stretch, lane), sender, labelled)
+
+    def delivered(self, rows: DataFrame) -> DataFrame:
+        """One partition for each route."""
+        stretch = self._stretch
+        for following in self._later_stretches:
+            repack = partial(self._repack, stretch=following)
+            rows, stretch = self._dealt(rows, stretch).mapInArrow(repack, rows.schema), following
+        return self._dealt(rows, stretch)
+
+    def opened(self, parcels: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The first sender of each record and the records themselves, in the order of senders."""
+        senders, values = unpack_all(parcels, self._layout, self._rising)
+        if not self._later_stretches:
+            return senders, values
+        values = _sorted_by(values, "sender")
+        return values["sender"], values
+
+    def _packed(self, routes: np.ndarray, sender: int, values: np.ndarray) -> dict[str, list]:
+        starts = run_starts(routes)
+        bodies = [pack(part, self._rising) for part in np.split(values, starts)[1:]]
+        return {"route": routes[starts].tolist(), "sender": [sender] * len(bodies), "body": bodies}
+
+    def _dealt(self, rows: DataFrame, stretch: int) -> DataFrame:
+        whole_stretches = self.routes + -self.routes % stretch
+        return rows.repartitionById(whole_stretches, F.col("route"))
+
+    def _repack(self, batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
+        received = []
+        for batch in batches:
+            parcels, others = split_off(batch)
+            received += parcels
+            yield others
+        if received:
+            number = TaskContext.get().partitionId()
+            values = _sorted_by(unpack_all(received, self._layout, self._rising)[1], "route")
+            onward = self._packed(_within(values["route"], stretch, number), number, values)
+            yield batch_of(others.schema, **onward)
+
+
+def split_off(batch: pa.RecordBatch) -> tuple[list[tuple[int, bytes]], pa.RecordBatch]:
+    """The senders and bodies of a batch's parcels, and its other rows."""
+    is_parcel = batch["sender"].fill_null(-1).to_numpy() >= 0
+    sent = batch.filter(is_parcel)
+    return list(zip(sent["sender"].to_pylist(), sent["body"].to_pylist())), batch.filter(~is_parcel)
+
+
+def _within(routes: np.ndarray, stretch: int, lane: int) -> np.ndarray:
+    """For each route, the one task of its stretch that takes the parcels of this lane."""
+    return routes // stretch * stretch + lane % stretch
+
+
+def _sorted_by(values: np.ndarray, field: str) -> np.ndarray:
+    return values.take(np.argsort(values[field], kind="stable"))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -42,7 +42,6 @@ _PAIR = np.dtype(
     [("left", "<u8"), ("right", "<u8"), ("position", "<i4"), ("owner", "<i8"), ("shared", "?")]
 )
 _ANSWER = np.dtype([("position", "<i4"), ("rank", "<i8")])
-_RISING_IN_PAIRS, _RISING_IN_ANSWERS = ("position", "owner"), ("position",)
 
 
 class _Block(NamedTuple):
@@ -66,22 +65,24 @@ def repeated_spans(segments: DataFrame, length: int, steps: Steps) -> DataFrame:
     total = segments.agg(F.sum(F.length("content"))).first()[0] or 0
     blocks = partitions_for(segments.sparkSession, total, BLOCK_BYTES)
     schema = from_arrow_schema(_PARCELS)
+    out = parcels.Delivery(blocks, _PAIR, rising=("position", "owner"))
+    back = parcels.Delivery(blocks, _ANSWER, rising=("position",))
     rows = segments.repartitionByRange(blocks, "likeness", "doc_id", "text_hash", "start")
     read, width, earlier = _first_block, FIRST_WIDTH, segments
     while width < length:
         offset = min(width, length - width)
         width += offset
-        send = partial(_send_pairs, read=read, offset=offset, ranges=blocks)
+        send = partial(_send_pairs, read=read, offset=offset, out=out)
         pairs = rows.mapInArrow(send, schema)
-        rerank = partial(_rerank, by_first_owner=width == length)
-        ranked = parcels.delivered(pairs, blocks).mapInArrow(rerank, schema)
+        rerank = partial(_rerank, by_first_owner=width == length, out=out, back=back)
+        ranked = out.delivered(pairs).mapInArrow(rerank, schema)
         answers, any_left = steps.keep_counted(ranked, F.col("sender") >= 0)
-        rows, read = parcels.delivered(answers, blocks), _answered_block
+        rows, read = back.delivered(answers), partial(_answered_block, back=back)
         steps.release(earlier)
         earlier = answers
         if not any_left:
             break
-    return rows.mapInArrow(partial(_spans, length=length), from_arrow_schema(_SPANS))
+    return rows.mapInArrow(partial(_spans, read=read, length=length), from_arrow_schema(_SPANS))
 
 
 def _first_block(table: pa.Table) -> _Block:
@@ -99,11 +100,11 @@ def _first_block(table: pa.Table) -> _Block:
     )
 
 
-def _answered_block(table: pa.Table) -> _Block:
+def _answered_block(table: pa.Table, back: parcels.Delivery) -> _Block:
     bodies = dict(zip(table["sender"].to_pylist(), table["body"].to_pylist()))
     segments = parcels.unpack(bodies.pop(_SEGMENTS), _SEGMENT)
     distances = parcels.unpack(bodies.pop(_SOURCES), _SOURCE)
-    _, answers = parcels.unpack_all(bodies.items(), _ANSWER, _RISING_IN_ANSWERS)
+    _, answers = back.opened(bodies.items())
     ranks, answered = np.zeros(len(distances), np.int64), np.zeros(len(distances), bool)
     ranks[answers["position"]] = answers["rank"]
     answered[answers["position"]] = True
@@ -129,7 +130,7 @@ def _sorted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _send_pairs(
-    batches: Iterator[pa.RecordBatch], read, offset: int, ranges: int
+    batches: Iterator[pa.RecordBatch], read, offset: int, out: parcels.Delivery
 ) -> Iterator[pa.RecordBatch]:
     if (table := _whole(batches)) is None:
         return
@@ -145,7 +146,7 @@ def _send_pairs(
     notes = [parcels.pack(block.segments), parcels.pack(distances)]
     yield parcels.batch_of(_PARCELS, route=[number] * 2, sender=[_SEGMENTS, _SOURCES], body=notes)
 
-    routes, owners = parcels.range_of(hashes, ranges).astype(np.int64), block.owners()
+    routes, owners = parcels.range_of(hashes, out.routes).astype(np.int64), block.owners()
     by_position = np.argsort((routes << 32) + firsts)
     firsts, lasts = firsts[by_position], lasts[by_position]
     pairs = parcels.records(
@@ -156,21 +157,25 @@ def _send_pairs(
         owner=owners[firsts],
         shared=owners[firsts] != owners[lasts],
     )
-    yield parcels.batch_of(_PARCELS, **parcels.addressed(routes, number, pairs, _RISING_IN_PAIRS))
+    yield parcels.batch_of(_PARCELS, **out.addressed(routes, number, pairs))
 
 
-def _rerank(batches: Iterator[pa.RecordBatch], by_first_owner: bool) -> Iterator[pa.RecordBatch]:
+def _rerank(
+    batches: Iterator[pa.RecordBatch],
+    by_first_owner: bool,
+    out: parcels.Delivery,
+    back: parcels.Delivery,
+) -> Iterator[pa.RecordBatch]:
     """Answer the pairs that several documents have: with a rank, or at last the first of them."""
     received = []
     for batch in batches:
-        is_pairs = batch["sender"].to_numpy() >= 0
-        yield batch.filter(~is_pairs)
-        sent = batch.filter(is_pairs)
-        received += zip(sent["sender"].to_pylist(), sent["body"].to_pylist())
+        sent, notes = parcels.split_off(batch)
+        received += sent
+        yield notes
     if not received:
         return
     number = TaskContext.get().partitionId()
-    blocks, pairs = parcels.unpack_all(received, _PAIR, _RISING_IN_PAIRS)
+    blocks, pairs = out.opened(received)
     order, starts, _ = _sorted_pairs(pairs["left"].copy(), pairs["right"].copy())
     owners = pairs["owner"][order]
     first_owners = np.minimum.reduceat(owners, starts)
@@ -182,14 +187,13 @@ def _rerank(batches: Iterator[pa.RecordBatch], by_first_owner: bool) -> Iterator
     runs[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
     left = np.flatnonzero(shared[runs])
     answers = parcels.records(_ANSWER, position=pairs["position"][left], rank=ranks[runs[left]])
-    replies = parcels.addressed(blocks[left], number, answers, _RISING_IN_ANSWERS)
-    yield parcels.batch_of(_PARCELS, **replies)
+    yield parcels.batch_of(_PARCELS, **back.addressed(blocks[left], number, answers))
 
 
-def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _spans(batches: Iterator[pa.RecordBatch], read, length: int) -> Iterator[pa.RecordBatch]:
     if (table := _whole(batches)) is None:
         return
-    block = _answered_block(table)
+    block = read(table)
     firsts, ends = runs_of(block.live & (block.ranks < block.owners()))
     sizes = block.segments["size"] + 1
     bases = np.cumsum(sizes) - sizes

@@ -22,6 +22,7 @@ from tallyvolt.llm.parcels import batch_of, run_starts
 from tallyvolt.llm.prefix_doubling import FIRST_WIDTH, repeated_spans
 from tallyvolt.llm.steps import Steps, attach, job_steps, lasting, spare_name, with_fields
 from tallyvolt.llm.texts import scrambled, text_hash, text_or_empty
+from tallyvolt.operators.joins import lookup
 
 # Longer segments are cut into overlapping ones, so that blocks stay even.
 MAX_SEGMENT_STRINGS = 16_384
@@ -80,7 +81,7 @@ def _whole_copies(texts: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
     )
     digests = steps.keep(digests)
     firsts = steps.keep(digests.groupBy("digest", "end").agg(F.min("doc_id").alias("first")))
-    later = digests.join(firsts, ["digest", "end"]).where("doc_id > first")
+    later = lookup(digests, firsts, ["digest", "end"]).where("doc_id > first")
     copies = later.select("doc_id", "text_hash", F.lit(0).cast("long").alias("start"), "end")
     return steps.keep(copies), firsts.agg(F.sum("end")).first()[0] or 0
 

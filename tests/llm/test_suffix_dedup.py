@@ -48,6 +48,13 @@ def test_threshold_is_sharp_and_strings_never_cross_documents(spark):
     assert_exact(spark, [*rows, (5, text[70:130]), (0, text[200:] * 3)], 50)
 
 
+def test_repacked_parcels_and_a_salted_group_of_copies_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr("tallyvolt.operators.joins.MIN_HOT_ROWS", 10)
+    rows = [(n, f"{corpus.prose(n % 7, 20)} {corpus.prose(n % 11 + 7, 15)}") for n in range(60)]
+    assert_exact(spark, rows + [(n, corpus.prose(99, 30)) for n in range(50, 80)], 50)
+
+
 def test_texts_that_share_nothing_stay_whole(spark):
     assert_exact(spark, [(n, corpus.prose(n, 50)) for n in range(5)], 50)
 
