@@ -23,6 +23,9 @@ from tallyvolt.llm.steps import (
 from tallyvolt.llm.texts import TERM, terms, text_or_empty
 from tallyvolt.operators.joins import lookup, pair_up
 
+# Posted after the last word of each document. No word is empty, so no phrase can match it.
+_END = ""
+
 
 def postings(docs: DataFrame) -> DataFrame:
     """The index: ``term``, ``doc`` and ``position`` of every word, to be stored and searched.
@@ -30,16 +33,22 @@ def postings(docs: DataFrame) -> DataFrame:
     A document is a 64-bit hash of its id and text. A term is a short hash of a word in lower case;
     words that share one only cost a check. Each partition of the corpus becomes a segment in which
     the postings of a term lie together, so a frequent term is spread over all segments and nothing
-    is shuffled.
+    is shuffled. One more posting marks the end of each document, and so tells its length.
     """
     # The key comes first and on its own, or the whole text would be hashed again for every word.
     keyed = docs.select(_doc_key().alias("doc"), "text")
-    folded = F.regexp_extract_all(_folded("text"), F.lit(TERM), 0)
+    folded = F.array_append(F.regexp_extract_all(_folded("text"), F.lit(TERM), 0), _END)
     words = keyed.select("doc", F.posexplode(folded).alias("position", "word"))
     posted = words.select(_term_of(F.col("word")).alias("term"), "doc", "position")
     return posted.sortWithinPartitions("term")
 
 
+def document_lengths(index: DataFrame) -> DataFrame:
+    """The ``n_words`` of each ``doc``, for which a stored index reads a single posting list."""
+    ends = index.where(F.col("term") == _term_of(F.lit(_END)))
+    return ends.groupBy("doc").agg(F.max("position").cast("long").alias("n_words"))
+
+
 def find_matches(
     docs: DataFrame, index: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
 ) -> DataFrame:
@@ -77,7 +86,7 @@ def mark_contamination(
     with job_steps(docs.sparkSession) as steps:
         index = steps.keep(postings(docs))
         matches = find_matches(docs, index, benchmark, width, slop)
-        lengths = index.groupBy("doc").agg((F.max("position").cast("long") + 1).alias("n_words"))
+        lengths = document_lengths(index)
         found = lasting(lengths.join(_hits(matches), "doc", "left"), "contamination")
     # With its key in a column, a text is shuffled only if the caller goes on to use it.
     key, name = spare_name(), spare_name()
@@ -166,11 +175,13 @@ def _intersect(
     index: DataFrame, leads: DataFrame, n_windows: int, slop: int, steps: Steps
 ) -> DataFrame:
     """The starts at which the two leading terms of a phrase both stand where they should."""
+    both = leads.select(F.explode(F.array("rarest.term", "second.term")).alias("term"))
+    leading = steps.keep(_postings_of(index, both, 2 * n_windows))
     firsts = leads.select("phrase", "rarest.term", "rarest.offset", "second")
     if is_small(n_windows):
-        found = index.join(F.broadcast(firsts), "term")
+        found = leading.join(F.broadcast(firsts), "term")
     else:
-        found = pair_up(steps.keep(_postings_of(index, firsts, n_windows)), firsts, ["term"])
+        found = pair_up(leading, firsts, ["term"])
     started = found.select(
         "doc", "phrase", (F.col("position") - F.col("offset")).alias("start"), "second"
     )
@@ -182,7 +193,7 @@ def _intersect(
         F.col("second.term").alias("term"),
         F.explode(F.sequence(expected - slop, expected + slop)).alias("position"),
     )
-    seconds = _postings_of(index, leads.select("second.term"), n_windows)
+    seconds = _postings_of(leading, leads.select("second.term"), n_windows)
     met = sought.join(seconds, ["doc", "position", "term"], "left_semi")
     return met.select("doc", "phrase", "start").distinct()
 
