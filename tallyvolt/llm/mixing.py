@@ -18,13 +18,14 @@ from tallyvolt.llm.prefix_sums import with_sum_before
 from tallyvolt.llm.steps import (
     Steps,
     attach,
-    broadcast_if_small,
+    is_small,
     job_steps,
     lasting,
     spare_name,
     with_fields,
 )
-from tallyvolt.llm.texts import SPACED_WORD, per_text, text_or_empty
+from tallyvolt.llm.texts import SPACED_WORD, spaced_word_count, text_or_empty
+from tallyvolt.operators.joins import lookup
 
 # Takes one row per source, with ``source`` and ``source_size``, and adds its ``weight``.
 Weighing = Callable[[DataFrame, Steps], DataFrame]
@@ -75,7 +76,7 @@ def allot(docs: DataFrame, mix: Mix) -> DataFrame:
     An empty table gives no rows, and columns with the names of the results are replaced.
     """
     key = F.xxhash64(F.lit(mix.seed), "doc_id", text_or_empty())
-    size = per_text(lambda text: len(text.split()), "long")
+    size = spaced_word_count()
     with job_steps(docs.sparkSession) as steps:
         sized = docs.select("source", key.alias("key"), size.alias("size"))
         copies = F.count("*").alias("copies")
@@ -85,8 +86,9 @@ def allot(docs: DataFrame, mix: Mix) -> DataFrame:
         plan = lasting(_cuts(units, _targets(sources, mix), n_sources, steps), "mix-plan")
 
     name, own = spare_name(), spare_name()
-    measured = docs.withColumn(own, F.struct(key.alias("key"), size.alias("size")))
-    planned = attach(measured, broadcast_if_small(plan, n_sources), _by_source(), name)
+    # Counting again costs less than shuffling the texts to their sizes.
+    measures = F.struct(key.alias("key"), size.alias("size"))
+    planned = _with_own_source(docs, plan, n_sources, name).withColumn(own, measures)
     cut, row = F.col(name), F.col(own)
     last_epoch = (
         F.when(row["key"] < cut["key"], row["size"])
@@ -128,6 +130,17 @@ def _by_source() -> dict[str, Column]:
     return {"source": F.col("source")}
 
 
+def _with_own_source(rows: DataFrame, sources: DataFrame, n_sources: int, name: str) -> DataFrame:
+    """Add each row's row of ``sources`` as a struct. No task gets a large source whole."""
+    if is_small(n_sources):
+        return attach(rows, F.broadcast(sources), _by_source(), name)
+    # Inside an array a null source equals itself, and so can be the key of a salted join.
+    boxed = F.array("source").alias("boxed")
+    packed = rows.select(boxed, F.struct("*").alias("row"))
+    table = sources.select(boxed, F.struct("*").alias(name))
+    return lookup(packed, table, "boxed", "left").select("row.*", name)
+
+
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take the rest."""
     weight = F.greatest(F.col("weight"), F.lit(0.0))
@@ -157,7 +170,7 @@ def _cuts(units: DataFrame, targets: DataFrame, n_sources: int, steps: Steps) ->
         {"epochs": F.call_function("div", budget, divisor), "rest": budget % divisor}
     )
     summed = with_sum_before(units, ["source"], ["key"], "size", steps)
-    placed = attach(summed, broadcast_if_small(budgets, n_sources), _by_source(), "budget")
+    placed = _with_own_source(summed, budgets, n_sources, "budget")
     words = F.col("budget.rest") - F.col("before")
     cuts = placed.where((words > 0) & (words <= F.col("size"))).select(
         "source", "key", F.call_function("div", words, F.col("copies")).alias("words")

@@ -52,12 +52,31 @@ def split_terms(text: bytes) -> list[bytes]:
 
 def spaced_terms(texts: pa.Array) -> pa.Array:
     """Texts that are not null as their ``terms``, with spaces in place of all else."""
+    data, bounds = _end_to_end(texts)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.to_pybytes().translate(_TERM_BYTES))]
+    return pa.Array.from_buffers(texts.type, len(texts), buffers)
+
+
+def spaced_word_count() -> Column:
+    """How many spaced words the text has, counted a batch at a time without making any of them."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        data, bounds = _end_to_end(texts)
+        codes = np.frombuffer(data, np.uint8)
+        in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+        after_word = np.concatenate([[False], in_word])
+        after_word[bounds] = False
+        return pa.array(np.diff(np.searchsorted(np.flatnonzero(in_word > after_word[:-1]), bounds)))
+
+    return F.arrow_udf(count, "long").asNondeterministic()(text_or_empty())
+
+
+def _end_to_end(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all the texts, and the offsets at which they start and the last one ends."""
     _, offsets, data = texts.buffers()
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
-    spaced = data[bounds[0] : bounds[-1]].to_pybytes().translate(_TERM_BYTES)
-    buffers = [None, pa.py_buffer(bounds - bounds[0]), pa.py_buffer(spaced)]
-    return pa.Array.from_buffers(texts.type, len(texts), buffers)
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

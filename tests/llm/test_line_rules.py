@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import defaultdict
+
 from tallyvolt.llm import queries
 from tallyvolt.llm.line_rules import LineRules, clean_documents, judge_documents
 from tests.compare import assert_rows
@@ -39,3 +43,38 @@ def test_a_large_host_needs_a_larger_count(spark):
     rules = LineRules(max_documents=8, max_host_share=0.9)
     verdicts = judge_documents(corpus.documents(spark, rows), "source", rules)
     assert_rows(verdicts.select("doc_id", "n_removed_words"), [(n, n >= 6) for n in range(15)])
+
+
+def test_verdicts_are_those_of_counting_every_line_by_hand(spark, monkeypatch):
+    monkeypatch.setattr("tallyvolt.operators.joins.MIN_HOT_ROWS", 20)
+    chance, rules = random.Random(3), LineRules(max_documents=25, max_host_share=0.25)
+    stock = [corpus.prose(f"stock {n}", 4 + n) for n in range(12)]
+
+    def page(n):
+        shared = [it for rank, it in enumerate(stock) if chance.random() < 0.8 / (rank + 1)]
+        lines = [f"{it} {chance.randrange(10)}{chance.choice(['', '!'])}" for it in shared]
+        return "\n".join([*lines, "", corpus.prose(n, chance.choice([2, 3, 40]))])
+
+    def normal(line):
+        return re.sub("[0-9]", "0", re.sub("[ .!]", "", line))
+
+    rows = [(n, page(n), chance.choice(["a", "a", "a", "b", None])) for n in range(200)]
+    rows += [(n + 200, *rows[0][1:]) for n in range(30)]
+    texts, holders = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        texts[host].add(text)
+        for line in filter(str.split, text.split("\n")):
+            holders[host, normal(line)].add(text)
+
+    def is_frequent(host, line):
+        count = len(holders[host, normal(line)])
+        return count > 25 or count >= 5 and count > 0.25 * len(texts[host])
+
+    expected = []
+    for doc_id, text, host in rows:
+        removed = sum(len(line.split()) for line in text.split("\n") if is_frequent(host, line))
+        failed, depleted = plain.text_measures(doc_id, text)[6], removed > 0.8 * len(text.split())
+        expected.append((doc_id, removed, failed, not failed and not depleted))
+    assert {row[2:] for row in expected} == {(True, False), (False, False), (False, True)}
+    verdicts = judge_documents(corpus.documents(spark, rows), "source", rules)
+    assert_rows(verdicts.select("doc_id", "n_removed_words", "base_failed", "kept"), expected)

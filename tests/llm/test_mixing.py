@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyvolt.llm.steps import job_steps
 from tests import samples
 from tests.compare import assert_rows
 from tests.llm import corpus, plain
+from tests.test_scale import WITHOUT_HELP_FROM_SPARK
 
 DOCS = [(n, corpus.prose(n, 5 + n % 40), "abc"[n % 5 % 3]) for n in range(200)]
 
@@ -51,6 +52,33 @@ def test_mix_holds_exactly_the_allotted_words_under_any_partitioning(spark, monk
         assert sum(row.taken for row in own) == int(own[0].target + 0.5)
 
 
+def test_taken_words_are_those_of_reading_each_source_in_key_order(spark):
+    docs = corpus.documents(spark, DOCS)
+    mix = Mix(weights_by_name({"a": 1, "b": 3, "c": 4}), total=1.3, max_epochs=3, seed=7)
+    in_order = docs.orderBy(F.xxhash64(F.lit(mix.seed), "doc_id", "text")).collect()
+    allotted, taken = allot(docs, mix).collect(), Counter()
+    for source, target in {(row.source, row.target) for row in allotted}:
+        own = [row for row in in_order if row.source == source]
+        words = (row.doc_id for row in cycle(own) for _ in row.text.split())
+        taken.update(islice(words, int(target + 0.5)))
+    assert Counter({row.doc_id: row.taken for row in allotted}) == taken
+
+
+def test_a_large_source_is_shared_by_tasks_when_sources_are_too_many(spark, monkeypatch):
+    monkeypatch.setattr("tallyvolt.llm.steps.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tallyvolt.operators.joins.MIN_HOT_ROWS", 100)
+    source = "if(id % 2 = 0, NULL, string(id)) AS source"
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "'two words' AS text", source)
+    with samples.settings(spark, WITHOUT_HELP_FROM_SPARK):
+        allotted = allot(corpus.with_clashes(docs), Mix(weights_by_name({None: 1})))
+        rows = allotted.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.source is None, row.taken) for row in rows) == {
+        (True, 4): 1_000,
+        (False, 0): 1_000,
+    }
+    assert max(Counter(row.task for row in rows).values()) < 2_000 / 4
+
+
 def test_prefix_sums_run_across_the_ranges_of_a_large_group(spark):
     group = F.when(F.col("id") % 10 > 0, "large")
     rows = spark.range(1_000).select(group.alias("group"), "id", (F.col("id") % 7).alias("value"))
