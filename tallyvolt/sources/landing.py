@@ -69,7 +69,11 @@ class LandingArea:
         return found.union(rows.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b"")))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The archives of all modes as they land, however old their modification time is."""
+        """The archives of all modes as they land, however old their modification time is.
+
+        The stream may start before the first delivery: a missing root folder is made.
+        """
+        Files(self.spark, self.root).make_folder(self.root)
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         options = arrival_options(max_files_per_batch)
         reader = reader.options(pathGlobFilter=ARCHIVE_PATTERN, **options)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ DENSE_BUCKET_WIDTH = 10_000_000
 ROWS_PER_BUCKET = 5_000_000
 MIN_BUCKETS = 8
 COMMIT_ATTEMPTS = 20
+MAX_KEY_SPANS = 32
 
 # By bucket folder, the first and last receipt time as text; none if its rows have no times.
 Spans = Mapping[str, list[str]]
@@ -119,6 +121,19 @@ class BucketedTable(Target):
             reachable = {n for n in by_key if _times_may_be_in(scope, version, n)}
         return scope.matches(self.read(version, reachable))
 
+    def around(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
+        """All stored rows with the keys of ``rows``, and some that lie between those keys.
+
+        Only their buckets are opened. The span of the keys in each reaches the scan, which skips
+        the files and pages outside it, so a few recent keys cost little however full a bucket is.
+        """
+        version = version or self.version()
+        spans = rows.groupBy(self.bucket_column(version)).agg(F.min(self.key), F.max(self.key))
+        stored = _in_stored_buckets(spans, version).collect()
+        ranges = _joined_spans(sorted(row[1:] for row in stored), MAX_KEY_SPANS)
+        tests = (f"`{self.key}` BETWEEN {first}L AND {last}L" for first, last in ranges)
+        return self.read(version, [row[0] for row in stored]).where(" OR ".join(tests) or "false")
+
     def count_by_bucket(self, version: Version | None = None) -> DataFrame:
         """How many rows lie in the folders of each bucket."""
         return self.versions.read(version).groupBy(BUCKET).count()
@@ -130,10 +145,8 @@ class BucketedTable(Target):
 
     def stored_buckets_of(self, rows: DataFrame, version: Version) -> set[int]:
         """Those of ``buckets_of`` that hold rows, however many stray keys there are."""
-        numbers = ((_bucket_number(name),) for name in version.partitions)
-        stored = literal_frame(rows.sparkSession, numbers, f"{BUCKET} long")
         buckets = rows.select(self.bucket_column(version)).distinct()
-        return {row[0] for row in buckets.join(stored, BUCKET, "left_semi").collect()}
+        return {row[0] for row in _in_stored_buckets(buckets, version).collect()}
 
     def has(self, mark: WriteMark) -> bool:
         return self.exists() and _is_marked(self.version(), mark)
@@ -327,6 +340,19 @@ class _BucketReload:
         return changed
 
 
+def _in_stored_buckets(rows: DataFrame, version: Version) -> DataFrame:
+    numbers = ((_bucket_number(name),) for name in version.partitions)
+    stored = literal_frame(rows.sparkSession, numbers, f"{BUCKET} long")
+    return rows.join(stored, BUCKET, "left_semi")
+
+
+def _joined_spans(spans: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Cover sorted, disjoint spans with at most so many, leaving the widest gaps open."""
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: most - 1], len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
+
+
 def _as_text(first: datetime | None, last: datetime | None) -> list[str]:
     return [time.isoformat(timespec="microseconds") for time in (first, last) if time]
 

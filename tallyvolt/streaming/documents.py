@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyvolt.layout import AMOUNT_PATHS, AMOUNTS, KEY, MODE, RECEIPT_KEY, RECEIVED_AT
+from tallyvolt.layout import (
+    AMOUNT_PATHS,
+    AMOUNTS,
+    KEY,
+    LANDING_SCHEMA,
+    MODE,
+    RECEIPT_KEY,
+    RECEIVED_AT,
+)
 from tallyvolt.operators.archives import damaged_archives, members
 from tallyvolt.operators.batch import as_totals
 from tallyvolt.operators.conform import conform_documents, conform_source, sound, unsound
-from tallyvolt.operators.frames import spread, stack
+from tallyvolt.operators.frames import literal_frame, spread, stack
 from tallyvolt.operators.joins import pair_up
-from tallyvolt.operators.xml import parse_archives
+from tallyvolt.operators.xml import parse_archives, parse_members
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE
+from tallyvolt.sources.landing import LISTING_SCHEMA, LandingArea
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.target import WriteMark
-from tallyvolt.storage.workspace import scratch
+from tallyvolt.storage.workspace import Scratch, scratch
 from tallyvolt.streaming.sink import StreamRun, append_to_log, batch_log
 
 _DOCUMENT_COLUMNS = (MODE, KEY, *AMOUNTS)
@@ -46,22 +56,54 @@ def ingest_archives(
     landing: DataFrame, documents: BucketedTable, reports: str, run: StreamRun
 ) -> StreamingQuery:
     """Append the typed totals of each sound member of the landing archives, with its origin."""
+
+    def parse(files: DataFrame, _: Scratch) -> DataFrame:
+        return parse_archives(files, AMOUNT_PATHS.values())
+
+    return _ingest(landing, parse, documents, reports, run)
+
+
+def ingest_landing_area(
+    landing: LandingArea,
+    documents: BucketedTable,
+    reports: str,
+    run: StreamRun,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``ingest_archives`` for files in folders, which may be of any size.
+
+    The stream carries only their names and lengths. Each batch reads them by byte ranges, so that
+    many tasks share a large archive and none holds it whole.
+    """
+
+    def parse(files: DataFrame, work: Scratch) -> DataFrame:
+        return parse_members(landing.ranges.unpack(work.keep(files), work), AMOUNT_PATHS.values())
+
+    listing = landing.stream(max_files_per_batch).select(*LISTING_SCHEMA.names)
+    return _ingest(listing, parse, documents, reports, run)
+
+
+def _ingest(
+    landing: DataFrame,
+    parse: Callable[[DataFrame, Scratch], DataFrame],
+    documents: BucketedTable,
+    reports: str,
+    run: StreamRun,
+) -> StreamingQuery:
     spark = landing.sparkSession
     set_aside = batch_log(spark, f"{reports}/{SET_ASIDE}")
     damaged = batch_log(spark, f"{reports}/{DAMAGED_ARCHIVES}")
     columns = ("file_path", "member_no", *_DOCUMENT_COLUMNS)
 
-    def conform(files: DataFrame) -> DataFrame:
-        return conform_documents(parse_archives(files, AMOUNT_PATHS.values()))
-
     def write_batch(files: DataFrame, mark: WriteMark) -> None:
         with scratch(spark) as work:
-            entries = work.keep(conform(files))
+            entries = work.keep(conform_documents(parse(files, work)))
             append_to_log(damaged, damaged_archives(entries), mark)
             append_to_log(set_aside, unsound(members(entries)), mark)
             documents.append(sound(entries).select(*columns), mark)
 
-    documents.create_if_missing(conform(landing).select(*columns))
+    nothing = parse_archives(literal_frame(spark, [], LANDING_SCHEMA), AMOUNT_PATHS.values())
+    documents.create_if_missing(conform_documents(nothing).select(*columns))
     return run.start(landing, write_batch)
 
 
@@ -72,8 +114,8 @@ def join_receipts(
 
     A receipt may come any time later, so nothing can ever be forgotten. Spark's stream-to-stream
     join would keep all of it in executor state, with a hot key in a single task. Instead, what has
-    been seen is kept in a table at ``seen``. A batch reads the buckets of its keys once, and pairs
-    with the rows of those keys alone.
+    been seen is kept in a table at ``seen``. A batch reads only the spans of its own keys, once,
+    and pairs with the rows of those keys alone.
     """
     spark = documents.sparkSession
     sound_documents = sound(conform_documents(documents)).select(*_DOCUMENT_COLUMNS)
@@ -97,10 +139,8 @@ def join_receipts(
             new = work.keep(rows)
             # The pairs go first: once a batch is in the history, it would pair with itself twice.
             if not pairs.has(mark):
-                version = history.version()
-                touched = history.read(version, history.stored_buckets_of(new, version))
                 keys = new.select(MODE, KEY).distinct()
-                old = work.keep(touched.join(keys, [MODE, KEY], "left_semi"))
+                old = work.keep(history.around(new).join(keys, [MODE, KEY], "left_semi"))
                 pairs.append(stack([paired(new, stack([old, new])), paired(old, new)]), mark)
             history.append(new, mark)
 

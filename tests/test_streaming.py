@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyvolt import layout
+from tallyvolt.operators.frames import literal_frame
 from tallyvolt.sources.arrivals import read_arrivals
 from tallyvolt.sources.landing import LandingArea
 from tallyvolt.storage.bucketed import BucketedTable
@@ -94,6 +95,48 @@ def test_landed_archives_are_taken_once_however_old(spark, tmp_path, run):
     assert batch_log(spark, f"{tmp_path}/set_aside").read().count() == 2
 
 
+def test_archives_too_large_for_a_row_are_streamed_by_ranges(spark, tmp_path, run, monkeypatch):
+    landing = LandingArea(spark, str(tmp_path / "landing area"), split_bytes=8 << 10)
+    table = BucketedTable(spark, str(tmp_path / "documents"))
+    folder = Path(landing.folder("list"))
+    folder.mkdir(parents=True)
+    archive = samples.tar([(f"{key}.xml", samples.valued_xml(key)) for key in range(1, 61)])
+
+    def start():
+        return documents.ingest_landing_area(landing, table, str(tmp_path), run)
+
+    with samples.settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        (folder / "large.tar").write_bytes(archive)
+        (folder / "junk.tar").write_bytes(b"made-up junk" * 100)
+        stop_after_first_commit(monkeypatch, start)
+        (folder / "later.tar").write_bytes(samples.tar([("a.xml", samples.valued_xml(99))]))
+        start().awaitTermination()
+    assert_rows(
+        table.read().select("file_path", "member_no", "id_nf3e"),
+        [("list/later.tar", 1, 99), *(("list/large.tar", key, key) for key in range(1, 61))],
+    )
+    damaged = batch_log(spark, f"{tmp_path}/damaged_archives").read()
+    assert_rows(damaged.select("file_path"), [("list/junk.tar",)])
+
+
+def test_a_batch_reads_only_the_spans_of_its_keys(spark, tmp_path, monkeypatch, capsys):
+    def keyed(keys):
+        return literal_frame(spark, zip(keys), "id_nf3e long")
+
+    history = BucketedTable(spark, str(tmp_path / "seen"), width=1_000)
+    history.append(keyed([*range(-1_000, 4_000), -(2**63), 2**63 - 1]))
+    batch = keyed([-(2**63), -5, 998, 999, 1_003, 3_500, 3_502, 9_000, 2**63 - 1, None])
+    spanned = [-(2**63), -5, 998, 999, 1_003, 3_500, 3_501, 3_502, 2**63 - 1]
+    assert_rows(history.around(batch), zip(spanned))
+    with samples.settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        history.around(batch).explain()
+    assert "GreaterThanOrEqual(id_nf3e,3500)" in capsys.readouterr().out
+    assert history.around(keyed([9_000])).isEmpty()
+
+    monkeypatch.setattr("tallyvolt.storage.bucketed.MAX_KEY_SPANS", 5)
+    assert_rows(history.around(batch), zip([*spanned, 1_000, 1_001, 1_002]))
+
+
 def test_each_pair_appears_once_whichever_half_comes_first(spark, tmp_path, run, monkeypatch):
     staged = Inbox(spark, tmp_path / "documents", layout.STAGED_SCHEMA)
     received = Inbox(spark, tmp_path / "receipts", layout.RECEIPTS_SCHEMA)
