@@ -27,6 +27,7 @@ from tallyvolt.operators.frames import cast_to, in_lower_case, stack
 from tallyvolt.operators.scopes import KeyRange, Scope
 from tallyvolt.plans import export, extract, load, maintenance, migrate, resend, retire, stage
 from tallyvolt.plans.cycle import Cycle
+from tallyvolt.plans.gates import inspect_gates
 from tallyvolt.plans.inputs import FolderInputs
 from tallyvolt.plans.migrate_invoices import RANGE_DOCUMENTS, InvoiceTables, migrate_invoices
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, RunFolder
@@ -138,6 +139,14 @@ def _due(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     return (row.asDict() for row in list_archives(waiting).join(due, MODE).orderBy(MODE).collect())
 
 
+def _gates(spark: SparkSession, args: Arguments) -> Iterable[dict]:
+    """Show why each mode's load can or cannot start, and what waits for it. Nothing is written."""
+    inputs = FolderInputs(_staging(spark, args), waiting_pattern=args.waiting)
+    places = inputs, _target(spark, args), _control(spark, args)
+    gates = inspect_gates(*places, args.routine, args.from_archives)
+    return (row.asDict() for row in gates.orderBy(MODE).collect())
+
+
 def _resend(spark: SparkSession, args: Arguments) -> Iterable[dict]:
     """Pack again the requested documents that have not landed, or not unharmed."""
     verdicts = resend.resend_requested(
@@ -316,6 +325,11 @@ def _control_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--routine", type=int, default=runs.TOTALS_ROUTINE)
 
 
+def _gate_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--waiting", default=ARCHIVE_PATTERN, help="files that open the gate")
+    parser.add_argument("--from-archives", action="store_true", help="skip the parsing stage")
+
+
 def _mode_argument(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("mode", nargs="?", choices=runs.MODES, default=runs.INCREMENTAL)
 
@@ -347,18 +361,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(_restart, _mode_argument, _control_options)
     command(_status, _control_options)
     command(_due, _staging_option, _control_options)
+    command(_gates, _staging_option, _control_options, _target_options, _gate_options)
     from_source = (_source_options, _staging_option, _control_options)
     command(_resend, *from_source, _reports_option)
     options = command(_cycle, _mode_argument, *from_source, *into_target)
     options.add_argument("--keys", nargs=2, type=int, metavar=("ABOVE", "UP_TO"), required=True)
 
-    options = command(_load, _staging_option, _control_options, *into_target)
+    options = command(_load, _staging_option, _control_options, _gate_options, *into_target)
     options.add_argument("modes", nargs="*", type=runs.require_known, default=[runs.INCREMENTAL])
     options.add_argument("--removal-list", help="Parquet list of the keys that mode list deletes")
     options.add_argument("--removal-table", help="the same list as a table in the warehouse")
-    options.add_argument("--waiting", default=ARCHIVE_PATTERN, help="files that open the gate")
     options.add_argument("--strict", action="store_true", help="fail on any invalid amount")
-    options.add_argument("--from-archives", action="store_true", help="skip the parsing stage")
     options.add_argument("--together", action="store_true", help="load the modes at the same time")
     options.add_argument("--run-id", help="a retry with the same id is not applied twice")
 

@@ -19,6 +19,18 @@ def allows_start() -> Column:
     return F.coalesce(settled & (F.col("cod_estagio") >= runs.PARSED_STAGE), F.lit(False))
 
 
+def start_obstacle() -> Column:
+    """Why the run allows no new start; null if it does."""
+    status = F.col("sts_rotina")
+    obstacle = (
+        F.when(status == runs.RUNNING, runs.STILL_RUNNING)
+        .when(status == runs.FAILED, runs.AWAITS_RESTART)
+        .when(status.isin(runs.SUCCEEDED, runs.RESTART), runs.PARSING_UNFINISHED)
+        .otherwise(runs.UNKNOWN_STATUS)
+    )
+    return F.when(~allows_start(), obstacle)
+
+
 def scope_kind() -> Column:
     """How the run's mode and keys say that old rows are to be deleted.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvolt import runs
-from tallyvolt.functions.control import allows_start, sanitize_error, scope_kind
+from tallyvolt.functions.control import allows_start, sanitize_error, scope_kind, start_obstacle
 from tallyvolt.layout import CONTROL_SCHEMA, MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.joins import lookup
@@ -53,6 +53,7 @@ class Request:
     kind: str
     lo: int | None
     hi: int | None
+    obstacle: str | None = None
 
     def scope(
         self, first: datetime | None, last: datetime | None, removal_ids: DataFrame | Scope | None
@@ -73,7 +74,7 @@ def requests(control: DataFrame, routine: int, modes: list[str]) -> dict[str, Re
         (F.col("cod_rotina") == routine) & F.col("cod_tipo_execucao").isin(modes)
     )
     resolved = resolve_scope(latest_run(events)).select(
-        "cod_tipo_execucao", "run_seq", allows_start(), "kind", "lo", "hi"
+        "cod_tipo_execucao", "run_seq", allows_start(), "kind", "lo", "hi", start_obstacle()
     )
     return {row.cod_tipo_execucao: Request(*row) for row in resolved.collect()}
 

@@ -10,6 +10,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tallyvolt import runs
+from tallyvolt.functions.times import clock_time
 from tallyvolt.layout import MODE
 from tallyvolt.operators.archives import only_archives
 from tallyvolt.operators.batch import in_mode
@@ -57,6 +59,9 @@ class LoadInputs(Protocol):
     def waiting(self, mode: str, from_archives: bool, work: Scratch) -> Delivery | None:
         """What the mode's next load would take in; None keeps its gate closed."""
 
+    def obstacle(self, mode: str, from_archives: bool, target: Target) -> str | None:
+        """Why a load into the target would find nothing waiting, if so. Nothing is written."""
+
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         """The keys to delete, in a column ``id_nf3e``, or a scope that knows them."""
 
@@ -96,6 +101,25 @@ class FolderInputs:
         only = None if count == staged.archives else work.keep(left.select("file_path"))
         return _FolderDelivery(self.staging, staged, only)
 
+    def obstacle(self, mode: str, from_archives: bool, target: Target) -> str | None:
+        if not self.staging.landing.has_archives(mode, self.waiting_pattern):
+            return runs.NO_INPUT
+        files = self.staging.archive_lists.waiting_files(mode, self.waiting_pattern, target)
+        ready = files if from_archives else self._staged_part(files, mode, target)
+        if not ready.isEmpty():
+            return None
+        return runs.NO_INPUT if ready is files or files.isEmpty() else runs.NOT_STAGED
+
+    def _staged_part(self, files: DataFrame, mode: str, target: Target) -> DataFrame:
+        """The waiting files for which the mode's documents stand."""
+        lists, staged = self.staging.archive_lists, self.staging.staged_list(mode)
+        if staged and staged.extraction == self.staging.latest_extraction(mode):
+            pending = lists.pending(mode, target)
+            return lists.archives_of(staged).join(pending, FILE_IDENTITY, "left_semi")
+        if not staged and (staged_at := self.staging.staged_at(mode)):
+            return files.where(files.modified_at <= clock_time(staged_at))
+        return files.limit(0)
+
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         if self.removal_list is None:
             raise ValueError(f"mode {mode} needs a removal list")
@@ -151,6 +175,9 @@ class SnapshotInputs:
     def waiting(self, mode: str, from_archives: bool, work: Scratch) -> Delivery | None:
         return _SnapshotDelivery(self.snapshot, mode) if self.has_archives(mode) else None
 
+    def obstacle(self, mode: str, from_archives: bool, target: Target) -> str | None:
+        return None if self.has_archives(mode) else runs.NO_INPUT
+
     def removal_ids(self, mode: str) -> DataFrame | Scope:
         return self.removal_list or in_mode(self.snapshot.removal_ids(), mode)
 

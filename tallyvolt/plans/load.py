@@ -27,6 +27,7 @@ from tallyvolt.layout import AMOUNT_PATHS, KEY, RECEIPT_KEY, RECEIVED_AT
 from tallyvolt.operators.archives import damaged_archives, members
 from tallyvolt.operators.batch import as_totals, join_receipts
 from tallyvolt.operators.conform import conform_documents, sound, unsound
+from tallyvolt.operators.control import Request
 from tallyvolt.operators.scopes import Scope
 from tallyvolt.plans.inputs import Delivery, LoadInputs
 from tallyvolt.plans.parallel import results_of, together
@@ -52,7 +53,10 @@ class LoadRefused(ValueError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How a load ended. Only the outcome ``loaded`` changes the table."""
+    """How a load ended. Only the outcome ``loaded`` changes the table.
+
+    The outcome ``closed`` comes with its ``reason``, which tells an idle mode from a stuck one.
+    """
 
     mode: str
     outcome: str
@@ -60,6 +64,7 @@ class LoadReport:
     inserted: int = 0
     set_aside: int = 0
     folder: str | None = None
+    reason: str | None = None
 
 
 @dataclass(frozen=True)
@@ -183,7 +188,7 @@ class LoadJob:
         request = self.control.requests(self.routine, [mode]).get(mode)
         may_start = request and request.allows_start
         if not (delivery := may_start and self.inputs.waiting(mode, self.from_archives, work)):
-            return _Prepared(LoadReport(mode, CLOSED))
+            return _Prepared(LoadReport(mode, CLOSED, reason=self._why_closed(mode, request)))
         if request.kind == runs.REJECTED and not self.strict:
             return _Prepared(LoadReport(mode, KEYS_REJECTED))
 
@@ -221,6 +226,13 @@ class LoadJob:
         scope = request.scope(first, last, removal_ids)
         return _Prepared(report, batch.drop("is_sound"), scope, delivery)
 
+    def _why_closed(self, mode: str, request: Request | None) -> str:
+        if request is None:
+            return runs.NEVER_REQUESTED
+        obstacle = request.obstacle or self.inputs.obstacle(mode, self.from_archives, self.target)
+        # Input may have landed since the gate was tried.
+        return obstacle or runs.NO_INPUT
+
     def _documents(self, delivery: Delivery, folder: RunFolder, work: Scratch) -> DataFrame:
         if not self.from_archives:
             return delivery.documents()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvolt.audits import history
+from tallyvolt.audits import gates, history
 from tallyvolt.functions.control import log_name, sanitize_error
 from tallyvolt.operators import control
 from tallyvolt.queries.rehearsal import Rehearsal
@@ -25,6 +25,12 @@ def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.eligible_runs(latest, snapshot.landing_files())
 
 
+def gate_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each routine and mode may or may not run now, and the input that waits for it."""
+    snapshot = Snapshot(spark, data_dir)
+    return gates.gate_states(snapshot.run_control(), snapshot.landing_files())
+
+
 def resolve_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delete scope that each event's mode and keys stand for."""
     resolved = control.resolve_scope(Snapshot(spark, data_dir).run_control())

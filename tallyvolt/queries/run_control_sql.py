@@ -11,6 +11,29 @@ WITH {CONTROL}
 SELECT * EXCLUDE (cod_acao, dsc_erro, kind, lo, hi) FROM latest
 WHERE sts_rotina IN (1, 3) AND cod_estagio >= 3 AND cod_tipo_execucao IN (FROM waiting)"""
 
+GATE_STATES = f"""
+WITH {CONTROL},
+backlog AS (
+    SELECT run_mode AS cod_tipo_execucao, count(*) AS archives,
+           sum(octet_length(file_bytes))::BIGINT AS archive_bytes, min(modified_at) AS oldest
+    FROM landing_files WHERE ends_with(file_path, '.tar') GROUP BY run_mode),
+opened AS (
+    SELECT cod_rotina, cod_tipo_execucao, max(run_seq) AS last_open_seq
+    FROM run_control WHERE sts_rotina IN (1, 3) AND cod_estagio >= 3 GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN sts_rotina = 0 THEN 'still_running'
+                   WHEN sts_rotina = 2 THEN 'awaits_restart'
+                   WHEN sts_rotina IS NULL OR sts_rotina NOT IN (1, 3) THEN 'unknown_status'
+                   WHEN cod_estagio IS NULL OR cod_estagio < 3 THEN 'parsing_unfinished'
+                   WHEN archives IS NULL THEN 'no_input' END AS reason
+    FROM latest
+    LEFT JOIN opened USING (cod_rotina, cod_tipo_execucao)
+    LEFT JOIN backlog USING (cod_tipo_execucao))
+SELECT cod_rotina, cod_tipo_execucao, run_seq, reason IS NULL AS is_open, reason, kind,
+       last_open_seq, if(sts_rotina = 2, dsc_erro, NULL) AS error,
+       coalesce(archives, 0) AS archives, coalesce(archive_bytes, 0) AS archive_bytes, oldest
+FROM judged"""
+
 SCOPES = f"WITH {CONTROL} SELECT run_seq, cod_rotina, cod_tipo_execucao, kind, lo, hi FROM scoped"
 
 _DESCRIBED = """

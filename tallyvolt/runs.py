@@ -18,6 +18,15 @@ MODES = (*RANGE_MODES, LIST)
 RUNNING, SUCCEEDED, FAILED, RESTART = 0, 1, 2, 3
 ACTIONS = {RUNNING: "INICIO", SUCCEEDED: "FIMOK", FAILED: "FIMERRO", RESTART: "REINICIO"}
 
+# Why a gate is closed: for what run control says, or for what has landed.
+NEVER_REQUESTED = "never_requested"
+STILL_RUNNING = "still_running"
+AWAITS_RESTART = "awaits_restart"
+UNKNOWN_STATUS = "unknown_status"
+PARSING_UNFINISHED = "parsing_unfinished"
+NO_INPUT = "no_input"
+NOT_STAGED = "not_staged"
+
 KEY_RANGE = "key_range"
 TIME_RANGE = "time_range"
 ID_LIST = "id_list"

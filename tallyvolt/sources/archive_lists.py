@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,9 +65,18 @@ class ArchiveLists:
     landing: LandingArea
     root: str
 
-    def pending(self, mode: str) -> DataFrame:
+    def pending(self, mode: str, target: Target | None = None) -> DataFrame:
         """A listing of the mode's archives that are neither used up nor retired."""
-        return only_archives(self._all_files(mode)).where("is_waiting").drop("is_waiting")
+        return only_archives(self.waiting_files(mode, "*", target))
+
+    def waiting_files(self, mode: str, pattern: str, target: Target | None = None) -> DataFrame:
+        """A listing of the files with a name like ``pattern`` that are neither used up nor retired.
+
+        Given the ``target``, a list that a stopped load has committed there counts as used up,
+        although its claim is still open. Nothing is written, so this may be asked during a load.
+        """
+        files = self._all_files(mode, target)
+        return files.where(F.col("is_waiting") & _named_like(pattern)).drop("is_waiting")
 
     def take_pending(
         self, mode: str, extraction: int, pattern: str, landed_by: datetime | None
@@ -77,13 +86,12 @@ class ArchiveLists:
         Files with a later time than ``landed_by``, in UTC, are left for the next list.
         """
         name, found, waits = unique_name(), Observation(), F.col("is_waiting")
-        matches = F.substring_index("file_path", "/", -1).rlike(rf"\A{fnmatch.translate(pattern)}")
         files = self._all_files(mode)
         if landed_by:
             files = files.where(~waits | (F.col("modified_at") <= clock_time(landed_by)))
         files.observe(
             found,
-            F.count_if(waits & matches).alias("matching"),
+            F.count_if(waits & _named_like(pattern)).alias("matching"),
             F.count_if(waits & is_archive()).alias("archives"),
             F.collect_set(F.when(waits & is_archive(), origin())).alias("origins"),
         ).write.parquet(self._list(mode, name))
@@ -144,10 +152,10 @@ class ArchiveLists:
         if not new.isEmpty():
             new.write.parquet(f"{self.root}/retired/{unique_name()}")
 
-    def _all_files(self, mode: str) -> DataFrame:
+    def _all_files(self, mode: str, target: Target | None = None) -> DataFrame:
         files = self.landing.listing(mode).withColumn("is_waiting", F.lit(True))
         done_with = [self._retired().distinct()] if self._has_retired() else []
-        if used := self._state(mode).properties().get("used"):
+        if used := self._last_used(mode, target):
             done_with.append(self._read_list(mode, used).select(*FILE_IDENTITY))
         for done in done_with:
             files = files.join(done.withColumn("is_done", F.lit(True)), done.columns, "left")
@@ -155,6 +163,13 @@ class ArchiveLists:
             files = files.select(*LISTING_SCHEMA.names, "is_waiting")
         return files
 
+    def _last_used(self, mode: str, target: Target | None) -> str | None:
+        state = self._state(mode).properties()
+        claim = state.get("claim")
+        if claim and target is not None and target.has(WriteMark(**claim["mark"])):
+            return claim["list"]["name"]
+        return state.get("used")
+
     def _has_retired(self) -> bool:
         return bool(Files(self.landing.spark, self.root).last_name(f"{self.root}/retired"))
 
@@ -171,3 +186,7 @@ class ArchiveLists:
 
     def _list(self, mode: str, name: str) -> str:
         return f"{self.root}/{mode}/lists/{name}"
+
+
+def _named_like(pattern: str) -> Column:
+    return F.substring_index("file_path", "/", -1).rlike(rf"\A{fnmatch.translate(pattern)}")

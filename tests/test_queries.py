@@ -64,6 +64,7 @@ REPORTS = {
     steps.reload_slice: steps_sql.TOTALS_WITH_SLICE_REPLACED,
     run_control.latest_runs: run_control_sql.LATEST_RUNS,
     run_control.eligible_runs: run_control_sql.ELIGIBLE_RUNS,
+    run_control.gate_states: run_control_sql.GATE_STATES,
     run_control.resolve_scopes: run_control_sql.SCOPES,
     run_control.sanitize_errors: run_control_sql.ERROR_DESCRIPTIONS,
     run_control.failure_streaks: run_control_sql.FAILURE_STREAKS,
