@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain
 
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyvolt.llm.parcels import records
+from tallyvolt.llm.patched_blocks import BLOCK_VALUES
 from tallyvolt.llm.prefix_sums import with_sum_before
 from tallyvolt.llm.steps import job_steps, partitions_for, store
 from tallyvolt.llm.texts import text_hash, text_or_empty, total_bytes
-from tallyvolt.llm.token_format import DOCUMENT, TokenFileReader, TokenFileWriter
+from tallyvolt.llm.token_format import DOCUMENT, DamagedTokenFile, TokenFileReader, TokenFileWriter
 from tallyvolt.llm.tokenizing import TextEncoder
 from tallyvolt.llm.word_batches import regrouped
 from tallyvolt.storage.files import Files, escape_glob
@@ -45,6 +47,7 @@ _MANIFEST = pa.schema(
 _DOCUMENTS = pa.schema(
     dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64()) | {"ids": pa.binary()}
 )
+_DAMAGE = pa.schema({"file": pa.string(), "doc_id": pa.int64(), "damage": pa.string()})
 
 
 def write_token_files(
@@ -106,17 +109,31 @@ def read_token_files(
 
     ``start`` counts the ids of all documents before it, and ``ids`` are little-endian unsigned
     32-bit integers. With an ``id_range``, both ends included, only the files and blocks of those
-    documents are read.
+    documents are read. A block that does not match its checksum fails the job and is named.
     """
+    read = partial(_read_files, Files(spark, path).uri(f"{path}/files"), id_range)
+    return _one_file_per_task(spark, path, id_range).mapInArrow(read, from_arrow_schema(_DOCUMENTS))
+
+
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """What would fail a read of the folder, as ``file``, ``doc_id`` and ``damage``; often no rows.
+
+    A file that is ``missing``, or whose ``index`` is unreadable, gives one row without an id.
+    Otherwise each document with ids in a damaged ``block`` gives one. Nothing is decoded.
+    """
+    check = partial(_check_files, Files(spark, path).uri(f"{path}/files"))
+    return _one_file_per_task(spark, path).mapInArrow(check, from_arrow_schema(_DAMAGE))
+
+
+def _one_file_per_task(
+    spark: SparkSession, path: str, id_range: tuple[int, int] | None = None
+) -> DataFrame:
     schema = from_arrow_schema(_MANIFEST).add("start", "long")
     manifest = spark.read.schema(schema).parquet(escape_glob(f"{path}/manifest"))
     if id_range:
         manifest = manifest.where(manifest.last_id >= id_range[0])
         manifest = manifest.where(manifest.first_id <= id_range[1])
-    one_per_task = manifest.select("file", "start").repartition(max(manifest.count(), 1))
-    folder_uri = Files(spark, path).uri(f"{path}/files")
-    read = partial(_read_files, folder_uri=folder_uri, id_range=id_range)
-    return one_per_task.mapInArrow(read, from_arrow_schema(_DOCUMENTS))
+    return manifest.select("file", "start").repartitionByRange(max(manifest.count(), 1), "start")
 
 
 def _write_files(
@@ -147,13 +164,44 @@ def _write_files(
         yield pa.RecordBatch.from_pylist([dict(zip(_MANIFEST.names, row))], _MANIFEST)
 
 
+@contextmanager
+def _opened(folder_uri: str, name: str) -> Iterator[TokenFileReader]:
+    files, folder = locate(folder_uri)
+    with files.open_input_file(f"{folder}/{name}") as stream:
+        try:
+            yield TokenFileReader(stream)
+        except DamagedTokenFile as damage:
+            raise DamagedTokenFile(f"{name}: {damage}") from None
+
+
+def _check_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+        try:
+            with _opened(folder_uri, name) as reader:
+                damage, ids = "block", _damaged_documents(reader)
+        except FileNotFoundError:
+            damage, ids = "missing", [None]
+        except DamagedTokenFile:
+            damage, ids = "index", [None]
+        yield pa.record_batch([[name] * len(ids), ids, [damage] * len(ids)], schema=_DAMAGE)
+
+
+def _damaged_documents(reader: TokenFileReader) -> pa.Array:
+    blocks = reader.damaged_blocks()
+    firsts, lasts = reader.bounds[:-1] // BLOCK_VALUES, (reader.bounds[1:] - 1) // BLOCK_VALUES
+    is_hit = np.searchsorted(blocks, firsts) < np.searchsorted(blocks, lasts, "right")
+    return _ids_of(reader.documents[is_hit])
+
+
+def _ids_of(documents: np.ndarray) -> pa.Array:
+    return pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
+
+
 def _read_files(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, id_range: tuple[int, int] | None
+    folder_uri: str, id_range: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = locate(folder_uri)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with files.open_input_file(f"{folder}/{entry['file']}") as stream:
-            reader = TokenFileReader(stream)
+        with _opened(folder_uri, entry["file"]) as reader:
             first, end = 0, len(reader.documents)
             if id_range:
                 named = reader.documents["doc_id"][reader.documents["has_id"]]
@@ -169,7 +217,7 @@ def _read_documents(reader: TokenFileReader, first: int, stop: int, start: int)
     ids = reader.ids(bounds[0], bounds[-1])
     offsets = pa.array((bounds - bounds[0]) * ids.itemsize, pa.int32()).buffers()[1]
     columns = [
-        pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
+        _ids_of(documents),
         start + bounds[:-1],
         np.diff(bounds),
         pa.Array.from_buffers(pa.binary(), len(documents), [None, offsets, pa.py_buffer(ids)]),

@@ -3,14 +3,20 @@
 All numbers are little-endian::
 
     blocks         256 ids each, running on across documents (``patched_blocks.py``)
+    checksums      the CRC-32 of each block (4 bytes each)
     block index    the offset of each block, and of the end of the last (8 bytes each)
     documents      per document its id (8), whether it has one (1) and its number of ids (4)
-    footer         the numbers of blocks and of documents (8 each), and the magic ``TOKPFOR1``
+    footer         the numbers of blocks and of documents (8 each), the CRC-32 of the three tables
+                   above (4), and the magic ``TOKPFOR2``
+
+Any bytes decode to some ids, so only the checksums keep damage from passing for training data.
 """
 
 from __future__ import annotations
 
 import io
+import zlib
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -19,15 +25,20 @@ from tallyvolt.llm import patched_blocks
 from tallyvolt.llm.patched_blocks import BLOCK_VALUES
 from tallyvolt.llm.word_batches import bounds_of
 
-MAGIC = b"TOKPFOR1"
+MAGIC = b"TOKPFOR2"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
 _OFFSET = np.dtype("<i8")
-_FOOTER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("magic", "S8")])
+_CHECKSUM = np.dtype("<u4")
+_FOOTER = np.dtype([("blocks", "<u8"), ("documents", "<u8"), ("crc", _CHECKSUM), ("magic", "S8")])
 # Few enough for the work on them to stay in the processor's cache.
 _BLOCKS_AT_ONCE = 256
 
 
+class DamagedTokenFile(ValueError):
+    """The bytes are not those that were written."""
+
+
 class TokenFileWriter:
     """Appends documents to a stream. ``written`` counts the bytes so far."""
 
@@ -37,6 +48,7 @@ class TokenFileWriter:
         self._percentile = percentile
         self._unwritten = np.empty(0, np.uint32)
         self._block_sizes = [np.empty(0, np.int64)]
+        self._checksums = [np.empty(0, _CHECKSUM)]
         self._documents = [np.empty(0, DOCUMENT)]
 
     def add(self, documents: np.ndarray, ids: np.ndarray) -> None:
@@ -50,9 +62,10 @@ class TokenFileWriter:
         """End the file, and return the records of its documents."""
         self._write_blocks(self._unwritten)
         sizes, documents = np.concatenate(self._block_sizes), np.concatenate(self._documents)
-        self._write(bounds_of(sizes).astype(_OFFSET))
-        self._write(documents)
-        self._write(np.array([(len(sizes), len(documents), MAGIC)], _FOOTER))
+        parts = *self._checksums, bounds_of(sizes).astype(_OFFSET), documents
+        tables = np.concatenate([part.view(np.uint8) for part in parts])
+        self._write(tables)
+        self._write(np.array([(len(sizes), len(documents), zlib.crc32(tables), MAGIC)], _FOOTER))
         return documents
 
     def _write_blocks(self, ids: np.ndarray) -> None:
@@ -61,6 +74,7 @@ class TokenFileWriter:
             data, sizes = patched_blocks.encode(ids[start : start + step], self._percentile)
             self._write(data)
             self._block_sizes.append(sizes)
+            self._checksums.append(_checksums_of(data, bounds_of(sizes)))
 
     def _write(self, values: np.ndarray) -> None:
         self._stream.write(values.tobytes())
@@ -68,18 +82,25 @@ class TokenFileWriter:
 
 
 class TokenFileReader:
-    """Document ``n`` of ``documents`` has the ids from ``bounds[n]`` up to ``bounds[n + 1]``."""
+    """Document ``n`` of ``documents`` has the ids from ``bounds[n]`` up to ``bounds[n + 1]``.
+
+    Whatever is read is checked first, and raises ``DamagedTokenFile`` if it has changed.
+    """
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
         end = stream.seek(0, io.SEEK_END) - _FOOTER.itemsize
-        if end < 0 or (footer := self._read(end, 1, _FOOTER)[0])["magic"] != MAGIC:
-            raise ValueError("this is not a whole token file")
-        table = end - footer["documents"] * DOCUMENT.itemsize
-        self.documents = self._read(table, footer["documents"], DOCUMENT)
+        blocks, documents, crc, magic = self._read(end, _FOOTER.itemsize).view(_FOOTER).item()
+        if magic != MAGIC:
+            raise DamagedTokenFile("this is not a whole token file")
+        layouts = {_CHECKSUM: blocks, _OFFSET: blocks + 1, DOCUMENT: documents}
+        sizes = [layout.itemsize * count for layout, count in layouts.items()]
+        tables = self._read(end - sum(sizes), sum(sizes))
+        if zlib.crc32(tables) != crc:
+            raise DamagedTokenFile("the index does not match its checksum")
+        parts = map(np.ndarray.view, np.split(tables, np.cumsum(sizes)), layouts)
+        self._checksums, self._offsets, self.documents = parts
         self.bounds = bounds_of(self.documents["n_tokens"])
-        entries = footer["blocks"] + 1
-        self._offsets = self._read(table - entries * _OFFSET.itemsize, entries, _OFFSET)
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids at the places from ``start`` up to ``stop``. Only their blocks are read."""
@@ -88,11 +109,31 @@ class TokenFileReader:
         first, end = start // BLOCK_VALUES, -(-stop // BLOCK_VALUES)
         parts = [np.empty(0, "<u4")]
         for block in range(first, end, _BLOCKS_AT_ONCE):
-            offsets = self._offsets[block : min(block + _BLOCKS_AT_ONCE, end) + 1]
-            data = self._read(offsets[0], offsets[-1] - offsets[0], np.dtype(np.uint8))
-            parts.append(patched_blocks.decode(data, offsets[:-1] - offsets[0]))
+            data, starts, damaged = self._blocks(block, min(block + _BLOCKS_AT_ONCE, end))
+            if damaged:
+                raise DamagedTokenFile(f"block {damaged[0]} does not match its checksum")
+            parts.append(patched_blocks.decode(data, starts))
         return np.concatenate(parts)[start % BLOCK_VALUES :][: stop - start]
 
-    def _read(self, offset: int, count: int, layout: np.dtype) -> np.ndarray:
+    def damaged_blocks(self) -> list[int]:
+        """The numbers of all blocks that do not match their checksums. None is decoded."""
+        cuts = [*range(0, len(self._checksums), _BLOCKS_AT_ONCE), len(self._checksums)]
+        return [block for first, end in pairwise(cuts) for block in self._blocks(first, end)[2]]
+
+    def _blocks(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """The bytes of consecutive blocks, where each starts in them, and which are damaged."""
+        bounds = self._offsets[first : end + 1] - self._offsets[first]
+        data = self._read(self._offsets[first], bounds[-1])
+        differs = _checksums_of(data, bounds) != self._checksums[first:end]
+        return data, bounds[:-1], (first + np.flatnonzero(differs)).tolist()
+
+    def _read(self, offset: int, size: int) -> np.ndarray:
+        if offset < 0:
+            raise DamagedTokenFile("this is not a whole token file")
         self._stream.seek(int(offset))
-        return np.frombuffer(self._stream.read(int(count) * layout.itemsize), layout)
+        return np.frombuffer(self._stream.read(int(size)), np.uint8)
+
+
+def _checksums_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    view = memoryview(data)
+    return np.array([zlib.crc32(view[a:b]) for a, b in pairwise(bounds.tolist())], _CHECKSUM)

@@ -15,13 +15,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tallyvolt.llm import patched_blocks, queries, token_files
-from tallyvolt.llm.token_files import read_token_files, write_token_files
-from tallyvolt.llm.token_format import DOCUMENT, TokenFileReader, TokenFileWriter
+from tallyvolt.llm.token_files import find_damage, read_token_files, write_token_files
+from tallyvolt.llm.token_format import DOCUMENT, DamagedTokenFile, TokenFileReader, TokenFileWriter
 from tallyvolt.llm.tokenizing import TextEncoder
 from tallyvolt.llm.word_batches import bounds_of, regrouped
+from tallyvolt.operators.frames import literal_frame
 from tests.compare import assert_rows
 from tests.llm import corpus
 
@@ -176,3 +178,37 @@ def test_copies_of_one_row_are_shared_among_tasks(spark, tmp_path, encoder):
     copies = spark.range(4_000, numPartitions=8).selectExpr("7 AS doc_id", "'a' AS text")
     sizes = [row.n_documents for row in write_token_files(copies, str(tmp_path), encoder).collect()]
     assert sum(sizes) == 4_000 and max(sizes) <= 1_000
+
+
+def test_no_flipped_bit_and_no_lost_end_goes_unnoticed():
+    ids, stream = np.random.default_rng(2).integers(0, 50_000, 600, np.uint32), io.BytesIO()
+    writer = TokenFileWriter(stream, 90)
+    writer.add(np.array([(1, True, 100), (2, True, 500)], DOCUMENT), ids)
+    writer.finish()
+    data = stream.getvalue()
+    assert np.array_equal(TokenFileReader(stream).ids(0, 600), ids)
+    # Every byte in turn is damaged on purpose, or made the end of the file.
+    for at in range(len(data)):
+        flipped = (data[:at] + bytes([data[at] ^ 1 << bit]) + data[at + 1 :] for bit in range(8))
+        for damaged in (data[:at], *flipped):
+            with pytest.raises(DamagedTokenFile):
+                TokenFileReader(io.BytesIO(damaged)).ids(0, 600)
+
+
+def test_damage_is_traced_to_its_files_and_documents(spark, tmp_path, encoder, plain_ids):
+    text, path = "word " * 127, str(tmp_path / "tokens")
+    assert len(plain_ids(text)) == patched_blocks.BLOCK_VALUES // 2
+    docs = literal_frame(spark, [(n, text) for n in range(80)], "doc_id long, text string")
+    write_token_files(docs, path, encoder)
+    assert find_damage(spark, path).isEmpty()
+    # Three of the files are damaged on purpose.
+    flipped, cut, lost, *_ = sorted((tmp_path / "tokens" / "files").glob("*.pfor"))
+    flipped.write_bytes(b"?" + flipped.read_bytes()[1:])
+    cut.write_bytes(cut.read_bytes()[:-1])
+    lost.unlink()
+    whole_files = [(cut.name, None, "index"), (lost.name, None, "missing")]
+    documents = [(flipped.name, doc_id, "block") for doc_id in (0, 1)]
+    assert_rows(find_damage(spark, path), whole_files + documents)
+    assert read_token_files(spark, path, (2, 3)).count() == 2
+    with pytest.raises(PythonException, match=f"{flipped.name}: block 0"):
+        read_token_files(spark, path, (1, 3)).collect()
