@@ -5,11 +5,13 @@ row of a centroid lies further from it than its radius, so a probe's score with
 the radius times the probe's length, bounds that half's score. A heap yields the cells by the sum of
 their two bounds, and a probe is done when that sum is below all that could still enter its
 windows. After Babenko and Lempitsky, "The inverted multi-index" (CVPR 2012).
+
+The same radii bound scores from below. So on its way a probe passes over the cells that lie wholly
+above or between its open windows, as its own cluster does, and those without a label that it wants.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import islice
@@ -96,7 +98,9 @@ class Shard:
         self._ids, self._labels, self._vectors = ids[order], labels[order], vectors[order]
         self._codebooks = codebooks
         n_cells = len(codebooks[0]) * len(codebooks[1])
-        self._starts = np.searchsorted(cells[order], np.arange(n_cells + 1)).tolist()
+        self._starts = np.searchsorted(cells[order], np.arange(n_cells + 1))
+        self._known_labels, label_numbers = np.unique(labels, return_inverse=True)
+        self._labelled_cells = np.sort(label_numbers * n_cells + cells)
         self._longest = np.linalg.norm(vectors, axis=1).max()
         self._radii = [np.zeros(len(centroids)) for centroids in codebooks]
         codes = np.divmod(cells, len(codebooks[1]))
@@ -118,37 +122,54 @@ class Shard:
 
     def _visits(
         self, probes: Probes, numbers: range, leaders: Leaders
-    ) -> Iterator[dict[int, list[int]]]:
+    ) -> Iterator[dict[int, np.ndarray]]:
         """Round by round, the probes that visit each cell. Each takes twice as many as before."""
-        bounds = zip(*self._half_bounds(probes.vectors[numbers]))
+        lower, upper = zip(*self._half_bounds(probes.vectors[numbers]))
+        bounds = zip(*(half.tolist() for half in upper))
         walks = {number: cells_by_bound(*pair) for number, pair in zip(numbers, bounds)}
         stride = 1
         while walks:
-            least, visitors = _least_wanted(probes, leaders), defaultdict(list)
+            least, askers, cells = _least_wanted(probes, leaders), [], []
             for number, walk in list(walks.items()):
                 floor = int(least[number])
-                cells = [cell for bound, cell in islice(walk, stride) if bound >= floor]
-                for cell in cells:
-                    visitors[cell].append(number)
-                if len(cells) < stride:
+                reached = [cell for bound, cell in islice(walk, stride) if bound >= floor]
+                askers += [number] * len(reached)
+                cells += reached
+                if len(reached) < stride:
                     del walks[number]
-            yield visitors
+            askers, cells = np.array([askers, cells], np.int64)
+            rows, codes = askers - numbers.start, np.divmod(cells, len(self._codebooks[1]))
+            spans = (one[rows, codes[0]] + other[rows, codes[1]] for one, other in (lower, upper))
+            useful = _meets_open_window(probes, leaders, askers, *spans)
+            useful &= self._has_wanted_label(probes, askers, cells)
+            yield _by_cell(askers[useful], cells[useful])
             stride *= 2
 
-    def _half_bounds(self, vectors: np.ndarray) -> Iterator[list[list[float]]]:
+    def _half_bounds(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each half, the least and the greatest score by probe and centroid."""
         for half, centroids, radii in zip(halves(vectors), self._codebooks, self._radii):
             reach = radii + _ROUNDING_MARGIN * (radii + np.linalg.norm(centroids, axis=1))
-            yield (half @ centroids.T + np.outer(np.linalg.norm(half, axis=1), reach)).tolist()
+            centres, slack = half @ centroids.T, np.outer(np.linalg.norm(half, axis=1), reach)
+            yield centres - slack, centres + slack
+
+    def _has_wanted_label(
+        self, probes: Probes, askers: np.ndarray, cells: np.ndarray
+    ) -> np.ndarray:
+        labels = probes.labels[askers]
+        numbers = np.searchsorted(self._known_labels[:-1], labels)
+        keys = numbers * (len(self._starts) - 1) + cells
+        first, end = self._labelled_cells.searchsorted([keys, keys + 1])
+        own = np.where(self._known_labels[numbers] == labels, end - first, 0)
+        return own > 0 if probes.own_label else own < np.diff(self._starts)[cells]
 
     def _score(
-        self, probes: Probes, vectors: np.ndarray, visitors: dict[int, list[int]], leaders: Leaders
+        self, probes: Probes, vectors: np.ndarray, visitors: dict[int, np.ndarray], leaders: Leaders
     ) -> int:
         """Multiply each cell's rows with all its visitors at once."""
         least, most = _least_wanted(probes, leaders), probes.highs.max(axis=1)
         hits, held, scored = [], 0, 0
-        for cell, listed in visitors.items():
-            numbers, end = np.array(listed), self._starts[cell + 1]
-            step = _SCORES_AT_ONCE // len(numbers)
+        for cell, numbers in visitors.items():
+            end, step = self._starts[cell + 1], _SCORES_AT_ONCE // len(numbers)
             for start in range(self._starts[cell], end, step):
                 products = probes.vectors[numbers] @ vectors[start : min(start + step, end)].T
                 scores = products.astype(np.int64)
@@ -177,3 +198,17 @@ def _least_wanted(probes: Probes, leaders: Leaders) -> np.ndarray:
     """Per probe, the least score that one of its windows could still take."""
     floors = leaders.floors.reshape(probes.highs.shape)
     return np.where(floors <= probes.highs, floors, np.iinfo(np.int64).max).min(axis=1)
+
+
+def _meets_open_window(
+    probes: Probes, leaders: Leaders, askers: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
+    """Whether some score from ``lower`` to ``upper`` could still enter a window of its probe."""
+    floors, highs = leaders.floors.reshape(probes.highs.shape)[askers], probes.highs[askers]
+    return ((floors <= highs) & (floors <= upper[:, None]) & (lower[:, None] <= highs)).any(axis=1)
+
+
+def _by_cell(askers: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    visited, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(visited.tolist(), np.split(askers[order], starts[1:])))

@@ -107,3 +107,37 @@ def test_clustered_vectors_are_certified_after_few_cells():
     exact = np.where(labels[:50, None] != labels, vectors[:50] @ vectors.T, -1)
     assert np.array_equal(leaders.ids, np.argsort(-exact, kind="stable")[:, :10].ravel())
     assert scored < exact.size / 4
+
+
+@pytest.mark.parametrize(
+    ("windows", "label", "own_label", "sizes"),
+    [
+        ([(3, 5)], 9, False, [2]),
+        ([(1, 3), (7, 9), (6, 5)], 9, False, [1, 4]),
+        ([(7, 11)], 1, False, [4]),
+        ([(7, 11)], 0, True, [4]),
+        ([(0, 99)], 9, True, []),
+    ],
+)
+def test_cells_outside_all_windows_or_without_the_label_are_not_scored(
+    windows, label, own_label, sizes
+):
+    """Five cells of 100 rows: those of size ``n`` score ``2 * n`` and have the label ``n % 2``."""
+    ids = np.arange(100, 600)
+    vectors = np.column_stack([ids // 100] * 2)
+    codebooks = fit_codebooks(vectors, 5)
+    shard = Shard(codebooks, ids, ids // 100 % 2, vectors, cells_of(vectors, codebooks))
+    lows, highs = np.array(windows).T[:, None]
+    probes = Probes(np.array([0]), np.array([label]), np.array([[1, 1]]), lows, highs, own_label)
+    leaders = Leaders(lows.ravel(), 2)
+    assert shard.search(probes, leaders) == 100 * len(sizes)
+    assert leaders.ids.tolist() == [100 * size + n for size in sizes for n in (0, 1)]
+
+
+def test_clusters_with_mostly_their_own_labels_stay_exact(spark):
+    chance = np.random.default_rng(4)
+    clusters = chance.integers(0, 9, 900)
+    vectors = chance.normal(chance.normal(0.3, 0.4, (9, 6))[clusters], 0.01)
+    labels = np.where(chance.random(900) < 0.01, 0, clusters % 4)
+    rows = list(zip(range(900), vectors.tolist(), labels.tolist()))
+    assert len(assert_exact(spark, rows, 20)) > 1_000
