@@ -1,8 +1,9 @@
-"""Writing an unusual XML document anew, with nothing in it but the wanted elements."""
+"""Writing an unusual XML document anew with only the wanted elements, or telling its fault."""
 
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Entities and default attributes may add this many characters to a document.
 MAX_EXPANSION = 1 << 20
@@ -17,10 +19,34 @@ MAX_EXPANSION = 1 << 20
 # The wanted children of an element by name, attributes with a leading underscore. A leaf has none.
 Shape = dict[str, "Shape"]
 
+# The parser's errors that have a cause of their own; any other is bad syntax.
+_CAUSES = {
+    expat.errors.XML_ERROR_NO_ELEMENTS: "cut_short",
+    expat.errors.XML_ERROR_UNCLOSED_TOKEN: "cut_short",
+    expat.errors.XML_ERROR_UNCLOSED_CDATA_SECTION: "cut_short",
+    expat.errors.XML_ERROR_TAG_MISMATCH: "mismatched_tag",
+    expat.errors.XML_ERROR_JUNK_AFTER_DOC_ELEMENT: "after_root",
+    expat.errors.XML_ERROR_UNDEFINED_ENTITY: "unknown_entity",
+    expat.errors.XML_ERROR_EXTERNAL_ENTITY_HANDLING: "unknown_entity",
+}
+_FAULT = pa.schema({"cause": pa.string(), "line_no": pa.int64(), "column_no": pa.int64()})
+
 # Tasks carry the few functions below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Fault(NamedTuple):
+    """The first thing that is wrong with a text, and the line and column where it shows, from 1."""
+
+    cause: str
+    line_no: int | None = None
+    column_no: int | None = None
+
+
+class _Refused(Exception):
+    """Ends the parsing of a text that may be well-formed, for the cause that it names."""
+
+
 def in_plain_form(text: Column, shape: Shape) -> Column:
     """``plain_form`` of each text that is not null."""
 
@@ -32,12 +58,32 @@ def in_plain_form(text: Column, shape: Shape) -> Column:
     return F.arrow_udf(rewrite, "string")(text)
 
 
+def xml_fault(text: Column, shape: Shape) -> Column:
+    """The ``fault_of`` each text, as a struct."""
+
+    def examine(texts: pa.Array) -> pa.Array:
+        return pa.array([fault_of(it, shape) for it in texts.to_pylist()], pa.struct(_FAULT))
+
+    return F.arrow_udf(examine, from_arrow_schema(_FAULT))(text)
+
+
+def fault_of(text: str | None, shape: Shape) -> Fault | None:
+    """Why the text has no ``plain_form``; None if it has one."""
+    outcome = _parsed(text, shape) if text and text.strip(" \t\r\n") else Fault("no_text")
+    return outcome if isinstance(outcome, Fault) else None
+
+
 def plain_form(text: str, shape: Shape) -> str:
     """The elements and attributes of ``shape`` that the document has, each leaf with its own text.
 
     The result is empty if the text is not well-formed, has another root, uses an entity that it
     does not declare itself, or grows by more than ``MAX_EXPANSION``. Nothing is ever fetched.
     """
+    outcome = _parsed(text, shape)
+    return "" if isinstance(outcome, Fault) else outcome
+
+
+def _parsed(text: str, shape: Shape) -> str | Fault:
     writer, parser = _Writer(shape, len(text) + MAX_EXPANSION), expat.ParserCreate()
     parser.StartElementHandler = writer.start
     parser.EndElementHandler = writer.end
@@ -47,9 +93,12 @@ def plain_form(text: str, shape: Shape) -> str:
     parser.SkippedEntityHandler = _refuse_unless_in_dtd
     try:
         parser.Parse(text, True)
-    except expat.ExpatError:
-        return ""
-    return "".join(writer.parts)
+    except expat.ExpatError as error:
+        cause = _CAUSES.get(expat.ErrorString(error.code), "bad_syntax")
+        return Fault(cause, error.lineno, error.offset + 1)
+    except _Refused as refusal:
+        return Fault(str(refusal))
+    return "".join(writer.parts) or Fault("wrong_root")
 
 
 def _leave_unread(context: str | None, *location: str | None) -> bool:
@@ -59,7 +108,7 @@ def _leave_unread(context: str | None, *location: str | None) -> bool:
 
 def _refuse_unless_in_dtd(name: str, is_parameter_entity: bool) -> None:
     if not is_parameter_entity:
-        raise expat.ExpatError(f"the entity {name} is not declared in the document")
+        raise _Refused("unknown_entity")
 
 
 def _local(name: str) -> str:
@@ -96,4 +145,4 @@ class _Writer:
     def _spend(self, characters: int) -> None:
         self._characters_left -= characters
         if self._characters_left < 0:
-            raise expat.ExpatError("the entities expand too far")
+            raise _Refused("expands_too_far")

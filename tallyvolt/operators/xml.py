@@ -1,9 +1,10 @@
 """Parsing invoice XML into the nested rows that the loads read.
 
 Spark's XML reader does the work, inside the JVM. It would misread a few kinds of document: it takes
-``vnf`` for ``vNF``, keeps an element inside a value as text, and knows no entities from a DTD. A
-pattern picks out every text that might be such a one, and only those go through an exact parser
-first, which writes them anew in plain form. The pattern never decides what a document says.
+``vnf`` for ``vNF``, keeps an element inside a value as text, knows no entities from a DTD, and lets
+some ill-formed beginnings, ends and characters pass. A pattern picks out every text that might be
+such a one, and only those go through an exact parser first, which writes them anew in plain form.
+The pattern never decides what a document says.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ _ATTRIBUTE = r"""\s++[^\s=<>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _NAME_END = r"(?=[\s/>])"
 # The rest of an element that is empty, or holds only text or only one CDATA section.
 _PLAIN_VALUE = rf"(?:{_ATTRIBUTE})*+\s*+(?:/>|>(?:<!\[CDATA\[[^\]]*+\]\]>|[^<]*+)</)"
+_SPACE = r"[ \t\r\n]"
+# The rest of an XML 1.0 declaration that names a proper encoding, or none.
+_USUAL_DECLARATION = (
+    rf"""{_SPACE}++version=["']1\.0["'](?:{_SPACE}++encoding=["'][A-Za-z][\w.-]*+["'])?+"""
+    rf"""(?:{_SPACE}++standalone=["'](?:yes|no)["'])?+{_SPACE}*+\?>"""
+)
 _ENVELOPE = "tallyvolt-envelope"
 _READER_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -116,7 +123,13 @@ def needs_exact_parser(text: Column, paths: Iterable[str] = DOCUMENT_PATHS) -> C
     for owner, attribute in ((owner, name[1:]) for owner, name, _ in fields if name[0] == "_"):
         twin = rf"\s++(?!{attribute}\s*+=){_PREFIX}(?iu:{attribute})\s*+="
         suspects.append(f"{owner}(?:(?!{twin}){_ATTRIBUTE})*+{twin}")
-    return text.rlike(rf"<(?!{ordinary})(?:/|!DOCTYPE|{_PREFIX}(?:{'|'.join(suspects)}))")
+    odd_markup = rf"/|!DOCTYPE|\?xml(?!-|{_USUAL_DECLARATION})"
+    has_suspect = text.rlike(rf"<(?!{ordinary})(?:{odd_markup}|{_PREFIX}(?:{'|'.join(suspects)}))")
+    has_non_character = text.contains("\ufffe") | text.contains("\uffff")
+    # After the root, white space may not be written as a reference or as CDATA.
+    goes_on = ~text.endswith(f"{ROOT_ELEMENT}>") & ~text.endswith(f"{ROOT_ELEMENT}>\n")
+    odd_end = goes_on & text.rlike(rf"(?s)\A(?>.*?(?:{ROOT_ELEMENT}\s*+|/)>).*?(?:&|<!\[CDATA)")
+    return has_suspect | has_non_character | odd_end
 
 
 def _any_of(names: Iterable[str]) -> str:

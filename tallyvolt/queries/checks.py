@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvolt import runs
-from tallyvolt.audits import dry_run, layout_drift, source, staging, target
+from tallyvolt.audits import dry_run, layout_drift, malformed, source, staging, target
 from tallyvolt.layout import KEY
 from tallyvolt.operators.batch import in_mode, staging_by_key
 from tallyvolt.operators.conform import conform_documents, conform_source
@@ -136,6 +136,12 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.replacement_chains(links)
 
 
+def malformed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source document that cannot be read, with its issuer, its fault and where that is."""
+    documents = Snapshot(spark, data_dir).source_for_parsing()
+    return malformed.malformed_documents(documents.select("nsu", "issuer", "xml_text"))
+
+
 def xml_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element and attribute in the source XML, and whether a mapping loads it."""
     snapshot = Snapshot(spark, data_dir)
