@@ -62,7 +62,7 @@ def test_xml_is_parsed_once_and_only_suspects_leave_the_jvm(spark, small_tables,
     physical = plan(spark, query, small_tables, capsys)
     assert physical.count("from_xml(") == 1
     (in_python,) = [line for line in physical.splitlines() if "Python" in line or "Arrow" in line]
-    assert "ArrowEvalPython [rewrite(CASE WHEN RLIKE(xml_text" in in_python
+    assert "ArrowEvalPython [rewrite(CASE WHEN ((RLIKE(xml_text" in in_python
 
 
 @pytest.mark.parametrize("query", [checks.audit_sample, figures.top_issuers_by_month])
