@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -97,13 +98,20 @@ class Delivery:
         lane = xxh3_64_intdigest(str(sender).encode())
         return self._packed(_within(labelled["route"], self._stretch, lane), sender, labelled)
 
-    def delivered(self, rows: DataFrame) -> DataFrame:
-        """One partition for each route."""
-        stretch = self._stretch
+    def delivered(self, rows: DataFrame, share: range | None = None) -> DataFrame:
+        """One partition for each route, or only for those of one of the ``shares``."""
+        stretch, routes = self._stretch, len(share) if share else self.routes
+        if share:
+            rows = rows.where(F.col("route").between(share[0], share[-1]))
         for following in self._later_stretches:
             repack = partial(self._repack, stretch=following)
-            rows, stretch = self._dealt(rows, stretch).mapInArrow(repack, rows.schema), following
-        return self._dealt(rows, stretch)
+            rows, stretch = _dealt(rows, routes, stretch).mapInArrow(repack, rows.schema), following
+        return _dealt(rows, routes, stretch)
+
+    def shares(self, most: int) -> list[range]:
+        """The routes in so many parts or fewer, which can be delivered one after another."""
+        step = ceil(self.routes / self._stretch / most) * self._stretch
+        return [range(first, first + step) for first in range(0, self.routes, step)]
 
     def opened(self, parcels: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The first sender of each record and the records themselves, in the order of senders."""
@@ -118,10 +126,6 @@ class Delivery:
         bodies = [pack(part, self._rising) for part in np.split(values, starts)[1:]]
         return {"route": routes[starts].tolist(), "sender": [sender] * len(bodies), "body": bodies}
 
-    def _dealt(self, rows: DataFrame, stretch: int) -> DataFrame:
-        whole_stretches = self.routes + -self.routes % stretch
-        return rows.repartitionById(whole_stretches, F.col("route"))
-
     def _repack(self, batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
         received = []
         for batch in batches:
@@ -142,6 +146,11 @@ def split_off(batch: pa.RecordBatch) -> tuple[list[tuple[int, bytes]], pa.Record
     return list(zip(sent["sender"].to_pylist(), sent["body"].to_pylist())), batch.filter(~is_parcel)
 
 
+def _dealt(rows: DataFrame, routes: int, stretch: int) -> DataFrame:
+    whole_stretches = routes + -routes % stretch
+    return rows.repartitionById(whole_stretches, F.col("route") % whole_stretches)
+
+
 def _within(routes: np.ndarray, stretch: int, lane: int) -> np.ndarray:
     """For each route, the one task of its stretch that takes the parcels of this lane."""
     return routes // stretch * stretch + lane % stretch

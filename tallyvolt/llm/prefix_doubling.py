@@ -6,16 +6,20 @@ across the cluster and ranks them anew, which doubles the width. A position drop
 string is unique to one document, and the passes end at the wanted length. After Manber and Myers
 (1993), with the discarding of Dementiev et al. (2008).
 
-Positions live in blocks of about a megabyte. Spark deals their pairs to ranges of the sort order,
-one task sorts each range, and the new ranks are shuffled back. The order goes by a hash of the pair
-first, which keeps ranges even; equality is always that of the pairs, so the result is exact.
-A block sends each distinct pair once, so no string is hot, however often it occurs.
+Positions live in stored blocks of a few megabytes. Spark deals their pairs to ranges of the sort
+order, one task sorts each range, and the new ranks are shuffled back. The order goes by a hash of
+the pair first, which keeps ranges even; equality is always that of the pairs, so the result is
+exact. A block sends each distinct pair once, so no string is hot, however often it occurs.
+
+The pairs of a pass are several times as large as their blocks. So a large pass goes in *waves*,
+each with a share of the pairs, and a wave's shuffle files are freed before the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +31,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyvolt.llm import parcels
 from tallyvolt.llm.steps import Steps, partitions_for
-from tallyvolt.llm.texts import covered, runs_of, scrambled
+from tallyvolt.llm.texts import runs_of, scrambled
+from tallyvolt.operators.frames import stack
 
+# A block has this many bytes for each wave, so that a task sorts as much with any number of them.
 BLOCK_BYTES = 1_000_000
+# Every wave reads all blocks, so their number stops growing.
+WAVE_BYTES, MAX_WAVES = 32_000_000, 4
 FIRST_WIDTH = 8
 
+_WAVE_MULTIPLIER = np.uint32(0x85EBCA6B)
+# A block has its ``text`` at first. Later it has the ``ranks`` of the places that were ``answered``,
+# which are the first of their pair, and runs of the ``distances`` back to such a first place.
+_BLOCKS = pa.schema(
+    {"number": pa.int32()}
+    | dict.fromkeys(["segments", "text", "answered", "ranks", "distances"], pa.binary())
+)
 _PARCELS = pa.schema({"route": pa.int32(), "sender": pa.int64(), "body": pa.binary()})
 _SPANS = pa.schema(dict.fromkeys(["doc_id", "text_hash", "start", "end"], pa.int64()))
 # Under these senders a block posts to itself what it needs again in the next pass.
-_SEGMENTS, _SOURCES = -1, -2
+_SEGMENTS, _REPEATS = -1, -2
 _SEGMENT = np.dtype([(name, "<i8") for name in ("doc_id", "text_hash", "start", "size")])
-_SOURCE = np.dtype("<i4")
+_DISTANCE, _RANK = np.dtype("<i4"), np.dtype("<i8")
+_RUN = np.dtype([("length", "<i4"), ("distance", _DISTANCE)])
+_REPEAT = np.dtype([("position", "<i4"), ("distance", _DISTANCE)])
 _PAIR = np.dtype(
     [("left", "<u8"), ("right", "<u8"), ("position", "<i4"), ("owner", "<i8"), ("shared", "?")]
 )
@@ -55,6 +72,17 @@ class _Block(NamedTuple):
         return np.repeat(self.segments["doc_id"], self.segments["size"] + 1)
 
 
+class _Wave(NamedTuple):
+    number: int
+    of: int
+
+    def takes(self, ranks: np.ndarray, offset: int) -> np.ndarray:
+        """Which positions have their pair in this wave. Equal pairs share one in all blocks."""
+        mixed = ranks.astype(np.uint32) * _WAVE_MULTIPLIER
+        lots = ((mixed[:-offset] + mixed[offset:]) >> np.uint32(24)).astype(np.uint8)
+        return lots % np.uint8(self.of) == self.number
+
+
 def repeated_spans(segments: DataFrame, length: int, steps: Steps) -> DataFrame:
     """The byte ranges covered by strings of ``length`` that a smaller ``doc_id`` has as well.
 
@@ -63,53 +91,109 @@ def repeated_spans(segments: DataFrame, length: int, steps: Steps) -> DataFrame:
     saves work but changes nothing.
     """
     total = segments.agg(F.sum(F.length("content"))).first()[0] or 0
-    blocks = partitions_for(segments.sparkSession, total, BLOCK_BYTES)
-    schema = from_arrow_schema(_PARCELS)
-    out = parcels.Delivery(blocks, _PAIR, rising=("position", "owner"))
-    back = parcels.Delivery(blocks, _ANSWER, rising=("position",))
-    rows = segments.repartitionByRange(blocks, "likeness", "doc_id", "text_hash", "start")
-    read, width, earlier = _first_block, FIRST_WIDTH, segments
+    count = min(max(ceil(total / WAVE_BYTES), 1), MAX_WAVES)
+    waves = [_Wave(number, count) for number in range(count)]
+    routes = partitions_for(segments.sparkSession, total, count * BLOCK_BYTES)
+    out = parcels.Delivery(routes, _PAIR, rising=("position", "owner"))
+    back = parcels.Delivery(routes, _ANSWER, rising=("position",))
+    rows = segments.repartitionByRange(routes, "likeness", "doc_id", "text_hash", "start")
+    blocks = [steps.keep(rows.mapInArrow(_first_block, from_arrow_schema(_BLOCKS)))]
+    steps.release(segments)
+    width, schema = FIRST_WIDTH, from_arrow_schema(_PARCELS)
     while width < length:
         offset = min(width, length - width)
         width += offset
-        send = partial(_send_pairs, read=read, offset=offset, out=out)
-        pairs = rows.mapInArrow(send, schema)
-        rerank = partial(_rerank, by_first_owner=width == length, out=out, back=back)
-        ranked = out.delivered(pairs).mapInArrow(rerank, schema)
-        answers, any_left = steps.keep_counted(ranked, F.col("sender") >= 0)
-        rows, read = back.delivered(answers), partial(_answered_block, back=back)
-        steps.release(earlier)
-        earlier = answers
-        if not any_left:
+        answers, left = [], 0
+        for wave in waves:
+            send = partial(_send_pairs, wave=wave, offset=offset, out=out)
+            rerank = partial(_rerank, wave=wave, by_first_owner=width == length, out=out, back=back)
+            pairs = stack(blocks).mapInArrow(send, schema)
+            ranked = out.delivered(pairs).mapInArrow(rerank, schema)
+            kept, answered = steps.keep_counted(ranked, F.col("sender") >= 0)
+            answers.append(kept)
+            left += answered
+        steps.release(*blocks)
+        blocks = _next_blocks(answers, back, steps)
+        steps.release(*answers)
+        if not left:
             break
-    return rows.mapInArrow(partial(_spans, read=read, length=length), from_arrow_schema(_SPANS))
+    return stack(blocks).mapInArrow(partial(_spans, length=length), from_arrow_schema(_SPANS))
+
 
+def _next_blocks(answers: list[DataFrame], back: parcels.Delivery, steps: Steps) -> list[DataFrame]:
+    """Bring the answers of all waves home, to a share of the blocks at a time."""
+    gather, schema = partial(_answered_block, back=back), from_arrow_schema(_BLOCKS)
+    shares = (back.delivered(stack(answers), share) for share in back.shares(len(answers)))
+    return [steps.keep(share.mapInArrow(gather, schema)) for share in shares]
 
-def _first_block(table: pa.Table) -> _Block:
+
+def _first_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (table := _whole(batches)) is None:
+        return
     table = table.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "start")])
     contents = table["content"].to_pylist()
     sizes = np.array([len(content) for content in contents])
     places = {name: table[name].to_numpy() for name in ("doc_id", "text_hash", "start")}
-    data = b"\0".join(contents) + bytes(FIRST_WIDTH)
-    ends = np.cumsum(sizes + 1) - 1
-    size = int(ends[-1]) + 1
-    return _Block(
-        parcels.records(_SEGMENT, size=sizes, **places),
-        covered(ends - sizes, ends - FIRST_WIDTH + 1, size),
-        np.ndarray(size, "<i8", data, strides=(1,)).copy(),
+    yield parcels.batch_of(
+        _BLOCKS,
+        number=[TaskContext.get().partitionId()],
+        segments=[parcels.pack(parcels.records(_SEGMENT, size=sizes, **places))],
+        text=[b"\0".join(contents) + bytes(FIRST_WIDTH)],
     )
 
 
-def _answered_block(table: pa.Table, back: parcels.Delivery) -> _Block:
-    bodies = dict(zip(table["sender"].to_pylist(), table["body"].to_pylist()))
-    segments = parcels.unpack(bodies.pop(_SEGMENTS), _SEGMENT)
-    distances = parcels.unpack(bodies.pop(_SOURCES), _SOURCE)
-    _, answers = back.opened(bodies.items())
-    ranks, answered = np.zeros(len(distances), np.int64), np.zeros(len(distances), bool)
+def _answered_block(
+    batches: Iterator[pa.RecordBatch], back: parcels.Delivery
+) -> Iterator[pa.RecordBatch]:
+    if (table := _whole(batches)) is None:
+        return
+    rows = list(zip(table["sender"].to_pylist(), table["body"].to_pylist()))
+    segments = next(body for sender, body in rows if sender == _SEGMENTS)
+    size = int((parcels.unpack(segments, _SEGMENT)["size"] + 1).sum())
+    distances = np.zeros(size, _DISTANCE)
+    for body in (body for sender, body in rows if sender == _REPEATS):
+        repeats = parcels.unpack(body, _REPEAT, ("position",))
+        distances[repeats["position"]] = repeats["distance"]
+    starts = parcels.run_starts(distances)
+    runs = parcels.records(_RUN, length=np.diff(starts, append=size), distance=distances[starts])
+    _, answers = back.opened(row for row in rows if row[0] >= 0)
+    ranks, answered = np.zeros(size, _RANK), np.zeros(size, bool)
     ranks[answers["position"]] = answers["rank"]
     answered[answers["position"]] = True
-    sources = np.arange(len(distances)) - distances
-    return _Block(segments, answered[sources], ranks[sources])
+    yield parcels.batch_of(
+        _BLOCKS,
+        number=[table["route"][0].as_py()],
+        segments=[segments],
+        answered=[np.packbits(answered).tobytes()],
+        ranks=[parcels.pack(ranks[answered])],
+        distances=[parcels.pack(runs)],
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Block]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            stored = {name: batch[name][row].as_py() for name in _BLOCKS.names}
+            yield stored["number"], _opened(stored)
+
+
+def _opened(stored: dict) -> _Block:
+    segments = parcels.unpack(stored["segments"], _SEGMENT)
+    ends = np.cumsum(segments["size"] + 1) - 1
+    size = int(ends[-1]) + 1
+    if stored["text"] is not None:
+        live = np.ones(size, bool)
+        live[ends[:, None] - np.arange(FIRST_WIDTH)] = False
+        return _Block(segments, live, np.ndarray(size, _RANK, stored["text"], strides=(1,)))
+    live = np.unpackbits(np.frombuffer(stored["answered"], np.uint8), count=size).view(bool)
+    ranks = np.zeros(size, _RANK)
+    ranks[live] = parcels.unpack(stored["ranks"], _RANK)
+    runs = parcels.unpack(stored["distances"], _RUN)
+    distances = np.repeat(runs["distance"], runs["length"])
+    later = np.flatnonzero(distances)
+    firsts = later - distances[later]
+    live[later], ranks[later] = live[firsts], ranks[firsts]
+    return _Block(segments, live, ranks)
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
@@ -130,21 +214,30 @@ def _sorted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _send_pairs(
-    batches: Iterator[pa.RecordBatch], read, offset: int, out: parcels.Delivery
+    batches: Iterator[pa.RecordBatch], wave: _Wave, offset: int, out: parcels.Delivery
+) -> Iterator[pa.RecordBatch]:
+    for number, block in _blocks(batches):
+        if not wave.number:
+            note = parcels.pack(block.segments)
+            yield parcels.batch_of(_PARCELS, route=[number], sender=[_SEGMENTS], body=[note])
+        yield from _pairs_of(number, block, wave, offset, out)
+
+
+def _pairs_of(
+    number: int, block: _Block, wave: _Wave, offset: int, out: parcels.Delivery
 ) -> Iterator[pa.RecordBatch]:
-    if (table := _whole(batches)) is None:
-        return
-    number, block = TaskContext.get().partitionId(), read(table)
     ranks = block.ranks.view(np.uint64)
-    positions = np.flatnonzero(block.live[:-offset] & block.live[offset:])
-    order, starts, hashes = _sorted_pairs(ranks[positions], ranks[positions + offset])
-    positions = positions[order]
+    taken = np.flatnonzero(block.live[:-offset] & block.live[offset:] & wave.takes(ranks, offset))
+    order, starts, hashes = _sorted_pairs(ranks[taken], ranks[taken + offset])
+    positions = taken[order]
     # Segments are in the order of their documents, so a run's ends tell its least and greatest.
     firsts, lasts = np.minimum.reduceat(positions, starts), np.maximum.reduceat(positions, starts)
-    distances = np.zeros(len(ranks), _SOURCE)
-    distances[positions] = positions - np.repeat(firsts, np.diff(starts, append=len(positions)))
-    notes = [parcels.pack(block.segments), parcels.pack(distances)]
-    yield parcels.batch_of(_PARCELS, route=[number] * 2, sender=[_SEGMENTS, _SOURCES], body=notes)
+    distances = np.empty(len(taken), _DISTANCE)
+    distances[order] = positions - np.repeat(firsts, np.diff(starts, append=len(positions)))
+    later = np.flatnonzero(distances)
+    repeats = parcels.records(_REPEAT, position=taken[later], distance=distances[later])
+    note = parcels.pack(repeats, ("position",))
+    yield parcels.batch_of(_PARCELS, route=[number], sender=[_REPEATS], body=[note])
 
     routes, owners = parcels.range_of(hashes, out.routes).astype(np.int64), block.owners()
     by_position = np.argsort((routes << 32) + firsts)
@@ -162,6 +255,7 @@ def _send_pairs(
 
 def _rerank(
     batches: Iterator[pa.RecordBatch],
+    wave: _Wave,
     by_first_owner: bool,
     out: parcels.Delivery,
     back: parcels.Delivery,
@@ -174,7 +268,7 @@ def _rerank(
         yield notes
     if not received:
         return
-    number = TaskContext.get().partitionId()
+    number = wave.number * out.routes + TaskContext.get().partitionId()
     blocks, pairs = out.opened(received)
     order, starts, _ = _sorted_pairs(pairs["left"].copy(), pairs["right"].copy())
     owners = pairs["owner"][order]
@@ -190,20 +284,18 @@ def _rerank(
     yield parcels.batch_of(_PARCELS, **back.addressed(blocks[left], number, answers))
 
 
-def _spans(batches: Iterator[pa.RecordBatch], read, length: int) -> Iterator[pa.RecordBatch]:
-    if (table := _whole(batches)) is None:
-        return
-    block = read(table)
-    firsts, ends = runs_of(block.live & (block.ranks < block.owners()))
-    sizes = block.segments["size"] + 1
-    bases = np.cumsum(sizes) - sizes
-    numbers = np.searchsorted(bases, firsts, side="right") - 1
-    segments = block.segments[numbers]
-    shift = segments["start"] - bases[numbers]
-    yield parcels.batch_of(
-        _SPANS,
-        doc_id=segments["doc_id"].copy(),
-        text_hash=segments["text_hash"].copy(),
-        start=firsts + shift,
-        end=ends - 1 + length + shift,
-    )
+def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for _, block in _blocks(batches):
+        firsts, ends = runs_of(block.live & (block.ranks < block.owners()))
+        sizes = block.segments["size"] + 1
+        bases = np.cumsum(sizes) - sizes
+        numbers = np.searchsorted(bases, firsts, side="right") - 1
+        segments = block.segments[numbers]
+        shift = segments["start"] - bases[numbers]
+        yield parcels.batch_of(
+            _SPANS,
+            doc_id=segments["doc_id"].copy(),
+            text_hash=segments["text_hash"].copy(),
+            start=firsts + shift,
+            end=ends - 1 + length + shift,
+        )

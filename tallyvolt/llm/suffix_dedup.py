@@ -92,17 +92,20 @@ def _segments_to_sort(
     originals = attach(texts, copies, _by_text(), "copy", "left_anti")
     expected = 2 * distinct_bytes // (_anchor_bytes(length) - _SEED_BYTES + 1)
     keys_of = partial(_anchor_keys, length=length)
-    nodes, shares = shared_keys(originals, keys_of, expected, steps, merge_alike=False)
-    by_node = shares.groupBy("node").agg(F.collect_list("key").alias("keys"))
-    # Of repeated rows one stands for all.
-    named = nodes.groupBy("doc_id", "text_hash").agg(F.min("node").alias("node"))
-    shared = steps.keep(named.join(by_node, "node").drop("node"))
+    with job_steps(steps.spark) as lookups:
+        nodes, shares = shared_keys(originals, keys_of, expected, lookups, merge_alike=False)
+        by_node = shares.groupBy("node").agg(F.collect_list("key").alias("keys"))
+        # Of repeated rows one stands for all.
+        named = nodes.groupBy("doc_id", "text_hash").agg(F.min("node").alias("node"))
+        shared = steps.keep(named.join(by_node, "node").drop("node"))
 
     candidates = attach(texts, shared, _by_text(), "shared", "inner").select(
         "doc_id", "shared.text_hash", "shared.keys", F.col("text").cast("binary").alias("text")
     )
     cut = partial(_cut_segments, length=length)
-    return steps.keep(candidates.mapInArrow(cut, from_arrow_schema(_SEGMENTS)))
+    segments = steps.keep(candidates.mapInArrow(cut, from_arrow_schema(_SEGMENTS)))
+    steps.release(shared)
+    return segments
 
 
 def _anchor_bytes(length: int) -> int:

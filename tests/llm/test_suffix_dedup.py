@@ -55,6 +55,26 @@ def test_repacked_parcels_and_a_salted_group_of_copies_change_nothing(spark, mon
     assert_exact(spark, rows + [(n, corpus.prose(99, 30)) for n in range(50, 80)], 50)
 
 
+def test_a_large_pass_shuffles_only_a_share_of_its_pairs_at_once(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    rows = [(n, f"{corpus.prose(n % 17, 150)} {corpus.prose(n % 13 + 17, 90)}") for n in range(40)]
+    delivered, sizes = parcels.Delivery.delivered, []
+
+    def weighed(delivery, sent, *share):
+        arrived = delivered(delivery, sent, *share)
+        if sent.columns == ["route", "sender", "body"]:
+            sizes.append(arrived.agg(F.sum(F.length("body"))).first()[0] or 0)
+        return arrived
+
+    monkeypatch.setattr(parcels.Delivery, "delivered", weighed)
+    assert_exact(spark, rows, 20)
+    at_once = max(sizes)
+    sizes.clear()
+    monkeypatch.setattr(prefix_doubling, "WAVE_BYTES", 1_000)
+    assert_exact(spark, rows, 20)
+    assert max(sizes) < at_once / 2
+
+
 def test_texts_that_share_nothing_stay_whole(spark):
     assert_exact(spark, [(n, corpus.prose(n, 50)) for n in range(5)], 50)
 
