@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ LISTING_SCHEMA = StructType(LANDING_SCHEMA.fields[:3]).add("length", "long")
 FILE_IDENTITY = ["file_path", "modified_at", "length"]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_SPLITS_PER_LISTING_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -47,23 +49,28 @@ class LandingArea:
 
     def listing(self, mode: str | None = None) -> DataFrame:
         """``files`` without their bytes."""
-        return self.files(mode).select(*LISTING_SCHEMA.names)
+        return self._files(mode, with_bytes=False).select(*LISTING_SCHEMA.names)
 
     def files(self, mode: str | None = None) -> DataFrame:
         """The files of one mode or of all, with their path below the root and their time in UTC."""
+        return self._files(mode, with_bytes=True)
+
+    def _files(self, mode: str | None, with_bytes: bool) -> DataFrame:
         folder = self.root if mode is None else self.folder(mode)
         if not Files(self.spark, folder).exists(folder):
             return self._as_landing_files(literal_frame(self.spark, [], _BINARY_FILE))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return self._as_landing_files(self._with_empty_files(reader.load(escape_glob(folder))))
+        found = reader.load(escape_glob(folder))
+        names = in_listing_tasks(found)
+        return self._as_landing_files(self._with_empty_files(found if with_bytes else names, names))
 
-    def _with_empty_files(self, found: DataFrame) -> DataFrame:
+    def _with_empty_files(self, found: DataFrame, names: DataFrame) -> DataFrame:
         """Spark lists files of no length but gives no rows for them."""
         listed, count = listed_files(found)
-        if count == found.count():
+        if count == names.count():
             return found
         paths = listed.select(F.regexp_replace(decoded_path(F.col("uri")), r"\A(\w+:)///", "$1/"))
-        files, empty = Files(self.spark, self.root), paths.subtract(found.select("path"))
+        files, empty = Files(self.spark, self.root), paths.subtract(names.select("path"))
         times = [(path, files.modified_at(path)) for (path,) in empty.collect()]
         rows = literal_frame(self.spark, times, "path string, millis long")
         return found.union(rows.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b"")))
@@ -92,6 +99,16 @@ class LandingArea:
         )
 
 
+def in_listing_tasks(files: DataFrame) -> DataFrame:
+    """A scan of files in few tasks, for work that needs their names and not their bytes.
+
+    Spark splits it as if each file were opened and read, which leaves a task only a few names.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    splits = files.select(F.lit(1)).rdd.getNumPartitions()
+    return files.coalesce(max(cores, ceil(splits / _SPLITS_PER_LISTING_TASK)))
+
+
 def list_archives(landing: DataFrame) -> DataFrame:
     """Per mode, how many archives are waiting, their size and age, and how many other files."""
     length = file_length(landing)

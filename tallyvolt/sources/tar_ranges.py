@@ -34,6 +34,8 @@ from tallyvolt.storage.task_files import locate
 from tallyvolt.storage.workspace import Scratch
 
 SPLIT_BYTES = 64 << 20
+# Smaller splits share a task, once every core has one, until it has this much to read.
+TASK_BYTES = 64 << 20
 
 # Members that lie this close together are fetched by one read, up to this size.
 _GAP_BYTES, _READ_BYTES = 2 << 10, 4 << 20
@@ -62,7 +64,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class TarRanges:
-    """The archives below ``root``, about ``split_bytes`` of them to a task.
+    """The archives below ``root``, cut into splits of ``split_bytes`` that are dealt to tasks.
 
     A *listing* has the ``file_path``, ``run_mode``, ``modified_at`` and ``length`` of landed files.
     A file whose length is no longer the listed one fails the job, as its offsets mean nothing.
@@ -128,7 +130,8 @@ class TarRanges:
             loose = work.keep(onward.distinct().join(begun, ["file_path", "start"], "left_anti"))
             if not (count := loose.count()):
                 break
-            walks = walks.unionByName(work.keep(self._walks(loose.repartition(count))))
+            dealt = loose.repartition(self._tasks(count, count * self.split_bytes))
+            walks = walks.unionByName(work.keep(self._walks(dealt)))
         in_order = F.sort_array(F.collect_list(F.struct("begin", "next_header", "members")))
         chains = ends.groupBy("file_path").agg(_chain_from_the_start(in_order).alias("links"))
         linked = walks.join(chains.select("file_path", F.inline("links")), ["file_path", "begin"])
@@ -142,7 +145,7 @@ class TarRanges:
 
     def _tasks(self, pieces: int, size: int | None) -> int:
         cores = self.spark.sparkContext.defaultParallelism
-        return max(min(cores, pieces), ceil((size or 1) / self.split_bytes))
+        return max(min(cores, pieces), ceil((size or 1) / max(self.split_bytes, TASK_BYTES)))
 
     def _uri(self) -> str:
         return Files(self.spark, self.root).uri(self.root)

@@ -86,6 +86,23 @@ def test_one_large_archive_is_shared_by_many_tasks(spark, tmp_path):
     assert max(map(tasks.count, set(tasks))) < 2_000 / 3
 
 
+def test_small_splits_do_not_get_a_task_each(spark, staging):
+    cores = spark.sparkContext.defaultParallelism
+    large = samples.tar(numbered(range(40 * cores)))
+    land(staging, {"large": large} | {key: large[:512] + bytes(3_584) for key in range(8 * cores)})
+    with scratch(spark) as work:
+        unpacked = members(staging.landing.ranges.unpack(staging.landing.listing(), work))
+        assert unpacked.count() == 48 * cores
+        assert unpacked.rdd.getNumPartitions() <= 4 * cores
+
+
+def test_names_of_many_files_are_read_by_few_tasks(spark, staging):
+    cores = spark.sparkContext.defaultParallelism
+    land(staging, dict.fromkeys(range(70 * cores), b"x"))
+    listing = staging.landing.listing()
+    assert listing.count() == 70 * cores and listing.rdd.getNumPartitions() <= cores
+
+
 def test_a_walk_reads_little_more_than_its_own_range():
     class Counting(io.BytesIO):
         bytes_read = 0
