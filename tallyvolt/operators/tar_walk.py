@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import sys
 import tarfile
 from collections.abc import Iterator
@@ -18,6 +19,11 @@ _END_MARKER = bytes(2 * tarfile.BLOCKSIZE)
 # Besides its own errors, tarfile lets these through from headers that hold nonsense.
 _DAMAGE = (tarfile.TarError, ValueError, OverflowError, IndexError, RecursionError)
 _BYTES_PER_BATCH = 16 << 20
+# The header of a regular file with a short name and usual numbers: its name, size and checksum.
+_PLAIN_HEADER = re.compile(
+    rb"(?s)(.{100})(?:[0-7]{7}\0){3}([0-7]{11})\0[0-7]{11}\0([0-7]{6})\0 0"
+    rb".{172}(?:\0{8}|[0-7]{7}\0){2}\0"
+)
 
 # Tasks carry the few functions below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +52,7 @@ class Walk:
             self.damage = str(error)
 
     def _entries(self, archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
-        while (entry := archive.next()) is not None:
+        while (entry := self._plain_entry(archive) or archive.next()) is not None:
             # tarfile would remember every entry, and follow a negative size backwards for ever.
             archive.members.clear()
             if entry.size < 0 or archive.offset <= entry.offset:
@@ -60,6 +66,21 @@ class Walk:
         if self._stream.read(len(_END_MARKER)) != _END_MARKER:
             raise tarfile.ReadError("no end-of-archive marker after the last entry")
 
+    def _plain_entry(self, archive: tarfile.TarFile) -> tarfile.TarInfo | None:
+        """The next entry if its header is plain; tarfile takes far longer to read all fields."""
+        start = archive.offset + tarfile.BLOCKSIZE
+        if archive.firstmember or archive.pax_headers or start > self._size:
+            return None
+        self._stream.seek(archive.offset)
+        header = self._stream.read(tarfile.BLOCKSIZE)
+        fields = _PLAIN_HEADER.match(header)
+        if not fields or int(fields[3], 8) != checksum(header):
+            return None
+        entry = tarfile.TarInfo(fields[1].partition(b"\0")[0].decode(errors="replace"))
+        entry.size, entry.offset, entry.offset_data = int(fields[2], 8), archive.offset, start
+        archive.offset = start + entry.size + -entry.size % tarfile.BLOCKSIZE
+        return entry
+
     def _member(self, archive: tarfile.TarFile, entry: tarfile.TarInfo, with_content: bool) -> dict:
         stored = sum(size for _, size in entry.sparse) if entry.issparse() else entry.size
         if entry.offset_data + stored > self._size:
@@ -109,6 +130,11 @@ class ReadAhead:
         return self._piece[start : start + count]
 
 
+def checksum(header: bytes) -> int:
+    """The sum of a header's bytes, in which those of the checksum itself count as spaces."""
+    return sum((header[:148] + b" " * 8 + header[156:]).translate(None, b"\0"))
+
+
 def walk_bytes(data: bytes) -> Walk:
     return Walk(io.BytesIO(data), len(data))
 
