@@ -6,12 +6,11 @@ so the drafts named in that output hold every document once, and only those are
 
 from __future__ import annotations
 
-import io
 import sys
 import tarfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from functools import partial
 
 import pyarrow as pa
@@ -20,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvolt.operators.tar_walk import checksum
 from tallyvolt.storage.task_files import locate
 
 MAX_MEMBERS = 10_000
 MAX_BYTES = 128 << 20
 
 _DRAFT_SUFFIX = ".tmp"
+_BUFFER_BYTES = 1 << 20
+_BLANK_HEADER = tarfile.TarInfo("").tobuf(tarfile.USTAR_FORMAT)
 
 # Tasks carry the few functions below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,6 +57,26 @@ def publish_drafts(packed: DataFrame, drafts_uri: str, folder_uri: str) -> int:
     return names.mapInArrow(move, names.schema).count()
 
 
+class _Draft:
+    """Writes the bytes that tarfile would, but fills in a ready header instead of making each."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self.members = self.size = 0
+        self._stream = stream
+
+    def add(self, name: bytes, content: bytes) -> None:
+        header = bytearray(_BLANK_HEADER)
+        header[: len(name)] = name
+        header[124:135] = b"%011o" % len(content)
+        header[148:154] = b"%06o" % checksum(header)
+        self.size += self._stream.write(header + content + bytes(-len(content) % tarfile.BLOCKSIZE))
+        self.members += 1
+
+    def close(self) -> None:
+        marker = 2 * tarfile.BLOCKSIZE
+        self._stream.write(bytes(marker + -(self.size + marker) % tarfile.RECORDSIZE))
+
+
 def _pack(
     drafts_uri: str,
     prefix: str,
@@ -62,8 +84,8 @@ def _pack(
     max_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def is_full(archive: tarfile.TarFile) -> bool:
-        return len(archive.getmembers()) >= max_members or archive.offset >= max_bytes
+    def is_full(archive: _Draft) -> bool:
+        return archive.members >= max_members or archive.size >= max_bytes
 
     files, drafts = locate(drafts_uri)
     name, archive = None, None
@@ -78,13 +100,9 @@ def _pack(
                     draft.close()
                     name = f"{prefix}{key}-{uuid.uuid4().hex}.tar"
                     path = f"{drafts}/{name}{_DRAFT_SUFFIX}"
-                    stream = draft.enter_context(files.open_output_stream(path, compression=None))
-                    archive = draft.enter_context(
-                        tarfile.open(fileobj=stream, mode="w|", format=tarfile.USTAR_FORMAT)
-                    )
-                member = tarfile.TarInfo(f"{key}.xml")
-                member.size = len(content)
-                archive.addfile(member, io.BytesIO(content))
+                    stream = files.open_output_stream(path, None, _BUFFER_BYTES)
+                    archive = draft.enter_context(closing(_Draft(draft.enter_context(stream))))
+                archive.add(f"{key}.xml".encode(), content)
                 names.append(name)
             yield batch.drop_columns("xml_text").append_column(
                 "archive_name", pa.array(names, pa.string())
