@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     # Adaptive execution sizes the files that jobs write and splits what is still skewed after
     # salting. It is on by default, and stated here for clusters that switch it off.
@@ -16,6 +18,8 @@ DEFAULT_SETTINGS = {
     # do not send the Python call site of each column expression to the JVM.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream looks up the files of each micro-batch again, by default with a task for each file.
+    LISTING_TASKS_SETTING: "128",
 }
 
 

@@ -25,7 +25,7 @@ from tallyvolt.operators.frames import literal_frame, spread, stack
 from tallyvolt.operators.joins import pair_up
 from tallyvolt.operators.xml import parse_archives, parse_members
 from tallyvolt.plans.reporting import DAMAGED_ARCHIVES, SET_ASIDE
-from tallyvolt.sources.landing import LISTING_SCHEMA, LandingArea
+from tallyvolt.sources.landing import LISTING_SCHEMA, LandingArea, in_listing_tasks
 from tallyvolt.storage.bucketed import BucketedTable
 from tallyvolt.storage.target import WriteMark
 from tallyvolt.storage.workspace import Scratch, scratch
@@ -77,7 +77,8 @@ def ingest_landing_area(
     """
 
     def parse(files: DataFrame, work: Scratch) -> DataFrame:
-        return parse_members(landing.ranges.unpack(work.keep(files), work), AMOUNT_PATHS.values())
+        listed = work.keep(in_listing_tasks(files))
+        return parse_members(landing.ranges.unpack(listed, work), AMOUNT_PATHS.values())
 
     listing = landing.stream(max_files_per_batch).select(*LISTING_SCHEMA.names)
     return _ingest(listing, parse, documents, reports, run)
