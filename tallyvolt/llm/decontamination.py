Build the decontamination index without sorting it

Symptom: benchmark_overlap, the decontamination query, spilled 857 MB to disk on 0.51 GB of documents.
Evidence: All spill was in the stage that writes the index, where each task sorted one row per word by term and held up to 302 MB. The search reads the index through hash joins; only the lookup of document lengths used that order.
Fix: Postings stream straight into the stored index. Lengths come from the pass that counts the benchmark's terms, so the index is still read only twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 585 -> 436 s, shuffle 0.15 -> 0.09 GB, spill 1.30 -> 0.00 GB, read 2.42 -> 2.99 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 604 -> 108 MB; at 6 GB of input CPU 3224 -> 2192 s, shuffle 1.78 -> 1.38 GB, spill 15.63 -> 0.00 GB, read 24.06 -> 30.47 GB, longest task 80 -> 42 s, peak JVM execution memory of a task 604 -> 236 MB; with hot keys, at 0.6 GB of input CPU 396 -> 348 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.81 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 236 MB.

@@ -21,6 +21,7 @@ from tallyvolt.llm.steps import (
     with_fields,
 )
 from tallyvolt.llm.texts import TERM, terms, text_or_empty
+from tallyvolt.operators.frames import literal_frame
 from tallyvolt.operators.joins import lookup, pair_up
 
 # Posted after the last word of each document. No word is empty, so no phrase can match it.
@@ -31,26 +32,33 @@ def postings(docs: DataFrame) -> DataFrame:
     """The index: ``term``, ``doc`` and ``position`` of every word, to be stored and searched.
 
     A document is a 64-bit hash of its id and text. A term is a short hash of a word in lower case;
-    words that share one only cost a check. Each partition of the corpus becomes a segment in which
-    the postings of a term lie together, so a frequent term is spread over all segments and nothing
-    is shuffled. One more posting marks the end of each document, and so tells its length.
+    words that share one only cost a check. One more posting marks the end of each document, and so
+    tells its length.
+
+    Each partition of the corpus becomes a segment, so a frequent term is spread over all segments
+    and nothing is shuffled. Postings pass through a task one by one: a search fetches the lists of
+    all its terms in one join, and sorting them by term would hold a row per word of the partition.
     """
     # The key comes first and on its own, or the whole text would be hashed again for every word.
     keyed = docs.select(_doc_key().alias("doc"), "text")
     folded = F.array_append(F.regexp_extract_all(_folded("text"), F.lit(TERM), 0), _END)
     words = keyed.select("doc", F.posexplode(folded).alias("position", "word"))
-    posted = words.select(_term_of(F.col("word")).alias("term"), "doc", "position")
-    return posted.sortWithinPartitions("term")
+    return words.select(_term_of(F.col("word")).alias("term"), "doc", "position")
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """The ``n_words`` of each ``doc``, for which a stored index reads a single posting list."""
-    ends = index.where(F.col("term") == _term_of(F.lit(_END)))
+    """The ``n_words`` of each ``doc``, from any part of the index that has the list of ends."""
+    ends = index.where(_is_end())
     return ends.groupBy("doc").agg(F.max("position").cast("long").alias("n_words"))
 
 
 def find_matches(
-    docs: DataFrame, index: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
+    docs: DataFrame,
+    index: DataFrame,
+    benchmark: DataFrame,
+    width: int = 10,
+    slop: int = 0,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Each place where a window of an item stands: ``doc``, ``start``, ``length`` and ``item_id``.
 
@@ -58,13 +66,18 @@ def find_matches(
     0 a match is the exact phrase. Otherwise it is a proximity match: the window's rarest term
     fixes the start, and each other term stands at most ``slop`` words from its own place.
     ``is_exact`` tells the exact phrases among them.
+
+    A caller that already has the index's ``count`` of each ``term`` of the benchmark can pass these
+    ``counts``, and so spare one of the two passes over the index.
     """
     if width < 1 or slop < 0:
         raise ValueError("width must be positive, and slop not negative")
     with job_steps(docs.sparkSession) as steps:
         windows, n_windows = steps.keep_counted(_windows(benchmark, width))
         phrases = windows.select("phrase", "words").distinct()
-        leads = steps.keep(_leads(phrases, index, n_windows * width))
+        if counts is None:
+            counts = _worth_counting(index, benchmark, steps).groupBy("term").count()
+        leads = steps.keep(_leads(phrases, counts))
         places = steps.keep(_intersect(index, leads, n_windows, slop, steps))
         matched = _checked(docs, places, broadcast_if_small(leads, n_windows * width), slop, steps)
         items = broadcast_if_small(windows.select("phrase", "item_id"), n_windows)
@@ -85,8 +98,9 @@ def mark_contamination(
     """
     with job_steps(docs.sparkSession) as steps:
         index = steps.keep(postings(docs))
-        matches = find_matches(docs, index, benchmark, width, slop)
-        lengths = document_lengths(index)
+        counts, ends = _counts_and_ends(_worth_counting(index, benchmark, steps), steps)
+        matches = find_matches(docs, index, benchmark, width, slop, counts)
+        lengths = document_lengths(ends)
         found = lasting(lengths.join(_hits(matches), "doc", "left"), "contamination")
     # With its key in a column, a text is shuffled only if the caller goes on to use it.
     key, name = spare_name(), spare_name()
@@ -121,10 +135,13 @@ def _folded(column: str) -> Column:
 
 
 def _term_of(folded_word: Column) -> Column:
-    """Without a sign, which halves the passes of Spark's radix sort."""
     return F.hash(folded_word).bitwiseAND(2**31 - 1)
 
 
+def _is_end() -> Column:
+    return F.col("term") == _term_of(F.lit(_END))
+
+
 def _hits(matches: DataFrame) -> DataFrame:
     def words_in(chosen: Column) -> Column:
         spans = F.collect_set(F.when(chosen, F.struct("start", "length")))
@@ -148,12 +165,29 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.withColumn("phrase", F.unhex(F.md5(F.array_join("words", " "))))
 
 
-def _leads(phrases: DataFrame, index: DataFrame, most_terms: int) -> DataFrame:
+def _worth_counting(index: DataFrame, benchmark: DataFrame, steps: Steps) -> DataFrame:
+    """The ends and the postings of the benchmark's terms; all, if picking them takes a shuffle."""
+    end = literal_frame(index.sparkSession, [(_END,)], "word string")
+    words = benchmark.select(F.explode(terms()).alias("word")).union(end)
+    distinct = words.select(_term_of(_folded("word")).alias("term")).distinct()
+    wanted, n_terms = steps.keep_counted(distinct)
+    return _postings_of(index, wanted, n_terms) if is_small(n_terms) else index
+
+
+def _counts_and_ends(index: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` of each ``term``, and the postings that end a document, from a single pass."""
+    tally = index.groupBy("term", F.when(_is_end(), F.col("doc")).alias("doc")).agg(
+        F.count("*").alias("count"), F.max("position").alias("position")
+    )
+    tally = steps.keep(tally)
+    counts = tally.groupBy("term").agg(F.sum("count").alias("count"))
+    return counts, tally.where(_is_end()).drop("count")
+
+
+def _leads(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """Each phrase with its ``rarest`` and ``second`` rarest term, if the corpus has all of them."""
     placed = phrases.select("phrase", "words", F.posexplode("words").alias("offset", "word"))
     placed = placed.withColumn("term", _term_of(_folded("word")))
-    wanted = broadcast_if_small(placed.select("term").distinct(), most_terms)
-    counts = index.groupBy("term").count().join(wanted, "term")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word", "offset", "term")))
     ranked = placed.join(counts, "term").groupBy("phrase", "words").agg(by_rarity.alias("terms"))
     rarest = F.get("terms", 0)
