Broadcast the term counts of a small benchmark

Symptom: On a skewed corpus, one task of the pipeline's decontamination stage read 3,104 rows where the median task read 543.
Evidence: The benchmark's windows were shuffled by term to meet their counts, so all windows with a common word went to one task.
Fix: There is one count per benchmark term, so the counts are broadcast whenever the benchmark is within the usual broadcast limit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 585 -> 436 s, shuffle 0.15 -> 0.09 GB, spill 1.30 -> 0.00 GB, read 2.42 -> 2.99 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 604 -> 108 MB; at 6 GB of input CPU 3224 -> 2192 s, shuffle 1.78 -> 1.38 GB, spill 15.63 -> 0.00 GB, read 24.06 -> 30.47 GB, longest task 80 -> 42 s, peak JVM execution memory of a task 604 -> 236 MB; with hot keys, at 0.6 GB of input CPU 396 -> 348 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.81 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 236 MB.

@@ -77,7 +77,8 @@ def find_matches(
         phrases = windows.select("phrase", "words").distinct()
         if counts is None:
             counts = _worth_counting(index, benchmark, steps).groupBy("term").count()
-        leads = steps.keep(_leads(phrases, counts))
+        # There is at most one count for each word of a window, and one for the ends.
+        leads = steps.keep(_leads(phrases, broadcast_if_small(counts, n_windows * width + 1)))
         places = steps.keep(_intersect(index, leads, n_windows, slop, steps))
         matched = _checked(docs, places, broadcast_if_small(leads, n_windows * width), slop, steps)
         items = broadcast_if_small(windows.select("phrase", "item_id"), n_windows)
